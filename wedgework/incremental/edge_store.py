@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.incremental.keyed_table import KeyedTable
+from wedgework.incremental.keyed_table import CounterTable, KeyedTable
 from wedgework.operators.events import deciding_events
 from wedgework.operators.joins import sized_join
-from wedgework.storage.scratch import materialize
+from wedgework.storage.scratch import Sized, materialize
 
 
 class EdgeStore:
@@ -23,24 +23,21 @@ class EdgeStore:
         self.spark = spark
         self.path = path
         self._by_schema = by
-        self.table = self.keyed_table(
-            "edges",
-            keys="src bigint, dst bigint",
-            values="present boolean, event_ts timestamp_ntz, event_id bigint, change bigint",
-        )
+        values = "present boolean, event_ts timestamp_ntz, event_id bigint, change bigint"
+        self.table = KeyedTable(spark, f"{path}/edges", self._keys("src bigint, dst bigint"), values)
         self.by = self.table.keys[:-2]
 
-    def keyed_table(self, name: str, keys: str, values: str) -> KeyedTable:
-        """A table in the store's folder, keyed by graph and by ``keys``."""
-        all_keys = ", ".join(filter(None, [self._by_schema, keys]))
-        return KeyedTable(self.spark, f"{self.path}/{name}", all_keys, values)
+    def counters(self, name: str, keys: str, *counters: str) -> CounterTable:
+        """A table of counters in the store's folder, keyed by graph and by the declared columns ``keys``."""
+        values = ", ".join(f"{counter} bigint" for counter in counters)
+        return CounterTable(self.spark, f"{self.path}/{name}", self._keys(keys), values)
 
     def edges(self) -> DataFrame:
         """``src, dst, last_event_id`` of the edges that exist. Inserted edges have no event."""
         present = self.table.read().where("present")
         return present.select(*self.table.keys, F.col("event_id").alias("last_event_id"))
 
-    def changes(self, version: int) -> DataFrame:
+    def changes(self, version: int) -> Sized:
         """``src, dst, change`` of the edges that a version added or removed."""
         return self.table.written_in(version).where(F.col("change") != 0).select(*self.table.keys, "change")
 
@@ -53,6 +50,9 @@ class EdgeStore:
         """Apply the valid ones of a batch of change events, and return the new version."""
         return self._propose(deciding_events(events, self.by))
 
+    def _keys(self, own: str) -> str:
+        return ", ".join(filter(None, [self._by_schema, own]))
+
     def _propose(self, proposals: DataFrame) -> int:
         present = F.col("present").cast("long")
         if self.table.version < 0:

@@ -6,23 +6,36 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wedgework.functions.columns import total
 from wedgework.operators.joins import having_keys
 from wedgework.storage.folders import Folder
-from wedgework.storage.scratch import Sized, materialize, scratch_scope
+from wedgework.storage.scratch import Sized, write_measured
 
 DEFAULT_MERGE_EVERY = 16
 
 
 class _Part(NamedTuple):
-    """A folder with the last row of every key that was written in the versions ``first`` to ``last``."""
+    """A folder with one row for every key that was written in the versions ``first`` to ``last``."""
 
     first: int
     last: int
-    name: str
+    rows: int
+    payload_bytes: int
+    folder: str
+
+    @property
+    def marker(self) -> str:
+        """The name of the empty file that commits the part."""
+        return ".".join(map(str, self))
+
+    @classmethod
+    def from_marker(cls, marker: str) -> _Part:
+        *numbers, folder = marker.split(".")
+        return cls(*map(int, numbers), folder)
 
 
 class KeyedTable:
@@ -31,16 +44,11 @@ class KeyedTable:
     An upsert writes only its own rows, into a new folder, and then commits them with an empty marker file.
     Its cost therefore follows the batch and not the table, and a job that stops midway leaves the last
     version untouched. Every ``merge_every`` versions the recent folders are merged into one, so reading
-    needs few of them. Rows carry the ``version`` that wrote them, and all versions stay readable.
+    needs few of them. Rows carry the ``version`` that last wrote them, and all versions stay readable.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: str,
-        values: str,
-        merge_every: int = DEFAULT_MERGE_EVERY,
+        self, spark: SparkSession, path: str, keys: str, values: str, merge_every: int = DEFAULT_MERGE_EVERY
     ) -> None:
         """``keys`` and ``values`` declare the columns, as in ``id bigint``. Keys are never null."""
         if merge_every < 2:
@@ -48,6 +56,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.keys = StructType.fromDDL(keys).names if keys else []
+        self.values = StructType.fromDDL(values).names
         self._schema = StructType.fromDDL(", ".join(filter(None, [keys, values, "version bigint"])))
         self._merge_every = merge_every
         self._commits = Folder(spark, f"{path}/_commits")
@@ -60,65 +69,55 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The current row of every key, now or as of an earlier version."""
         parts = self._parts_up_to(version)
-        oldest = self._scan(parts[:1])
+        oldest = self._scan(parts[:1]).frame
         if len(parts) < 2:
             return oldest
-        newer = self._scan(parts[1:])
-        if not self.keys:
-            return self.latest(oldest.unionByName(newer))
-        return oldest.join(newer.select(*self.keys), self.keys, "left_anti").unionByName(self.latest(newer))
+        # The oldest part is usually by far the largest, so it is only filtered and not regrouped.
+        newer = self._scan(parts[1:]).frame
+        return oldest.join(newer.select(*self.keys), self.keys, "left_anti").unionByName(self.current(newer))
 
     def find(self, keys: Sized, version: int | None = None) -> DataFrame:
-        """The current rows of the distinct keys in ``keys``. The table is scanned but not shuffled."""
-        rows = self.history(version)
-        return self.latest(having_keys(rows, keys.select(*self.keys)) if self.keys else rows)
+        """The current rows of the distinct keys in ``keys``. The table is filtered as it is scanned."""
+        return self.current(having_keys(self.history(version), keys.select(*self.keys)))
 
-    def history(self, version: int | None = None) -> DataFrame:
-        """The current rows and some that they replaced. Filter these by key, then apply `latest`."""
+    def history(self, version: int | None = None) -> Sized:
+        """The stored rows that make up a version, several per key. Filter them by key, then apply `current`."""
         return self._scan(self._parts_up_to(version))
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """Of the given rows of this table, the one with the highest version for each key."""
-        newest = (F.max_by(name, "version").alias(name) for name in self._schema.names if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*newest).where(F.col("version").isNotNull())
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The one row per key that stored rows of this table amount to."""
+        values = (self._resolve(name).alias(name) for name in self.values)
+        return rows.groupBy(*self.keys).agg(*values, F.max("version").alias("version"))
 
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that one version inserted or replaced."""
+    def written_in(self, version: int) -> Sized:
+        """The rows that were upserted as one version."""
         return self._scan([part for part in self._parts() if part.first == part.last == version])
 
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace ``rows``, which have distinct keys, as the next version, and return its number."""
+        """Write ``rows``, which have distinct keys, as the next version, and return its number."""
         version = self.version + 1
         self._commit(rows.withColumn("version", F.lit(version)), version, version, after=version - 1)
         span = self._merge_every
         while version and version % span == 0:
             first = version - span + 1
-            recent = [part for part in self._parts_up_to(version) if part.first >= first]
-            self._commit(self.latest(self._scan(recent)), first, version, after=version)
+            recent = self._scan([part for part in self._parts_up_to(version) if part.first >= first])
+            self._commit(self.current(recent.frame), first, version, after=version)
             span *= self._merge_every
         return version
 
-    def add(self, increments: DataFrame, counters: Sequence[str]) -> int:
-        """Upsert rows of numbers with distinct keys, adding their ``counters`` to the stored ones."""
-        if self.version < 0:
-            return self.upsert(increments)
-        with scratch_scope():
-            batch = materialize(increments)
-            stored = self.find(batch).select(*self.keys, *counters)
-            sums = (F.sum(name).alias(name) for name in increments.drop(*self.keys).columns)
-            both = batch.frame.unionByName(stored, allowMissingColumns=True)
-            return self.upsert(both.groupBy(*self.keys).agg(*sums))
+    def _resolve(self, name: str) -> Column:
+        return F.max_by(name, "version")
 
     def _commit(self, rows: DataFrame, first: int, last: int, after: int) -> None:
-        name = f"{first:08d}-{last:08d}-{uuid.uuid4().hex}"
-        typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
-        rows.select(*typed).write.parquet(f"{self.path}/{name}")
+        folder = f"{first:08d}-{last:08d}-{uuid.uuid4().hex}"
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
+        written = write_measured(typed, f"{self.path}/{folder}")
         if self.version != after:
             raise RuntimeError(f"another job has written to {self.path}")
-        self._commits.add_marker(name)
+        self._commits.add_marker(_Part(first, last, written.rows, written.payload_bytes, folder).marker)
 
     def _parts(self) -> list[_Part]:
-        return [_Part(*map(int, name.split("-")[:2]), name) for name in self._commits.names()]
+        return [_Part.from_marker(marker) for marker in self._commits.names()]
 
     def _parts_up_to(self, version: int | None) -> list[_Part]:
         """The fewest parts that cover all versions up to ``version``, oldest first."""
@@ -128,5 +127,30 @@ class KeyedTable:
                 chosen.append(part)
         return chosen
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{part.name}" for part in parts))
+    def _scan(self, parts: Sequence[_Part]) -> Sized:
+        frame = self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
+        return Sized(frame, sum(part.rows for part in parts), sum(part.payload_bytes for part in parts))
+
+
+class CounterTable(KeyedTable):
+    """A keyed table of counters: an upsert adds to a key's values instead of replacing them.
+
+    It may have no keys, and then always has one row.
+    """
+
+    def updated_in(self, version: int) -> Sized:
+        """The keys that a version wrote, with each counter as of then and ``<counter>_change``."""
+        written = self.written_in(version)
+        changes = {f"{name}_change": F.col(name) for name in self.values}
+        rows = written.frame.withColumns(changes).drop("version")
+        if version > 0:
+            earlier = having_keys(self.history(version - 1), written.select(*self.keys))
+            sums = (total(name).alias(name) for name in (*self.values, *changes))
+            rows = rows.unionByName(earlier, allowMissingColumns=True).groupBy(*self.keys).agg(*sums)
+        return written.derive(rows)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.current(self.history(version).frame)
+
+    def _resolve(self, name: str) -> Column:
+        return total(name)

@@ -11,27 +11,29 @@ from wedgework.functions.columns import ordered_pair
 from wedgework.incremental.edge_store import EdgeStore
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import Graph
-from wedgework.operators.joins import having_keys, lookup, sampled_hot_keys, sized_join
+from wedgework.operators.joins import having_keys, prefilter, sampled_hot_keys, sized_join
 from wedgework.operators.triangles import list_triangles
-from wedgework.storage.scratch import Sized, materialize, measure
+from wedgework.storage.scratch import Sized, materialize
 
 
-def triangle_changes(store: EdgeStore, version: int, degrees: DataFrame) -> DataFrame:
+def triangle_changes(store: EdgeStore, version: int, degrees: Sized) -> DataFrame:
     """``a, b, c, change``, once for every triangle that is new in ``version`` (1) or gone from it (-1).
 
-    ``degrees`` has ``id, degree, change`` for the ends of the changed edges. Each changed edge walks the
-    neighbours of its smaller end and looks for an edge back to its other end. The stored edges are scanned
-    twice and never shuffled, and a change at a hub does not touch the hub's other edges.
+    ``degrees`` has ``id, degree, degree_change`` for the ends of the changed edges. Each changed edge walks
+    the neighbours of its smaller end and looks for an edge back to its other end. The stored edges are
+    scanned twice and filtered as they are read, and a change at a hub does not move the hub's other edges.
     """
-    changes = measure(store.changes(version))
+    changes = store.changes(version)
     if version == 0:
         first_graph = Graph(changes.select(*store.by, "src", "dst"), store.by)
         return list_triangles(first_graph).withColumn("change", F.lit(1))
 
     walks = materialize(_walks(store, version, _from_smaller_end(changes, degrees, store.by)))
     keys = store.table.keys
-    closing = _existing(store.table.find(walks.derive(walks.frame.select(*keys).distinct()), version), version)
-    found = lookup(walks, walks.derive(closing.withColumnRenamed("change", "bc_change")), keys)
+    nearby = prefilter(store.table.history(version), walks, keys)
+    closing = _existing(store.table.current(nearby.frame), version).withColumnRenamed("change", "bc_change")
+    hot = partial(sampled_hot_keys, walks, keys)
+    found = sized_join(walks.frame, nearby.derive(closing), keys, n_rows=walks.rows, hot=hot)
 
     # A side changed the other way means that the triangle is in neither version. Where several sides changed
     # the same way, the triangle is reported by the one that lies opposite the smallest corner.
@@ -42,12 +44,12 @@ def triangle_changes(store: EdgeStore, version: int, degrees: DataFrame) -> Data
     return reported.select(*store.by, "a", "b", "c", "change")
 
 
-def _from_smaller_end(changes: Sized, degrees: DataFrame, by: list[str]) -> Sized:
+def _from_smaller_end(changes: Sized, degrees: Sized, by: list[str]) -> Sized:
     """``a, b, change`` for each changed edge, where ``a`` has fewer edges before and after than ``b``."""
     edges = changes.frame
     for end in ("src", "dst"):
-        size = (2 * F.col("degree") - F.col("change")).alias(f"{end}_size")
-        sizes = changes.derive(degrees.select(*by, F.col("id").alias(end), size), 2 * changes.rows)
+        size = (2 * F.col("degree") - F.col("degree_change")).alias(f"{end}_size")
+        sizes = degrees.select(*by, F.col("id").alias(end), size)
         edges = sized_join(edges, sizes, [*by, end], hot=partial(sampled_hot_keys, changes, [*by, end]))
     src, dst, src_first = F.col("src"), F.col("dst"), F.col("src_size") <= F.col("dst_size")
     a, b = F.when(src_first, src).otherwise(dst), F.when(src_first, dst).otherwise(src)
@@ -57,9 +59,10 @@ def _from_smaller_end(changes: Sized, degrees: DataFrame, by: list[str]) -> Size
 def _walks(store: EdgeStore, version: int, starts: Sized) -> DataFrame:
     """Each start with every neighbour ``c`` of ``a``, and the pair ``src, dst`` that would close the walk."""
     on = [*store.by, "a"]
-    rows = store.table.history(version).withColumn("a", F.explode(F.array("src", "dst")))
+    history = store.table.history(version)
+    rows = history.derive(history.frame.withColumn("a", F.explode(F.array("src", "dst"))), 2 * history.rows)
     touching = having_keys(rows, starts.derive(starts.frame.select(*on).distinct()))
-    edges = _existing(store.table.latest(touching), version)
+    edges = _existing(store.table.current(touching), version)
     arcs = symmetrize(edges).withColumnsRenamed({"src": "a", "dst": "c", "change": "ac_change"})
     walks = sized_join(arcs, starts, on, unique=False).where(F.col("b") != F.col("c"))
     return walks.select("*", *ordered_pair("b", "c"))

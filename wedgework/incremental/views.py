@@ -15,30 +15,24 @@ from pyspark.sql import functions as F
 from wedgework.functions.columns import quotient, rows_of, total
 from wedgework.functions.wedges import DEFAULT_BINNING, Binning, local_coefficient, pair_count, transitivity
 from wedgework.incremental.edge_store import EdgeStore
-from wedgework.incremental.keyed_table import KeyedTable
+from wedgework.incremental.keyed_table import CounterTable
 from wedgework.incremental.triangle_changes import triangle_changes
-from wedgework.storage.scratch import scratch_scope
+from wedgework.storage.scratch import Sized, scratch_scope
 
 
 class View(ABC):
-    """A keyed table of counters, to which each version of the store contributes increments."""
+    """A table of counters, to which each version of the store contributes increments."""
 
-    def __init__(
-        self, store: EdgeStore, table: KeyedTable, counters: list[str], source: View | None = None
-    ) -> None:
+    def __init__(self, store: EdgeStore, table: CounterTable) -> None:
         self.store = store
         self.table = table
-        self._counters = counters
-        self._source = source
-
-    def refresh(self) -> None:
-        """Bring the view, and the one it is derived from, up to the store's version."""
-        if self._source:
-            self._source.refresh()
-        target = (self._source or self.store).table.version
-        for version in range(self.table.version + 1, target + 1):
+
+    def refresh(self, version: int | None = None) -> None:
+        """Bring the view up to a version of the store, by default its last."""
+        target = self.store.table.version if version is None else version
+        for missing in range(self.table.version + 1, target + 1):
             with scratch_scope():
-                self.table.add(self._increments(version), self._counters)
+                self.table.upsert(self._increments(missing))
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -50,40 +44,42 @@ class View(ABC):
 
 
 class Degrees(View):
-    """``id, degree`` of every vertex with an edge."""
+    """``id, degree`` of every vertex with an edge. The other views build on this one."""
 
     def __init__(self, store: EdgeStore) -> None:
-        super().__init__(store, store.keyed_table("degrees", "id bigint", "degree bigint, change bigint"), ["degree"])
+        super().__init__(store, store.counters("degrees", "id bigint", "degree"))
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("degree") > 0).select(*self.table.keys, "degree")
+        return self.table.read().where(F.col("degree") > 0).drop("version")
+
+    def updated_in(self, version: int) -> Sized:
+        """``id, degree, degree_change`` for the ends of the edges that a version changed."""
+        self.refresh(version)
+        return self.table.updated_in(version)
 
     def _increments(self, version: int) -> DataFrame:
-        ends = self.store.changes(version).withColumn("id", F.explode(F.array("src", "dst")))
-        change = F.sum("change")
-        return ends.groupBy(*self.table.keys).agg(change.alias("degree"), change.alias("change"))
+        ends = self.store.changes(version).frame.withColumn("id", F.explode(F.array("src", "dst")))
+        return ends.groupBy(*self.table.keys).agg(F.sum("change").alias("degree"))
 
 
 class WedgesPerBin(View):
     """``bin, n_vertices, n_wedges`` of every occupied degree bin."""
 
     def __init__(self, store: EdgeStore, binning: Binning = DEFAULT_BINNING) -> None:
+        super().__init__(store, store.counters("bins", "bin bigint", "n_vertices", "n_wedges"))
         self._binning = binning
-        self._degrees = Degrees(store)
-        table = store.keyed_table("bins", "bin bigint", "n_vertices bigint, n_wedges bigint")
-        super().__init__(store, table, ["n_vertices", "n_wedges"], self._degrees)
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("n_vertices") > 0).drop("version")
 
     def _increments(self, version: int) -> DataFrame:
         degree, sign = F.col("degree"), F.col("sign")
-        moves = rows_of(
-            {"degree": degree - F.col("change"), "sign": F.lit(-1)}, {"degree": degree, "sign": F.lit(1)}
-        )
+        leaving = {"degree": degree - F.col("degree_change"), "sign": F.lit(-1)}
+        entering = {"degree": degree, "sign": F.lit(1)}
         return (
-            self._degrees.table.written_in(version)
-            .select(*self.store.by, moves)
+            Degrees(self.store)
+            .updated_in(version)
+            .frame.select(*self.store.by, rows_of(leaving, entering))
             .where(degree > 0)
             .groupBy(*self.store.by, self._binning.bin_of(degree).alias("bin"))
             .agg(F.sum(sign).alias("n_vertices"), F.sum(sign * pair_count(degree)).alias("n_wedges"))
@@ -94,10 +90,7 @@ class VertexTriangles(View):
     """``id, degree, triangles, clustering`` of every vertex with an edge."""
 
     def __init__(self, store: EdgeStore) -> None:
-        self._degrees = Degrees(store)
-        values = "degree bigint, triangles bigint, gained bigint, lost bigint"
-        table = store.keyed_table("vertex_triangles", "id bigint", values)
-        super().__init__(store, table, ["degree", "triangles"], self._degrees)
+        super().__init__(store, store.counters("vertex_triangles", "id bigint", "degree", "triangles", "lost"))
 
     def read(self) -> DataFrame:
         degree, triangles = F.col("degree"), F.col("triangles")
@@ -106,24 +99,28 @@ class VertexTriangles(View):
 
     def affected(self, version: int) -> DataFrame:
         """``id, triangles_before, gained, lost, triangles_after`` where a version changed any triangle."""
-        gained, lost, after = F.col("gained"), F.col("lost"), F.col("triangles")
-        before = (after - gained + lost).alias("triangles_before")
-        rows = self.table.written_in(version).where(gained + lost > 0)
-        return rows.select(*self.table.keys, before, gained, lost, after.alias("triangles_after"))
+        after, change, lost = F.col("triangles"), F.col("triangles_change"), F.col("lost_change")
+        rows = self.table.updated_in(version).frame.where((change != 0) | (lost > 0))
+        return rows.select(
+            *self.table.keys,
+            (after - change).alias("triangles_before"),
+            (change + lost).alias("gained"),
+            lost.alias("lost"),
+            after.alias("triangles_after"),
+        )
 
     def _increments(self, version: int) -> DataFrame:
-        keys, change = self.table.keys, F.col("change")
-        degrees = self._degrees.table.written_in(version)
+        keys = self.table.keys
+        degrees = Degrees(self.store).updated_in(version)
         corners = triangle_changes(self.store, version, degrees).withColumn("id", F.explode(F.array(*"abc")))
         return (
-            corners.select(*keys, change)
-            .unionByName(degrees.select(*keys, change.alias("degree")), allowMissingColumns=True)
+            corners.select(*keys, "change")
+            .unionByName(degrees.frame, allowMissingColumns=True)
             .groupBy(*keys)
             .agg(
-                total("degree").alias("degree"),
-                total(change).alias("triangles"),
-                F.count_if(change > 0).alias("gained"),
-                F.count_if(change < 0).alias("lost"),
+                total("degree_change").alias("degree"),
+                total("change").alias("triangles"),
+                F.count_if(F.col("change") < 0).alias("lost"),
             )
         )
 
@@ -132,27 +129,23 @@ class GraphTotals(View):
     """``n_vertices, n_edges, n_wedges, triangles, clustering`` of each whole graph."""
 
     def __init__(self, store: EdgeStore) -> None:
-        self._degrees = Degrees(store)
-        counters = ["n_vertices", "n_edges", "n_wedges", "triangles"]
-        table = store.keyed_table("totals", "", ", ".join(f"{name} bigint" for name in counters))
-        super().__init__(store, table, counters, self._degrees)
+        super().__init__(store, store.counters("totals", "", "n_vertices", "n_edges", "n_wedges", "triangles"))
 
     def read(self) -> DataFrame:
-        totals = self.table.read().groupBy(*self.store.by).agg(*(total(name).alias(name) for name in self._counters))
-        return totals.withColumn("clustering", transitivity(F.col("triangles"), F.col("n_wedges")))
+        clustering = transitivity(F.col("triangles"), F.col("n_wedges"))
+        return self.table.read().drop("version").withColumn("clustering", clustering)
 
     def _increments(self, version: int) -> DataFrame:
-        by = self.store.by
-        degrees = self._degrees.table.written_in(version)
-        triangles = triangle_changes(self.store, version, degrees).select(*by, F.col("change").alias("triangles"))
-        after, before = F.col("degree"), F.col("degree") - F.col("change")
+        degrees = Degrees(self.store).updated_in(version)
+        after, before = F.col("degree"), F.col("degree") - F.col("degree_change")
         return (
-            degrees.unionByName(triangles, allowMissingColumns=True)
-            .groupBy(*by)
+            triangle_changes(self.store, version, degrees)
+            .unionByName(degrees.frame, allowMissingColumns=True)
+            .groupBy(*self.store.by)
             .agg(
                 (F.count_if(after > 0) - F.count_if(before > 0)).alias("n_vertices"),
-                quotient(total("change"), 2).alias("n_edges"),
+                quotient(total("degree_change"), 2).alias("n_edges"),
                 total(pair_count(after) - pair_count(before)).alias("n_wedges"),
-                total("triangles").alias("triangles"),
+                total("change").alias("triangles"),
             )
         )

@@ -67,14 +67,14 @@ def learn_roles(graph: Graph, n_roles: int = 5, seed: int = DEFAULT_SEED) -> tup
 def _role_means(vertices: DataFrame, scaling: RoleModel, n_roles: int, seed: int) -> list[list[float]]:
     key = ["degree", "triangles"]
     points = materialize(vertices.groupBy(*key).count())
-    if not points.rows:
+    if points.rows < 2:
         return [[0.0] * len(scaling.means)]
     # The seeding of k-means depends on how rows are laid out, so the layout is made to depend on them alone.
     n_tasks = max(_MIN_TASKS, points.rows // _POINTS_PER_TASK)
     laid_out = points.frame.repartition(n_tasks, *key).sortWithinPartitions(*key)
     vectors = laid_out.select(array_to_vector(F.array(*scaling.scaled_features())).alias("features"), "count")
-    fitted = KMeans(k=n_roles, seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS).fit(vectors)
-    return sorted([_steady(value) for value in mean] for mean in fitted.clusterCenters())
+    k_means = KMeans(k=min(n_roles, points.rows), seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS)
+    return sorted([_steady(value) for value in mean] for mean in k_means.fit(vectors).clusterCenters())
 
 
 def _features() -> list[Column]:

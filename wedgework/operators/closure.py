@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import ordered_pair, rows_of
 from wedgework.operators.graph import Graph
-from wedgework.operators.joins import fits_broadcast, lookup, prefilter, prefilter_pays
+from wedgework.operators.joins import lookup, prefilter, prefilter_pays, should_broadcast
 from wedgework.storage.scratch import Sized, materialize, measure
 
 
@@ -20,11 +20,11 @@ def check_closure(graph: Graph, wedges: Sized) -> DataFrame:
     are read, so that only a sliver of them is shuffled.
     """
     edges = _flagged_edges(graph, "closed")
-    if not fits_broadcast(edges) and prefilter_pays(edges.rows, wedges.rows):
+    if not should_broadcast(edges, wedges.rows) and prefilter_pays(edges.rows, wedges.rows):
         wedges = materialize(wedges.frame)
         ends = wedges.select(*graph.by, F.col("end_a").alias("src"), F.col("end_b").alias("dst"))
         edges = prefilter(edges, ends, [*graph.by, "src", "dst"])
-    checked = graph.join_edges(wedges.frame, "end_a", "end_b", edges, "left")
+    checked = graph.join_edges(wedges.frame, "end_a", "end_b", edges, "left", wedges.rows)
     return checked.withColumn("closed", F.col("closed").isNotNull())
 
 

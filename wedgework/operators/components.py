@@ -76,6 +76,7 @@ def _relabel(rows: Sized, labels: Sized, by: Sequence[str], *columns: str) -> Da
     for column in columns:
         on = [*by, column]
         side = labels.select(*by, F.col("id").alias(column), F.col("label").alias("_new"))
-        joined = sized_join(result, side, on, "left", hot=partial(sampled_hot_keys, rows, on))
+        hot = partial(sampled_hot_keys, rows, on)
+        joined = sized_join(result, side, on, "left", n_rows=len(columns) * rows.rows, hot=hot)
         result = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
     return result

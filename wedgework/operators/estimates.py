@@ -67,10 +67,7 @@ def approx_totals(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAUL
     ``estimate`` is the estimated number of triangles and ``triangles`` its integer part. A graph without
     wedges has 0 triangles and null clustering. A bin that drew no wedge counts as having no closed ones.
     """
-    tallies = sampled_tallies(graph, budget, seed)
-    if graph.by:
-        tallies = tallies.unionByName(graph.bin_table.frame.select(*graph.by), allowMissingColumns=True)
-    return _graph_estimates(tallies, graph.by).withColumn("triangles", F.floor("estimate"))
+    return _graph_estimates(graph, sampled_tallies(graph, budget, seed)).withColumn("triangles", F.floor("estimate"))
 
 
 def approx_global_clustering(
@@ -92,7 +89,7 @@ def profile_report(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAU
     """
     tallies = materialize(sampled_tallies(graph, budget, seed)).frame
     bins = with_error_bound(_bin_estimates(tallies, graph.by)).drop("lower", "upper")
-    totals = _graph_estimates(tallies, graph.by).withColumnRenamed("estimate", "triangles")
+    totals = _graph_estimates(graph, tallies).withColumnRenamed("estimate", "triangles")
     return bins.unionByName(totals, allowMissingColumns=True).orderBy(*graph.by, F.asc_nulls_last("bin"))
 
 
@@ -114,9 +111,12 @@ def _bin_estimates(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _graph_estimates(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+def _graph_estimates(graph: Graph, tallies: DataFrame) -> DataFrame:
+    if graph.by:
+        # A graph without wedges has no tallies, but it gets a row all the same.
+        tallies = tallies.unionByName(graph.bin_table.frame.select(*graph.by), allowMissingColumns=True)
     closed_wedges = total(_wedges_per_sample() * (F.col("n_samples") - F.col("q0")))
-    return tallies.groupBy(*by).agg(
+    return tallies.groupBy(*graph.by).agg(
         total("n_wedges").alias("n_wedges"),
         total("n_samples").alias("n_samples"),
         F.try_divide(closed_wedges, total("n_wedges")).alias("clustering"),

@@ -14,11 +14,11 @@ from wedgework.functions.wedges import DEFAULT_BINNING, Binning, pair_count
 from wedgework.operators.degrees import degrees, wedges_per_bin, with_degree_bin
 from wedgework.operators.edges import simplify, symmetrize
 from wedgework.operators.joins import (
-    fits_broadcast,
     hot_key_rows,
     hot_keys,
     prefilter,
     sampled_hot_keys,
+    should_broadcast,
     sized_join,
 )
 from wedgework.storage.scratch import Sized, Stored, materialize
@@ -125,7 +125,7 @@ class Graph:
             high["id"].alias("neighbors"),
             *self.labels,
         )
-        lists = sorted_lists(arcs, [*self.by, "id", "degree"])
+        lists = sorted_lists(arcs, ["id", *self.by], shared=["degree"])
         return materialize(lists, n_pairs=total(pair_count(F.size("neighbors"))))
 
     def hubs(self, *ends: str) -> list[DataFrame]:
@@ -136,7 +136,9 @@ class Graph:
         keys = ([*self.by, F.col("id").alias(end)] for end in ends)
         return [hot_keys(self.degree_table.frame, key, F.col("degree"), limit) for key in keys]
 
-    def attach(self, rows: DataFrame | Sized, table: Sized, *ends: str, how: str = "inner") -> DataFrame:
+    def attach(
+        self, rows: DataFrame | Sized, table: Sized, *ends: str, how: str = "inner", n_rows: int | None = None
+    ) -> DataFrame:
         """Look up the vertex columns ``ends`` in a table keyed by ``id``; add ``<end>_<column>`` columns.
 
         The hot keys of a plain DataFrame are taken to be the hubs. Pass rows from outside the graph as
@@ -148,7 +150,7 @@ class Graph:
             renamed = [F.col("id").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in values)]
             side, on = table.select(*self.by, *renamed), [*self.by, end]
             hot = partial(sampled_hot_keys, rows, on) if isinstance(rows, Sized) else partial(self.hubs, end)
-            joined = sized_join(joined, side, on, how, hot=hot)
+            joined = sized_join(joined, side, on, how, n_rows=n_rows, hot=hot)
         return joined
 
     def with_degrees(self, rows: DataFrame | Sized, *ends: str, how: str = "inner") -> DataFrame:
@@ -159,12 +161,14 @@ class Graph:
         """Repeat each row of a table with an ``id`` column once for every ``neighbor`` of that vertex."""
         on = [*self.by, "id"]
         arcs = self.edge_table.derive(self.arcs, 2 * self.edge_table.rows)
-        if not fits_broadcast(table):
+        if not should_broadcast(table):
             arcs = prefilter(arcs, table, on)
         return sized_join(arcs.frame, table, on, hot=partial(self.hubs, "id"), unique=unique)
 
-    def join_edges(self, rows: DataFrame, first: str, second: str, edges: Sized, how: str) -> DataFrame:
-        """Join rows to the row of ``edges`` that links their vertices ``first`` and ``second``.
+    def join_edges(
+        self, rows: DataFrame, first: str, second: str, edges: Sized, how: str, n_rows: int | None = None
+    ) -> DataFrame:
+        """Join about ``n_rows`` rows to the row of ``edges`` that links their ``first`` and ``second``.
 
         Rows should be wedges or walks of this graph. A pair then occurs about as often as it has common
         neighbours, so only pairs of two hubs can be hot.
@@ -172,16 +176,17 @@ class Graph:
         pair = ("_low", "_high")
         keyed = rows.select("*", *ordered_pair(first, second, pair))
         side = edges.derive(edges.frame.withColumnsRenamed({"src": pair[0], "dst": pair[1]}))
-        return sized_join(keyed, side, [*self.by, *pair], how, hot=partial(self.hubs, *pair)).drop(*pair)
+        joined = sized_join(keyed, side, [*self.by, *pair], how, n_rows=n_rows, hot=partial(self.hubs, *pair))
+        return joined.drop(*pair)
 
 
-def sorted_lists(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather all columns other than ``keys`` into parallel arrays, sorted by those columns in their order.
+def sorted_lists(rows: DataFrame, keys: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``keys``, keep the ``shared`` columns and gather all others into parallel sorted arrays.
 
-    The caller vouches that groups are of bounded size. Rows are shuffled first, because building partial
-    lists before the shuffle would cost a sort and save nothing.
+    The caller vouches that groups are of bounded size, and names the most selective key first. Rows are
+    shuffled before they are grouped, because partial lists would cost a sort and save nothing.
     """
-    values = rows.drop(*keys).columns
+    values = rows.drop(*keys, *shared).columns
     entries = F.sort_array(F.collect_list(F.struct(*values))).alias("_entries")
-    lists = rows.repartition(*keys).groupBy(*keys).agg(entries)
-    return lists.select(*keys, *(F.col("_entries")[name].alias(name) for name in values))
+    lists = rows.repartition(*keys).groupBy(*keys).agg(entries, *(F.first(name).alias(name) for name in shared))
+    return lists.select(*keys, *shared, *(F.col("_entries")[name].alias(name) for name in values))

@@ -17,8 +17,12 @@ from wedgework.storage.scratch import Sized, materialize, measure
 
 BROADCAST_BYTES = "spark.wedgework.broadcastBytes"
 MIN_HOT_KEY_ROWS = "spark.wedgework.minHotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 32 << 20, MIN_HOT_KEY_ROWS: 1000}
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_KEY_ROWS: 1000}
 
+# A broadcast is built by one thread. Beyond this many rows it pays only if it spares a shuffle of that many
+# times more.
+_CHEAP_BROADCAST_ROWS = 250_000
+_BROADCAST_GAIN = 6
 # A hot key is cut into pieces of which this many make an average shuffle partition.
 _PIECES_PER_PARTITION = 8
 # Sampled rows per piece when hot keys are looked for: enough that no hot key is overlooked.
@@ -40,12 +44,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: Sized) -> bool:
-    """Whether a table is within the broadcast budget. Turning off Spark's own broadcasts turns these off."""
+def should_broadcast(table: Sized, n_lookups: int | None = None) -> bool:
+    """Whether a table is within the broadcast budget and, if ``n_lookups`` is known, worth broadcasting.
+
+    Turning off Spark's own automatic broadcasts turns these off too.
+    """
     spark = table.frame.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return table.bytes <= _setting(spark, BROADCAST_BYTES)
+    worthwhile = n_lookups is None or table.rows <= max(_CHEAP_BROADCAST_ROWS, n_lookups / _BROADCAST_GAIN)
+    return worthwhile and table.bytes <= _setting(spark, BROADCAST_BYTES)
 
 
 def hot_key_rows(spark: SparkSession, n_rows: int) -> int:
@@ -83,17 +91,18 @@ def sized_join(
     on: Sequence[str],
     how: str = "inner",
     *,
+    n_rows: int | None = None,
     hot: Callable[[], Sequence[DataFrame]] = list,
     unique: bool = True,
 ) -> DataFrame:
-    """Join ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti.
+    """Join about ``n_rows`` ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti.
 
     ``hot`` is called only if the join is shuffled. It returns frames from `hot_keys`, each of which covers
     some or all of the columns ``on``, and a key is split into the fewest salts that any of them gives it.
     ``unique`` says that no key has more than a few rows in ``table``.
     """
     on = list(on)
-    if fits_broadcast(table):
+    if should_broadcast(table, n_rows):
         return rows.join(F.broadcast(table.frame), on, how)
 
     other, salted = table.frame, hot()
@@ -110,17 +119,17 @@ def sized_join(
 
 def lookup(rows: Sized, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """`sized_join` for rows that are cheap to read again and whose hot keys are not known beforehand."""
-    if not fits_broadcast(table):
+    if not should_broadcast(table, rows.rows):
         table = prefilter(table, rows, on)
-    return sized_join(rows.frame, table, on, how, hot=partial(sampled_hot_keys, rows, on))
+    return sized_join(rows.frame, table, on, how, n_rows=rows.rows, hot=partial(sampled_hot_keys, rows, on))
 
 
-def having_keys(rows: DataFrame, keys: Sized) -> DataFrame:
+def having_keys(rows: Sized, keys: Sized) -> DataFrame:
     """The rows of a large stored table that match one of the distinct rows of ``keys`` in all its columns."""
     on = keys.frame.columns
-    if fits_broadcast(keys):
-        return sized_join(rows, keys, on, "left_semi")
-    return lookup(prefilter(measure(rows), keys, on), keys, on, "left_semi")
+    if not should_broadcast(keys, rows.rows):
+        rows = prefilter(rows, keys, on)
+    return lookup(rows, keys, on, "left_semi")
 
 
 def prefilter_pays(n_rows: int, n_wanted: int) -> bool:

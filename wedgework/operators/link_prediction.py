@@ -75,8 +75,8 @@ def open_wedge_suggestions(graph: Graph, min_score: float = DEFAULT_MIN_SCORE) -
     if min_score <= 0:
         raise ValueError(f"min_score must be positive, got {min_score}")
     keys = [*graph.by, "src", "dst"]
-    candidates = _candidate_pairs(graph, min_score)
-    unlinked = graph.join_edges(candidates, "src", "dst", graph.edge_table.select(*keys), "left_anti")
+    candidates, edges = _candidate_pairs(graph, min_score), graph.edge_table.select(*keys)
+    unlinked = graph.join_edges(candidates, "src", "dst", edges, "left_anti", edges.rows)
     return (
         common_neighbors(graph, materialize(unlinked))
         .groupBy(*keys)
@@ -114,10 +114,10 @@ def _candidate_pairs(graph: Graph, min_score: float) -> DataFrame:
     kept = graph.with_degrees(graph.arcs_of(materialize(reach)), "neighbor").where(
         (degree >= 2) & (degree_bin <= F.col("last_kept_bin"))
     )
-    center = ["neighbor", *graph.by, "neighbor_degree"]
+    center = ["neighbor", *graph.by]
     later_ends = F.slice("ends", F.col("place") + 2, F.size("ends"))
     return (
-        sorted_lists(kept.select(*center, F.col("id").alias("ends")), center)
+        sorted_lists(kept.select(*center, degree, F.col("id").alias("ends")), center, ["neighbor_degree"])
         .select("*", F.posexplode("ends").alias("place", "src"))
         .withColumn("dst", F.explode(later_ends))
         .groupBy(*graph.by, "src", "dst")

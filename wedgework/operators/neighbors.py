@@ -75,7 +75,7 @@ def neighbor_lists(graph: Graph, centers: DataFrame, page_size: int = DEFAULT_PA
         entries = entries.unionByName(paged.select(*entries.columns))
 
     arrays = [F.col("neighbor").alias("neighbor_ids"), F.col("neighbor_degree").alias("neighbor_degrees")]
-    return sorted_lists(entries.select(*keys, "page", *arrays), [*keys, "page"])
+    return sorted_lists(entries.select(*keys, "page", *arrays), ["id", *graph.by, "page"])
 
 
 def _numbered_neighbors(graph: Graph, centers: Sized) -> DataFrame:

@@ -21,11 +21,9 @@ def spread_range(rows: DataFrame, count: Column, name: str, block: int = 4096) -
     n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     last = F.col("_count") - 1
     n_lanes = F.least(quotient(last, block) + 1, F.lit(n_tasks))
-    lanes = (
-        rows.withColumn("_count", count.cast("long"))
-        .where(F.col("_count") > 0)
-        .withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    )
+    # Not a filter, which Catalyst could move ahead of the caller's checks and evaluate on invalid rows.
+    each_lane = F.explode(F.when(F.col("_count") > 0, F.sequence(F.lit(0), n_lanes - 1)))
+    lanes = rows.withColumn("_count", count.cast("long")).withColumn("_lane", each_lane)
     task = (F.pmod(F.xxhash64(*rows.columns), n_tasks) + F.col("_lane")) % n_tasks
     start = F.col("_start")
     return (

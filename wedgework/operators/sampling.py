@@ -22,10 +22,10 @@ from wedgework.storage.scratch import Sized, materialize
 DEFAULT_BUDGET = 10_000
 DEFAULT_SEED = 123456
 
-# A pool is expected to hold this many neighbours per wedge drawn, which keeps the variance within an eighth
-# of that of drawing from all neighbours. The margin puts the chance of too small a pool below 1e-25.
-_POOL_PER_SAMPLE = 16
-_POOL_MARGIN = 48
+# A pool is expected to hold this many neighbours per wedge drawn, which keeps the variance within a quarter
+# of that of drawing from all neighbours. The margin puts the chance of too small a pool below 1e-15.
+_POOL_PER_SAMPLE = 8
+_POOL_MARGIN = 32
 
 
 def sample_wedge_centers(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -62,12 +62,18 @@ def sample_wedges(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAUL
 
 
 def draw_wedges(
-    graph: Graph, centers: DataFrame, seed: int, *, distinct: bool = True, with_end_bins: bool = False
+    graph: Graph,
+    centers: DataFrame,
+    seed: int,
+    *,
+    per: Sequence[str] = (),
+    distinct: bool = True,
+    with_end_bins: bool = False,
 ) -> Sized:
     """Draw ``n_samples`` uniform wedges at each row of ``centers``, which also has ``id`` and ``degree``.
 
-    Returns the centre's columns, with ``id`` renamed ``center``, and ``end_a < end_b``. A vertex may have
-    several rows that differ in some further column. Without ``distinct`` a wedge may be drawn repeatedly.
+    Returns the centre's columns, with ``id`` renamed ``center``, and ``end_a < end_b``. A vertex may have a
+    few rows that differ in the columns ``per``. Without ``distinct`` a wedge may be drawn repeatedly.
     """
     centers = materialize(centers.where(F.col("n_samples") > 0), n_samples=total("n_samples"))
     keys = [*graph.by, "id"]
@@ -79,9 +85,8 @@ def draw_wedges(
     if with_end_bins:
         arcs = graph.with_degrees(arcs, "neighbor")
         entry.append(graph.binning.bin_of(F.col("neighbor_degree")).alias("pool_bins"))
-    # Sorting is quickest with a long as the first grouping column.
-    kept = ["id", *centers.frame.drop("id").columns]
-    pools = sorted_lists(arcs.select(*kept, *entry), kept)
+    group = ["id", *graph.by, *per]
+    pools = sorted_lists(arcs.select(*centers.frame.columns, *entry), group, centers.frame.drop(*group).columns)
 
     pairs = draw_places(pools, "pool", keys, seed, distinct)
     first, second = F.get("pool", "first"), F.get("pool", "second")

@@ -14,6 +14,9 @@ from wedgework.functions.columns import ordered_pair, rows_of, total
 from wedgework.functions.wedges import local_coefficient
 from wedgework.operators.graph import Graph
 
+# Shuffling this many list entries costs about as much as shuffling one more row.
+_ENTRIES_PER_ROW = 32
+
 
 def triangle_count(graph: Graph) -> DataFrame:
     """``triangles``: their number in each graph."""
@@ -128,7 +131,8 @@ def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
             *(F.slice(name, place + 2, length).alias(f"a_{name}") for name in ("neighbors", *carried)),
         )
     )
-    return graph.attach(edges, lists.select(*graph.by, "id", "neighbors", *carried), "b")
+    traffic = graph.edge_table.rows + lists.figures["n_pairs"] // _ENTRIES_PER_ROW
+    return graph.attach(edges, lists.select(*graph.by, "id", "neighbors", *carried), "b", n_rows=traffic)
 
 
 def _third_corners() -> Column:

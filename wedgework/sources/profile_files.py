@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import computed_once
 from wedgework.functions.text import leading_fields, parse_finite_double, parse_long
+from wedgework.operators.joins import shuffle_partitions
 from wedgework.sources.text_lines import read_numbered_lines
 from wedgework.storage.scratch import materialize
 
@@ -93,7 +94,7 @@ def write_profile(
     A profile has a row per degree bin, about a thousand at most, so one task can write it.
     """
     _check_kind(kind)
-    one_task_each = profile.repartition(*by) if by else profile.repartition(1)
+    one_task_each = profile.repartition(shuffle_partitions(profile.sparkSession), *by) if by else profile.repartition(1)
     columns = (F.col(name).alias(header) for name, header in zip(("bin", coefficient, "error"), HEADERS[kind]))
     (
         one_task_each.sortWithinPartitions(*by, "bin")

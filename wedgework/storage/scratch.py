@@ -47,8 +47,7 @@ class Sized:
         """Bound a frame whose rows come from this table: one from each at most, or ``rows`` in all."""
         rows = self.rows if rows is None else rows
         copies = -(-rows // max(self.rows, 1))
-        has_payload = any(_payload_bytes(column) is not None for column in frame.schema)
-        return Sized(frame, rows, self.payload_bytes * copies if has_payload else 0)
+        return Sized(frame, rows, self.payload_bytes * copies if _payload_columns(frame) else 0)
 
     def select(self, *columns: Column | str) -> Sized:
         """Project the table and keep its bounds."""
@@ -72,18 +71,20 @@ class Stored(Sized):
 
 def materialize(frame: DataFrame, **figures: Column) -> Stored:
     """Write ``frame`` as a scratch table, computing the aggregates ``figures`` on the way."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    observation = Observation()
-    frame.observe(observation, *_measures(frame, figures)).write.parquet(path)
-    found = dict(observation.get)
-    table = spark.read.schema(frame.schema).parquet(path)
-    stored = Stored(table, found.pop("_rows"), found.pop("_payload") or 0, found, _path=path)
+    path = scratch_path(frame.sparkSession, "table")
+    stored = Stored(**vars(write_measured(frame, path, **figures)), _path=path)
     if (scope := _scoped_tables.get()) is not None:
         scope.append(stored)
     return stored
 
 
+def write_measured(frame: DataFrame, path: str, **figures: Column) -> Sized:
+    """Write ``frame`` as Parquet to a new folder, and return that table with what the write measured."""
+    observation = Observation()
+    frame.observe(observation, *_measures(frame, figures)).write.parquet(path)
+    return _sized(frame.sparkSession.read.schema(frame.schema).parquet(path), dict(observation.get))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release every scratch table that is written inside the block when the block ends.
@@ -102,8 +103,7 @@ def scratch_scope() -> Iterator[None]:
 
 def measure(frame: DataFrame, **figures: Column) -> Sized:
     """Measure a frame that is cheap to read again, such as a stored table, without copying it."""
-    found = frame.agg(*_measures(frame, figures)).first().asDict()
-    return Sized(frame, found.pop("_rows"), found.pop("_payload") or 0, found)
+    return _sized(frame, frame.agg(*_measures(frame, figures)).first().asDict())
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -130,19 +130,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _measures(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
-    sizes = [size for size in map(_payload_bytes, frame.schema) if size is not None]
-    payload = sum((F.greatest(size, F.lit(0)) for size in sizes), F.lit(0).cast("long"))
-    measures = {"_rows": F.count(F.lit(1)), "_payload": F.sum(payload), **figures}
+    sizes = (F.greatest(_payload_bytes(column), F.lit(0)).cast("long") for column in _payload_columns(frame))
+    measures = {"_rows": F.count(F.lit(1)), "_payload": F.sum(sum(sizes, F.lit(0))), **figures}
     return [value.alias(name) for name, value in measures.items()]
 
 
-def _payload_bytes(column: StructField) -> Column | None:
-    """The bytes that a value takes beyond its one word; None for types of fixed width."""
+def _sized(frame: DataFrame, found: dict[str, Any]) -> Sized:
+    return Sized(frame, found.pop("_rows"), found.pop("_payload") or 0, found)
+
+
+def _payload_columns(frame: DataFrame) -> list[StructField]:
+    return [column for column in frame.schema if isinstance(column.dataType, StringType | ArrayType)]
+
+
+def _payload_bytes(column: StructField) -> Column:
+    """The bytes that a string or an array takes beyond its one word in the row."""
     kind = column.dataType
     if isinstance(kind, StringType):
         return F.octet_length(column.name)
-    if not isinstance(kind, ArrayType):
-        return None
     words = (F.size(column.name).cast("long") + 2) * _WORD_BYTES
     if isinstance(kind.elementType, StringType):
         return words + F.octet_length(F.array_join(column.name, ""))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wedgework.functions.columns import ordered_pair
-from wedgework.incremental.keyed_table import KeyedTable
+from wedgework.incremental.keyed_table import CounterTable
 from wedgework.sources.edge_files import sort_out_lines
 from wedgework.sources.tables import LINK_SCHEMA
 from wedgework.sources.text_lines import TextFiles, restore_text_files
@@ -28,10 +28,8 @@ class EdgeFileStream(StreamJob):
         super().__init__(spark, path)
         self._in_parts = in_parts
         self._line_sep = line_sep
-        self.sightings = KeyedTable(
-            spark, f"{path}/sightings", f"{LINK_SCHEMA}, file_name string", "n_lines bigint, n_new bigint"
-        )
-        self.edges = KeyedTable(spark, f"{path}/edges", LINK_SCHEMA, "n_lines bigint, n_files bigint")
+        self.sightings = CounterTable(spark, f"{path}/sightings", f"{LINK_SCHEMA}, file_name string", "n_lines bigint")
+        self.edges = CounterTable(spark, f"{path}/edges", LINK_SCHEMA, "n_lines bigint, n_files bigint")
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         if not self._in_parts:
@@ -45,17 +43,17 @@ class EdgeFileStream(StreamJob):
             counts = (
                 found.links.where(F.col("src") != F.col("dst"))
                 .groupBy(*ordered_pair("src", "dst"), "file_name")
-                .agg(F.count("*").alias("n_lines"), F.count("*").alias("n_new"))
+                .agg(F.count("*").alias("n_lines"))
             )
-            self.sightings.add(counts, ["n_lines"])
+            self.sightings.upsert(counts)
         if self.edges.version < batch_id:
-            first_sighting = F.col("n_lines") == F.col("n_new")
+            first_sighting = F.col("n_lines") == F.col("n_lines_change")
             increments = (
-                self.sightings.written_in(batch_id)
-                .groupBy("src", "dst")
-                .agg(F.sum("n_new").alias("n_lines"), F.count_if(first_sighting).alias("n_files"))
+                self.sightings.updated_in(batch_id)
+                .frame.groupBy("src", "dst")
+                .agg(F.sum("n_lines_change").alias("n_lines"), F.count_if(first_sighting).alias("n_files"))
             )
-            self.edges.add(increments, ["n_lines", "n_files"])
+            self.edges.upsert(increments)
 
     def result(self) -> DataFrame:
         return self.edges.read().drop("version")

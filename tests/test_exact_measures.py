@@ -68,7 +68,7 @@ def test_any_small_graphs_match_brute_force(spark, link_lists):
 
 
 def test_forward_lists_stay_short_around_hubs(spark):
-    lists = graph_of(spark, wheel(2000) + star(2000, hub=-1)).forward_table.frame
+    lists = graph_of(spark, wheel(2000) + star(2000, hub=-1)).forward_lists().frame
     assert lists.agg(F.max(F.size("neighbors"))).first()[0] <= 4
 
 

@@ -87,7 +87,7 @@ def few_triangles(spark):
 def test_adaptive_estimate_samples_more_until_the_interval_is_narrow(few_triangles):
     (row,) = triangle_sampling.adaptive_triangle_estimate(few_triangles, precision=0.2).collect()
     assert 0.8 * row.estimate <= row.lower < 3000 < row.upper <= 1.2 * row.estimate
-    assert 3000 < row.n_samples < few_triangles.forward_table.figures["n_pairs"]
+    assert 3000 < row.n_samples < few_triangles.forward_lists().figures["n_pairs"]
 
 
 def test_triangle_sample_is_full_although_the_first_attempt_falls_short(few_triangles):

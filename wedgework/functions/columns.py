@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def other_columns(frame: DataFrame, *excluded: str) -> list[str]:
+    """The names of a frame's columns, in order, without the ``excluded`` ones."""
+    return [name for name in frame.columns if name not in excluded]
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))

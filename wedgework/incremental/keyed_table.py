@@ -25,6 +25,7 @@ class _Part(NamedTuple):
     last: int
     rows: int
     payload_bytes: int
+    widest_payload: int
     folder: str
 
     @property
@@ -84,10 +85,10 @@ class KeyedTable:
         """The stored rows that make up a version, several per key. Filter them by key, then apply `current`."""
         return self._scan(self._parts_up_to(version))
 
-    def current(self, rows: DataFrame) -> DataFrame:
-        """The one row per key that stored rows of this table amount to."""
+    def current(self, rows: DataFrame, *per: str) -> DataFrame:
+        """What stored rows of this table amount to: one row per key and value of the added columns ``per``."""
         values = (self._resolve(name).alias(name) for name in self.values)
-        return rows.groupBy(*self.keys).agg(*values, F.max("version").alias("version"))
+        return rows.groupBy(*self.keys, *per).agg(*values, F.max("version").alias("version"))
 
     def written_in(self, version: int) -> Sized:
         """The rows that were upserted as one version."""
@@ -114,7 +115,8 @@ class KeyedTable:
         written = write_measured(typed, f"{self.path}/{folder}")
         if self.version != after:
             raise RuntimeError(f"another job has written to {self.path}")
-        self._commits.add_marker(_Part(first, last, written.rows, written.payload_bytes, folder).marker)
+        part = _Part(first, last, written.rows, written.payload_bytes, written.widest_payload, folder)
+        self._commits.add_marker(part.marker)
 
     def _parts(self) -> list[_Part]:
         return [_Part.from_marker(marker) for marker in self._commits.names()]
@@ -129,7 +131,12 @@ class KeyedTable:
 
     def _scan(self, parts: Sequence[_Part]) -> Sized:
         frame = self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
-        return Sized(frame, sum(part.rows for part in parts), sum(part.payload_bytes for part in parts))
+        return Sized(
+            frame,
+            rows=sum(part.rows for part in parts),
+            payload_bytes=sum(part.payload_bytes for part in parts),
+            widest_payload=max((part.widest_payload for part in parts), default=0),
+        )
 
 
 class CounterTable(KeyedTable):

@@ -11,7 +11,7 @@ from wedgework.functions.columns import ordered_pair
 from wedgework.incremental.edge_store import EdgeStore
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import Graph
-from wedgework.operators.joins import having_keys, prefilter, sampled_hot_keys, sized_join
+from wedgework.operators.joins import having_keys, hot_key_rows, hot_keys, prefilter, sampled_hot_keys, sized_join
 from wedgework.operators.triangles import list_triangles
 from wedgework.storage.scratch import Sized, materialize
 
@@ -26,9 +26,10 @@ def triangle_changes(store: EdgeStore, version: int, degrees: Sized) -> DataFram
     changes = store.changes(version)
     if version == 0:
         first_graph = Graph(changes.select(*store.by, "src", "dst"), store.by)
+        first_graph.use_degrees(degrees.frame)
         return list_triangles(first_graph).withColumn("change", F.lit(1))
 
-    walks = materialize(_walks(store, version, _from_smaller_end(changes, degrees, store.by)))
+    walks = materialize(_walks(store, version, _from_smaller_end(changes, degrees, store.by), degrees))
     keys = store.table.keys
     nearby = prefilter(store.table.history(version), walks, keys)
     closing = _existing(store.table.current(nearby.frame), version).withColumnRenamed("change", "bc_change")
@@ -56,15 +57,21 @@ def _from_smaller_end(changes: Sized, degrees: Sized, by: list[str]) -> Sized:
     return changes.derive(edges.select(*by, a.alias("a"), b.alias("b"), "change"))
 
 
-def _walks(store: EdgeStore, version: int, starts: Sized) -> DataFrame:
+def _walks(store: EdgeStore, version: int, starts: Sized, degrees: Sized) -> DataFrame:
     """Each start with every neighbour ``c`` of ``a``, and the pair ``src, dst`` that would close the walk."""
     on = [*store.by, "a"]
     history = store.table.history(version)
-    rows = history.derive(history.frame.withColumn("a", F.explode(F.array("src", "dst"))), 2 * history.rows)
-    touching = having_keys(rows, starts.derive(starts.frame.select(*on).distinct()))
-    edges = _existing(store.table.current(touching), version)
-    arcs = symmetrize(edges).withColumnsRenamed({"src": "a", "dst": "c", "change": "ac_change"})
-    walks = sized_join(arcs, starts, on, unique=False).where(F.col("b") != F.col("c"))
+    ends = history.derive(history.frame.withColumn("a", F.explode(F.array("src", "dst"))), 2 * history.rows)
+    touching = having_keys(ends, starts.derive(starts.frame.select(*on).distinct()))
+    arcs = _existing(store.table.current(touching, "a"), version).select(
+        *on, F.expr("if(a = src, dst, src) AS c"), F.col("change").alias("ac_change")
+    )
+
+    def hubs() -> list[DataFrame]:
+        limit = hot_key_rows(store.spark, ends.rows)
+        return [hot_keys(degrees.frame, [*store.by, F.col("id").alias("a")], F.col("degree"), limit)]
+
+    walks = sized_join(arcs, starts, on, hot=hubs, unique=False).where(F.col("b") != F.col("c"))
     return walks.select("*", *ordered_pair("b", "c"))
 
 

@@ -6,16 +6,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.models.saving import SavedAsJson
 from wedgework.storage.scratch import materialize
 
-# The ridge penalty on standardised features, in rows: it matters for tiny or separable training sets only.
+# The ridge penalty, in rows: it matters for tiny or separable training sets only.
 _PENALTY_ROWS = 1.0
 # Weights keep this many decimals, which drops the noise that the order of partial sums leaves in them.
 _WEIGHT_DECIMALS = 4
@@ -29,9 +29,12 @@ class LogisticModel(SavedAsJson):
     weights: Mapping[str, float]
 
     def score(self) -> Column:
-        """The probability that the label is true."""
-        log_odds = sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-log_odds))
+        """The probability that the label is true.
+
+        Features count at single precision, which drops the noise that the order of partial sums leaves.
+        """
+        terms = (F.col(name).cast("float").cast("double") * weight for name, weight in self.weights.items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ def _fit(rows: DataFrame, features: Sequence[str], n_true: int, n_false: int) ->
     if not (n_true and n_false):
         return LogisticModel(math.log((n_true + 1) / (n_false + 1)), {})
     vectors = rows.select(array_to_vector(F.array(*features)).alias("features"), F.col("label").cast("double"))
-    fitted = LogisticRegression(regParam=_PENALTY_ROWS / (n_true + n_false)).fit(vectors)
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY_ROWS / (n_true + n_false)).fit(vectors)
     weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray())
     return LogisticModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights)))
 

@@ -11,7 +11,7 @@ from wedgework.functions.columns import quotient, rows_of, total
 from wedgework.functions.wedges import pair_count, transitivity
 from wedgework.operators.edges import link_directions
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import ranked_triangles
+from wedgework.operators.triangles import triangles_with_degrees, triangles_with_labels
 from wedgework.storage.scratch import materialize
 
 TRIANGLE_KINDS = (
@@ -76,7 +76,7 @@ def directed_triangle_census(links: DataFrame) -> DataFrame:
         F.when(F.col(start) < F.col(end), F.col(side)).otherwise(-F.col(side))
         for start, end, side in (("a", "b", "ab_flow"), ("b", "c", "bc_flow"), ("c", "a", "ac_flow"))
     )
-    patterns = ranked_triangles(Graph.from_edges(edges)).groupBy(F.array(ab, bc, ca).alias("sides")).count()
+    patterns = triangles_with_labels(Graph.from_edges(edges)).groupBy(F.array(ab, bc, ca).alias("sides")).count()
 
     n_mutual = F.size(F.filter("sides", lambda side: side == 0))
     mutual_place = F.array_position("sides", 0).cast("int")
@@ -117,7 +117,7 @@ def hub_removal_effect(graph: Graph, degree_limits: Sequence[int] = DEFAULT_DEGR
         .groupBy(*graph.by, "id")
         .agg(F.count("*").alias("degree"), F.array(*map(F.count_if, stays("neighbor_degree"))).alias("left"))
     )
-    triangles = ranked_triangles(graph).select(*graph.by, "c_degree")
+    triangles = triangles_with_degrees(graph).select(*graph.by, "c_degree")
 
     outcomes = []
     for index, (vertex_stays, triangle_stays) in enumerate(zip(stays("degree"), stays("c_degree"))):
@@ -146,7 +146,7 @@ def triangle_growth(graph: Graph, period: str) -> DataFrame:
     running totals are taken over one row per period.
     """
     formed = F.greatest(*(f"{side}_{period}" for side in ("ab", "ac", "bc"))).alias(period)
-    triangles = ranked_triangles(graph).select(*graph.by, formed, F.lit(True).alias("is_triangle"))
+    triangles = triangles_with_labels(graph).select(*graph.by, formed, F.lit(True).alias("is_triangle"))
     edges = graph.edges.select(*graph.by, period, F.lit(False).alias("is_triangle"))
     is_triangle = F.col("is_triangle")
     so_far = Window.partitionBy(*graph.by).orderBy(F.asc_nulls_first(period))
@@ -162,4 +162,4 @@ def triangle_growth(graph: Graph, period: str) -> DataFrame:
 def _triangle_bins(graph: Graph) -> DataFrame:
     degrees = (F.col(f"{corner}_degree") for corner in "abc")
     bins = (graph.binning.bin_of(degree).alias(name) for degree, name in zip(degrees, _SORTED_BINS))
-    return ranked_triangles(graph).select(*graph.by, *bins)
+    return triangles_with_degrees(graph).select(*graph.by, *bins)

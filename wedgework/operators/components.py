@@ -1,9 +1,8 @@
 """Connected components by repeated contraction.
 
-In each pass every vertex points to the first vertex of its closed neighbourhood in a fresh random order, and
-vertices whose pointers lead to the same place merge. A constant share of the vertices disappears in every
-pass, so the number of passes is logarithmic in the size of the graph, whatever its diameter, and each pass
-works on a smaller graph than the one before.
+In each pass every vertex points to its first neighbour in a fresh random order, and vertices whose pointers
+lead to the same place merge. A star collapses at once and a path shrinks to under a third, so the number of
+passes is logarithmic in the size of the graph, whatever its diameter, and each works on a smaller graph.
 """
 
 from __future__ import annotations
@@ -58,16 +57,22 @@ def component_labels(edges: Sized, by: Sequence[str] = ()) -> Sized:
 
 
 def _merge_neighbors(edges: Sized, by: Sequence[str], seed: int) -> Stored:
-    """``id, label``: where each vertex arrives after following the pointers three times."""
+    """``id, label``: the earlier, in the random order, of the vertices two and three pointers away.
+
+    Every trail of pointers ends by swinging between two vertices, and this picks the same one of them from
+    either side.
+    """
     order = partial(random_bits, seed, "contraction")
-    first = F.when(order("src") < order("dst"), F.col("src")).otherwise(F.col("dst")).alias("first")
-    arcs = symmetrize(edges.frame.select(*by, "src", "dst", first))
-    pointers = materialize(
-        arcs.groupBy(*by, F.col("src").alias("id")).agg(F.min_by("first", order("first")).alias("label"))
-    )
-    arrivals = materialize(_relabel(pointers, pointers, by, "label", "label"))
+    arcs = symmetrize(edges.frame.select(*by, "src", "dst"))
+    first_neighbor = F.min_by("dst", order("dst")).alias("label")
+    pointers = materialize(arcs.groupBy(*by, F.col("src").alias("id")).agg(first_neighbor))
+
+    two_steps = _relabel(pointers.select("*", F.col("label").alias("onward")), pointers, by, "onward")
+    earlier = F.when(order("onward") < order("label"), F.col("onward")).otherwise(F.col("label"))
+    ahead = pointers.derive(two_steps.withColumn("label", earlier))
+    labels = materialize(_relabel(pointers, ahead, by, "label"))
     pointers.release()
-    return arrivals
+    return labels
 
 
 def _relabel(rows: Sized, labels: Sized, by: Sequence[str], *columns: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import computed_once, ordered_pair, rows_of, total
+from wedgework.functions.columns import computed_once, ordered_pair, other_columns, rows_of, total
 from wedgework.functions.text import name_id
 from wedgework.operators.joins import lookup
 from wedgework.storage.scratch import materialize, measure
@@ -26,7 +26,7 @@ def simplify(links: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[
 def symmetrize(links: DataFrame) -> DataFrame:
     """Every complete link once as it is and once reversed. Nothing is merged."""
     both_ways = rows_of({"src": "src", "dst": "dst"}, {"src": "dst", "dst": "src"})
-    return _complete(links).select(*links.drop("src", "dst").columns, both_ways)
+    return _complete(links).select(*other_columns(links, "src", "dst"), both_ways)
 
 
 def vertices(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +37,7 @@ def vertices(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def hash_vertex_ids(named_links: DataFrame, src: str = "src_name", dst: str = "dst_name") -> DataFrame:
     """Add the 64-bit ids ``src`` and ``dst`` of two name columns. A null name gets a null id."""
-    kept = named_links.drop("src", "dst").columns
+    kept = other_columns(named_links, "src", "dst")
     return named_links.select(*kept, computed_once(src=name_id(F.col(src)), dst=name_id(F.col(dst))))
 
 

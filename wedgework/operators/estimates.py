@@ -115,7 +115,9 @@ def _graph_estimates(graph: Graph, tallies: DataFrame) -> DataFrame:
     if graph.by:
         # A graph without wedges has no tallies, but it gets a row all the same.
         tallies = tallies.unionByName(graph.bin_table.frame.select(*graph.by), allowMissingColumns=True)
-    closed_wedges = total(_wedges_per_sample() * (F.col("n_samples") - F.col("q0")))
+    # Summed as decimals, so that not even the last bit depends on the order of the bins.
+    closed_in_bin = _wedges_per_sample() * (F.col("n_samples") - F.col("q0"))
+    closed_wedges = total(closed_in_bin.cast("decimal(38, 16)")).cast("double")
     return tallies.groupBy(*graph.by).agg(
         total("n_wedges").alias("n_wedges"),
         total("n_samples").alias("n_samples"),

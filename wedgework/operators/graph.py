@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import ordered_pair, total
+from wedgework.functions.columns import ordered_pair, other_columns, total
 from wedgework.functions.wedges import DEFAULT_BINNING, Binning, pair_count
 from wedgework.operators.degrees import degrees, wedges_per_bin, with_degree_bin
 from wedgework.operators.edges import simplify, symmetrize
@@ -21,7 +21,7 @@ from wedgework.operators.joins import (
     should_broadcast,
     sized_join,
 )
-from wedgework.storage.scratch import Sized, Stored, materialize
+from wedgework.storage.scratch import Sized, Stored, materialize, measure
 
 
 class Graph:
@@ -38,8 +38,9 @@ class Graph:
         self.edge_table = edges
         self.by = list(by)
         self.binning = binning
-        self.labels = edges.frame.drop(*by, "src", "dst").columns
+        self.labels = other_columns(edges.frame, *by, "src", "dst")
         self.spark = edges.frame.sparkSession
+        self._forward_lists: dict[tuple[str, ...], Stored] = {}
 
     @classmethod
     def from_links(
@@ -64,6 +65,10 @@ class Graph:
         graph.degree_table = self.degree_table
         return graph
 
+    def use_degrees(self, stored_degrees: DataFrame) -> None:
+        """Take ``id, degree`` from a stored table that has them already, instead of counting them again."""
+        self.degree_table = measure(stored_degrees.select(*self.by, "id", "degree"), **_degree_figures())
+
     def require_single(self, operation: str) -> None:
         """Refuse a table of many graphs, on behalf of an operation that is defined for one."""
         if self.by:
@@ -90,43 +95,30 @@ class Graph:
         return with_degree_bin(self.degree_table.frame, self.binning)
 
     @cached_property
-    def degree_table(self) -> Stored:
+    def degree_table(self) -> Sized:
         """``id, degree``, with the figures ``max_degree`` and ``n_centers``, the vertices with a wedge."""
-        degree = F.col("degree")
-        return materialize(
-            degrees(self.edges, self.by),
-            max_degree=F.coalesce(F.max(degree), F.lit(0)),
-            n_centers=F.count_if(degree >= 2),
-        )
+        return materialize(degrees(self.edges, self.by), **_degree_figures())
 
     @cached_property
     def bin_table(self) -> Stored:
         """``bin, n_vertices, n_wedges`` for every occupied bin."""
         return materialize(wedges_per_bin(self.degrees, self.by))
 
-    @cached_property
-    def forward_table(self) -> Stored:
+    def forward_lists(self, *carried: str) -> Stored:
         """Each vertex's neighbours of higher rank, in rank order, where rank is ``(degree, id)``.
 
-        The columns are ``id``, ``degree`` and the parallel arrays ``neighbors``, ``neighbor_degrees`` and
-        one per label. A list of length n needs n vertices of degree n or more, so among m edges no list is
-        longer than sqrt(2m), and hubs have the shortest. The figure ``n_pairs`` counts pairs within lists.
+        The columns are ``id``, ``degree``, the array ``neighbors`` and a parallel array for each of
+        ``carried``, which may name labels and ``neighbor_degrees``. A list of length n needs n vertices of
+        degree n or more, so among m edges no list is longer than sqrt(2m), and hubs have the shortest. The
+        figure ``n_pairs`` counts the pairs within lists.
         """
-        edges = self.with_degrees(self.edges, "src", "dst")
-        src = F.struct(F.col("src_degree").alias("degree"), F.col("src").alias("id"))
-        dst = F.struct(F.col("dst_degree").alias("degree"), F.col("dst").alias("id"))
-        src_first = F.col("src_degree") <= F.col("dst_degree")
-        low, high = F.when(src_first, src).otherwise(dst), F.when(src_first, dst).otherwise(src)
-        arcs = edges.select(
-            *self.by,
-            low["id"].alias("id"),
-            low["degree"].alias("degree"),
-            high["degree"].alias("neighbor_degrees"),
-            high["id"].alias("neighbors"),
-            *self.labels,
-        )
-        lists = sorted_lists(arcs, ["id", *self.by], shared=["degree"])
-        return materialize(lists, n_pairs=total(pair_count(F.size("neighbors"))))
+        if carried not in self._forward_lists:
+            lists = sorted_lists(self._forward_arcs(), ["id", *self.by], shared=["degree"])
+            self._forward_lists[carried] = materialize(
+                lists.select(*self.by, "id", "degree", "neighbors", *carried),
+                n_pairs=total(pair_count(F.size("neighbors"))),
+            )
+        return self._forward_lists[carried]
 
     def hubs(self, *ends: str) -> list[DataFrame]:
         """The vertices whose degree makes them hot join keys, once under each of the column names."""
@@ -144,7 +136,7 @@ class Graph:
         The hot keys of a plain DataFrame are taken to be the hubs. Pass rows from outside the graph as
         `Sized`, and their hot keys are found by sampling.
         """
-        values = table.frame.drop(*self.by, "id").columns
+        values = other_columns(table.frame, *self.by, "id")
         joined = rows.frame if isinstance(rows, Sized) else rows
         for end in ends:
             renamed = [F.col("id").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in values)]
@@ -179,6 +171,19 @@ class Graph:
         joined = sized_join(keyed, side, [*self.by, *pair], how, n_rows=n_rows, hot=partial(self.hubs, *pair))
         return joined.drop(*pair)
 
+    def _forward_arcs(self) -> DataFrame:
+        return self.with_degrees(self.edges, "src", "dst").select(
+            *self.by,
+            F.expr("if(src_degree <= dst_degree, src, dst) AS id"),
+            *ordered_pair("src_degree", "dst_degree", ("degree", "neighbor_degrees")),
+            F.expr("if(src_degree <= dst_degree, dst, src) AS neighbors"),
+            *self.labels,
+        )
+
+
+def _degree_figures() -> dict[str, Column]:
+    return {"max_degree": F.expr("coalesce(max(degree), 0)"), "n_centers": F.expr("count_if(degree >= 2)")}
+
 
 def sorted_lists(rows: DataFrame, keys: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
     """Per group of ``keys``, keep the ``shared`` columns and gather all others into parallel sorted arrays.
@@ -186,7 +191,7 @@ def sorted_lists(rows: DataFrame, keys: Sequence[str], shared: Sequence[str] = (
     The caller vouches that groups are of bounded size, and names the most selective key first. Rows are
     shuffled before they are grouped, because partial lists would cost a sort and save nothing.
     """
-    values = rows.drop(*keys, *shared).columns
+    values = other_columns(rows, *keys, *shared)
     entries = F.sort_array(F.collect_list(F.struct(*values))).alias("_entries")
     lists = rows.repartition(*keys).groupBy(*keys).agg(entries, *(F.first(name).alias(name) for name in shared))
     return lists.select(*keys, *shared, *(F.col("_entries")[name].alias(name) for name in values))

@@ -107,8 +107,7 @@ def sized_join(
 
     other, salted = table.frame, hot()
     if salted:
-        scalars = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
-        rows = _with_salts(rows, salted).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))
+        rows = _with_one_salt(rows, salted)
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         other = _with_salts(other, salted).withColumn("_salt", every_salt)
         on.append("_salt")
@@ -132,6 +131,14 @@ def having_keys(rows: Sized, keys: Sized) -> DataFrame:
     return lookup(rows, keys, on, "left_semi")
 
 
+def clustered_by(rows: Sized, keys: Sequence[str]) -> DataFrame:
+    """Repartition so that each key is in one task, except that a hot key is cut into several."""
+    n_tasks, hot = shuffle_partitions(rows.frame.sparkSession), sampled_hot_keys(rows, keys)
+    if not hot:
+        return rows.frame.repartition(n_tasks, *keys)
+    return _with_one_salt(rows.frame, hot).repartition(n_tasks, *keys, "_salt").drop("_salt", "_salts")
+
+
 def prefilter_pays(n_rows: int, n_wanted: int) -> bool:
     """Whether `prefilter` would thin a table of ``n_rows`` for ``n_wanted`` keys."""
     return n_wanted <= _FILTER_WORDS * _FILTER_KEYS_PER_WORD and n_rows >= _FILTER_RATIO * n_wanted
@@ -157,6 +164,12 @@ def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
 
 
+def _with_one_salt(rows: DataFrame, hot: Sequence[DataFrame]) -> DataFrame:
+    """The salt is a hash of the row, not a random number, so that a task run again sends it the same way."""
+    scalars = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+    return _with_salts(rows, hot).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))
+
+
 def _with_salts(frame: DataFrame, hot: Sequence[DataFrame]) -> DataFrame:
     columns, counts = frame.columns, []
     for index, keys in enumerate(hot):

@@ -14,7 +14,7 @@ from wedgework.storage.scratch import Sized, materialize
 DEFAULT_MIN_SCORE = 0.500000001
 
 # The share of the minimum score that may come from neighbours left out of the search for candidates.
-_DEFERRED_SHARE = 0.5
+_DEFERRED_SHARE = 0.25
 # Pruning stays this far on the safe side of a bound, which is far more than sums of doubles can be off.
 _SLACK = 1e-10
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.draws import integer_below, random_bits
+from wedgework.functions.draws import integer_below, uniform
 from wedgework.functions.wedges import hoeffding_error, pair_count
 from wedgework.operators.closure import check_closure
 from wedgework.operators.graph import Graph
 from wedgework.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED, draw_wedges
 
+# A shortlist that expects twice the needed centres plus this many is too short with a chance below 1e-40.
+_SHORTLIST_MARGIN = 100
+
 
 def estimate_local_clustering(graph: Graph, per_vertex: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
     """``id, degree, n_samples, clustering, triangles`` for every vertex of degree 2 or more.
@@ -57,14 +60,16 @@ def _centers_with_repeats(graph: Graph, n_samples: int, seed: int) -> DataFrame:
     Draws of bare numbers tell how often each drawn centre repeats, and these counts are handed to the first
     centres in a random order. Neither window sees more than ``n_samples`` rows.
     """
-    number = integer_below(max(graph.degree_table.figures["n_centers"], 1), seed, "center", "id")
+    n_centers = max(graph.degree_table.figures["n_centers"], 1)
+    number = integer_below(n_centers, seed, "center", "id")
     repeats = (
         graph.spark.range(n_samples)
         .groupBy(number.alias("number"))
         .agg(F.count("*").alias("n_samples"))
         .select(F.row_number().over(Window.orderBy("number")).alias("place"), "n_samples")
     )
-    order = [random_bits(seed, "centers", "id"), "id"]
-    first = graph.degree_table.frame.where(F.col("degree") >= 2).orderBy(*order).limit(n_samples)
-    placed = first.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    order = uniform(seed, "centers", "id")
+    may_be_first = order * n_centers < 2 * n_samples + _SHORTLIST_MARGIN
+    first = graph.degree_table.frame.where((F.col("degree") >= 2) & may_be_first).orderBy(order, "id").limit(n_samples)
+    placed = first.withColumn("place", F.row_number().over(Window.orderBy(order, "id")))
     return placed.join(repeats, "place").drop("place")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import ordered_pair, quotient, total
+from wedgework.functions.columns import ordered_pair, other_columns, quotient, total
 from wedgework.functions.draws import integer_below, random_bits, unbiased_integer, uniform
 from wedgework.functions.wedges import pair_count
 from wedgework.operators.graph import Graph, sorted_lists
@@ -86,7 +86,7 @@ def draw_wedges(
         arcs = graph.with_degrees(arcs, "neighbor")
         entry.append(graph.binning.bin_of(F.col("neighbor_degree")).alias("pool_bins"))
     group = ["id", *graph.by, *per]
-    pools = sorted_lists(arcs.select(*centers.frame.columns, *entry), group, centers.frame.drop(*group).columns)
+    pools = sorted_lists(arcs.select(*centers.frame.columns, *entry), group, other_columns(centers.frame, *group))
 
     pairs = draw_places(pools, "pool", keys, seed, distinct)
     first, second = F.get("pool", "first"), F.get("pool", "second")

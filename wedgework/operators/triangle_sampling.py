@@ -18,9 +18,10 @@ from wedgework.functions.draws import random_bits, unbiased_integer
 from wedgework.functions.wedges import DEFAULT_DELTA, pair_count
 from wedgework.operators.closure import check_closure
 from wedgework.operators.graph import Graph
+from wedgework.operators.joins import sized_join
 from wedgework.operators.sampling import DEFAULT_SEED, draw_places
-from wedgework.operators.triangles import corners_by_id, ranked_triangles, triangle_count
-from wedgework.storage.scratch import Stored, materialize
+from wedgework.operators.triangles import corners_by_id, list_triangles, triangle_count
+from wedgework.storage.scratch import Sized, Stored, materialize
 
 # Each sample aims this far beyond what the last one says is needed, and is at most that many times larger.
 _OVERSHOOT = 1.25
@@ -40,7 +41,7 @@ def adaptive_triangle_estimate(
     graph.require_single("adaptive_triangle_estimate")
     if not (0 < precision < 1 and 0 < delta < 1):
         raise ValueError(f"precision and delta must lie between 0 and 1, got {precision} and {delta}")
-    population = graph.forward_table.figures["n_pairs"]
+    population = graph.forward_lists().figures["n_pairs"]
     examined, size, found = 0, 0, 0
     for attempt in count(1):
         # Attempt i may miss with chance delta / 2^i, so the interval holds whichever attempt is the last.
@@ -68,25 +69,26 @@ def adaptive_triangle_estimate(
 def sample_triangles(graph: Graph, n_triangles: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
     """``a, b, c, min_degree, max_degree`` of ``n_triangles`` distinct uniform triangles, or of all there are."""
     graph.require_single("sample_triangles")
+    order = random_bits(seed, "triangle", "a", "b", "c")
+    chosen = _enough_triangles(graph, n_triangles, seed).orderBy(order, "a", "b", "c").limit(n_triangles)
+    corners = Sized(chosen.withColumn("id", F.explode(F.array("a", "b", "c"))), 3 * n_triangles)
     return (
-        _enough_triangles(graph, n_triangles, seed)
-        .select(*corners_by_id(), F.col("a_degree").alias("min_degree"), F.col("c_degree").alias("max_degree"))
-        .orderBy(random_bits(seed, "triangle", "a", "b", "c"), "a", "b", "c")
-        .limit(n_triangles)
+        sized_join(graph.degree_table.frame, corners, ["id"], unique=False)
+        .groupBy("a", "b", "c")
+        .agg(F.min("degree").alias("min_degree"), F.max("degree").alias("max_degree"))
     )
 
 
 def _enough_triangles(graph: Graph, needed: int, seed: int) -> DataFrame:
-    population = graph.forward_table.figures["n_pairs"]
+    population = graph.forward_lists().figures["n_pairs"]
     size, found = 0, 0
     while (size := _next_size(size, found, needed)) <= _MAX_RATE * population:
         sample = _forward_wedge_sample(graph, size / population, seed)
         found = sample.figures["n_closed"]
         if found >= needed:
-            names = {"id": "a", "end_a": "b", "end_b": "c", "degree": "a_degree", "end_degree": "c_degree"}
-            return sample.frame.where("closed").withColumnsRenamed(names)
+            return sample.frame.where("closed").selectExpr("id AS a", "end_a AS b", "end_b AS c").select(*corners_by_id())
         sample.release()
-    return ranked_triangles(graph)
+    return list_triangles(graph)
 
 
 def _next_size(size: float, found: int, needed: float) -> float:
@@ -106,25 +108,12 @@ def _chernoff_limits(found: int, surprise: float) -> tuple[float, float]:
 def _forward_wedge_sample(graph: Graph, rate: float, seed: int) -> Stored:
     """Checked forward wedges, each drawn with probability ``rate``, with the figure ``n_closed``."""
     quota = unbiased_integer(pair_count(F.size("neighbors")) * rate, seed, "forward quota", "id")
-    entries = F.zip_with(
-        "neighbors",
-        "neighbor_degrees",
-        lambda end, degree: F.struct(
-            random_bits(seed, "order", "id", end).alias("order"), end.alias("id"), degree.alias("degree")
-        ),
-    )
-    lists = graph.forward_table.frame.withColumn("n_samples", quota).where(F.col("n_samples") > 0)
-    pools = materialize(
-        lists.select("id", "degree", "n_samples", F.sort_array(entries).alias("pool")),
-        n_samples=total("n_samples"),
-    )
-    first, second = F.get("pool", "first"), F.get("pool", "second")
-    wedges = draw_places(pools.frame, "pool", ["id"], seed).select(
-        "id",
-        "degree",
-        *ordered_pair(first["id"], second["id"], ("end_a", "end_b")),
-        F.greatest(first["degree"], second["degree"]).alias("end_degree"),
-    )
+    entries = F.transform("neighbors", lambda end: F.struct(random_bits(seed, "order", "id", end), end.alias("end")))
+    lists = graph.forward_lists().frame.withColumn("n_samples", quota).where(F.col("n_samples") > 0)
+    shuffled = lists.select("id", "n_samples", F.sort_array(entries)["end"].alias("pool"))
+    pools = materialize(shuffled, n_samples=total("n_samples"))
+    ends = ordered_pair(F.get("pool", "first"), F.get("pool", "second"), ("end_a", "end_b"))
+    wedges = draw_places(pools.frame, "pool", ["id"], seed).select("id", *ends)
     checked = check_closure(graph, pools.derive(wedges, pools.figures["n_samples"]))
     sample = materialize(checked, n_closed=F.count_if("closed"))
     pools.release()

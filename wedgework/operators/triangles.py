@@ -52,29 +52,25 @@ def vertex_triangles(graph: Graph) -> DataFrame:
     return local_clustering(graph).select(*graph.by, "id", "triangles")
 
 
-def ranked_triangles(graph: Graph) -> DataFrame:
-    """Every triangle once, as ``a, b, c`` in ascending order of ``(degree, id)``.
+def triangles_with_degrees(graph: Graph) -> DataFrame:
+    """Every triangle once, as ``a, b, c, a_degree, b_degree, c_degree`` in ascending order of degree.
 
-    Each row also has ``a_degree``, ``b_degree`` and ``c_degree``, and for every edge label ``ab_<label>``,
-    ``ac_<label>`` and ``bc_<label>``. They travel in the forward lists, so triangles need no further join.
+    The degrees travel in the forward lists, so the triangles need no further join.
     """
-    carried = ["neighbor_degrees", *graph.labels]
-    found = _list_pairs(graph, *carried).withColumn("c", F.explode(_third_corners()))
-
-    def towards_c(corner: str, name: str) -> Column:
-        place = F.array_position(f"{corner}_neighbors", F.col("c")).cast("int")
-        return F.element_at(f"{corner}_{name}", place)
-
-    columns = {
-        "a_degree": F.col("a_degree"),
-        "b_degree": F.col("ab_neighbor_degrees"),
-        "c_degree": towards_c("b", "neighbor_degrees"),
-    }
+    degrees = "neighbor_degrees"
+    b_degree, c_degree = F.col(f"ab_{degrees}").alias("b_degree"), _towards_c("b", degrees).alias("c_degree")
+    return _triangles(graph, degrees).select(*graph.by, "a", "b", "c", "a_degree", b_degree, c_degree)
+
+
+def triangles_with_labels(graph: Graph) -> DataFrame:
+    """Every triangle once, as ``a, b, c`` with ``ab_<label>``, ``ac_<label>`` and ``bc_<label>``.
+
+    The labels travel in the forward lists, so the triangles need no further join.
+    """
+    sides = []
     for label in graph.labels:
-        columns[f"ab_{label}"] = F.col(f"ab_{label}")
-        columns[f"ac_{label}"] = towards_c("a", label)
-        columns[f"bc_{label}"] = towards_c("b", label)
-    return found.select(*graph.by, "a", "b", "c", *(value.alias(name) for name, value in columns.items()))
+        sides += [f"ab_{label}", *(_towards_c(corner, label).alias(f"{corner}c_{label}") for corner in "ab")]
+    return _triangles(graph, *graph.labels).select(*graph.by, "a", "b", "c", *sides)
 
 
 def corners_by_id() -> list[Column]:
@@ -85,8 +81,7 @@ def corners_by_id() -> list[Column]:
 
 def list_triangles(graph: Graph) -> DataFrame:
     """Every triangle once, as ids ``a < b < c``."""
-    found = _list_pairs(graph).withColumn("c", F.explode(_third_corners()))
-    return found.select(*graph.by, *corners_by_id())
+    return _triangles(graph).select(*graph.by, *corners_by_id())
 
 
 def edge_support(graph: Graph) -> DataFrame:
@@ -96,7 +91,7 @@ def edge_support(graph: Graph) -> DataFrame:
     no other neighbours.
     """
     sides = rows_of(*({"src": src, "dst": dst} for src, dst in ("ab", "ac", "bc")))
-    found = _list_pairs(graph).withColumn("c", F.explode(_third_corners())).select(*graph.by, sides)
+    found = _triangles(graph).select(*graph.by, sides)
     support = (
         found.select(*graph.by, *ordered_pair("src", "dst"), F.lit(1).alias("triangles"))
         .unionByName(graph.edges.select(*graph.by, "src", "dst"), allowMissingColumns=True)
@@ -110,6 +105,16 @@ def edge_support(graph: Graph) -> DataFrame:
     )
 
 
+def _triangles(graph: Graph, *carried: str) -> DataFrame:
+    return _list_pairs(graph, *carried).withColumn("c", F.explode(_third_corners()))
+
+
+def _towards_c(corner: str, carried: str) -> Column:
+    """The entry for ``c`` in an array that is carried in the list of corner ``a`` or ``b``."""
+    place = F.array_position(f"{corner}_neighbors", F.col("c")).cast("int")
+    return F.element_at(f"{corner}_{carried}", place)
+
+
 def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
     """One row per edge from ``a`` up to ``b``, with the neighbours that rank above ``b`` at each end.
 
@@ -117,7 +122,7 @@ def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
     ``a_neighbors`` and ``b_neighbors``, and ``ab_<name>``, the entry of the edge itself. The last entry of a
     list has nothing above it and is left out, which takes most edges to hubs out of the join.
     """
-    lists = graph.forward_table
+    lists = graph.forward_lists(*carried)
     place, length = F.col("place"), F.size("neighbors")
     edges = (
         lists.frame.select("*", F.posexplode("neighbors").alias("place", "b"))

@@ -33,6 +33,7 @@ def update_vertex_triangles(store: EdgeStore, events: DataFrame) -> DataFrame:
     lost, triangles_after``.
     """
     counts = VertexTriangles(store)
+    counts.refresh()
     version = store.merge(events)
     counts.refresh()
     return counts.affected(version)

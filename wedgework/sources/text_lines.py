@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wedgework.operators.joins import sized_join
 from wedgework.storage.scratch import materialize
 
 
@@ -62,7 +61,7 @@ def read_numbered_lines(spark: SparkSession, path: str, keys: str = "") -> DataF
         .agg(F.count("*").alias("length"), F.max("serial").alias("last"))
         .select(*split, (through_split - F.col("last")).alias("shift"))
     )
-    return sized_join(lines, materialize(shifts), split).select(
+    return lines.join(shifts, split).select(
         *text.drop("value").columns,
         "file_path",
         "file_name",

@@ -12,6 +12,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import add
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,11 +33,12 @@ _scoped_tables: ContextVar[list[Stored] | None] = ContextVar("scoped_tables", de
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame with upper bounds on its rows and on the bytes in its strings and arrays."""
+    """A DataFrame with upper bounds on its rows and its payload, the bytes in strings and arrays."""
 
     frame: DataFrame
     rows: int
     payload_bytes: int = 0
+    widest_payload: int = 0
     figures: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -45,9 +48,11 @@ class Sized:
 
     def derive(self, frame: DataFrame, rows: int | None = None) -> Sized:
         """Bound a frame whose rows come from this table: one from each at most, or ``rows`` in all."""
-        rows = self.rows if rows is None else rows
-        copies = -(-rows // max(self.rows, 1))
-        return Sized(frame, rows, self.payload_bytes * copies if _payload_columns(frame) else 0)
+        if not _payload_columns(frame):
+            return Sized(frame, self.rows if rows is None else rows)
+        if rows is None:
+            return Sized(frame, self.rows, self.payload_bytes, self.widest_payload)
+        return Sized(frame, rows, rows * self.widest_payload, self.widest_payload)
 
     def select(self, *columns: Column | str) -> Sized:
         """Project the table and keep its bounds."""
@@ -130,13 +135,15 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _measures(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
-    sizes = (F.greatest(_payload_bytes(column), F.lit(0)).cast("long") for column in _payload_columns(frame))
-    measures = {"_rows": F.count(F.lit(1)), "_payload": F.sum(sum(sizes, F.lit(0))), **figures}
+    measures = {"_rows": F.count("*"), **figures}
+    if columns := _payload_columns(frame):
+        payload = reduce(add, (F.greatest(_payload_bytes(column), F.lit(0)).cast("long") for column in columns))
+        measures |= {"_payload": F.sum(payload), "_widest": F.max(payload)}
     return [value.alias(name) for name, value in measures.items()]
 
 
 def _sized(frame: DataFrame, found: dict[str, Any]) -> Sized:
-    return Sized(frame, found.pop("_rows"), found.pop("_payload") or 0, found)
+    return Sized(frame, *(found.pop(name, 0) or 0 for name in ("_rows", "_payload", "_widest")), found)
 
 
 def _payload_columns(frame: DataFrame) -> list[StructField]:

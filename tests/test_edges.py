@@ -21,9 +21,9 @@ def test_reciprocal_edges(spark):
     assert_rows(edges.reciprocal_edges(frame(spark, DIRTY)), [(0, 1), (1, 0), (1, 2), (2, 1), (4, 4)])
 
 
-def test_collapse_reciprocal_treats_zero_as_any_id_and_survives_a_hot_link(spark, no_broadcast):
-    links = frame(spark, DIRTY + [(2, 1)] * 50 + [(9, 8)] * 50)
-    expected = [(0, 1), (1, 2), (1, 2), (1, 3), (3, 2), (4, 4)] + [(9, 8)] * 50
+def test_collapse_reciprocal_treats_zero_as_any_id_and_survives_a_hot_link(spark):
+    links = frame(spark, DIRTY + [(2, 1)] * 5000 + [(9, 8)] * 5000)
+    expected = [(0, 1), (1, 2), (1, 2), (1, 3), (3, 2), (4, 4)] + [(9, 8)] * 5000
     assert_rows(edges.collapse_reciprocal(links), expected)
 
 

@@ -3,7 +3,7 @@ import pytest
 from tests.helpers import EXTREME_IDS, assert_rows, frame
 from wedgework.sources import edge_files, profile_files
 from wedgework.sources.profile_files import ESTIMATE, EXACT
-from wedgework.sources.text_lines import read_numbered_lines
+from wedgework.sources.text_lines import read_numbered_lines, restore_text_files
 
 # Made-up lines, most of them malformed on purpose.
 VALID_LINES = ["1, 2", "\t+03 ,-4,extra,\"open", "5,5", "1, 2"]
@@ -24,18 +24,25 @@ def lines_in(folder, pattern):
 def test_malformed_lines_are_counted_and_quarantined(spark, tmp_path, dirty_file):
     found = edge_files.load_edge_list(spark, dirty_file, quarantine=str(tmp_path / "bad"))
     assert (found.n_lines, found.n_malformed) == (13, 9)
-    assert_rows(found.links.select("src", "dst"), [(1, 2), (3, -4), (5, 5), (1, 2)])
+    assert_rows(found.links, [(1, 2), (3, -4), (5, 5), (1, 2)])
     assert_rows(spark.read.json(str(tmp_path / "bad")), [("edges.txt", line) for line in MALFORMED_LINES])
 
 
+def test_files_keep_odd_names_whole_and_in_parts(spark, tmp_path):
+    (tmp_path / "whole +%41.txt").write_text("bad")
+    archive = [(name, "bad") for name in ("a b+c/%2F=é.txt", "_hidden", "007")] * 2
+    files = restore_text_files(frame(spark, archive, "file_name string, line string"), str(tmp_path))
+    assert_rows(edge_files.load_edge_list(spark, files).malformed, [*archive, ("whole +%41.txt", "bad")])
+
+
 def test_a_strict_load_names_the_file(spark, dirty_file):
     with pytest.raises(edge_files.MalformedLineError, match="9 of 13 lines .* in edges.txt"):
         edge_files.read_edge_list(spark, dirty_file, strict=True)
 
 
 def test_validation_classes_every_line(spark, dirty_file):
-    report = edge_files.validate_edge_files(read_numbered_lines(spark, dirty_file))
-    assert_rows(report, [("edges.txt", 13, 4, 2, 1, 6, 1, 1, 5)])
+    report = edge_files.validate_edge_files(read_numbered_lines(spark, dirty_file), "file_path")
+    assert_rows(report.drop("file_path"), [(13, 4, 2, 1, 6, 1, 1, 5)])
 
 
 def test_names_and_other_separators(spark, tmp_path):
@@ -78,6 +85,13 @@ def test_estimated_profiles_get_a_file_per_graph(spark, tmp_path):
     assert_rows(profile_files.read_profile(spark, str(tmp_path), ESTIMATE, "name string"), rows)
 
 
+def test_empty_output_reads_back_as_no_rows(spark, tmp_path):
+    nothing = frame(spark, [], "trial bigint, bin bigint, clustering double")
+    profile_files.write_profile(nothing, str(tmp_path), EXACT, by=["trial"])
+    assert_rows(profile_files.read_profile(spark, str(tmp_path), EXACT, "trial bigint"), [])
+    assert_rows(edge_files.read_edge_list(spark, str(tmp_path)), [])
+
+
 def test_the_last_line_of_a_bin_wins_and_bad_lines_are_counted(spark):
     # A made-up damaged profile whose header looks like data.
     lines = ["7,0.7,0.7", "2,0.1,0.2", "3, 4e-05 ,Infinity,extra", "warning: cut off", "", "2,NA", "4"]

@@ -4,7 +4,18 @@ from itertools import combinations
 import pytest
 
 from tests.brute_force import PlainGraph, hoeffding
-from tests.helpers import DIAMOND, EXTREME_IDS, TINY, assert_rows, clustered_links, frame, graph_of, graphs_of, star, wheel
+from tests.helpers import (
+    DIAMOND,
+    EXTREME_IDS,
+    TINY,
+    assert_rows,
+    clustered_links,
+    frame,
+    graph_of,
+    graphs_of,
+    star,
+    wheel,
+)
 from wedgework import Binning, Graph
 from wedgework.operators import estimates, local_estimates, sampling, triangle_sampling
 

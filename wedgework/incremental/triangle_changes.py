@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import ordered_pair
 from wedgework.incremental.edge_store import EdgeStore
-from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import Graph
 from wedgework.operators.joins import having_keys, hot_key_rows, hot_keys, prefilter, sampled_hot_keys, sized_join
 from wedgework.operators.triangles import list_triangles

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -13,15 +15,18 @@ from pyspark.sql import functions as F
 from wedgework.functions.wedges import local_coefficient
 from wedgework.models.saving import SavedAsJson
 from wedgework.operators.graph import Graph
+from wedgework.operators.ranges import repeat_rows
 from wedgework.operators.sampling import DEFAULT_SEED
 from wedgework.operators.triangles import local_clustering
-from wedgework.storage.scratch import materialize
+from wedgework.storage.scratch import Sized, materialize
 
-_POINTS_PER_TASK = 200_000
-_MIN_TASKS = 4
+_POINTS_PER_TASK = 50_000
+_MIN_TASKS = 2
+# Heavy points are cut into pieces, about this many per point overall.
+_PIECES_PER_POINT = 10
 _MAX_ITERATIONS = 200
-# Parameters keep this many digits, which drops the noise that the order of partial sums leaves in them.
-_SIGNIFICANT_DIGITS = 8
+# Parameters keep this many decimals, which drops the noise that the order of partial sums leaves in them.
+_DECIMALS = 8
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class RoleModel(SavedAsJson):
 
     means: Sequence[float]
     deviations: Sequence[float]
-    role_means: Sequence[Sequence[float]] = ()
+    role_means: Sequence[Sequence[float]] = ((0.0, 0.0, 0.0),)
 
     def scaled_features(self) -> list[Column]:
         """The standardised features of a row with ``degree`` and ``triangles``; a constant one is 0."""
@@ -40,41 +45,61 @@ class RoleModel(SavedAsJson):
     def role(self) -> Column:
         """The number of the role whose mean is nearest."""
         scaled = self.scaled_features()
-        distances = F.array(
-            *(sum((feature - at) ** 2 for feature, at in zip(scaled, mean)) for mean in self.role_means)
-        )
+        distances = F.array(*(sum((x - at) ** 2 for x, at in zip(scaled, mean)) for mean in self.role_means))
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def learn_roles(graph: Graph, n_roles: int = 5, seed: int = DEFAULT_SEED) -> tuple[RoleModel, DataFrame]:
+def learn_roles(
+    graph: Graph, n_roles: int = 5, n_starts: int = 4, seed: int = DEFAULT_SEED
+) -> tuple[RoleModel, DataFrame]:
     """The fitted model, and ``id, degree, triangles, role`` for every vertex. Roles rise with mean degree.
 
     Vertices with equal degree and triangles are one weighted point, so the iterations run on a table that
-    is tiny next to the graph.
+    is tiny next to the graph. The best of ``n_starts`` fits is kept.
     """
     graph.require_single("learn_roles")
-    deviations = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)) for x in _features())
     vertices = materialize(
         local_clustering(graph).drop("clustering"),
         means=F.struct(*map(F.avg, _features())),
-        deviations=F.struct(*deviations),
+        deviations=F.struct(*map(F.stddev_pop, _features())),
     )
-    scaling = RoleModel(*([_steady(value or 0.0) for value in vertices.figures[name]] for name in ("means", "deviations")))
-    model = RoleModel(scaling.means, scaling.deviations, _role_means(vertices.frame, scaling, n_roles, seed))
+    model = RoleModel(_steady(vertices.figures["means"]), _steady(vertices.figures["deviations"]))
+    points = materialize(vertices.frame.groupBy("degree", "triangles").count())
+    if points.rows > 1:
+        vectors = _weighted_vectors(points, vertices.rows, model)
+        role_means = _best_means(vectors, min(n_roles, points.rows), range(seed, seed + n_starts))
+        model = replace(model, role_means=role_means)
     return model, vertices.frame.withColumn("role", model.role())
 
 
-def _role_means(vertices: DataFrame, scaling: RoleModel, n_roles: int, seed: int) -> list[list[float]]:
-    key = ["degree", "triangles"]
-    points = materialize(vertices.groupBy(*key).count())
-    if points.rows < 2:
-        return [[0.0] * len(scaling.means)]
-    # The seeding of k-means depends on how rows are laid out, so the layout is made to depend on them alone.
-    n_tasks = max(_MIN_TASKS, points.rows // _POINTS_PER_TASK)
-    laid_out = points.frame.repartition(n_tasks, *key).sortWithinPartitions(*key)
-    vectors = laid_out.select(array_to_vector(F.array(*scaling.scaled_features())).alias("features"), "count")
-    k_means = KMeans(k=min(n_roles, points.rows), seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS)
-    return sorted([_steady(value) for value in mean] for mean in k_means.fit(vectors).clusterCenters())
+def _weighted_vectors(points: Sized, n_vertices: int, scaling: RoleModel) -> DataFrame:
+    """``features, weight``, with weights that add up to 1.
+
+    The seeding of k-means ignores weights, so heavy points are cut into pieces of similar weight. It also
+    depends on how rows are laid out, so the layout is made to depend on the rows alone.
+    """
+    share = F.col("count") / n_vertices
+    n_pieces = F.ceil(share * (_PIECES_PER_POINT * points.rows))
+    features = array_to_vector(F.array(*scaling.scaled_features()))
+    return (
+        repeat_rows(points.frame, n_pieces, "piece")
+        .repartition(max(_MIN_TASKS, points.rows // _POINTS_PER_TASK), "degree", "triangles", "piece")
+        .sortWithinPartitions("degree", "triangles")
+        .select(features.alias("features"), (share / n_pieces).alias("weight"))
+    )
+
+
+def _best_means(vectors: DataFrame, k: int, seeds: Sequence[int]) -> list[list[float]]:
+    """Fit once per seed. A fit is a long series of small jobs, so the fits run side by side."""
+
+    @inheritable_thread_target(vectors.sparkSession)
+    def fit(seed: int) -> tuple[list[float], list[list[float]]]:
+        fitted = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_MAX_ITERATIONS).fit(vectors)
+        return _steady([fitted.summary.trainingCost]), sorted(map(_steady, fitted.clusterCenters()))
+
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        _, means = min(pool.map(fit, seeds))
+    return means
 
 
 def _features() -> list[Column]:
@@ -82,5 +107,5 @@ def _features() -> list[Column]:
     return [F.ln(degree), F.log1p(triangles), F.coalesce(local_coefficient(triangles, degree), F.lit(0.0))]
 
 
-def _steady(value: float) -> float:
-    return float(f"{value:.{_SIGNIFICANT_DIGITS}g}")
+def _steady(values: Iterable[float | None]) -> list[float]:
+    return [round(float(value or 0), _DECIMALS) for value in values]

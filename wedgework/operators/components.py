@@ -76,12 +76,15 @@ def _merge_neighbors(edges: Sized, by: Sequence[str], seed: int) -> Stored:
 
 
 def _relabel(rows: Sized, labels: Sized, by: Sequence[str], *columns: str) -> DataFrame:
-    """Replace the vertex in each of ``columns``, in turn, by its label if it has one."""
-    result = rows.frame
-    for column in columns:
+    """Replace the vertex in each of ``columns`` by its label, if it has one.
+
+    The old values stay until all joins are done, because rows that had become equal could not be salted apart.
+    """
+    joined, new_names = rows.frame, {column: f"new_{column}" for column in columns}
+    for column, new_name in new_names.items():
         on = [*by, column]
-        side = labels.select(*by, F.col("id").alias(column), F.col("label").alias("_new"))
+        side = labels.select(*by, F.col("id").alias(column), F.col("label").alias(new_name))
         hot = partial(sampled_hot_keys, rows, on)
-        joined = sized_join(result, side, on, "left", n_rows=len(columns) * rows.rows, hot=hot)
-        result = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-    return result
+        joined = sized_join(joined, side, on, "left", n_rows=len(columns) * rows.rows, hot=hot)
+    replaced = {column: F.coalesce(new_name, column) for column, new_name in new_names.items()}
+    return joined.withColumns(replaced).drop(*new_names.values())

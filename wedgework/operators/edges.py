@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import computed_once, ordered_pair, other_columns, rows_of, total
 from wedgework.functions.text import name_id
-from wedgework.operators.joins import lookup
-from wedgework.storage.scratch import materialize, measure
+from wedgework.operators.ranges import repeat_rows
+from wedgework.storage.scratch import measure
 
 
 def simplify(links: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[str] = ()) -> DataFrame:
@@ -68,10 +68,20 @@ def reciprocal_edges(links: DataFrame) -> DataFrame:
 
 
 def collapse_reciprocal(links: DataFrame) -> DataFrame:
-    """Drop the ``src > dst`` rows of pairs linked both ways; keep all other complete rows as they are."""
-    mutual = link_directions(links.where(F.col("src") != F.col("dst"))).where("upward AND downward")
-    redundant = materialize(mutual.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return lookup(measure(links).derive(_complete(links)), redundant, ["src", "dst"], "left_anti")
+    """Drop the ``src > dst`` rows of pairs linked both ways; keep all other complete rows as they are.
+
+    Each pair's rows are counted by direction and the surviving ones are written out again, so no join is needed.
+    """
+    src, dst, n_upward = F.col("src"), F.col("dst"), F.col("n_upward")
+    pairs = (
+        _complete(links)
+        .groupBy(*ordered_pair(src, dst))
+        .agg(F.count_if(src <= dst).alias("n_upward"), F.count("*").alias("n_rows"))
+    )
+    upward = F.struct(src, dst, n_upward.alias("copies"))
+    downward = F.struct(dst.alias("src"), src.alias("dst"), F.col("n_rows").alias("copies"))
+    survivors = pairs.select(F.when(n_upward > 0, upward).otherwise(downward).alias("link")).select("link.*")
+    return repeat_rows(survivors, F.col("copies"), "copy").select(src, dst)
 
 
 def audit_links(links: DataFrame) -> DataFrame:

@@ -13,14 +13,7 @@ from wedgework.functions.columns import ordered_pair, other_columns, total
 from wedgework.functions.wedges import DEFAULT_BINNING, Binning, pair_count
 from wedgework.operators.degrees import degrees, wedges_per_bin, with_degree_bin
 from wedgework.operators.edges import simplify, symmetrize
-from wedgework.operators.joins import (
-    hot_key_rows,
-    hot_keys,
-    prefilter,
-    sampled_hot_keys,
-    should_broadcast,
-    sized_join,
-)
+from wedgework.operators.joins import hot_key_rows, hot_keys, prefilter, sampled_hot_keys, should_broadcast, sized_join
 from wedgework.storage.scratch import Sized, Stored, materialize, measure
 
 
@@ -149,10 +142,13 @@ class Graph:
         """Add ``<end>_degree`` for each of the vertex columns ``ends``."""
         return self.attach(rows, self.degree_table, *ends, how=how)
 
-    def arcs_of(self, table: Sized, unique: bool = True) -> DataFrame:
-        """Repeat each row of a table with an ``id`` column once for every ``neighbor`` of that vertex."""
+    def arcs_of(self, table: Sized, *, among: DataFrame | None = None, unique: bool = True) -> DataFrame:
+        """Repeat each row of a table with an ``id`` column once for every ``neighbor`` of that vertex.
+
+        ``among`` restricts that to a subset of `arcs`.
+        """
         on = [*self.by, "id"]
-        arcs = self.edge_table.derive(self.arcs, 2 * self.edge_table.rows)
+        arcs = self.edge_table.derive(self.arcs if among is None else among, 2 * self.edge_table.rows)
         if not should_broadcast(table):
             arcs = prefilter(arcs, table, on)
         return sized_join(arcs.frame, table, on, hot=partial(self.hubs, "id"), unique=unique)

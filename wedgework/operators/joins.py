@@ -11,17 +11,17 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, FractionalType
 
-from wedgework.storage.scratch import Sized, materialize, measure
+from wedgework.storage.scratch import Sized, materialize
 
 BROADCAST_BYTES = "spark.wedgework.broadcastBytes"
 MIN_HOT_KEY_ROWS = "spark.wedgework.minHotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_KEY_ROWS: 1000}
 
-# A broadcast is built by one thread. Beyond this many rows it pays only if it spares a shuffle of that many
-# times more.
+# A broadcast is built by one thread, which is quick for up to this many rows.
 _CHEAP_BROADCAST_ROWS = 250_000
+# A larger broadcast has to spare the shuffle of this many times its own rows.
 _BROADCAST_GAIN = 6
 # A hot key is cut into pieces of which this many make an average shuffle partition.
 _PIECES_PER_PARTITION = 8
@@ -95,7 +95,7 @@ def sized_join(
     hot: Callable[[], Sequence[DataFrame]] = list,
     unique: bool = True,
 ) -> DataFrame:
-    """Join about ``n_rows`` ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti.
+    """Join ``rows``, of which there are about ``n_rows``, to ``table``: inner, left, left_semi or left_anti.
 
     ``hot`` is called only if the join is shuffled. It returns frames from `hot_keys`, each of which covers
     some or all of the columns ``on``, and a key is split into the fewest salts that any of them gives it.
@@ -165,8 +165,12 @@ def _bit(position: Column) -> Column:
 
 
 def _with_one_salt(rows: DataFrame, hot: Sequence[DataFrame]) -> DataFrame:
-    """The salt is a hash of the row, not a random number, so that a task run again sends it the same way."""
-    scalars = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+    """The salt is a hash of the row, not a random number, so that a task run again sends it the same way.
+
+    Doubles are left out, because a sum may come out differently in its last bit the second time.
+    """
+    kinds = {column.name: column.dataType for column in rows.schema if isinstance(column.dataType, AtomicType)}
+    scalars = [name for name, kind in kinds.items() if not isinstance(kind, FractionalType)]
     return _with_salts(rows, hot).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))
 
 

@@ -9,8 +9,10 @@ from wedgework.functions.columns import quotient
 from wedgework.functions.wedges import pair_count
 from wedgework.operators.joins import shuffle_partitions
 
+_BLOCK = 4096
 
-def spread_range(rows: DataFrame, count: Column, name: str, block: int = 4096) -> DataFrame:
+
+def spread_range(rows: DataFrame, count: Column, name: str, block: int = _BLOCK) -> DataFrame:
     """Repeat each row with ``name`` running over ``0 .. count - 1``; a row with no positive count is dropped.
 
     A range is cut into blocks of ``block`` numbers, which are dealt out to at most one lane per task. Only
@@ -34,6 +36,12 @@ def spread_range(rows: DataFrame, count: Column, name: str, block: int = 4096) -
     )
 
 
+def repeat_rows(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Like `spread_range`, for many rows of which few have a large count. Only those few are shuffled."""
+    in_place = rows.withColumn(name, F.explode(F.when(count.between(1, _BLOCK), F.sequence(F.lit(0), count - 1))))
+    return in_place.unionByName(spread_range(rows.where(count > _BLOCK), count, name))
+
+
 def spread_tiles(rows: DataFrame, n_bands: Column, block: int = 1) -> DataFrame:
     """Repeat each row for every ``0 <= low_band <= high_band < n_bands``, spread as by `spread_range`.
 

@@ -16,7 +16,7 @@ from wedgework.functions.columns import ordered_pair, other_columns, quotient, t
 from wedgework.functions.draws import integer_below, random_bits, unbiased_integer, uniform
 from wedgework.functions.wedges import pair_count
 from wedgework.operators.graph import Graph, sorted_lists
-from wedgework.operators.joins import hot_key_rows, hot_keys, sized_join
+from wedgework.operators.joins import hot_key_rows, hot_keys, should_broadcast, sized_join
 from wedgework.storage.scratch import Sized, materialize
 
 DEFAULT_BUDGET = 10_000
@@ -26,6 +26,8 @@ DEFAULT_SEED = 123456
 # of that of drawing from all neighbours. The margin puts the chance of too small a pool below 1e-15.
 _POOL_PER_SAMPLE = 8
 _POOL_MARGIN = 32
+# At most this many centres are broadcast so that their arcs can be thinned before any shuffle.
+_MAX_HEAVY_CENTERS = 500_000
 
 
 def sample_wedge_centers(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -75,12 +77,11 @@ def draw_wedges(
     Returns the centre's columns, with ``id`` renamed ``center``, and ``end_a < end_b``. A vertex may have a
     few rows that differ in the columns ``per``. Without ``distinct`` a wedge may be drawn repeatedly.
     """
-    centers = materialize(centers.where(F.col("n_samples") > 0), n_samples=total("n_samples"))
+    sampled = centers.where(F.col("n_samples") > 0)
+    centers = materialize(sampled, n_samples=total("n_samples"), n_arcs=total("degree"))
     keys = [*graph.by, "id"]
 
-    pool_size = _POOL_PER_SAMPLE * F.col("n_samples") + _POOL_MARGIN
-    in_pool = uniform(seed, "pool", *keys, "neighbor") * F.col("degree") < pool_size
-    arcs = graph.arcs_of(centers).where(in_pool)
+    arcs = _pool_arcs(graph, centers, seed)
     entry = [random_bits(seed, "order", *keys, "neighbor").alias("order"), F.col("neighbor").alias("pool")]
     if with_end_bins:
         arcs = graph.with_degrees(arcs, "neighbor")
@@ -123,6 +124,23 @@ def draw_places(
     return numbered.withColumns({"first": first, "second": second}).drop("draw", "pair")
 
 
+def _pool_arcs(graph: Graph, centers: Sized, seed: int) -> DataFrame:
+    """Each centre with a random subset of its neighbours, large enough for its quota.
+
+    If the centres are too many to broadcast, those that hold a large share of the arcs are few all the
+    same. Their arcs are thinned first, so the edges of a hub are not shuffled only to be dropped.
+    """
+    keys = [*graph.by, "id"]
+    draw = uniform(seed, "pool", *keys, "neighbor")
+    share = (_POOL_PER_SAMPLE * F.col("n_samples") + _POOL_MARGIN) / F.col("degree")
+    arcs = graph.arcs
+    if not should_broadcast(centers):
+        is_heavy = F.col("degree") > centers.figures["n_arcs"] / _MAX_HEAVY_CENTERS
+        heavy = centers.frame.where(is_heavy).groupBy(*keys).agg(F.max(share).alias("share")).where("share < 1")
+        arcs = arcs.join(F.broadcast(heavy), keys, "left").where(draw < F.coalesce("share", F.lit(1))).drop("share")
+    return graph.arcs_of(centers, among=arcs).where(draw < share)
+
+
 def _numbered_pair(number: Column, length: Column) -> tuple[Column, Column]:
     """With the places set on a circle, pairs are numbered by their distance and then by their start."""
     start, distance = number % length, quotient(number, length) + 1

@@ -86,7 +86,8 @@ def _enough_triangles(graph: Graph, needed: int, seed: int) -> DataFrame:
         sample = _forward_wedge_sample(graph, size / population, seed)
         found = sample.figures["n_closed"]
         if found >= needed:
-            return sample.frame.where("closed").selectExpr("id AS a", "end_a AS b", "end_b AS c").select(*corners_by_id())
+            closed = sample.frame.where("closed").withColumnsRenamed({"id": "a", "end_a": "b", "end_b": "c"})
+            return closed.select(*corners_by_id())
         sample.release()
     return list_triangles(graph)
 

@@ -116,7 +116,7 @@ def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_edge_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple edge table after all edge files have arrived, with the lines and files behind each edge."""
-    job = EdgeFileStream(spark, scratch_path(spark, "stream"), in_parts=True, line_sep="\n")
+    job = EdgeFileStream(spark, scratch_path(spark, "stream"), line_sep="\n")
     return replay(job, in_hash_order(read_table(spark, data_dir, "edge_lines"), "file_name"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import computed_once
 from wedgework.functions.text import leading_fields, name_id, parse_long
-from wedgework.sources.text_lines import TextFiles
+from wedgework.sources.text_lines import TextFiles, file_name
 from wedgework.storage.scratch import materialize
 
 _PADDING = " \t"
@@ -44,16 +44,13 @@ def parse_edge_lines(lines: DataFrame, sep: str = ",", named: bool = False) -> D
 
 
 def sort_out_lines(lines: DataFrame, sep: str = ",", named: bool = False) -> EdgeList:
-    """Parse ``file_name, line`` rows in one pass and separate links from malformed lines.
-
-    The links keep their ``file_name``.
-    """
-    valid = F.col("valid")
-    parsed = parse_edge_lines(lines, sep, named).withColumn("line", F.when(~valid, F.col("line")))
-    stored = materialize(parsed, n_malformed=F.count_if(~valid))
+    """Parse ``file_path, line`` rows in one pass and separate links, which keep any other columns, from the rest."""
+    malformed = ~F.col("valid")
+    evidence = {name: F.when(malformed, F.col(name)) for name in ("file_path", "line")}
+    stored = materialize(parse_edge_lines(lines, sep, named).withColumns(evidence), n_malformed=F.count_if(malformed))
     return EdgeList(
-        links=stored.frame.where(valid).select("src", "dst", "file_name"),
-        malformed=stored.frame.where(~valid).select("file_name", "line"),
+        links=stored.frame.where("valid").drop("valid", *evidence),
+        malformed=stored.frame.where(malformed).select(file_name(), "line"),
         n_lines=stored.rows,
         n_malformed=stored.figures["n_malformed"],
     )
@@ -87,7 +84,7 @@ def load_edge_list(
 
 def read_edge_list(spark: SparkSession, files: TextFiles | str, **options: str | bool | None) -> DataFrame:
     """``src, dst`` of every valid line, as it stands. The options are those of `load_edge_list`."""
-    return load_edge_list(spark, files, **options).links.select("src", "dst")
+    return load_edge_list(spark, files, **options).links
 
 
 def write_edge_list(edges: DataFrame, path: str, by: Sequence[str] = ()) -> None:

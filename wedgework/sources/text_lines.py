@@ -1,57 +1,67 @@
-"""Text files as tables of lines that remember their file."""
+"""Text files as tables of lines that remember their file.
+
+A file may come whole, or in parts as a folder ``file_name=<name>``, which is how a cluster writes a large one.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wedgework.functions.columns import other_columns
+from wedgework.storage.folders import Folder
 from wedgework.storage.scratch import materialize
 
+_PARTS_PREFIX = "file_name="
+
 
 @dataclass(frozen=True)
 class TextFiles:
-    """Where text files are and how they are laid out.
-
-    ``path`` is a file, a folder or a glob. With ``in_parts`` each file is a folder ``file_name=<name>`` of
-    parts, which is how a cluster writes a large one. Without ``line_sep``, lines end at LF, CR or CRLF.
-    """
+    """A file, a folder tree or a glob of text files. Without ``line_sep``, lines end at LF, CR or CRLF."""
 
     path: str
-    in_parts: bool = False
     line_sep: str | None = None
 
     @classmethod
     def of(cls, files: TextFiles | str) -> TextFiles:
-        """Accept a plain path wherever a layout is expected."""
+        """Accept a plain path as well."""
         return cls(files) if isinstance(files, str) else files
 
     def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """``file_name, line``, through ``spark.read`` or ``spark.readStream``."""
-        if self.line_sep:
-            reader = reader.option("lineSep", self.line_sep)
-        if self.in_parts:
-            reader = reader.schema("value string, file_name string")
-        name = F.coalesce("file_name", F.lit("")) if self.in_parts else F.col("_metadata.file_name")
-        return reader.text(self.path).select(name.alias("file_name"), F.col("value").alias("line"))
+        """``file_path, line``, through ``spark.read`` or ``spark.readStream``."""
+        text = reader.text(self.path, lineSep=self.line_sep, recursiveFileLookup=True)
+        return text.select("_metadata.file_path", F.col("value").alias("line"))
+
+
+def file_name() -> Column:
+    """The name of the file that a row's ``file_path`` is, or is a part of."""
+    folder = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
+    # The path is a URI, and a name was escaped once before that to make it a folder name.
+    of_parts = _unescape(_unescape(F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1))))
+    own_name = _unescape(F.substring_index("file_path", "/", -1))
+    return F.when(folder.startswith(_PARTS_PREFIX), of_parts).otherwise(own_name).alias("file_name")
 
 
 def restore_text_files(lines: DataFrame, path: str) -> TextFiles:
     """Add the files of an archive of rows ``file_name, line`` to a folder, each in parts and in no order."""
     lines.select("file_name", "line").write.mode("append").partitionBy("file_name").text(path)
-    return TextFiles(path, in_parts=True, line_sep="\n")
+    return TextFiles(path, line_sep="\n")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, keys: str = "") -> DataFrame:
-    """``file_path, file_name, line_no, line``, with lines numbered from 1 in each file.
+    """``file_path, line_no, line``, with lines numbered from 1 in each file.
 
-    ``keys`` declares columns that the folder names hold, as in ``trial_id bigint``. A large file is read in
-    splits; lines are numbered within each, and the lengths of the file's earlier splits are added.
+    ``keys`` declares columns that the folder names hold, as in ``trial_id bigint``; they come first. A large
+    file is read in splits. Lines are numbered within each, and the lengths of earlier splits are added.
     """
-    text = spark.read.schema(", ".join(filter(None, ["value string", keys]))).text(path)
-    origin = ["_metadata.file_path", "_metadata.file_name", F.col("_metadata.file_block_start").alias("start")]
+    if keys and Folder(spark, path).names() == ["_SUCCESS"]:
+        # An empty table was written, and the text reader takes ``keys`` only from folders that exist.
+        return spark.read.schema(f"{keys}, file_path string, line_no bigint, line string").json(path)
+    text = spark.read.schema(f"value string, {keys}" if keys else "value string").text(path)
+    origin = ["_metadata.file_path", F.col("_metadata.file_block_start").alias("start")]
     lines = materialize(text.select("*", *origin, F.monotonically_increasing_id().alias("serial"))).frame
 
     split = ["file_path", "start"]
@@ -61,10 +71,11 @@ def read_numbered_lines(spark: SparkSession, path: str, keys: str = "") -> DataF
         .agg(F.count("*").alias("length"), F.max("serial").alias("last"))
         .select(*split, (through_split - F.col("last")).alias("shift"))
     )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     return lines.join(shifts, split).select(
-        *text.drop("value").columns,
-        "file_path",
-        "file_name",
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        F.col("value").alias("line"),
+        *other_columns(text, "value"), "file_path", line_no, F.col("value").alias("line")
     )
+
+
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

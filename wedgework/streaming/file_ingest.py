@@ -10,35 +10,30 @@ from wedgework.functions.columns import ordered_pair
 from wedgework.incremental.keyed_table import CounterTable
 from wedgework.sources.edge_files import sort_out_lines
 from wedgework.sources.tables import LINK_SCHEMA
-from wedgework.sources.text_lines import TextFiles, restore_text_files
+from wedgework.sources.text_lines import TextFiles, file_name, restore_text_files
 from wedgework.streaming.job import StreamJob
 
 
 class EdgeFileStream(StreamJob):
     """Keeps ``src, dst, n_lines, n_files`` current: each edge, and how many lines and files gave it.
 
-    Malformed lines go to ``quarantine/batch=<number>``. ``in_parts`` and ``line_sep`` are as in `TextFiles`.
+    Malformed lines go to ``quarantine/batch=<number>``. ``line_sep`` is as in `TextFiles`.
     Lines are also counted per edge and file name, so a file whose parts arrive apart still counts once.
     Batch n is version n of both tables, which is how a batch that comes again is recognised.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, in_parts: bool = False, line_sep: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, line_sep: str | None = None) -> None:
         super().__init__(spark, path)
-        self._in_parts = in_parts
         self._line_sep = line_sep
         self.sightings = CounterTable(spark, f"{path}/sightings", f"{LINK_SCHEMA}, file_name string", "n_lines bigint")
         self.edges = CounterTable(spark, f"{path}/edges", LINK_SCHEMA, "n_lines bigint, n_files bigint")
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
-        if not self._in_parts:
-            raise ValueError("rows can be delivered only to a job that reads files in parts")
         restore_text_files(rows, inbox)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.sightings.version < batch_id:
-            found = sort_out_lines(batch)
+            found = sort_out_lines(batch.select("*", file_name()))
             found.malformed.write.mode("overwrite").json(f"{self.path}/quarantine/batch={batch_id}")
             counts = (
                 found.links.where(F.col("src") != F.col("dst"))
@@ -59,4 +54,4 @@ class EdgeFileStream(StreamJob):
         return self.edges.read().drop("version")
 
     def _read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return TextFiles(inbox, self._in_parts, self._line_sep).lines(reader)
+        return TextFiles(inbox, self._line_sep).lines(reader)

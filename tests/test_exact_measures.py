@@ -23,6 +23,7 @@ from tests.helpers import (
 )
 from wedgework import Binning, Graph
 from wedgework.operators import census, clustering, rankings, triangles
+from wedgework.sources.generators import complete_graph, graph_request
 
 
 def test_summaries_of_graphs_with_known_answers(spark):
@@ -72,6 +73,11 @@ def test_forward_lists_stay_short_around_hubs(spark):
     assert lists.agg(F.max(F.size("neighbors"))).first()[0] <= 4
 
 
+def test_long_forward_lists(spark):
+    clique = Graph.from_links(complete_graph(graph_request(spark, "full", 520)))
+    assert_rows(triangles.triangle_count(clique), [(math.comb(520, 3),)])
+
+
 def test_mean_and_weighted_clustering_differ_in_a_mixed_bin(spark):
     profile = clustering.exact_profile(graph_of(spark, DIAMOND, binning=Binning(tau=2)))
     assert_rows(profile, [(2, 4, 8, 5 / 6, 6, 3 / 4)])

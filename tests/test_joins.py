@@ -42,6 +42,14 @@ def test_salting_spreads_hot_and_null_keys(spark, no_broadcast, no_coalescing, s
     assert largest_task_share(join(hot=partial(joins.sampled_hot_keys, skewed, ["key"]))) < 1 / 4
 
 
+def test_a_key_may_be_hot_on_both_sides(spark, no_broadcast, no_coalescing, skewed):
+    table = measure(spark.range(90).selectExpr("array(7, 5, id)[CAST(id % 3 AS INT)] AS key", "-id AS value"))
+    hot = partial(joins.sampled_hot_keys, skewed, ["key"])
+    joined = joins.sized_join(skewed.frame, table, ["key"], hot=hot, unique=False)
+    assert_rows(joined, skewed.frame.join(table.frame, "key").collect())
+    assert largest_task_share(joined.where("key = 5")) < 1 / 2
+
+
 def test_a_hub_is_spread_when_degrees_are_attached(spark, no_broadcast, no_coalescing):
     graph = graph_of(spark, star(4000))
     assert largest_task_share(graph.with_degrees(graph.edges, "src")) < 1 / 3
@@ -72,6 +80,11 @@ def test_one_range_is_spread_over_all_tasks(spark):
     assert largest_task_share(spread_range(spark.range(1), F.lit(10**6), "i")) < 0.14
 
 
+def test_a_range_is_not_held_in_memory(spark):
+    """A task's share of this range would fill any heap, but its first rows come at once."""
+    assert len(spread_range(spark.range(1), F.lit(10**10), "i").take(3)) == 3
+
+
 def test_tiles_cover_the_upper_half(spark):
     tiles = spread_tiles(spark.range(1), F.lit(40)).select("low_band", "high_band")
     assert_rows(tiles, [(low, high) for high in range(40) for low in range(high + 1)])

@@ -43,5 +43,14 @@ def computed_once(**columns: Column) -> Column:
     return rows_of(columns)
 
 
+def streamed(array: Column | str) -> Column:
+    """The same array, for an ``explode`` whose rows must be handed on one by one.
+
+    Generated code holds in memory everything that one input row turns into, through all later explodes of
+    the stage. A higher-order function keeps this explode out of generated code.
+    """
+    return F.transform(array, lambda element: element)
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -103,13 +103,14 @@ class Graph:
         The columns are ``id``, ``degree``, the array ``neighbors`` and a parallel array for each of
         ``carried``, which may name labels and ``neighbor_degrees``. A list of length n needs n vertices of
         degree n or more, so among m edges no list is longer than sqrt(2m), and hubs have the shortest. The
-        figure ``n_pairs`` counts the pairs within lists.
+        figures are ``n_pairs``, the pairs within lists, and ``longest``.
         """
         if carried not in self._forward_lists:
             lists = sorted_lists(self._forward_arcs(), ["id", *self.by], shared=["degree"])
             self._forward_lists[carried] = materialize(
                 lists.select(*self.by, "id", "degree", "neighbors", *carried),
                 n_pairs=total(pair_count(F.size("neighbors"))),
+                longest=F.coalesce(F.max(F.size("neighbors")), F.lit(0)),
             )
         return self._forward_lists[carried]
 

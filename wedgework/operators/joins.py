@@ -99,21 +99,21 @@ def sized_join(
 
     ``hot`` is called only if the join is shuffled. It returns frames from `hot_keys`, each of which covers
     some or all of the columns ``on``, and a key is split into the fewest salts that any of them gives it.
-    ``unique`` says that no key has more than a few rows in ``table``.
+    ``unique`` says that no key has more than a few rows in ``table``. Otherwise its hot keys are split too.
     """
-    on = list(on)
     if should_broadcast(table, n_rows):
-        return rows.join(F.broadcast(table.frame), on, how)
-
-    other, salted = table.frame, hot()
-    if salted:
-        rows = _with_one_salt(rows, salted)
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        other = _with_salts(other, salted).withColumn("_salt", every_salt)
-        on.append("_salt")
-    if unique and table.bytes <= _HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession):
+        return rows.join(F.broadcast(table.frame), list(on), how)
+
+    other, salts = table.frame, []
+    if hot_in_rows := hot():
+        rows, other = _one_salt(rows, hot_in_rows, "_salt"), _every_salt(other, hot_in_rows, "_salt")
+        salts.append("_salt")
+    if not unique and (hot_in_table := sampled_hot_keys(table, on)):
+        rows, other = _every_salt(rows, hot_in_table, "_table_salt"), _one_salt(other, hot_in_table, "_table_salt")
+        salts.append("_table_salt")
+    if table.bytes <= _HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession):
         other = other.hint("shuffle_hash")
-    return rows.join(other, on, how).drop("_salt", "_salts")
+    return rows.join(other, [*on, *salts], how).drop(*salts)
 
 
 def lookup(rows: Sized, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -136,7 +136,7 @@ def clustered_by(rows: Sized, keys: Sequence[str]) -> DataFrame:
     n_tasks, hot = shuffle_partitions(rows.frame.sparkSession), sampled_hot_keys(rows, keys)
     if not hot:
         return rows.frame.repartition(n_tasks, *keys)
-    return _with_one_salt(rows.frame, hot).repartition(n_tasks, *keys, "_salt").drop("_salt", "_salts")
+    return _one_salt(rows.frame, hot, "_salt").repartition(n_tasks, *keys, "_salt").drop("_salt")
 
 
 def prefilter_pays(n_rows: int, n_wanted: int) -> bool:
@@ -164,14 +164,19 @@ def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
 
 
-def _with_one_salt(rows: DataFrame, hot: Sequence[DataFrame]) -> DataFrame:
+def _one_salt(rows: DataFrame, hot: Sequence[DataFrame], salt: str) -> DataFrame:
     """The salt is a hash of the row, not a random number, so that a task run again sends it the same way.
 
     Doubles are left out, because a sum may come out differently in its last bit the second time.
     """
     kinds = {column.name: column.dataType for column in rows.schema if isinstance(column.dataType, AtomicType)}
     scalars = [name for name, kind in kinds.items() if not isinstance(kind, FractionalType)]
-    return _with_salts(rows, hot).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))
+    return _with_salts(rows, hot).withColumn(salt, F.pmod(F.xxhash64(*scalars), "_salts")).drop("_salts")
+
+
+def _every_salt(rows: DataFrame, hot: Sequence[DataFrame], salt: str) -> DataFrame:
+    each = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return _with_salts(rows, hot).withColumn(salt, each).drop("_salts")
 
 
 def _with_salts(frame: DataFrame, hot: Sequence[DataFrame]) -> DataFrame:

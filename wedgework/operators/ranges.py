@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import quotient
+from wedgework.functions.columns import quotient, streamed
 from wedgework.functions.wedges import pair_count
 from wedgework.operators.joins import shuffle_partitions
 
@@ -30,7 +30,7 @@ def spread_range(rows: DataFrame, count: Column, name: str, block: int = _BLOCK)
     start = F.col("_start")
     return (
         lanes.repartitionById(n_tasks, task.cast("int"))
-        .withColumn("_start", F.explode(F.sequence(F.col("_lane") * block, last, n_lanes * block)))
+        .withColumn("_start", F.explode(streamed(F.sequence(F.col("_lane") * block, last, n_lanes * block))))
         .withColumn(name, F.explode(F.sequence(start, F.least(start + (block - 1), last))))
         .drop("_count", "_lane", "_start")
     )

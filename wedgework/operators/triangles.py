@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import ordered_pair, rows_of, total
+from wedgework.functions.columns import ordered_pair, rows_of, streamed, total
 from wedgework.functions.wedges import local_coefficient
 from wedgework.operators.graph import Graph
 
 # Shuffling this many list entries costs about as much as shuffling one more row.
 _ENTRIES_PER_ROW = 32
+# All that a list of up to this length expands into can be held in memory at once.
+_SHORT_LIST = 512
 
 
 def triangle_count(graph: Graph) -> DataFrame:
@@ -124,8 +126,9 @@ def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
     """
     lists = graph.forward_lists(*carried)
     place, length = F.col("place"), F.size("neighbors")
+    entries = streamed("neighbors") if lists.figures["longest"] > _SHORT_LIST else F.col("neighbors")
     edges = (
-        lists.frame.select("*", F.posexplode("neighbors").alias("place", "b"))
+        lists.frame.select("*", F.posexplode(entries).alias("place", "b"))
         .where(place < length - 1)
         .select(
             *graph.by,
@@ -141,4 +144,5 @@ def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
 
 
 def _third_corners() -> Column:
-    return F.array_intersect("a_neighbors", "b_neighbors")
+    """Spark builds a hash set of the second array, so that is the one that tends to be shorter."""
+    return F.array_intersect("b_neighbors", "a_neighbors")

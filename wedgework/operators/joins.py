@@ -20,7 +20,7 @@ MIN_HOT_KEY_ROWS = "spark.wedgework.minHotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_KEY_ROWS: 1000}
 
 # A broadcast is built by one thread, which is quick for up to this many rows.
-_CHEAP_BROADCAST_ROWS = 250_000
+_CHEAP_BROADCAST_ROWS = 500_000
 # A larger broadcast has to spare the shuffle of this many times its own rows.
 _BROADCAST_GAIN = 6
 # A hot key is cut into pieces of which this many make an average shuffle partition.

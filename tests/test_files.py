@@ -69,6 +69,18 @@ def test_edge_files_read_back_as_written_and_replace_earlier_output(spark, tmp_p
     assert_rows(edge_files.read_edge_list(spark, str(tmp_path), strict=True), EXTREME_IDS)
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, dirty_file):
+    for path in (str(tmp_path), dirty_file):
+        with pytest.raises(FileExistsError, match="edges.txt"):
+            edge_files.write_edge_list(frame(spark, [(1, 2)]), path)
+    assert lines_in(tmp_path, "*") == VALID_LINES + MALFORMED_LINES
+
+
+def test_restoring_files_makes_no_malformed_line_valid(spark, tmp_path):
+    archive = frame(spark, [("mark.txt", "\ufeff1,2"), ("return.txt", "1,2\r")], "file_name string, line string")
+    assert edge_files.load_edge_list(spark, restore_text_files(archive, str(tmp_path))).n_malformed == 2
+
+
 def test_an_exact_profile_is_one_sorted_file(spark, tmp_path):
     rows = [(10, 1 / 3), (1, None), (2, 4e-5)]
     profile_files.write_profile(frame(spark, rows, "bin bigint, clustering double"), str(tmp_path), EXACT)

@@ -39,6 +39,12 @@ def test_without_both_labels_all_scores_are_the_smoothed_share(spark, graph):
     assert training.quality == Quality(0, None, None, None)
 
 
+def test_constant_features_and_two_examples_still_fit(spark):
+    training = spam.train_spam_model(graph_of(spark, [(1, 2), (1, 3)]), frame(spark, [(1, True), (2, False)], LABELS))
+    scores = {row.id: row.score for row in training.scored.collect()}
+    assert 0 <= scores[2] == scores[3] < 0.5 < scores[1] <= 1
+
+
 def test_pairs_with_common_neighbours_are_learned_to_close(spark, graph):
     closing = [(group[0], group[1]) for group in GROUPS]
     strangers = [(group[0], group[0] + 7) for group in GROUPS] + [(998, 999)]

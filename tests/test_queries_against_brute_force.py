@@ -10,6 +10,7 @@ import pytest
 from tests.brute_force import PlainGraph, area_under_curve, hoeffding
 from tests.helpers import assert_rows, duckdb_on
 from wedgework.queries import accuracy, changes, cleaning, edge_lists, estimated, learned, structure, synthetic
+from wedgework.sources.generators import FAMILIES
 
 BUDGET = 10_000
 
@@ -194,6 +195,16 @@ def test_family_accuracy_run(spark, data_dir, trials):
     assert_checked_bins(rows, lambda row: trials[row.trial_id, row.family].profile[row.bin])
 
 
+def test_generated_family_coverage(spark, data_dir):
+    rows = {row.family: row for row in accuracy.generated_family_coverage(spark, data_dir).collect()}
+    assert rows.keys() == set(FAMILIES)
+    assert all(row.meets_target for row in rows.values())
+    assert rows["star"].max_abs_error == rows["full"].max_abs_error == 0
+    graphs = links_by_request(synthetic.preferential_attachment(spark, data_dir)).values()
+    n_bins = [len(PlainGraph(links).profile) for links in graphs]
+    assert (rows["barabasi"].n_trials, rows["barabasi"].n_bins) == (sum(map(bool, n_bins)), sum(n_bins))
+
+
 def test_sample_budget_sweep(spark, data_dir, network):
     rows = accuracy.sample_budget_sweep(spark, data_dir).collect()
     assert_rows([row[:2] for row in rows], [(k, b) for k in (100, 1000, 10000) for b in network.profile])
@@ -213,10 +224,16 @@ def test_compare_totals(spark, data_dir, trials):
         assert_rows([rows[*key, "clustering"]], [(estimate * scale, exact * scale, rel_error)])
 
 
-def test_random_graph_size_sweep_counts_the_generated_graphs(spark, data_dir, select):
+def links_by_request(edges):
     links = defaultdict(list)
-    for spec_id, src, dst in synthetic.erdos_renyi(spark, data_dir).collect():
+    for spec_id, src, dst in edges.collect():
         links[spec_id].append((src, dst))
+    assert all(len(set(rows)) == len(rows) for rows in links.values())
+    return links
+
+
+def test_random_graph_size_sweep_counts_the_generated_graphs(spark, data_dir, select):
+    links = links_by_request(synthetic.erdos_renyi(spark, data_dir))
     rows = accuracy.random_graph_size_sweep(spark, data_dir).collect()
     valid = "family = 'erdos_renyi' AND n_vertices >= 1 AND edge_prob BETWEEN 0 AND 1"
     assert_rows([row[:2] for row in rows], select(f"SELECT spec_id, n_vertices FROM graph_specs WHERE {valid}"))
@@ -229,6 +246,31 @@ def test_random_graph_size_sweep_counts_the_generated_graphs(spark, data_dir, se
         assert abs(row.n_edges - expected_edges) <= 5 * math.sqrt(expected_edges) + 5
 
 
+def growth_requests(select, family):
+    valid = f"family = '{family}' AND n_vertices >= 2 AND edges_per_step >= 1"
+    return select(f"SELECT spec_id, n_vertices, edges_per_step FROM graph_specs WHERE {valid}")
+
+
+def test_growing_random(spark, data_dir, select):
+    links = links_by_request(synthetic.growing_random(spark, data_dir))
+    for spec_id, n, m in growth_requests(select, "growing_random"):
+        edges, later = links.pop(spec_id, []), np.arange(1, n)
+        expected = later @ (1 - np.cumprod(((1 - 2 / (later + 1) ** 2) ** m)[::-1])[::-1])
+        assert all(0 <= src < dst < n for src, dst in edges)
+        assert abs(len(edges) - expected) <= 5 * math.sqrt(expected)
+    assert not links
+
+
+def test_preferential_attachment(spark, data_dir, select):
+    links = links_by_request(synthetic.preferential_attachment(spark, data_dir))
+    for spec_id, n, m in growth_requests(select, "barabasi"):
+        edges = links.pop(spec_id)
+        partners = Counter(dst for _, dst in edges)
+        assert all(0 <= src < dst for src, dst in edges)
+        assert partners.keys() == set(range(1, n)) and max(partners.values()) <= m
+    assert not links
+
+
 def test_component_clustering(spark, data_dir, network):
     sums = defaultdict(lambda: np.zeros(4, dtype=object))
     for v, component in network.components().items():

@@ -9,6 +9,8 @@ from typing import Self
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.storage.folders import replacing_writer
+
 
 class SavedAsJson:
     """Adds `save` and `load` to a dataclass whose fields are JSON values."""
@@ -16,7 +18,7 @@ class SavedAsJson:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the fields in place of the folder's earlier contents."""
         document = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))))
-        document.write.mode("overwrite").text(path)
+        replacing_writer(document, path).text(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 
 from wedgework.incremental.edge_store import EdgeStore
 from wedgework.incremental.views import VertexTriangles
 from wedgework.operators.edges import simplify
 from wedgework.operators.events import rejected_events
+from wedgework.storage.folders import replacing_writer
 
 
 def store_graph(links: DataFrame, path: str) -> EdgeStore:
@@ -22,7 +25,8 @@ def merge_batch(store: EdgeStore, events: DataFrame, name: str) -> int:
 
     Events that do not count are kept, with the reason, in the store's folder ``rejected/batch=<name>``.
     """
-    rejected_events(events).write.mode("overwrite").parquet(f"{store.path}/rejected/batch={name}")
+    rejected = f"{store.path}/rejected/batch={quote(name, safe='')}"
+    replacing_writer(rejected_events(events), rejected).parquet(rejected)
     return store.merge(events)
 
 

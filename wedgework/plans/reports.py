@@ -20,6 +20,7 @@ from wedgework.sources.baskets import cooccurrence_links
 from wedgework.sources.edge_files import load_edge_list
 from wedgework.sources.profile_files import EXACT, MISSING, write_profile
 from wedgework.sources.text_lines import TextFiles
+from wedgework.storage.folders import replacing_writer
 
 Printer = Callable[[str], object]
 
@@ -75,7 +76,7 @@ def basket_clustering_profile(
 def store_triangles(graph: Graph, path: str) -> DataFrame:
     """Write all triangles as a Parquet table, in place of the folder's earlier contents, and return it."""
     triangles = list_triangles(graph)
-    triangles.write.mode("overwrite").parquet(path)
+    replacing_writer(triangles, path).parquet(path)
     return graph.spark.read.schema(triangles.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wedgework.functions.columns import computed_once
 from wedgework.functions.text import leading_fields, name_id, parse_long
 from wedgework.sources.text_lines import TextFiles, file_name
+from wedgework.storage.folders import replacing_writer
 from wedgework.storage.scratch import materialize
 
 _PADDING = " \t"
@@ -67,12 +68,12 @@ def load_edge_list(
 ) -> EdgeList:
     """Read edge files, counting malformed lines and setting them aside.
 
-    ``quarantine`` is a folder that receives those lines with their file names as JSON, in place of its
-    earlier contents. With ``strict``, any such line raises `MalformedLineError`.
+    ``quarantine`` is a folder that receives those lines with their file names as JSON. With ``strict``,
+    any such line raises `MalformedLineError`.
     """
     found = sort_out_lines(TextFiles.of(files).lines(spark.read), sep, named)
     if quarantine:
-        found.malformed.write.mode("overwrite").json(quarantine)
+        found.malformed.write.mode("append").json(quarantine)
     if strict and found.n_malformed:
         example = found.malformed.first()
         raise MalformedLineError(
@@ -90,7 +91,7 @@ def read_edge_list(spark: SparkSession, files: TextFiles | str, **options: str |
 def write_edge_list(edges: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write ``src,dst`` lines in place of the folder's earlier contents, with a subfolder per graph."""
     lines = edges.select(*by, F.concat_ws(",", "src", "dst").alias("line"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).text(path)
+    replacing_writer(lines, path).partitionBy(*by).text(path)
 
 
 def validate_edge_files(lines: DataFrame, file: str = "file_name") -> DataFrame:

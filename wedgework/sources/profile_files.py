@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import computed_once
+from wedgework.functions.columns import computed_once, other_columns
 from wedgework.functions.text import leading_fields, parse_finite_double, parse_long
 from wedgework.operators.joins import shuffle_partitions
 from wedgework.sources.text_lines import read_numbered_lines
+from wedgework.storage.folders import replacing_writer
 from wedgework.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ def parse_profiles(lines: DataFrame) -> Profiles:
     A line whose bin is not an integer is dropped and counted. Other fields become null if they are missing
     or not finite numbers.
     """
-    kind, by = F.col("kind"), lines.drop("kind", "line_no", "line").columns
+    kind, by = F.col("kind"), other_columns(lines, "kind", "line_no", "line")
     bin_field, coefficient, error = leading_fields(F.col("line"), 3)
     values = computed_once(
         bin=parse_long(bin_field),
@@ -75,7 +76,7 @@ def read_profile_lines(spark: SparkSession, path: str, kind: str, keys: str = ""
     ``keys`` declares the graph columns that the folder names hold, as in ``trial_id bigint, family string``.
     """
     _check_kind(kind)
-    lines = read_numbered_lines(spark, path, keys).drop("file_path", "file_name")
+    lines = read_numbered_lines(spark, path, keys).drop("file_path")
     # Folder names cannot tell an empty string from a null, and graph keys are never null.
     return lines.fillna("").withColumn("kind", F.lit(kind))
 
@@ -96,14 +97,8 @@ def write_profile(
     _check_kind(kind)
     one_task_each = profile.repartition(shuffle_partitions(profile.sparkSession), *by) if by else profile.repartition(1)
     columns = (F.col(name).alias(header) for name, header in zip(("bin", coefficient, "error"), HEADERS[kind]))
-    (
-        one_task_each.sortWithinPartitions(*by, "bin")
-        .select(*by, *columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*by)
-        .csv(path, header=True, nullValue=MISSING)
-    )
+    rows = one_task_each.sortWithinPartitions(*by, "bin").select(*by, *columns)
+    replacing_writer(rows, path).partitionBy(*by).csv(path, header=True, nullValue=MISSING)
 
 
 def _check_kind(kind: str) -> None:

@@ -47,7 +47,9 @@ def file_name() -> Column:
 
 def restore_text_files(lines: DataFrame, path: str) -> TextFiles:
     """Add the files of an archive of rows ``file_name, line`` to a folder, each in parts and in no order."""
-    lines.select("file_name", "line").write.mode("append").partitionBy("file_name").text(path)
+    # Any line may come first in a part, where readers would drop a byte order mark and so change its meaning.
+    line = F.when(F.col("line").startswith("\ufeff"), F.concat(F.lit(" "), "line")).otherwise(F.col("line"))
+    lines.select("file_name", line.alias("line")).write.mode("append").partitionBy("file_name").text(path)
     return TextFiles(path, line_sep="\n")
 
 

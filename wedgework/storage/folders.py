@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark's writers leave in a folder: parts, markers, their checksums, and the subfolders of partitions.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary)|\w+=.*")
 
 
 class Folder:
     """A folder on the file system that its path names: HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The names of the entries in the folder; none if it does not exist."""
-        if not self._file_system.exists(self._path):
+        entries = self._file_system.listStatus(self._path) if self._file_system.exists(self._path) else []
+        if not entries:
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+        # Every call into the JVM is slow, so all paths are fetched as one string "{parent/a,parent/b}".
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        parent = paths[0].getParent().toString().rstrip("/")
+        return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
     def create(self) -> None:
         """Create the folder and its parents."""
@@ -34,3 +45,11 @@ class Folder:
     def remove_on_exit(self) -> None:
         """Remove the folder with its contents when the application ends."""
         self._file_system.deleteOnExit(self._path)
+
+
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. A path that holds anything else is refused."""
+    foreign = [name for name in Folder(frame.sparkSession, path).names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds more than earlier output, such as {foreign[0]}")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -95,6 +95,7 @@ def scratch_scope() -> Iterator[None]:
     """Release every scratch table that is written inside the block when the block ends.
 
     Long-running applications wrap each unit of work in one, and write or collect its results inside it.
+    Neither those results nor a graph that was used inside the block may be used after it.
     """
     tables: list[Stored] = []
     token = _scoped_tables.set(tables)

@@ -11,6 +11,7 @@ from wedgework.incremental.keyed_table import CounterTable
 from wedgework.sources.edge_files import sort_out_lines
 from wedgework.sources.tables import LINK_SCHEMA
 from wedgework.sources.text_lines import TextFiles, file_name, restore_text_files
+from wedgework.storage.folders import replacing_writer
 from wedgework.streaming.job import StreamJob
 
 
@@ -34,7 +35,8 @@ class EdgeFileStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.sightings.version < batch_id:
             found = sort_out_lines(batch.select("*", file_name()))
-            found.malformed.write.mode("overwrite").json(f"{self.path}/quarantine/batch={batch_id}")
+            quarantine = f"{self.path}/quarantine/batch={batch_id}"
+            replacing_writer(found.malformed, quarantine).json(quarantine)
             counts = (
                 found.links.where(F.col("src") != F.col("dst"))
                 .groupBy(*ordered_pair("src", "dst"), "file_name")

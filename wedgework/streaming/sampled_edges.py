@@ -11,6 +11,7 @@ from wedgework.incremental.views import GraphTotals
 from wedgework.operators.edges import simplify
 from wedgework.operators.sampling import DEFAULT_SEED
 from wedgework.sources.tables import LINK_SCHEMA
+from wedgework.storage.folders import replacing_writer
 from wedgework.streaming.job import StreamJob
 
 
@@ -34,7 +35,8 @@ class SampledTriangleStream(StreamJob):
         retained = integer_below(self._keep_one_in, self._seed, "retain", "src", "dst") == 0
         self.totals.store.insert(simplify(batch).where(retained))
         self.totals.refresh()
-        self.result().write.mode("overwrite").json(f"{self.path}/estimates/batch={batch_id}")
+        published = f"{self.path}/estimates/batch={batch_id}"
+        replacing_writer(self.result(), published).json(published)
 
     def result(self) -> DataFrame:
         return self.totals.read().select(

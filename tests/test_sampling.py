@@ -17,12 +17,12 @@ from tests.helpers import (
     wheel,
 )
 from wedgework import Binning, Graph
-from wedgework.operators import estimates, local_estimates, sampling, triangle_sampling
+from wedgework.operators import closure, estimates, local_estimates, sampling, triangle_sampling
 
 
 def test_a_large_budget_draws_every_wedge_once(spark):
     graphs = graphs_of(spark, {str(degree): star(degree) for degree in range(1, 30)})
-    wedges = sampling.sample_wedges(graphs).frame.select("name", "end_a", "end_b")
+    wedges = sampling.sample_wedges(graphs).select("name", "end_a", "end_b")
     assert_rows(wedges, [(str(d), *pair) for d in range(1, 30) for pair in combinations(range(1, d + 1), 2)])
 
 
@@ -42,6 +42,12 @@ def test_wedges_are_classed_by_their_vertices_in_the_bin(spark):
     assert_rows(estimates.sampled_tallies(one_bin), [(2, 8, 2, 0, 0, 6, 8)])
 
 
+def test_the_steps_can_be_run_one_by_one(spark):
+    graph = graph_of(spark, TINY)
+    checked = closure.check_closure(graph, sampling.sample_wedges(graph))
+    assert_rows(checked.where("closed").select("center", "end_a", "end_b"), [(2, 3, 4), (3, 2, 4), (4, 2, 3)])
+
+
 def test_a_graph_without_wedges(spark):
     graph = graph_of(spark, [(1, 2), (3, 4)])
     assert_rows(estimates.approx_totals(graph), [(0, 0, None, 0.0, 0)])
@@ -52,7 +58,7 @@ def test_a_graph_without_wedges(spark):
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_layout(spark, request):
     def sample(links, seed=1):
-        return set(sampling.sample_wedges(Graph.from_links(links), 20, seed).frame.collect())
+        return set(sampling.sample_wedges(Graph.from_links(links), 20, seed).collect())
 
     links = clustered_links(4)
     first = sample(frame(spark, links))
@@ -65,7 +71,7 @@ def test_every_wedge_of_a_bin_is_equally_likely(spark):
     """Centres of degree 4 and 6 share a bin, and independent copies of the graph show the frequencies."""
     copies, budget, links = 1500, 8, star(4) + star(6, hub=-1)
     graphs = graphs_of(spark, dict.fromkeys(map(str, range(copies)), links), binning=Binning(tau=2))
-    drawn = sampling.sample_wedges(graphs, budget).frame.where("center <= 0")
+    drawn = sampling.sample_wedges(graphs, budget).where("center <= 0")
     counts = Counter(drawn.select("center", "end_a", "end_b").collect())
     assert list(counts.values()) == pytest.approx([copies * budget / 21] * 21, rel=0.13)
 

@@ -21,9 +21,7 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def ordered_pair(
-    first: Column | str, second: Column | str, names: tuple[str, str] = ("src", "dst")
-) -> list[Column]:
+def ordered_pair(first: Column | str, second: Column | str, names: tuple[str, str] = ("src", "dst")) -> list[Column]:
     """The smaller and the larger of two values. If one is null, both columns hold the other."""
     return [F.least(first, second).alias(names[0]), F.greatest(first, second).alias(names[1])]
 

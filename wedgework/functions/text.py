@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ _NAME_PADDING = "".join(map(chr, range(0x21)))
 
 def leading_fields(line: Column, count: int, sep: str = ",") -> list[Column]:
     """The first ``count`` fields of a line, null where it has fewer. Quotes have no special meaning."""
-    fields = F.split(line, re.escape(sep), count + 1)
-    return [F.get(fields, index) for index in range(count)]
+    prefixes = [F.substring_index(line, sep, n_fields) for n_fields in range(1, count + 1)]
+    later = (F.when(before != line, F.substring_index(through, sep, -1)) for before, through in pairwise(prefixes))
+    return [prefixes[0], *later]
 
 
 def parse_long(field: Column, padding: str = " ") -> Column:

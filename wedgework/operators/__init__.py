@@ -1 +1 @@
-"""Transformations of edge tables and graphs. They take and return DataFrames and name no paths."""
+"""The measures and transformations, as functions from a graph or a DataFrame to a DataFrame."""

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from wedgework.functions.columns import ordered_pair, rows_of
 from wedgework.operators.graph import Graph
 from wedgework.operators.joins import lookup, prefilter, prefilter_pays, should_broadcast
-from wedgework.storage.scratch import Sized, materialize, measure
+from wedgework.storage.scratch import Sized, Stored, materialize, measure
 
 
-def check_closure(graph: Graph, wedges: Sized) -> DataFrame:
+def check_closure(graph: Graph, wedges: DataFrame | Sized) -> DataFrame:
     """Add ``closed`` to wedges of the graph, which have the columns ``end_a < end_b``.
 
     A sample is usually far smaller than the graph. The edges are then filtered by the sampled ends as they
     are read, so that only a sliver of them is shuffled.
     """
     edges = _flagged_edges(graph, "closed")
+    wedges = wedges if isinstance(wedges, Sized) else materialize(wedges)
     if not should_broadcast(edges, wedges.rows) and prefilter_pays(edges.rows, wedges.rows):
-        wedges = materialize(wedges.frame)
+        wedges = wedges if isinstance(wedges, Stored) else materialize(wedges.frame)
         ends = wedges.select(*graph.by, F.col("end_a").alias("src"), F.col("end_b").alias("dst"))
         edges = prefilter(edges, ends, [*graph.by, "src", "dst"])
     checked = graph.join_edges(wedges.frame, "end_a", "end_b", edges, "left", wedges.rows)
@@ -70,12 +71,9 @@ def probed_wedges(graph: Graph, probes: DataFrame) -> DataFrame:
 
 def tally_wedges(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per bin of the centre, count open wedges (``q0``) and closed ones with 1, 2 or 3 vertices in it."""
-    in_bin = sum(((F.col(end) == F.col("bin")).cast("int") for end in ("bin_a", "bin_b")), F.lit(1))
-    classed = checked.withColumn("kind", F.when(F.col("closed"), in_bin).otherwise(0))
-    return classed.groupBy(*by, "bin").agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"q{kind}") for kind in range(4)),
-        F.count("*").alias("n_samples"),
-    )
+    classed = checked.withColumn("kind", F.expr("if(closed, 1 + int(bin_a = bin) + int(bin_b = bin), 0)"))
+    counts = (F.expr(f"count_if(kind = {kind}) AS q{kind}") for kind in range(4))
+    return classed.groupBy(*by, "bin").agg(*counts, F.count("*").alias("n_samples"))
 
 
 def _flagged_edges(graph: Graph, flag: str) -> Sized:

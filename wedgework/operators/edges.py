@@ -25,7 +25,7 @@ def simplify(links: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[
 
 def symmetrize(links: DataFrame) -> DataFrame:
     """Every complete link once as it is and once reversed. Nothing is merged."""
-    both_ways = rows_of({"src": "src", "dst": "dst"}, {"src": "dst", "dst": "src"})
+    both_ways = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
     return _complete(links).select(*other_columns(links, "src", "dst"), both_ways)
 
 
@@ -114,4 +114,4 @@ def audit_links(links: DataFrame) -> DataFrame:
 
 
 def _complete(links: DataFrame) -> DataFrame:
-    return links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    return links.where("src IS NOT NULL AND dst IS NOT NULL")

@@ -11,22 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import total
+from wedgework.functions.columns import other_columns, total
 from wedgework.functions.wedges import DEFAULT_DELTA, hoeffding_error
 from wedgework.operators.closure import check_closure, tally_wedges
 from wedgework.operators.graph import Graph
-from wedgework.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED, sample_wedges
+from wedgework.operators.joins import sized_join
+from wedgework.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED, sized_wedge_sample
 from wedgework.storage.scratch import materialize
 
 
 def sampled_tallies(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> DataFrame:
     """``bin, n_wedges, q0, q1, q2, q3, n_samples`` for every bin with wedges, from one sample.
 
-    With a budget of only a few wedges a bin may happen to draw none; its counts are then all 0.
+    With a budget of only a few wedges a bin may happen to draw none, and then has no row.
     """
-    tallies = tally_wedges(check_closure(graph, sample_wedges(graph, budget, seed)), graph.by)
-    bins = graph.bin_table.frame.where(F.col("n_wedges") > 0).drop("n_vertices")
-    return bins.join(tallies, [*graph.by, "bin"], "left").fillna(0, ["q0", "q1", "q2", "q3", "n_samples"])
+    tallies = tally_wedges(check_closure(graph, sized_wedge_sample(graph, budget, seed)), graph.by)
+    keys = [*graph.by, "bin"]
+    weighted = sized_join(tallies, graph.bin_table.select(*keys, "n_wedges"), keys)
+    return weighted.select(*keys, "n_wedges", *other_columns(tallies, *keys))
 
 
 def closed_share() -> Column:
@@ -43,9 +45,7 @@ def with_error_bound(profile: DataFrame, delta: float = DEFAULT_DELTA) -> DataFr
     return profile.withColumns({"error": error, "lower": clustering - error, "upper": clustering + error})
 
 
-def approx_triangles_by_bin(
-    graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def approx_triangles_by_bin(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> DataFrame:
     """``bin, n_wedges, n_samples, clustering, triangles`` for every bin with wedges.
 
     ``triangles`` estimates the distinct triangles with a vertex in the bin. A triangle counts in every bin
@@ -54,9 +54,7 @@ def approx_triangles_by_bin(
     return _bin_estimates(sampled_tallies(graph, budget, seed), graph.by)
 
 
-def approx_clustering_by_bin(
-    graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def approx_clustering_by_bin(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> DataFrame:
     """``bin, clustering, n_samples``: the closed share of the wedges drawn from each bin."""
     return approx_triangles_by_bin(graph, budget, seed).select(*graph.by, "bin", "clustering", "n_samples")
 
@@ -70,9 +68,7 @@ def approx_totals(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAUL
     return _graph_estimates(graph, sampled_tallies(graph, budget, seed)).withColumn("triangles", F.floor("estimate"))
 
 
-def approx_global_clustering(
-    graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def approx_global_clustering(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> DataFrame:
     """``clustering``: the bins' estimated coefficients, averaged with their wedges as weights."""
     return approx_totals(graph, budget, seed).select(*graph.by, "clustering")
 
@@ -93,34 +89,25 @@ def profile_report(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAU
     return bins.unionByName(totals, allowMissingColumns=True).orderBy(*graph.by, F.asc_nulls_last("bin"))
 
 
-def _wedges_per_sample() -> Column:
-    """Exactly 1 in a bin that was drawn whole, so that exact counts suffer no floating-point loss."""
-    return F.try_divide("n_wedges", "n_samples")
-
-
 def _bin_estimates(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     # A triangle with j vertices in a bin has j closed wedges there.
-    distinct_triangles = F.col("q1") + F.col("q2") / 2 + F.col("q3") / 3
-    return tallies.select(
-        *by,
-        "bin",
-        "n_wedges",
-        "n_samples",
-        closed_share().alias("clustering"),
-        (_wedges_per_sample() * distinct_triangles).alias("triangles"),
-    )
+    triangles = F.expr("n_wedges / n_samples * (q1 + q2 / 2 + q3 / 3) AS triangles")
+    return tallies.select(*by, "bin", "n_wedges", "n_samples", closed_share().alias("clustering"), triangles)
 
 
 def _graph_estimates(graph: Graph, tallies: DataFrame) -> DataFrame:
-    if graph.by:
-        # A graph without wedges has no tallies, but it gets a row all the same.
-        tallies = tallies.unionByName(graph.bin_table.frame.select(*graph.by), allowMissingColumns=True)
-    # Summed as decimals, so that not even the last bit depends on the order of the bins.
-    closed_in_bin = _wedges_per_sample() * (F.col("n_samples") - F.col("q0"))
-    closed_wedges = total(closed_in_bin.cast("decimal(38, 16)")).cast("double")
-    return tallies.groupBy(*graph.by).agg(
-        total("n_wedges").alias("n_wedges"),
-        total("n_samples").alias("n_samples"),
-        F.try_divide(closed_wedges, total("n_wedges")).alias("clustering"),
-        (closed_wedges / 3).alias("estimate"),
+    # The ratio is exactly 1 in a bin that was drawn whole, so an exact count stays exact. The sum is taken in
+    # decimals, so that not even its last bit depends on the order of the bins.
+    closed_in_bin = F.expr("CAST(n_wedges / n_samples * (n_samples - q0) AS DECIMAL(38, 16)) AS closed")
+    closed = total("closed").cast("double")
+    return (
+        tallies.select(*graph.by, "n_samples", closed_in_bin)
+        .unionByName(graph.bin_table.frame, allowMissingColumns=True)
+        .groupBy(*graph.by)
+        .agg(
+            total("n_wedges").alias("n_wedges"),
+            total("n_samples").alias("n_samples"),
+            F.try_divide(closed, total("n_wedges")).alias("clustering"),
+            (closed / 3).alias("estimate"),
+        )
     )

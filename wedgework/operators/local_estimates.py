@@ -35,9 +35,7 @@ def estimate_local_clustering(graph: Graph, per_vertex: int = 100, seed: int = D
     )
 
 
-def estimate_average_clustering(
-    graph: Graph, n_samples: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def estimate_average_clustering(graph: Graph, n_samples: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n_centers, n_samples, avg_clustering, error``: the mean local clustering, with its 99% bound.
 
     Each sample is a uniform vertex of degree 2 or more with a uniform pair of its neighbours, and samples

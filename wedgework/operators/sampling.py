@@ -53,11 +53,16 @@ def sample_wedge_centers(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int =
     return centers.withColumn("sampled", F.col("n_samples") >= 1)
 
 
-def sample_wedges(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> Sized:
+def sample_wedges(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAULT_SEED) -> DataFrame:
     """About ``budget`` distinct wedges from each degree bin, all wedges of a bin being equally likely.
 
     The columns are ``center, end_a, end_b`` with ``end_a < end_b``, and their bins ``bin, bin_a, bin_b``.
     """
+    return sized_wedge_sample(graph, budget, seed).frame
+
+
+def sized_wedge_sample(graph: Graph, budget: int, seed: int) -> Sized:
+    """The rows of `sample_wedges` together with their number, which is known before they are drawn."""
     centers = sample_wedge_centers(graph, budget, seed).drop("bin_wedges", "sampled")
     wedges = draw_wedges(graph, centers, seed, with_end_bins=True)
     return wedges.select(*graph.by, "center", "end_a", "end_b", "bin", "bin_a", "bin_b")
@@ -100,9 +105,7 @@ def draw_wedges(
     return centers.derive(wedges, centers.figures["n_samples"])
 
 
-def draw_places(
-    lists: DataFrame, array: str, keys: Sequence[str], seed: int, distinct: bool = True
-) -> DataFrame:
+def draw_places(lists: DataFrame, array: str, keys: Sequence[str], seed: int, distinct: bool = True) -> DataFrame:
     """Repeat each row ``n_samples`` times, with a random pair ``first, second`` of places in ``array``.
 
     ``n_samples`` must be positive. For distinct pairs, all pairs are numbered and cut into ``n_samples``

@@ -27,7 +27,7 @@ def sample_wedge_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_wedges(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 10000 distinct uniform wedges from each degree bin."""
-    return sampling.sample_wedges(network(spark, data_dir)).frame
+    return sampling.sample_wedges(network(spark, data_dir))
 
 
 def estimate_profile_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:

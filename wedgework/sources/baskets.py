@@ -13,9 +13,7 @@ from wedgework.storage.scratch import materialize, measure
 DEFAULT_PAGE_SIZE = 256
 
 
-def cooccurrence_links(
-    lines: DataFrame, basket: str, item: str, page_size: int = DEFAULT_PAGE_SIZE
-) -> DataFrame:
+def cooccurrence_links(lines: DataFrame, basket: str, item: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """``src, dst`` for every two different items of a basket, once for each basket that holds both.
 
     These links are the graph itself, so a basket of n items has to yield n(n-1)/2 of them. A basket of more
@@ -32,11 +30,12 @@ def cooccurrence_links(
 
 
 def _small_basket_links(members: DataFrame) -> DataFrame:
-    baskets = members.repartition("basket").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    distinct_items = F.array_distinct("items")
     return (
-        baskets.withColumn("src", F.explode(distinct_items))
-        .select("src", F.explode(distinct_items).alias("dst"))
+        members.repartition("basket")
+        .groupBy("basket")
+        .agg(F.collect_set("item").alias("items"))
+        .withColumn("src", F.explode("items"))
+        .select("src", F.explode("items").alias("dst"))
         .where(F.col("src") < F.col("dst"))
     )
 

@@ -28,7 +28,7 @@ def network(select):
 
 @pytest.fixture(scope="module")
 def trials(select):
-    rows = select("SELECT trial_id, family, list((src, dst)) FROM trial_edges GROUP BY ALL")
+    rows = select("SELECT trial_id, family, list((src, dst)) FROM trial_edges WHERE src <> dst GROUP BY ALL")
     return {(trial, family): PlainGraph(links) for trial, family, links in rows}
 
 
@@ -76,7 +76,7 @@ def triangle_tolerance(graph):
 
 
 def test_copurchase_clustering_profile(spark, data_dir, select):
-    links = select("SELECT a.l_partkey, b.l_partkey FROM lineitem a JOIN lineitem b USING (l_orderkey)")
+    links = select("SELECT DISTINCT a.l_partkey, b.l_partkey FROM lineitem a JOIN lineitem b USING (l_orderkey)")
     assert_profile(estimated.copurchase_clustering_profile(spark, data_dir).collect(), PlainGraph(links))
 
 

@@ -1,4 +1,4 @@
-"""Each stream is made to fail between two commits of a batch, and is then resumed by a new job."""
+"""Streams are made to fail between two commits of a batch, and are then resumed by a new job."""
 
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -91,3 +91,16 @@ def test_edge_files(spark, inbox, interrupted):
     assert_rows(job.result(), [(1, 2, 3, 2), (-4, 2, 1, 1)])
     quarantined = spark.read.json(f"{job.path}/quarantine").select("file_name", "line")
     assert_rows(quarantined, [("first.txt", "src,dst"), ("second.txt", "5;6")])
+
+
+def test_a_polling_stream_starts_empty_and_counts_a_file_in_parts_once(spark, tmp_path, inbox):
+    job = EdgeFileStream(spark, str(tmp_path / "store"))
+    query = job.start(str(inbox), interval="100 milliseconds")
+    try:
+        for line in ("1,2", "2,1"):
+            job.deliver(frame(spark, [("large.txt", line)], "file_name string, line string"), str(inbox))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    job.start(str(inbox)).awaitTermination()
+    assert_rows(job.result(), [(1, 2, 2, 1)])

@@ -1,3 +1,4 @@
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,11 +15,18 @@ def files_of(table):
 
 def test_tables_are_measured_and_lie_in_the_shared_folder(spark):
     table = materialize(spark.range(10), highest=F.max("id"))
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or str(Path(tempfile.gettempdir()).resolve())
     assert (table.rows, table.figures) == (10, {"highest": 9})
     assert all(path.is_relative_to(urlparse(shared).path) for path in files_of(table))
 
 
+def test_the_checkpoint_folder_of_the_caller_is_left_alone(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    materialize(spark.range(1))
+    assert spark.sparkContext.getCheckpointDir() == before
+    assert before is None or spark.conf.get(CHECKPOINT_DIR, None)
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     table = materialize(spark.range(10).where("false"))
     assert (table.rows, table.frame.columns, table.frame.collect()) == (0, ["id"], [])

@@ -17,6 +17,7 @@ from wedgework.storage.scratch import Sized, materialize
 
 BROADCAST_BYTES = "spark.wedgework.broadcastBytes"
 MIN_HOT_KEY_ROWS = "spark.wedgework.minHotKeyRows"
+_SPARK_BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 _DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_KEY_ROWS: 1000}
 
 # A broadcast is built by one thread, which is quick for up to this many rows.
@@ -45,15 +46,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def should_broadcast(table: Sized, n_lookups: int | None = None) -> bool:
-    """Whether a table is within the broadcast budget and, if ``n_lookups`` is known, worth broadcasting.
-
-    Turning off Spark's own automatic broadcasts turns these off too.
-    """
-    spark = table.frame.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    """Whether a table is within the broadcast budget and, if ``n_lookups`` is known, worth broadcasting."""
     worthwhile = n_lookups is None or table.rows <= max(_CHEAP_BROADCAST_ROWS, n_lookups / _BROADCAST_GAIN)
-    return worthwhile and table.bytes <= _setting(spark, BROADCAST_BYTES)
+    return worthwhile and table.bytes <= broadcast_budget(table.frame.sparkSession)
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes to broadcast. A session that sets only Spark's own threshold is held to that one."""
+    if spark.conf.get(BROADCAST_BYTES, None) is None and spark.conf.get(_SPARK_BROADCAST_BYTES, None) is not None:
+        return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _setting(spark, BROADCAST_BYTES)
 
 
 def hot_key_rows(spark: SparkSession, n_rows: int) -> int:

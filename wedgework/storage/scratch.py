@@ -14,15 +14,17 @@ from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import add
+from pathlib import Path
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from wedgework.storage.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _WORD_BYTES = 8
 
@@ -86,10 +88,27 @@ def materialize(frame: DataFrame, **figures: Column) -> Stored:
 def write_measured(frame: DataFrame, path: str, **figures: Column) -> Sized:
     """Write ``frame`` as Parquet to a new folder, and return that table with what the write measured."""
     observation = Observation()
-    frame.observe(observation, *_measures(frame, figures)).write.parquet(path)
+    with transient_shuffles(frame.sparkSession):
+        frame.observe(observation, *_measures(frame, figures)).write.parquet(path)
     return _sized(frame.sparkSession.read.schema(frame.schema).parquet(path), dict(observation.get))
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of a write as soon as it is complete, unless the session says otherwise.
+
+    By default they fill the executors' disks until the next garbage collection, although nothing reads them again.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release every scratch table that is written inside the block when the block ends.
@@ -129,10 +148,10 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wedgework-"))
-    return context.getCheckpointDir()
+    # Under a local master there is one machine, so its temporary folder is shared.
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def _measures(frame: DataFrame, figures: Mapping[str, Column]) -> list[Column]:
@@ -148,13 +167,13 @@ def _sized(frame: DataFrame, found: dict[str, Any]) -> Sized:
 
 
 def _payload_columns(frame: DataFrame) -> list[StructField]:
-    return [column for column in frame.schema if isinstance(column.dataType, StringType | ArrayType)]
+    return [column for column in frame.schema if isinstance(column.dataType, StringType | BinaryType | ArrayType)]
 
 
 def _payload_bytes(column: StructField) -> Column:
     """The bytes that a string or an array takes beyond its one word in the row."""
     kind = column.dataType
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return F.octet_length(column.name)
     words = (F.size(column.name).cast("long") + 2) * _WORD_BYTES
     if isinstance(kind.elementType, StringType):

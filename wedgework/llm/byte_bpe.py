@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from array import array
 from collections.abc import Mapping
 from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -47,6 +49,7 @@ class ByteVocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         self._ranks = dict(ranks)
+        self._too_new = _too_new_characters()
 
     @classmethod
     def from_file(cls, path: str | Path) -> ByteVocabulary:
@@ -54,9 +57,16 @@ class ByteVocabulary:
         lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text, as ``tiktoken`` finds them."""
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return regex.findall(SPLIT_PATTERN, text)
+        as_signs = self.split("".join("?" if character in self._too_new else character for character in text))
+        return [text[begin:end] for begin, end in pairwise(offsets_of(map(len, as_signs)))]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of UTF-8 texts."""
-        pieces = (regex.findall(SPLIT_PATTERN, text.decode(errors="replace")) for text in texts.to_pylist())
+        pieces = (self.split(text.decode(errors="replace")) for text in texts.to_pylist())
         return id_lists([b"".join(map(self._piece_ids.__getitem__, of_text)) for of_text in pieces])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -91,7 +101,7 @@ def encode_texts(
     document = [*DOC_KEY, "doc_id", "n_rows"]
 
     chunks = _chunks(docs.where(is_long), chunk_chars, overlap_chars)
-    parts = _trimmed_to_seams(chunks, chunk_chars, overlap_chars)
+    parts = _trimmed_to_seams(chunks, vocabulary, chunk_chars, overlap_chars)
     segments = parts.groupBy(*document, "segment").agg(F.array_join(_in_order("chunk", "text"), "").alias("text"))
     whole = segments.withColumn("ids", ids).groupBy(*document).agg(F.flatten(_in_order("segment", "ids")).alias("ids"))
     each_row = whole.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).select("doc_id", "ids")
@@ -121,6 +131,14 @@ class _PieceIds(dict):
         return ids
 
 
+def _too_new_characters() -> frozenset[str]:
+    """The letters and numbers that ``regex`` knows, but that are mere signs in the older Unicode of ``tiktoken``."""
+    alphanumeric, single_bytes = r"[\p{L}\p{N}]+", {bytes([byte]): byte for byte in range(256)}
+    known = "".join(regex.findall(alphanumeric, "".join(map(chr, range(sys.maxunicode + 1)))))
+    probe = tiktoken.Encoding("probe", pat_str=alphanumeric, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(known).difference(probe.decode(probe.encode_ordinary(known)))
+
+
 def _chunks(docs: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """The numbered chunks of each document, spread over the tasks, and the ``n_rows`` that hold the document."""
     cut = arrow_column(partial(_cut_chunks, chunk_chars, overlap_chars), "array<string>", utf8("doc.text"))
@@ -128,9 +146,9 @@ def _chunks(docs: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     return chunks.groupBy(chunks.columns).agg(F.count("*").alias("n_rows"))
 
 
-def _trimmed_to_seams(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
+def _trimmed_to_seams(chunks: DataFrame, vocabulary: ByteVocabulary, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """Remove the overlaps. Chunks that have no seam between them get the same ``segment``, and meet in one task."""
-    kernel = partial(_boundaries, chunk_chars, overlap_chars)
+    kernel = partial(_boundaries, vocabulary, chunk_chars, overlap_chars)
     split = chunks.withColumn("edges", arrow_column(kernel, "struct<head: array<int>, tail: array<int>>", "text"))
     in_text = Window.partitionBy(*DOC_KEY).orderBy("chunk")
     common = F.array_intersect(F.lag("edges.tail").over(in_text), "edges.head")
@@ -157,14 +175,14 @@ def _cut_chunks(chunk_chars: int, overlap_chars: int, texts: pa.Array) -> pa.Arr
     return pa.array([cut(text.decode(errors="replace")) for text in texts.to_pylist()], pa.list_(pa.string()))
 
 
-def _boundaries(chunk_chars: int, overlap_chars: int, chunks: pa.Array) -> pa.Array:
+def _boundaries(vocabulary: ByteVocabulary, chunk_chars: int, overlap_chars: int, chunks: pa.Array) -> pa.Array:
     """Where pieces start in the overlap at the head of each chunk, and in the one at its tail.
 
     The last piece may be an effect of the cut. White space is split by what follows it, so no seam comes after it.
     """
     edges = []
     for chunk in chunks.to_pylist():
-        starts = offsets_of(map(len, regex.findall(SPLIT_PATTERN, chunk)))[:-1].astype(np.int32)
+        starts = offsets_of(map(len, vocabulary.split(chunk)))[:-1].astype(np.int32)
         tail = [start - chunk_chars for start in starts[starts >= chunk_chars][:-1] if not chunk[start - 1].isspace()]
         edges.append((starts[starts < overlap_chars], tail))
     return pa.array(edges, pa.struct({"head": pa.list_(pa.int32()), "tail": pa.list_(pa.int32())}))

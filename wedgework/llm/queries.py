@@ -76,6 +76,33 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_tokens(spark, path).withColumn("ids_crc32", token_files.ids_checksum("ids")).drop("ids")
 
 
+# The columns of `document_licenses` that need no templates.
+BASE_LICENSE_PLACES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+), labelled AS (
+    SELECT doc_id, len(words) AS n_words, [
+        CASE
+            WHEN words[i:i + 3] = ['gnu', 'general', 'public', 'license'] THEN 'gpl'
+            WHEN words[i:i + 1] = ['apache', 'license'] THEN 'apache'
+            WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
+            WHEN words[i:i + 1] = ['mit', 'license'] THEN 'mit'
+        END FOR i IN range(1, len(words))
+    ] AS labels
+    FROM split
+), placed AS (
+    SELECT *, [i - 1 FOR i IN range(1, n_words) IF labels[i] IS NOT NULL] AS starts FROM labelled
+)
+SELECT doc_id, n_words, len(starts) AS n_base, list_min(starts) AS first_word, list_max(starts) AS last_word,
+    coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
+FROM placed
+"""
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names one of the four base licences, and the labels of all templates that match."""
     scans = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))

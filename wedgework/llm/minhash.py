@@ -13,6 +13,7 @@ copies in linear time. What that leaves apart is compared with the whole bucket,
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -115,16 +116,20 @@ def text_classes(
     rows = keyed(docs).select(*DOC_KEY, "doc.doc_id", "doc.text")
     nodes = _distinct_texts(rows, hasher)
     members = _members_of_shared_buckets(nodes, hasher.n_bands)
-    candidates = nodes.frame.join(members.frame.select("node").distinct(), "node").select("node", *DOC_KEY)
-    texts = materialize(one_row_each(rows).join(candidates, DOC_KEY).select("node", "text"))
+    candidates = nodes.frame.join(members.frame.select("node").distinct(), "node")
+    stored = materialize(one_row_each(rows).join(candidates, DOC_KEY).select("node", "text", "first_id"))
+    texts, firsts = stored.select("node", "text"), stored.frame.select("node", "first_id")
 
     pivot_links = _pivot_links(members, texts, hasher, threshold)
-    parts = materialize(with_groups(texts.frame.select("node"), pivot_links, part=F.min("node")))
-    other_links = _links_between_parts(members, parts, texts, partial(_compare_tile, hasher, threshold), page_rows)
-    in_parts = nodes.frame.join(parts.frame, "node", "left").withColumn("node", F.coalesce("part", "node"))
-    grouped = with_groups(in_parts.select(*CONTENT_KEY, "node", "first_id"), other_links, class_id=F.min("first_id"))
-    classes = materialize(grouped.select(*CONTENT_KEY, "class_id"))
-    for table in (nodes, members, texts):
+    parts = materialize(with_groups(firsts, pivot_links, part=F.min("node"), part_id=F.min("first_id")))
+    compare = partial(_compare_tile, hasher, threshold)
+    other_links = _links_between_parts(members, parts.select("node", "part"), texts, compare, page_rows)
+    merged = with_groups(parts.frame.where("node = part"), other_links, class_id=F.min("part_id"))
+
+    linked = lookup(parts.select("node", "part"), materialize(merged.select("part", "class_id")), ["part"])
+    class_id = F.coalesce("class_id", "first_id").alias("class_id")
+    classes = materialize(nodes.frame.join(linked, "node", "left").select(*CONTENT_KEY, class_id))
+    for table in (nodes, members, stored):
         table.release()
     return classes
 
@@ -160,7 +165,9 @@ def _pivot_links(members: Sized, texts: Sized, hasher: MinHasher, threshold: flo
     return materialize(verified.select(F.col("pivot").alias("src"), F.col("node").alias("dst")))
 
 
-def _links_between_parts(members: Sized, parts: Sized, texts: Sized, compare: partial, page_rows: int) -> Sized:
+def _links_between_parts(
+    members: Sized, parts: Sized, texts: Sized, compare: Callable[[pa.Table], pa.Table], page_rows: int
+) -> Sized:
     """Links between the ``part`` values, the groups that the pivots made, from buckets that hold more than one."""
     pivot_parts = parts.select(F.col("node").alias("pivot"), F.col("part").alias("pivot_part"))
     placed = materialize(lookup(members, pivot_parts, ["pivot"]).join(parts.frame, "node").drop("pivot"))

@@ -31,6 +31,7 @@ from wedgework.storage.scratch import measure, transient_shuffles
 SHARD_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 MANIFEST_SCHEMA = "shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, start bigint"
 
+_DOCUMENT = ("doc_id", "start", "n_tokens", "ids")
 # Bytes of text. The encoder goes through all the words that it remembers once per batch.
 _ENCODED_AT_ONCE = 8 << 20
 
@@ -102,22 +103,25 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` per document, where ``start`` counts the ids of all documents before it."""
-    return _with_starts(_read_shards(spark, path), read_manifest(spark, path))
+    return _placed_rows(spark, path).select(*_DOCUMENT)
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The rows of `read_tokens`, cut to the ids ``start <= i < stop`` of the whole stream. Other pages are not read."""
-    manifest = read_manifest(spark, path).where(_overlaps(F.col("start"), start, stop))
-    ends = manifest.agg(F.min("shard"), F.max("shard"), F.max("start")).first()
-    first_shard, last_shard, last_start = (value or 0 for value in ends)
-    before_stop = (F.col("shard") < last_shard) | (F.col("offset") < stop - last_start)
-    pages = _read_shards(spark, path).where(F.col("shard").between(first_shard, last_shard) & before_stop)
-
-    rows = _with_starts(pages, manifest).where(_overlaps(F.col("start"), start, stop))
+    """The rows of `read_tokens`, cut to the ids ``start <= i < stop`` of the whole stream, from their pages."""
+    rows = _placed_rows(spark, path)
     begin = F.greatest("start", F.lit(start))
     length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
+
+    # The small columns tell where the range lies, as bounds that the page indexes can use.
+    shard, offset = F.col("shard"), F.col("offset")
+    first, last = rows.where(length > 0).agg(F.min(F.struct(shard, offset)), F.max(F.struct(shard, offset))).first()
+    if first is None:
+        return rows.select(*_DOCUMENT).limit(0)
+    rows = rows.where(shard.between(first.shard, last.shard))
+    rows = rows.where((shard > first.shard) | (offset >= first.offset))
+    rows = rows.where((shard < last.shard) | (offset <= last.offset))
     ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))
-    return rows.withColumns({"start": begin, "n_tokens": length, "ids": ids})
+    return rows.withColumns({"start": begin, "n_tokens": length, "ids": ids}).select(*_DOCUMENT)
 
 
 def ids_checksum(ids: Column | str) -> Column:
@@ -129,13 +133,9 @@ def _read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SHARD_SCHEMA).parquet(f"{path}/shards")
 
 
-def _with_starts(shards: DataFrame, manifest: DataFrame) -> DataFrame:
-    placed = sized_join(shards, measure(manifest.select("shard", "start")), ["shard"])
-    return placed.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
-
-
-def _overlaps(begin: Column, start: int, stop: int) -> Column:
-    return F.greatest(begin, F.lit(start)) < F.least(begin + F.col("n_tokens"), F.lit(stop))
+def _placed_rows(spark: SparkSession, path: str) -> DataFrame:
+    starts = measure(read_manifest(spark, path).select("shard", "start"))
+    return sized_join(_read_shards(spark, path), starts, ["shard"]).withColumn("start", F.expr("start + offset"))
 
 
 def _encode_shard(encoder: WordEncoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

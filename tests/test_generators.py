@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.brute_force import PlainGraph
@@ -93,3 +94,10 @@ def test_cooccurrence_links_of_small_and_large_baskets(spark):
     lines = frame(spark, [(key, item) for key, items in baskets.items() for item in items], "cart bigint, sku bigint")
     links = cooccurrence_links(lines, "cart", "sku", page_size=7).collect()
     assert_rows([sorted(link) for link in links], [*combinations(range(60), 2), (3, 70), (8, 9)])
+
+
+@pytest.mark.parametrize(("family", "bound"), [("barabasi", "_MAX_CHAIN"), ("erdos_renyi", "_MAX_POINTS")])
+def test_a_draw_beyond_its_bound_fails_the_job(spark, monkeypatch, family, bound):
+    monkeypatch.setattr(generators, bound, 5)
+    with pytest.raises(PySparkException, match="try another seed"):
+        generators.generate_graphs(generators.graph_request(spark, family, 20_000, 0.001, 3)).collect()

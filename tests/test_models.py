@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import assert_rows, frame, graph_of
+from wedgework import Graph
 from wedgework.models import link_formation, roles, spam
 from wedgework.models.logistic import LogisticModel, Quality
 
@@ -55,6 +56,28 @@ def test_pairs_with_common_neighbours_are_learned_to_close(spark, graph):
     assert_rows([(s, d, score > 0.5) for s, d, score in scores], [(*p, p in closing) for p in closing + strangers])
 
 
+def test_closure_scores_depend_neither_on_the_run_nor_on_held_out_labels(spark, graph):
+    closing = [(group[0], group[1]) for group in GROUPS]
+    pairs = closing + [(group[0], group[0] + 7) for group in GROUPS]
+    flipped = [pair for pair in pairs if (pair in closing) != (pair[1] % 5 == 0)]
+    honest = link_formation.train_closure_model(graph, frame(spark, pairs), frame(spark, closing))
+    misled = link_formation.train_closure_model(graph, frame(spark, pairs[::-1]).repartition(5), frame(spark, flipped))
+    assert set(honest.scored.drop("label").collect()) == set(misled.scored.drop("label").collect())
+    assert (honest.quality.auc, misled.quality.auc) == (1, 0)
+
+
+def test_roles_are_the_same_in_every_run(graph):
+    reordered = Graph.from_edges(graph.edges.repartition(5))
+    (model, vertices), (other_model, other_vertices) = map(roles.learn_roles, (graph, reordered))
+    assert model == other_model and set(vertices.collect()) == set(other_vertices.collect())
+
+
+def test_roles_that_have_not_converged_are_refused(graph, monkeypatch):
+    monkeypatch.setattr(roles, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        roles.learn_roles(graph, n_starts=1)
+
+
 def test_roles_with_fewer_distinct_points_than_roles(spark, tmp_path):
     model, vertices = roles.learn_roles(graph_of(spark, [(1, 2), (2, 3), (4, 5)]))
     assert_rows(vertices.select("id", "role"), [(1, 0), (2, 1), (3, 0), (4, 0), (5, 0)])

@@ -41,6 +41,11 @@ def computed_once(**columns: Column) -> Column:
     return rows_of(columns)
 
 
+def checked(value: Column, holds: Column, problem: Column | str) -> Column:
+    """The ``value``, in a job that fails with the message ``problem`` on a row where the condition is false."""
+    return F.when(~holds, F.raise_error(problem)).otherwise(value)
+
+
 def streamed(array: Column | str) -> Column:
     """The same array, for an ``explode`` whose rows must be handed on one by one.
 

@@ -24,7 +24,7 @@ _POINTS_PER_TASK = 50_000
 _MIN_TASKS = 2
 # Heavy points are cut into pieces, about this many per point overall.
 _PIECES_PER_POINT = 10
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 1000
 # Parameters keep this many decimals, which drops the noise that the order of partial sums leaves in them.
 _DECIMALS = 8
 
@@ -95,6 +95,8 @@ def _best_means(vectors: DataFrame, k: int, seeds: Sequence[int]) -> list[list[f
     @inheritable_thread_target(vectors.sparkSession)
     def fit(seed: int) -> tuple[list[float], list[list[float]]]:
         fitted = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_MAX_ITERATIONS).fit(vectors)
+        if fitted.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means has not converged in {_MAX_ITERATIONS} iterations; try another seed")
         return _steady([fitted.summary.trainingCost]), sorted(map(_steady, fitted.clusterCenters()))
 
     with ThreadPoolExecutor(len(seeds)) as pool:

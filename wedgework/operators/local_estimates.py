@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wedgework.functions.columns import checked
 from wedgework.functions.draws import integer_below, uniform
 from wedgework.functions.wedges import hoeffding_error, pair_count
 from wedgework.operators.closure import check_closure
@@ -44,9 +45,10 @@ def estimate_average_clustering(graph: Graph, n_samples: int = DEFAULT_BUDGET, s
     graph.require_single("estimate_average_clustering")
     n_centers = graph.degree_table.figures["n_centers"]
     wedges = draw_wedges(graph, _centers_with_repeats(graph, n_samples, seed), seed, distinct=False)
+    is_full = F.count("*") == (n_samples if n_centers else 0)
     return check_closure(graph, wedges).agg(
         F.lit(n_centers).cast("long").alias("n_centers"),
-        F.count("*").alias("n_samples"),
+        checked(F.count("*"), is_full, "the shortlist of centres is too short; try another seed").alias("n_samples"),
         F.avg(F.col("closed").cast("int")).alias("avg_clustering"),
         hoeffding_error(F.count("*")).alias("error"),
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import ordered_pair, other_columns, quotient, total
+from wedgework.functions.columns import checked, ordered_pair, other_columns, quotient, total
 from wedgework.functions.draws import integer_below, random_bits, unbiased_integer, uniform
 from wedgework.functions.wedges import pair_count
 from wedgework.operators.graph import Graph, sorted_lists
@@ -113,11 +113,11 @@ def draw_places(lists: DataFrame, array: str, keys: Sequence[str], seed: int, di
     order for all pairs of its elements to be equally likely.
     """
     length = F.size(array).cast("long")
-    n_pairs, n_draws, draw = pair_count(length), F.col("n_samples"), F.col("draw")
+    n_pairs, quota, draw = pair_count(length), F.col("n_samples"), F.col("draw")
+    n_draws = checked(quota, n_pairs >= (quota if distinct else 1), "a pool is short of its quota; try another seed")
     start, width = F.lit(0), n_pairs
     if distinct:
-        n_draws = F.least(n_draws, n_pairs)
-        narrow, n_wider = quotient(n_pairs, n_draws), n_pairs % n_draws
+        narrow, n_wider = quotient(n_pairs, quota), n_pairs % quota
         start = draw * narrow + F.least(draw, n_wider)
         width = narrow + (draw < n_wider).cast("long")
     numbered = lists.withColumn("draw", F.explode(F.sequence(F.lit(0), n_draws - 1))).withColumn(

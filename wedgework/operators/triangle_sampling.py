@@ -2,7 +2,7 @@
 
 It draws *forward wedges*: those whose centre ranks below both ends by ``(degree, id)``. Every triangle has
 exactly one, and hubs centre almost none, so their closed share is high even where the closed share of all
-wedges is vanishing. If the sample would have to hold most of them, all triangles are enumerated instead.
+wedges is vanishing. The rate rises up to 1, where the sample holds them all and the answer is exact.
 """
 
 from __future__ import annotations
@@ -20,14 +20,12 @@ from wedgework.operators.closure import check_closure
 from wedgework.operators.graph import Graph
 from wedgework.operators.joins import sized_join
 from wedgework.operators.sampling import DEFAULT_SEED, draw_places
-from wedgework.operators.triangles import corners_by_id, list_triangles, triangle_count
+from wedgework.operators.triangles import corners_by_id
 from wedgework.storage.scratch import Sized, Stored, materialize
 
 # Each sample aims this far beyond what the last one says is needed, and is at most that many times larger.
 _OVERSHOOT = 1.25
 _MAX_GROWTH = 32
-# Beyond this share of all forward wedges, intersecting the lists is cheaper than sampling them.
-_MAX_RATE = 0.5
 
 
 def adaptive_triangle_estimate(
@@ -47,18 +45,16 @@ def adaptive_triangle_estimate(
         # Attempt i may miss with chance delta / 2^i, so the interval holds whichever attempt is the last.
         surprise = math.log(2 ** (attempt + 1) / delta)
         needed = 2 * surprise * (1 + precision) / precision**2
-        size = _next_size(size, found, needed)
-        if size > _MAX_RATE * population:
-            examined += population
-            interval = [triangle_count(graph).first()["triangles"]] * 3
-            break
-        sample = _forward_wedge_sample(graph, size / population, seed + attempt)
+        size = min(_next_size(size, found, needed), population)
+        sample = _forward_wedge_sample(graph, size / max(population, 1), seed + attempt)
         examined, found = examined + sample.rows, sample.figures["n_closed"]
         sample.release()
-        if found > needed:
-            interval = [value * population / size for value in (found, *_chernoff_limits(found, surprise))]
+        if found > needed or size == population:
             break
 
+    # The wedges that were not drawn are all that is unknown, so a full sample leaves no doubt.
+    scale, undrawn = population / max(size, 1), population - sample.rows
+    interval = [min(max(n * scale, found), found + undrawn) for n in (found, *_chernoff_limits(found, surprise))]
     return graph.degree_table.frame.agg(
         total(pair_count(F.col("degree"))).alias("n_wedges"),
         F.lit(examined).cast("long").alias("n_samples"),
@@ -82,14 +78,14 @@ def sample_triangles(graph: Graph, n_triangles: int = 5000, seed: int = DEFAULT_
 def _enough_triangles(graph: Graph, needed: int, seed: int) -> DataFrame:
     population = graph.forward_lists().figures["n_pairs"]
     size, found = 0, 0
-    while (size := _next_size(size, found, needed)) <= _MAX_RATE * population:
-        sample = _forward_wedge_sample(graph, size / population, seed)
+    while True:
+        size = min(_next_size(size, found, needed), population)
+        sample = _forward_wedge_sample(graph, size / max(population, 1), seed)
         found = sample.figures["n_closed"]
-        if found >= needed:
+        if found >= needed or size == population:
             closed = sample.frame.where("closed").withColumnsRenamed({"id": "a", "end_a": "b", "end_b": "c"})
             return closed.select(*corners_by_id())
         sample.release()
-    return list_triangles(graph)
 
 
 def _next_size(size: float, found: int, needed: float) -> float:

@@ -29,7 +29,7 @@ _PIECES_PER_PARTITION = 8
 # Sampled rows per piece when hot keys are looked for: enough that no hot key is overlooked.
 _SAMPLED_ROWS_PER_PIECE = 100
 # A hash table cannot spill, so it replaces a sort only while each task's part is at most this large.
-_HASH_TABLE_BYTES = 64 << 20
+HASH_TABLE_BYTES = 64 << 20
 
 # The Bloom filter has at most this many 64-bit words. At full capacity it passes about 4% of other keys.
 _FILTER_WORDS = 1 << 21
@@ -113,7 +113,7 @@ def sized_join(
     if not unique and (hot_in_table := sampled_hot_keys(table, on)):
         rows, other = _every_salt(rows, hot_in_table, "_table_salt"), _one_salt(other, hot_in_table, "_table_salt")
         salts.append("_table_salt")
-    if table.bytes <= _HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession):
+    if table.bytes <= HASH_TABLE_BYTES * shuffle_partitions(rows.sparkSession):
         other = other.hint("shuffle_hash")
     return rows.join(other, [*on, *salts], how).drop(*salts)
 
@@ -150,7 +150,8 @@ def prefilter(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:
     """Drop, without a shuffle, most rows of ``table`` whose key is not in ``wanted``; keep all others.
 
     This spares a join the shuffle of a huge table when the other side is small but beyond the broadcast
-    budget. The wanted keys are broadcast as a Bloom filter of bounded size.
+    budget. The wanted keys are broadcast as a Bloom filter of bounded size. Spark's own runtime filter does not
+    serve here: it wants a selective predicate on the small side, and filters each column of a key on its own.
     """
     if not prefilter_pays(table.rows, wanted.rows):
         return table

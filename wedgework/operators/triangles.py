@@ -7,17 +7,25 @@ nearly all wedges of a skewed graph, are never looked at.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.columns import ordered_pair, rows_of, streamed, total
 from wedgework.functions.wedges import local_coefficient
 from wedgework.operators.graph import Graph
+from wedgework.operators.joins import HASH_TABLE_BYTES, should_broadcast, shuffle_partitions
+from wedgework.storage.scratch import Sized
 
 # Shuffling this many list entries costs about as much as shuffling one more row.
 _ENTRIES_PER_ROW = 32
 # All that a list of up to this length expands into can be held in memory at once.
 _SHORT_LIST = 512
+# A graph is dense if its lists hold more than this many pairs per edge. Its work is then far beyond its size.
+_DENSE_PAIRS_PER_EDGE = 16
+# A list goes through the grid if it has more than this many entries per block.
+_ENTRIES_PER_BLOCK = 4
 
 
 def triangle_count(graph: Graph) -> DataFrame:
@@ -108,13 +116,19 @@ def edge_support(graph: Graph) -> DataFrame:
 
 
 def _triangles(graph: Graph, *carried: str) -> DataFrame:
-    return _list_pairs(graph, *carried).withColumn("c", F.explode(_third_corners()))
+    """The rows of `_list_pairs` for each third corner ``c``, with its places in both lists if anything is carried."""
+    pairs = _list_pairs(graph, *carried)
+    if not carried:
+        return pairs.withColumn("c", F.explode(_third_corners()))
+    lists = ("a_neighbors", "b_neighbors")
+    places = (F.map_from_arrays(name, F.sequence(F.lit(1), F.size(name))) for name in lists)
+    matched = F.map_zip_with(*places, lambda c, a, b: F.struct(c.alias("c"), a.alias("a_place"), b.alias("b_place")))
+    return pairs.select("*", F.inline(F.map_values(matched))).where("a_place IS NOT NULL AND b_place IS NOT NULL")
 
 
 def _towards_c(corner: str, carried: str) -> Column:
     """The entry for ``c`` in an array that is carried in the list of corner ``a`` or ``b``."""
-    place = F.array_position(f"{corner}_neighbors", F.col("c")).cast("int")
-    return F.element_at(f"{corner}_{carried}", place)
+    return F.element_at(f"{corner}_{carried}", F.col(f"{corner}_place"))
 
 
 def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
@@ -124,14 +138,57 @@ def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
     ``a_neighbors`` and ``b_neighbors``, and ``ab_<name>``, the entry of the edge itself. The last entry of a
     list has nothing above it and is left out, which takes most edges to hubs out of the join.
     """
-    lists = graph.forward_lists(*carried)
+    lists, n_edges = graph.forward_lists(*carried), graph.edge_table.rows
+    lower, upper = lists.frame, lists.select(*graph.by, "id", "neighbors", *carried)
+    traffic = n_edges + lists.figures["n_pairs"] // _ENTRIES_PER_ROW
+
+    def by_edge(rows: DataFrame) -> DataFrame:
+        entries = streamed("neighbors") if lists.figures["longest"] > _SHORT_LIST else F.col("neighbors")
+        return graph.attach(_upward_edges(rows, entries, graph.by, carried), upper, "b", n_rows=traffic)
+
+    if lists.figures["n_pairs"] <= _DENSE_PAIRS_PER_EDGE * n_edges:
+        return by_edge(lower)
+    n_tasks = shuffle_partitions(graph.spark)
+    if should_broadcast(upper, traffic):
+        return by_edge(lower.repartition(n_tasks, "id", *graph.by))
+    n_blocks = max(math.isqrt(n_tasks), math.ceil(upper.bytes / HASH_TABLE_BYTES))
+    is_long = F.size("neighbors") > _ENTRIES_PER_BLOCK * n_blocks
+    by_grid = _pairs_by_grid(lower.where(is_long), upper, graph.by, carried, n_blocks, math.ceil(n_tasks / n_blocks))
+    return by_edge(lower.where(~is_long)).unionByName(by_grid)
+
+
+def _pairs_by_grid(
+    lower: DataFrame, upper: Sized, by: list[str], carried: tuple[str, ...], n_blocks: int, n_lanes: int
+) -> DataFrame:
+    """Pair long lists in a grid of tasks, so that a list travels once per block or lane and not once per edge.
+
+    The edge from a to b belongs to the task in the lane of a and the block of b. Both sides are dealt out by
+    that task's number, so the join itself needs no shuffle and the lists are only sliced as it reads them.
+    """
+
+    def task(lane: Column, block: Column) -> Column:
+        return (lane * n_blocks + block).cast("int")
+
+    def dealt(rows: DataFrame, n_copies: int, number: Column) -> DataFrame:
+        copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+        return copies.withColumn("task", number).drop("copy").repartitionById(n_blocks * n_lanes, "task")
+
+    lane_of_a, block_of_b = F.pmod(F.hash("id", *by), n_lanes), F.pmod(F.xxhash64("b", *by), n_blocks)
+    of_b = upper.frame.withColumnsRenamed({"id": "b"} | {name: f"b_{name}" for name in ("neighbors", *carried)})
+    of_a = dealt(lower, n_blocks, task(lane_of_a, F.col("copy")))
+    edges = _upward_edges(of_a, streamed("neighbors"), ["task", *by], carried)
+    in_block = edges.where(block_of_b == F.col("task") % n_blocks)
+    hashed = dealt(of_b, n_lanes, task(F.col("copy"), block_of_b)).hint("shuffle_hash")
+    return in_block.join(hashed, ["task", *by, "b"]).drop("task")
+
+
+def _upward_edges(lists: DataFrame, entries: Column, kept: list[str], carried: tuple[str, ...]) -> DataFrame:
     place, length = F.col("place"), F.size("neighbors")
-    entries = streamed("neighbors") if lists.figures["longest"] > _SHORT_LIST else F.col("neighbors")
-    edges = (
-        lists.frame.select("*", F.posexplode(entries).alias("place", "b"))
+    return (
+        lists.select("*", F.posexplode(entries).alias("place", "b"))
         .where(place < length - 1)
         .select(
-            *graph.by,
+            *kept,
             F.col("id").alias("a"),
             F.col("degree").alias("a_degree"),
             "b",
@@ -139,8 +196,6 @@ def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
             *(F.slice(name, place + 2, length).alias(f"a_{name}") for name in ("neighbors", *carried)),
         )
     )
-    traffic = graph.edge_table.rows + lists.figures["n_pairs"] // _ENTRIES_PER_ROW
-    return graph.attach(edges, lists.select(*graph.by, "id", "neighbors", *carried), "b", n_rows=traffic)
 
 
 def _third_corners() -> Column:

@@ -60,7 +60,7 @@ def probed_wedges(graph: Graph, probes: DataFrame) -> DataFrame:
     """The distinct true wedges among probes, with ``bin, bin_a, bin_b, closed`` as `tally_wedges` needs."""
     candidates = probes.where(F.col("center").isNotNull() & (F.col("end_a") != F.col("end_b")))
     distinct = candidates.select(*graph.by, "center", *ordered_pair("end_a", "end_b", ("end_a", "end_b")))
-    wedges = check_probes(graph, materialize(distinct.distinct()).frame).where("is_wedge")
+    wedges = materialize(check_probes(graph, materialize(distinct.distinct()).frame).where("is_wedge"))
     bins = {"bin": "center_degree", "bin_a": "end_a_degree", "bin_b": "end_b_degree"}
     return (
         graph.with_degrees(wedges, "center", "end_a", "end_b")

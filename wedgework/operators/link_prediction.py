@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.columns import total
-from wedgework.operators.graph import Graph, sorted_lists
+from wedgework.operators.graph import Graph
 from wedgework.operators.joins import lookup
+from wedgework.operators.pairs import pairs_within
 from wedgework.storage.scratch import Sized, materialize
 
 # Just above one half, so that a single common neighbour of degree 2 is not enough.
@@ -23,6 +24,7 @@ def common_neighbors(graph: Graph, pairs: Sized) -> DataFrame:
     """``src, dst, neighbor, neighbor_degree`` for every common neighbour of each of the distinct pairs.
 
     Only the neighbours of the end with the lower degree are walked, so pairing a vertex with a hub is cheap.
+    How often a neighbour comes up depends on the pairs and not on its degree, so hot ones are found by sampling.
     """
     src, dst = F.col("src"), F.col("dst")
     lower = F.when(F.col("src_degree") <= F.col("dst_degree"), src).otherwise(dst).alias("id")
@@ -31,7 +33,7 @@ def common_neighbors(graph: Graph, pairs: Sized) -> DataFrame:
     walks = graph.arcs_of(starts, unique=False).select(*graph.by, src, dst, other, "neighbor")
     edges = graph.edge_table.select(*graph.by, "src", "dst")
     shared = graph.join_edges(walks, "other", "neighbor", edges, "inner").drop("other")
-    return graph.with_degrees(shared, "neighbor")
+    return graph.with_degrees(materialize(shared), "neighbor")
 
 
 def link_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -114,12 +116,9 @@ def _candidate_pairs(graph: Graph, min_score: float) -> DataFrame:
     kept = graph.with_degrees(graph.arcs_of(materialize(reach)), "neighbor").where(
         (degree >= 2) & (degree_bin <= F.col("last_kept_bin"))
     )
-    center = ["neighbor", *graph.by]
-    later_ends = F.slice("ends", F.col("place") + 2, F.size("ends"))
+    ends = materialize(kept.select("neighbor", *graph.by, degree, F.col("id").alias("item")))
     return (
-        sorted_lists(kept.select(*center, degree, F.col("id").alias("ends")), center, ["neighbor_degree"])
-        .select("*", F.posexplode("ends").alias("place", "src"))
-        .withColumn("dst", F.explode(later_ends))
+        pairs_within(ends.frame)
         .groupBy(*graph.by, "src", "dst")
         .agg(F.sum(1 / degree).alias("kept_score"))
         .where(F.col("kept_score") > min_score - deferred - _SLACK)

@@ -5,55 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.graph import sorted_lists
-from wedgework.operators.joins import lookup, sized_join
-from wedgework.operators.ranges import spread_tiles
-from wedgework.storage.scratch import materialize, measure
-
-DEFAULT_PAGE_SIZE = 256
+from wedgework.operators.pairs import DEFAULT_PAGE_SIZE, pairs_within
 
 
 def cooccurrence_links(lines: DataFrame, basket: str, item: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """``src, dst`` for every two different items of a basket, once for each basket that holds both.
 
     These links are the graph itself, so a basket of n items has to yield n(n-1)/2 of them. A basket of more
-    than ``page_size`` lines is split into pages, and pairs of pages are spread over the cluster, so that no
-    task holds or expands a large basket alone.
+    than ``page_size`` lines is shared among tasks.
     """
     members = lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-    large = materialize(members.groupBy("basket").count().where(F.col("count") > page_size).select("basket"))
-    if not large.rows:
-        return _small_basket_links(members)
-    measured = measure(members)
-    small = _small_basket_links(lookup(measured, large, ["basket"], "left_anti"))
-    return small.unionByName(_large_basket_links(lookup(measured, large, ["basket"], "left_semi"), page_size))
-
-
-def _small_basket_links(members: DataFrame) -> DataFrame:
-    return (
-        members.repartition("basket")
-        .groupBy("basket")
-        .agg(F.collect_set("item").alias("items"))
-        .withColumn("src", F.explode("items"))
-        .select("src", F.explode("items").alias("dst"))
-        .where(F.col("src") < F.col("dst"))
-    )
-
-
-def _large_basket_links(members: DataFrame, page_size: int) -> DataFrame:
-    items = materialize(members.distinct())
-    sizes = materialize(items.frame.groupBy("basket").agg(F.ceil(F.count("*") / page_size).alias("n_pages")))
-    page = F.pmod(F.xxhash64("item"), "n_pages").alias("page")
-    paged = lookup(items, sizes, ["basket"]).select("basket", page, "item")
-    pages = materialize(sorted_lists(paged, ["basket", "page"]))
-
-    tiles = spread_tiles(sizes.frame, F.col("n_pages"))
-    for side in ("low", "high"):
-        renamed = pages.select("basket", F.col("page").alias(f"{side}_band"), F.col("item").alias(side))
-        tiles = sized_join(tiles, renamed, ["basket", f"{side}_band"])
-    return (
-        tiles.withColumn("src", F.explode("low"))
-        .withColumn("dst", F.explode("high"))
-        .where((F.col("low_band") < F.col("high_band")) | (F.col("src") < F.col("dst")))
-        .select("src", "dst")
-    )
+    return pairs_within(members, page_size).drop("basket")

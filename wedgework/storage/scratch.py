@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
@@ -27,6 +27,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _WORD_BYTES = 8
+# A filter on the columns that a table is sorted by skips all pages of this many rows that cannot match.
+_SORTED_PAGE_ROWS = 1024
 
 # This process's own folder under each shared folder that it has used.
 _own_folders: dict[str, str] = {}
@@ -76,20 +78,29 @@ class Stored(Sized):
         Folder(self.frame.sparkSession, self._path).remove()
 
 
-def materialize(frame: DataFrame, **figures: Column) -> Stored:
-    """Write ``frame`` as a scratch table, computing the aggregates ``figures`` on the way."""
+def materialize(frame: DataFrame, sorted_by: Sequence[str] = (), **figures: Column) -> Stored:
+    """Write ``frame`` as a scratch table, as `write_measured` does, computing the aggregates ``figures`` on the way."""
     path = scratch_path(frame.sparkSession, "table")
-    stored = Stored(**vars(write_measured(frame, path, **figures)), _path=path)
+    stored = Stored(**vars(write_measured(frame, path, sorted_by, **figures)), _path=path)
     if (scope := _scoped_tables.get()) is not None:
         scope.append(stored)
     return stored
 
 
-def write_measured(frame: DataFrame, path: str, **figures: Column) -> Sized:
-    """Write ``frame`` as Parquet to a new folder, and return that table with what the write measured."""
-    observation = Observation()
+def write_measured(
+    frame: DataFrame, path: str, sorted_by: Sequence[str] = (), folders: Sequence[str] = (), **figures: Column
+) -> Sized:
+    """Write ``frame`` as Parquet to a new folder, and return that table with what the write measured.
+
+    Each file is ``sorted_by`` those columns, and there is a subfolder per value of the columns ``folders``.
+    """
+    observation, options = Observation(), {}
+    rows = frame.observe(observation, *_measures(frame, figures))
+    if sorted_by:
+        rows = rows.sortWithinPartitions(*folders, *sorted_by)
+        options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
     with transient_shuffles(frame.sparkSession):
-        frame.observe(observation, *_measures(frame, figures)).write.parquet(path)
+        rows.write.options(**options).parquet(path, partitionBy=list(folders) or None)
     return _sized(frame.sparkSession.read.schema(frame.schema).parquet(path), dict(observation.get))
 
 

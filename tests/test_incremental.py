@@ -46,6 +46,20 @@ def test_a_stop_during_an_upsert_leaves_the_last_version(spark, tmp_path, monkey
     assert_rows(table.read(), [(1, 10, 0), (2, 20, 1)])
 
 
+def test_of_two_writers_that_race_for_a_version_one_fails(spark, tmp_path, monkeypatch):
+    slow, quick = (KeyedTable(spark, str(tmp_path), "key bigint", "value bigint") for _ in range(2))
+
+    def overtaken_at_the_last_moment(folder, *marker):
+        monkeypatch.undo()
+        quick.upsert(frame(spark, [(1, 10)], ROWS))
+        folder.add_marker(*marker)
+
+    monkeypatch.setattr(Folder, "add_marker", overtaken_at_the_last_moment)
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.upsert(frame(spark, [(1, 11)], ROWS))
+    assert_rows(slow.read(), [(1, 10, 0)])
+
+
 def test_batches_may_come_in_any_order_and_twice(spark, tmp_path):
     links, events = wheel(9), random_events(1)
     store = store_graph(frame(spark, links), str(tmp_path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wedgework.incremental.keyed_table import CounterTable, KeyedTable
 from wedgework.operators.events import deciding_events
@@ -12,7 +13,7 @@ from wedgework.storage.scratch import Sized, materialize
 
 
 class EdgeStore:
-    """The edges of one graph, or of many that the declared columns ``by`` tell apart, under one folder.
+    """The edges of one graph under one folder, or of several, in subfolders by the declared columns ``by``.
 
     Every pair keeps the event that decided it, removed pairs too, and only a later event replaces that.
     Merging is therefore idempotent, and the order and boundaries of batches do not matter. Each row also
@@ -22,15 +23,15 @@ class EdgeStore:
     def __init__(self, spark: SparkSession, path: str, by: str = "") -> None:
         self.spark = spark
         self.path = path
+        self.by = StructType.fromDDL(by).names if by else []
         self._by_schema = by
         values = "present boolean, event_ts timestamp_ntz, event_id bigint, change bigint"
-        self.table = KeyedTable(spark, f"{path}/edges", self._keys("src bigint, dst bigint"), values)
-        self.by = self.table.keys[:-2]
+        self.table = KeyedTable(spark, f"{path}/edges", self._keys("src bigint, dst bigint"), values, folders=self.by)
 
     def counters(self, name: str, keys: str, *counters: str) -> CounterTable:
         """A table of counters in the store's folder, keyed by graph and by the declared columns ``keys``."""
         values = ", ".join(f"{counter} bigint" for counter in counters)
-        return CounterTable(self.spark, f"{self.path}/{name}", self._keys(keys), values)
+        return CounterTable(self.spark, f"{self.path}/{name}", self._keys(keys), values, folders=self.by)
 
     def edges(self) -> DataFrame:
         """``src, dst, last_event_id`` of the edges that exist. Inserted edges have no event."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -17,6 +18,9 @@ from wedgework.storage.scratch import Sized, write_measured
 
 DEFAULT_MERGE_EVERY = 16
 
+# Up to this many values of a key column are fetched and handed to the Parquet reader as a filter.
+_MAX_SOUGHT = 256
+
 
 class _Part(NamedTuple):
     """A folder with one row for every key that was written in the versions ``first`` to ``last``."""
@@ -28,30 +32,32 @@ class _Part(NamedTuple):
     widest_payload: int
     folder: str
 
-    @property
-    def marker(self) -> str:
-        """The name of the empty file that commits the part."""
-        return ".".join(map(str, self))
-
-    @classmethod
-    def from_marker(cls, marker: str) -> _Part:
-        *numbers, folder = marker.split(".")
-        return cls(*map(int, numbers), folder)
-
 
 class KeyedTable:
     """A table with one current row per key, for one writer at a time and any number of readers.
 
-    An upsert writes only its own rows, into a new folder, and then commits them with an empty marker file.
+    An upsert writes only its own rows, into a new folder, and then commits them with a marker file.
     Its cost therefore follows the batch and not the table, and a job that stops midway leaves the last
     version untouched. Every ``merge_every`` versions the recent folders are merged into one, so reading
     needs few of them. Rows carry the ``version`` that last wrote them, and all versions stay readable.
+
+    A marker is named by its versions alone, so of two writers that race for a version one fails. Files are sorted
+    by key, so a few keys are found in a few pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: str, values: str, merge_every: int = DEFAULT_MERGE_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: str,
+        values: str,
+        merge_every: int = DEFAULT_MERGE_EVERY,
+        folders: Sequence[str] = (),
     ) -> None:
-        """``keys`` and ``values`` declare the columns, as in ``id bigint``. Keys are never null."""
+        """``keys`` and ``values`` declare the columns, as in ``id bigint``. Keys are never null.
+
+        ``folders`` names leading keys with few values, none of them an empty string, to partition the files by.
+        """
         if merge_every < 2:
             raise ValueError(f"merge_every must be at least 2, got {merge_every}")
         self.spark = spark
@@ -60,7 +66,9 @@ class KeyedTable:
         self.values = StructType.fromDDL(values).names
         self._schema = StructType.fromDDL(", ".join(filter(None, [keys, values, "version bigint"])))
         self._merge_every = merge_every
+        self._folders = list(folders)
         self._commits = Folder(spark, f"{path}/_commits")
+        self._committed: dict[str, _Part] = {}
 
     @property
     def version(self) -> int:
@@ -78,17 +86,30 @@ class KeyedTable:
         return oldest.join(newer.select(*self.keys), self.keys, "left_anti").unionByName(self.current(newer))
 
     def find(self, keys: Sized, version: int | None = None) -> DataFrame:
-        """The current rows of the distinct keys in ``keys``. The table is filtered as it is scanned."""
-        return self.current(having_keys(self.history(version), keys.select(*self.keys)))
+        """The current rows of the distinct keys in ``keys``."""
+        return self.current(self.history_of(keys.select(*self.keys), version))
 
     def history(self, version: int | None = None) -> Sized:
         """The stored rows that make up a version, several per key. Filter them by key, then apply `current`."""
         return self._scan(self._parts_up_to(version))
 
-    def current(self, rows: DataFrame, *per: str) -> DataFrame:
-        """What stored rows of this table amount to: one row per key and value of the added columns ``per``."""
+    def history_of(self, wanted: Sized, version: int | None = None) -> DataFrame:
+        """The part of the `history` that matches one of the distinct rows of ``wanted``, which has leading keys.
+
+        Only their folders are read, and for a few rows only their pages. Many rows touch most pages anyway.
+        """
+        rows = self.history(version)
+        sought = wanted.frame.columns if wanted.rows <= _MAX_SOUGHT else self._folders
+        found = wanted.frame.select(*sought).distinct().take(_MAX_SOUGHT + 1) if sought else []
+        if len(found) <= _MAX_SOUGHT:
+            for name in sought:
+                rows = rows.where(_is_any_of(F.col(name), sorted({row[name] for row in found})))
+        return having_keys(rows, wanted)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """What stored rows of this table amount to: one row per key."""
         values = (self._resolve(name).alias(name) for name in self.values)
-        return rows.groupBy(*self.keys, *per).agg(*values, F.max("version").alias("version"))
+        return rows.groupBy(*self.keys).agg(*values, F.max("version").alias("version"))
 
     def written_in(self, version: int) -> Sized:
         """The rows that were upserted as one version."""
@@ -97,29 +118,34 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> int:
         """Write ``rows``, which have distinct keys, as the next version, and return its number."""
         version = self.version + 1
-        self._commit(rows.withColumn("version", F.lit(version)), version, version, after=version - 1)
+        self._commit(rows.withColumn("version", F.lit(version)), version, version)
         span = self._merge_every
         while version and version % span == 0:
             first = version - span + 1
             recent = self._scan([part for part in self._parts_up_to(version) if part.first >= first])
-            self._commit(self.current(recent.frame), first, version, after=version)
+            self._commit(self.current(recent.frame), first, version)
             span *= self._merge_every
         return version
 
     def _resolve(self, name: str) -> Column:
         return F.max_by(name, "version")
 
-    def _commit(self, rows: DataFrame, first: int, last: int, after: int) -> None:
-        folder = f"{first:08d}-{last:08d}-{uuid.uuid4().hex}"
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        versions = f"{first:08d}-{last:08d}"
+        folder = f"part={versions}-{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
-        written = write_measured(typed, f"{self.path}/{folder}")
-        if self.version != after:
-            raise RuntimeError(f"another job has written to {self.path}")
+        written = write_measured(typed, f"{self.path}/{folder}", self.keys[len(self._folders) :], self._folders)
         part = _Part(first, last, written.rows, written.payload_bytes, written.widest_payload, folder)
-        self._commits.add_marker(part.marker)
+        try:
+            self._commits.add_marker(versions, json.dumps(part._asdict()))
+        except FileExistsError as error:
+            raise RuntimeError(f"another job has written to {self.path}") from error
 
     def _parts(self) -> list[_Part]:
-        return [_Part.from_marker(marker) for marker in self._commits.names()]
+        for marker in self._commits.names():
+            if marker not in self._committed and not marker.startswith("_"):
+                self._committed[marker] = _Part(**json.loads(self._commits.read_marker(marker)))
+        return list(self._committed.values())
 
     def _parts_up_to(self, version: int | None) -> list[_Part]:
         """The fewest parts that cover all versions up to ``version``, oldest first."""
@@ -130,9 +156,11 @@ class KeyedTable:
         return chosen
 
     def _scan(self, parts: Sequence[_Part]) -> Sized:
-        frame = self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
+        reader = self.spark.read.schema(self._schema)
+        if paths := [f"{self.path}/{part.folder}" for part in parts if part.rows]:
+            reader = reader.option("basePath", self.path)
         return Sized(
-            frame,
+            reader.parquet(*paths).select(*self._schema.names),
             rows=sum(part.rows for part in parts),
             payload_bytes=sum(part.payload_bytes for part in parts),
             widest_payload=max((part.widest_payload for part in parts), default=0),
@@ -151,7 +179,7 @@ class CounterTable(KeyedTable):
         changes = {f"{name}_change": F.col(name) for name in self.values}
         rows = written.frame.withColumns(changes).drop("version")
         if version > 0:
-            earlier = having_keys(self.history(version - 1), written.select(*self.keys))
+            earlier = self.history_of(written.select(*self.keys), version - 1)
             sums = (total(name).alias(name) for name in (*self.values, *changes))
             rows = rows.unionByName(earlier, allowMissingColumns=True).groupBy(*self.keys).agg(*sums)
         return written.derive(rows)
@@ -161,3 +189,10 @@ class CounterTable(KeyedTable):
 
     def _resolve(self, name: str) -> Column:
         return total(name)
+
+
+def _is_any_of(column: Column, values: Sequence[object]) -> Column:
+    """Not ``isin``, of whose values Parquet's page index only heeds the lowest and the highest."""
+    if len(values) < 2:
+        return column == values[0] if values else F.lit(False)
+    return _is_any_of(column, values[: len(values) // 2]) | _is_any_of(column, values[len(values) // 2 :])

@@ -7,20 +7,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import ordered_pair
+from wedgework.functions.columns import total
 from wedgework.incremental.edge_store import EdgeStore
+from wedgework.incremental.keyed_table import CounterTable
 from wedgework.operators.graph import Graph
-from wedgework.operators.joins import having_keys, hot_key_rows, hot_keys, prefilter, sampled_hot_keys, sized_join
+from wedgework.operators.joins import hot_key_rows, hot_keys, sampled_hot_keys, sized_join
 from wedgework.operators.triangles import list_triangles
 from wedgework.storage.scratch import Sized, materialize
 
 
-def triangle_changes(store: EdgeStore, version: int, degrees: Sized) -> DataFrame:
+def triangle_changes(store: EdgeStore, version: int, degrees: Sized, arcs: CounterTable) -> DataFrame:
     """``a, b, c, change``, once for every triangle that is new in ``version`` (1) or gone from it (-1).
 
-    ``degrees`` has ``id, degree, degree_change`` for the ends of the changed edges. Each changed edge walks
-    the neighbours of its smaller end and looks for an edge back to its other end. The stored edges are
-    scanned twice and filtered as they are read, and a change at a hub does not move the hub's other edges.
+    ``degrees`` has ``id, degree, degree_change`` for the ends of the changed edges, and ``arcs`` counts every edge
+    under each of its ends. Each changed edge walks the neighbours of its smaller end and looks for an edge back
+    to its other end. Only those arcs are looked up, so a change at a hub does not move the hub's other edges.
     """
     changes = store.changes(version)
     if version == 0:
@@ -28,12 +29,11 @@ def triangle_changes(store: EdgeStore, version: int, degrees: Sized) -> DataFram
         first_graph.use_degrees(degrees.frame)
         return list_triangles(first_graph).withColumn("change", F.lit(1))
 
-    walks = materialize(_walks(store, version, _from_smaller_end(changes, degrees, store.by), degrees))
-    keys = store.table.keys
-    nearby = prefilter(store.table.history(version), walks, keys)
-    closing = _existing(store.table.current(nearby.frame), version).withColumnRenamed("change", "bc_change")
-    hot = partial(sampled_hot_keys, walks, keys)
-    found = sized_join(walks.frame, nearby.derive(closing), keys, n_rows=walks.rows, hot=hot)
+    starts = materialize(_from_smaller_end(changes, degrees, store.by))
+    walks, on = materialize(_walks(arcs, version, starts, degrees, store.by)), [*store.by, "c", "b"]
+    wanted = walks.derive(walks.frame.select(*on).distinct().toDF(*arcs.keys))
+    closing = walks.derive(_existing(arcs, wanted, version).toDF(*on, "bc_change"))
+    found = sized_join(walks.frame, closing, on, n_rows=walks.rows, hot=partial(sampled_hot_keys, walks, on))
 
     # A side changed the other way means that the triangle is in neither version. Where several sides changed
     # the same way, the triangle is reported by the one that lies opposite the smallest corner.
@@ -44,7 +44,7 @@ def triangle_changes(store: EdgeStore, version: int, degrees: Sized) -> DataFram
     return reported.select(*store.by, "a", "b", "c", "change")
 
 
-def _from_smaller_end(changes: Sized, degrees: Sized, by: list[str]) -> Sized:
+def _from_smaller_end(changes: Sized, degrees: Sized, by: list[str]) -> DataFrame:
     """``a, b, change`` for each changed edge, where ``a`` has fewer edges before and after than ``b``."""
     edges = changes.frame
     for end in ("src", "dst"):
@@ -53,29 +53,24 @@ def _from_smaller_end(changes: Sized, degrees: Sized, by: list[str]) -> Sized:
         edges = sized_join(edges, sizes, [*by, end], hot=partial(sampled_hot_keys, changes, [*by, end]))
     src, dst, src_first = F.col("src"), F.col("dst"), F.col("src_size") <= F.col("dst_size")
     a, b = F.when(src_first, src).otherwise(dst), F.when(src_first, dst).otherwise(src)
-    return changes.derive(edges.select(*by, a.alias("a"), b.alias("b"), "change"))
+    return edges.select(*by, a.alias("a"), b.alias("b"), "change")
 
 
-def _walks(store: EdgeStore, version: int, starts: Sized, degrees: Sized) -> DataFrame:
-    """Each start with every neighbour ``c`` of ``a``, and the pair ``src, dst`` that would close the walk."""
-    on = [*store.by, "a"]
-    history = store.table.history(version)
-    ends = history.derive(history.frame.withColumn("a", F.explode(F.array("src", "dst"))), 2 * history.rows)
-    touching = having_keys(ends, starts.derive(starts.frame.select(*on).distinct()))
-    arcs = _existing(store.table.current(touching, "a"), version).select(
-        *on, F.expr("if(a = src, dst, src) AS c"), F.col("change").alias("ac_change")
-    )
+def _walks(arcs: CounterTable, version: int, starts: Sized, degrees: Sized, by: list[str]) -> DataFrame:
+    """Each start with every neighbour ``c`` of ``a`` but ``b``."""
+    on = [*by, "a"]
+    wanted = starts.derive(starts.frame.select(*by, F.col("a").alias("id")).distinct())
+    neighbors = _existing(arcs, wanted, version).toDF(*on, "c", "ac_change")
 
     def hubs() -> list[DataFrame]:
-        limit = hot_key_rows(store.spark, ends.rows)
-        return [hot_keys(degrees.frame, [*store.by, F.col("id").alias("a")], F.col("degree"), limit)]
+        limit = hot_key_rows(arcs.spark, arcs.history(version).rows)
+        return [hot_keys(degrees.frame, [*by, F.col("id").alias("a")], F.col("degree"), limit)]
 
-    walks = sized_join(arcs, starts, on, hot=hubs, unique=False).where(F.col("b") != F.col("c"))
-    return walks.select("*", *ordered_pair("b", "c"))
+    return sized_join(neighbors, starts, on, hot=hubs, unique=False).where(F.col("b") != F.col("c"))
 
 
-def _existing(rows: DataFrame, version: int) -> DataFrame:
-    """The edges that exist just before or in ``version``, with the ``change`` that this version made."""
-    change = F.when(F.col("version") == version, F.col("change")).otherwise(0)
-    edges = rows.withColumn("change", change).where(F.col("present") | (F.col("change") != 0))
-    return edges.drop("present", "event_ts", "event_id", "version")
+def _existing(arcs: CounterTable, wanted: Sized, version: int) -> DataFrame:
+    """The wanted arcs that exist just before or in ``version``, with the ``change`` that this version made."""
+    change = total(F.when(F.col("version") == version, F.col("present"))).alias("change")
+    counts = arcs.history_of(wanted, version).groupBy(*arcs.keys).agg(F.sum("present").alias("present"), change)
+    return counts.where("present > 0 OR change != 0").drop("present")

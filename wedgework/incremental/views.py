@@ -17,6 +17,7 @@ from wedgework.functions.wedges import DEFAULT_BINNING, Binning, local_coefficie
 from wedgework.incremental.edge_store import EdgeStore
 from wedgework.incremental.keyed_table import CounterTable
 from wedgework.incremental.triangle_changes import triangle_changes
+from wedgework.operators.edges import symmetrize
 from wedgework.storage.scratch import Sized, scratch_scope
 
 
@@ -62,6 +63,25 @@ class Degrees(View):
         return ends.groupBy(*self.table.keys).agg(F.sum("change").alias("degree"))
 
 
+class Arcs(View):
+    """``id, neighbor``: every edge under each of its ends, so that the neighbours of a vertex lie together."""
+
+    def __init__(self, store: EdgeStore) -> None:
+        super().__init__(store, store.counters("arcs", "id bigint, neighbor bigint", "present"))
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("present") > 0).select(*self.table.keys)
+
+    def triangle_changes(self, version: int, degrees: Sized) -> DataFrame:
+        """The triangles that a version created or destroyed, given the `Degrees` that it updated."""
+        self.refresh(version)
+        return triangle_changes(self.store, version, degrees, self.table)
+
+    def _increments(self, version: int) -> DataFrame:
+        arcs = symmetrize(self.store.changes(version).frame)
+        return arcs.withColumnsRenamed({"src": "id", "dst": "neighbor", "change": "present"})
+
+
 class WedgesPerBin(View):
     """``bin, n_vertices, n_wedges`` of every occupied degree bin."""
 
@@ -112,7 +132,7 @@ class VertexTriangles(View):
     def _increments(self, version: int) -> DataFrame:
         keys = self.table.keys
         degrees = Degrees(self.store).updated_in(version)
-        corners = triangle_changes(self.store, version, degrees).withColumn("id", F.explode(F.array(*"abc")))
+        corners = Arcs(self.store).triangle_changes(version, degrees).withColumn("id", F.explode(F.array(*"abc")))
         return (
             corners.select(*keys, "change")
             .unionByName(degrees.frame, allowMissingColumns=True)
@@ -139,7 +159,8 @@ class GraphTotals(View):
         degrees = Degrees(self.store).updated_in(version)
         after, before = F.col("degree"), F.col("degree") - F.col("degree_change")
         return (
-            triangle_changes(self.store, version, degrees)
+            Arcs(self.store)
+            .triangle_changes(version, degrees)
             .unionByName(degrees.frame, allowMissingColumns=True)
             .groupBy(*self.store.by)
             .agg(

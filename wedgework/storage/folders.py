@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -34,9 +36,23 @@ class Folder:
         """Create the folder and its parents."""
         self._file_system.mkdirs(self._path)
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file in the folder, failing if it is there already."""
-        self._file_system.create(self._path_class(self._path, name), False).close()
+    def add_marker(self, name: str, text: str) -> None:
+        """Add a small file to the folder, whole or not at all. Raises `FileExistsError` if it is there already."""
+        target, draft = (self._path_class(self._path, each) for each in (name, f"_{uuid.uuid4().hex}"))
+        stream = self._file_system.create(draft, False)
+        stream.writeBytes(text)
+        stream.close()
+        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+            self._file_system.delete(draft, False)
+            raise FileExistsError(f"{target.toString()} exists already")
+
+    def read_marker(self, name: str) -> str:
+        """The text that `add_marker` wrote."""
+        stream = self._file_system.open(self._path_class(self._path, name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def remove(self) -> None:
         """Remove the folder with its contents."""
@@ -49,7 +65,14 @@ class Folder:
 
 def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at ``path``. A path that holds anything else is refused."""
-    foreign = [name for name in Folder(frame.sparkSession, path).names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds more than earlier output, such as {foreign[0]}")
+    require_only_output(frame.sparkSession, path)
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def require_only_output(spark: SparkSession, path: str, tables: Sequence[str] = ()) -> None:
+    """Refuse a folder that holds anything but an earlier table, or earlier ``tables`` in subfolders of these names."""
+    for name in Folder(spark, path).names():
+        if name in tables:
+            require_only_output(spark, f"{path}/{name}")
+        elif tables or not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"{path} holds more than earlier output, such as {name}")

@@ -29,6 +29,12 @@ def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
 
 
+@pytest.fixture(scope="session")
+def larger_dir(data_dir):
+    """The smallest tables have no degree of 1000, few sampled bins and too few labels to measure a model."""
+    return data_dir.replace("sf0.001", "sf0.01")
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes small inputs take the paths of huge ones: shuffled joins, salted keys and Bloom filters."""
@@ -38,3 +44,10 @@ def no_broadcast(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def no_coalescing(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -3,9 +3,11 @@
 import math
 import random
 from itertools import combinations
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +76,37 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows):
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+class Cost(NamedTuple):
+    rows: int
+    rows_read: int
+    shuffled_bytes: int
+
+
+def cost_of(result):
+    """Run a DataFrame and add up the metrics of its plan."""
+
+    def metric(node, kind, name):
+        own_kind = node.getClass().getSimpleName()
+        if own_kind == "AdaptiveSparkPlanExec":
+            return metric(node.executedPlan(), kind, name)
+        if own_kind.endswith("QueryStageExec"):
+            return metric(node.plan(), kind, name)
+        own, children = node.metrics().apply(name).value() if own_kind == kind else 0, node.children()
+        return own + sum(metric(children.apply(i), kind, name) for i in range(children.size()))
+
+    plan = result._jdf.queryExecution().executedPlan()
+    return Cost(
+        plan.execute().count(),
+        metric(plan, "FileSourceScanExec", "numOutputRows"),
+        metric(plan, "ShuffleExchangeExec", "shuffleBytesWritten"),
+    )
+
+
 def _in_order(rows):
     def key(row):
         return repr([v for v in row if not isinstance(v, float)]), [round(v, 7) for v in row if isinstance(v, float)]

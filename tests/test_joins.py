@@ -3,7 +3,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, executed_plan, graph_of, star
+from tests.helpers import assert_rows, executed_plan, graph_of, largest_task_share, star
 from wedgework.operators import joins
 from wedgework.operators.ranges import spread_range, spread_tiles
 from wedgework.storage.scratch import Sized, measure
@@ -15,18 +15,6 @@ def skewed(spark):
     return measure(spark.range(3000).selectExpr("id AS serial", "array(7, NULL, id)[CAST(id % 3 AS INT)] AS key"))
 
 
-@pytest.fixture
-def no_coalescing(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def largest_task_share(rows):
-    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(counts) / sum(counts)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, no_broadcast, skewed, how):
     table = measure(spark.range(1, 2000, 2).selectExpr("id AS key", "-id AS value"))
@@ -63,6 +51,16 @@ def test_only_tables_within_the_budget_are_broadcast(spark):
     assert not joins.should_broadcast(Sized(names.frame, rows=10, payload_bytes=10**9))
 
 
+def test_the_limit_of_the_session_is_the_budget_unless_another_is_set(spark, no_broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    assert joins.broadcast_budget(spark) == 2048
+    spark.conf.set(joins.BROADCAST_BYTES, "5000")
+    try:
+        assert joins.broadcast_budget(spark) == 5000
+    finally:
+        spark.conf.unset(joins.BROADCAST_BYTES)
+
+
 def test_prefilter_keeps_all_wanted_keys_and_few_others(spark):
     table = measure(spark.range(100_000))
     wanted = measure(spark.range(0, 100_000, 100).selectExpr("CAST(id AS INT) AS id"))

@@ -1,8 +1,12 @@
+import gzip
+
 import pytest
 
 from tests.helpers import EXTREME_IDS, assert_rows, frame
+from wedgework.queries import accuracy
 from wedgework.sources import edge_files, profile_files
 from wedgework.sources.profile_files import ESTIMATE, EXACT
+from wedgework.sources.tables import SCHEMAS
 from wedgework.sources.text_lines import read_numbered_lines, restore_text_files
 
 # Made-up lines, most of them malformed on purpose.
@@ -35,9 +39,21 @@ def test_files_keep_odd_names_whole_and_in_parts(spark, tmp_path):
     assert_rows(edge_files.load_edge_list(spark, files).malformed, [*archive, ("whole +%41.txt", "bad")])
 
 
-def test_a_strict_load_names_the_file(spark, dirty_file):
-    with pytest.raises(edge_files.MalformedLineError, match="9 of 13 lines .* in edges.txt"):
-        edge_files.read_edge_list(spark, dirty_file, strict=True)
+def test_a_second_load_replaces_the_quarantine_and_may_simplify(spark, tmp_path):
+    (tmp_path / "edges.txt").write_text("1,2\n2,1\n3,3\nbad\nbad\n4,\n")
+    for simple in (False, True):
+        found = edge_files.load_edge_list(spark, f"{tmp_path}/edges.txt", quarantine=f"{tmp_path}/bad", simple=simple)
+        assert (found.n_lines, found.n_malformed) == (6, 3)
+        assert_rows(spark.read.json(f"{tmp_path}/bad").select("line"), [("bad",), ("bad",), ("4,",)])
+    assert (found.table.rows, found.links.collect()) == (1, [(1, 2)])
+
+
+def test_a_strict_load_stops_at_the_first_bad_line_and_names_it(spark, tmp_path):
+    """The file is cut off far behind that line, so reading on would end in another error."""
+    content = gzip.compress("".join(f"{n},{n * n}\n" if n != 2 else "2;4\n" for n in range(200_000)).encode())
+    (tmp_path / "edges.txt.gz").write_bytes(content[:-1000])
+    with pytest.raises(edge_files.MalformedLineError, match="^a line is malformed in edges.txt.gz: '2;4'$"):
+        edge_files.read_edge_list(spark, str(tmp_path), strict=True)
 
 
 def test_validation_classes_every_line(spark, dirty_file):
@@ -111,3 +127,22 @@ def test_the_last_line_of_a_bin_wins_and_bad_lines_are_counted(spark):
     profiles = profile_files.parse_profiles(frame(spark, rows, "kind string, line_no bigint, line string"))
     assert profiles.n_dropped == 2
     assert_rows(profiles.per_bin().drop("kind"), [(2, None, None), (3, 4e-5, None), (4, None, None)])
+
+
+def test_stored_profiles_are_stacked_and_judged(spark, tmp_path):
+    # Made-up profiles: a bin on the edge of its bar, one outside, two undecided and one without an estimate.
+    files = {
+        ESTIMATE: ["header", "2,0.5,0.25", "3,0.5,0.125", "4,0.5,NA", "5,0.5,0.25"],
+        EXACT: ["header", "1,NA", "2,0.75", "3,0.0", "4,0.5", "5,NA"],
+    }
+    rows = [(7, "f", kind, *numbered) for kind, lines in files.items() for numbered in enumerate(lines, 1)]
+    frame(spark, rows, SCHEMAS["profile_lines"]).write.parquet(f"{tmp_path}/profile_lines.parquet")
+
+    bars = [(2, 0.25, 0.25, 0.75), (3, 0.125, 0.375, 0.625), (4, None, None, None), (5, 0.25, 0.25, 0.75)]
+    stacked = [(ESTIMATE, b, 0.5, *bar) for b, *bar in bars]
+    stacked += [(EXACT, b, value, 0.0, None, None) for b, value in enumerate([None, 0.75, 0.0, 0.5, None], 1)]
+    judged = [(2, 0.5, 0.75, 0.25, 0.25, True), (3, 0.5, 0.0, 0.5, 0.125, False)]
+    judged += [(4, 0.5, 0.5, 0.0, None, None), (5, 0.5, None, None, 0.25, None)]
+    assert_rows(accuracy.stack_profiles(spark, str(tmp_path)), [(7, "f", *row) for row in stacked])
+    assert_rows(accuracy.check_coverage(spark, str(tmp_path)), [(7, "f", *row) for row in judged])
+    assert_rows(accuracy.coverage_by_family(spark, str(tmp_path)), [("f", 1, 2, 1, 0.5, 0.5, False)])

@@ -6,19 +6,24 @@ ignored and quotes have no special meaning. Every other line is malformed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import computed_once
+from wedgework.functions.columns import checked, computed_once, ordered_pair, total
 from wedgework.functions.text import leading_fields, name_id, parse_long
+from wedgework.operators.ranges import repeat_rows
 from wedgework.sources.text_lines import TextFiles, file_name
 from wedgework.storage.folders import replacing_writer
-from wedgework.storage.scratch import materialize
+from wedgework.storage.scratch import Sized, materialize
 
 _PADDING = " \t"
+_COMPLAINT = "a line is malformed in "
 
 
 class MalformedLineError(ValueError):
@@ -27,13 +32,18 @@ class MalformedLineError(ValueError):
 
 @dataclass(frozen=True)
 class EdgeList:
-    """What a load found: ``links`` (``src, dst``) and the ``malformed`` lines (``file_name, line``)."""
+    """What a load found: the table of links (``src, dst``) and the ``malformed`` lines (``file_name, line``)."""
 
-    links: DataFrame
+    table: Sized
     malformed: DataFrame
     n_lines: int
     n_malformed: int
 
+    @property
+    def links(self) -> DataFrame:
+        """The rows of the table."""
+        return self.table.frame
+
 
 def parse_edge_lines(lines: DataFrame, sep: str = ",", named: bool = False) -> DataFrame:
     """Add ``src``, ``dst`` and ``valid`` to a table of lines. With ``named``, fields are names to hash."""
@@ -44,17 +54,30 @@ def parse_edge_lines(lines: DataFrame, sep: str = ",", named: bool = False) -> D
     return parsed.withColumn("valid", F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def sort_out_lines(lines: DataFrame, sep: str = ",", named: bool = False) -> EdgeList:
+def sort_out_lines(
+    lines: DataFrame, sep: str = ",", named: bool = False, strict: bool = False, simple: bool = False
+) -> EdgeList:
     """Parse ``file_path, line`` rows in one pass and separate links, which keep any other columns, from the rest."""
-    malformed = ~F.col("valid")
-    evidence = {name: F.when(malformed, F.col(name)) for name in ("file_path", "line")}
-    stored = materialize(parse_edge_lines(lines, sep, named).withColumns(evidence), n_malformed=F.count_if(malformed))
-    return EdgeList(
-        links=stored.frame.where("valid").drop("valid", *evidence),
-        malformed=stored.frame.where(malformed).select(file_name(), "line"),
-        n_lines=stored.rows,
-        n_malformed=stored.figures["n_malformed"],
-    )
+    valid, n_lines = F.col("valid"), F.col("n_lines")
+    complaint = F.concat(F.lit(_COMPLAINT), file_name(), F.lit(": '"), "line", F.lit("'"))
+    evidence = {name: F.when(~valid, F.col(name)) for name in ("file_path", "line")}
+    one_line = checked(F.lit(1), valid, complaint) if strict else F.lit(1)
+    rows = parse_edge_lines(lines, sep, named).withColumns({**evidence, "n_lines": one_line})
+    if simple:
+        rows = rows.groupBy(*ordered_pair("src", "dst"), valid, *evidence).agg(F.sum(n_lines).alias("n_lines"))
+
+    is_link = valid & (F.col("src") != F.col("dst")) if simple else valid
+    n_malformed = total(F.when(~valid, n_lines))
+    try:
+        stored = materialize(rows, n_links=F.count_if(is_link), n_lines=total(n_lines), n_malformed=n_malformed)
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(f"{_COMPLAINT}.*'", str(error)):
+            raise MalformedLineError(found[0]) from error
+        raise
+    figures = stored.figures
+    links = stored.derive(stored.frame.where(is_link).drop("valid", "n_lines", *evidence), figures["n_links"])
+    malformed = repeat_rows(stored.frame.where(~valid), n_lines, "copy") if simple else stored.frame.where(~valid)
+    return EdgeList(links, malformed.select(file_name(), "line"), figures["n_lines"], figures["n_malformed"])
 
 
 def load_edge_list(
@@ -65,21 +88,17 @@ def load_edge_list(
     named: bool = False,
     strict: bool = False,
     quarantine: str | None = None,
+    simple: bool = False,
 ) -> EdgeList:
     """Read edge files, counting malformed lines and setting them aside.
 
-    ``quarantine`` is a folder that receives those lines with their file names as JSON. With ``strict``,
-    any such line raises `MalformedLineError`.
+    ``quarantine`` is a folder that receives those lines with their file names as JSON, in place of earlier ones.
+    With ``strict``, the first such line that a task meets ends the load with `MalformedLineError`. With ``simple``,
+    the links are reduced to simple edges in the same job.
     """
-    found = sort_out_lines(TextFiles.of(files).lines(spark.read), sep, named)
+    found = sort_out_lines(TextFiles.of(files).lines(spark.read), sep, named, strict, simple)
     if quarantine:
-        found.malformed.write.mode("append").json(quarantine)
-    if strict and found.n_malformed:
-        example = found.malformed.first()
-        raise MalformedLineError(
-            f"{found.n_malformed} of {found.n_lines} lines are malformed, "
-            f"such as {example.line!r} in {example.file_name}"
-        )
+        replacing_writer(found.malformed, quarantine).json(quarantine)
     return found
 
 

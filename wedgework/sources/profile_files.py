@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wedgework.functions.columns import computed_once, other_columns
 from wedgework.functions.text import leading_fields, parse_finite_double, parse_long
 from wedgework.operators.joins import shuffle_partitions
-from wedgework.sources.text_lines import read_numbered_lines
+from wedgework.sources.text_lines import read_ordered_lines
 from wedgework.storage.folders import replacing_writer
 from wedgework.storage.scratch import materialize
 
@@ -76,7 +76,7 @@ def read_profile_lines(spark: SparkSession, path: str, kind: str, keys: str = ""
     ``keys`` declares the graph columns that the folder names hold, as in ``trial_id bigint, family string``.
     """
     _check_kind(kind)
-    lines = read_numbered_lines(spark, path, keys).drop("file_path")
+    lines = read_ordered_lines(spark, path, keys)
     # Folder names cannot tell an empty string from a null, and graph keys are never null.
     return lines.fillna("").withColumn("kind", F.lit(kind))
 

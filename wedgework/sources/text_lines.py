@@ -16,6 +16,7 @@ from wedgework.storage.folders import Folder
 from wedgework.storage.scratch import materialize
 
 _PARTS_PREFIX = "file_name="
+_SPLIT = ["file_path", "start"]
 
 
 @dataclass(frozen=True)
@@ -53,30 +54,38 @@ def restore_text_files(lines: DataFrame, path: str) -> TextFiles:
     return TextFiles(path, line_sep="\n")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, keys: str = "") -> DataFrame:
-    """``file_path, line_no, line``, with lines numbered from 1 in each file.
+def read_ordered_lines(spark: SparkSession, path: str, keys: str = "") -> DataFrame:
+    """``line_no, line``. In each file the numbers begin at 1 and rise, but not always by one.
 
     ``keys`` declares columns that the folder names hold, as in ``trial_id bigint``; they come first. A large
-    file is read in splits. Lines are numbered within each, and the lengths of earlier splits are added.
+    file is read in splits, and the lines of each are numbered on from the byte at which it begins.
     """
     if keys and Folder(spark, path).names() == ["_SUCCESS"]:
         # An empty table was written, and the text reader takes ``keys`` only from folders that exist.
-        return spark.read.schema(f"{keys}, file_path string, line_no bigint, line string").json(path)
+        return spark.read.schema(f"{keys}, line_no bigint, line string").json(path)
     text = spark.read.schema(f"value string, {keys}" if keys else "value string").text(path)
-    origin = ["_metadata.file_path", F.col("_metadata.file_block_start").alias("start")]
-    lines = materialize(text.select("*", *origin, F.monotonically_increasing_id().alias("serial"))).frame
+    line_no = F.col("start") + F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("serial"))
+    return _in_splits(text).select(*other_columns(text, "value"), line_no.alias("line_no"), "line")
+
 
-    split = ["file_path", "start"]
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, line_no, line``, with lines numbered 1, 2, 3 and so on in each file.
+
+    Lines are numbered within each split of a file, and the lengths of earlier splits are added.
+    """
+    lines = materialize(_in_splits(spark.read.text(path))).frame
     through_split = F.sum("length").over(Window.partitionBy("file_path").orderBy("start"))
     shifts = (
-        lines.groupBy(*split)
+        lines.groupBy(*_SPLIT)
         .agg(F.count("*").alias("length"), F.max("serial").alias("last"))
-        .select(*split, (through_split - F.col("last")).alias("shift"))
-    )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select(
-        *other_columns(text, "value"), "file_path", line_no, F.col("value").alias("line")
+        .select(*_SPLIT, (through_split - F.col("last")).alias("shift"))
     )
+    return lines.join(shifts, _SPLIT).select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+
+
+def _in_splits(text: DataFrame) -> DataFrame:
+    origin = ["_metadata.file_path", F.col("_metadata.file_block_start").alias("start")]
+    return text.select("*", *origin, F.monotonically_increasing_id().alias("serial")).withColumnRenamed("value", "line")
 
 
 def _unescape(text: Column) -> Column:

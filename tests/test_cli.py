@@ -3,6 +3,7 @@ import pytest
 from tests.change_feed import START
 from tests.helpers import TINY, assert_rows, frame
 from wedgework.cli import main
+from wedgework.sources.generators import FAMILIES
 from wedgework.sources.tables import EVENT_SCHEMA, SCHEMAS
 from wedgework.streaming.change_feed import WedgesPerBinStream
 
@@ -60,7 +61,7 @@ def test_the_default_job_is_the_copurchase_profile(spark, run, tmp_path):
 def test_profiles_of_an_accuracy_check_can_be_compared(spark, run, tmp_path):
     graphs, results, plot = (tmp_path / name for name in ("graphs", "results", "plot"))
     frame(spark, [(7, "tiny", *link) for link in TINY], SCHEMAS["trial_edges"]).write.parquet(str(graphs))
-    assert run("check", graphs, results)[1] == ["tiny", "1", "2", "2", "1.0", "0.0", "True"]
+    assert run("check", graphs, results)[1] == ["tiny", "1", "2", "0", "0", "None", "0.0", "None"]
     assert spark.read.text(f"{results}/edges/trial_id=7/family=tiny").count() == len(TINY)
 
     run("compare", results / "exact", results / "estimate", plot, "--keys", "trial_id bigint, family string")
@@ -68,6 +69,45 @@ def test_profiles_of_an_accuracy_check_can_be_compared(spark, run, tmp_path):
     assert_rows(stacked, [("exact", "1"), *((kind, b) for kind in ("exact", "estimate") for b in "23")])
 
 
+def test_one_file_is_estimated_counted_and_compared(run, tmp_path, edge_file):
+    run("estimate", edge_file, "--profile", tmp_path / "estimate")
+    run("exact", edge_file, tmp_path / "exact")
+    header, leaves, *bins = run("compare", tmp_path / "exact", tmp_path / "estimate", tmp_path / "plot")
+    assert (header, leaves) == (["bin", "estimate", "error", "exact", "covered"], ["1", *["None"] * 4])
+    assert [(row[0], row[1] == row[3], row[4]) for row in bins] == [("2", True, "True"), ("3", True, "True")]
+
+
+def test_a_trial_needs_only_a_size_and_a_folder_of_its_own(run, tmp_path, capsys):
+    printed = run("trial", 200, tmp_path, "--budget", 50)
+    assert [line[0] for line in printed[:5]] == [f"{family}:" for family in FAMILIES]
+    assert {line[0]: line[-1] for line in printed[6:]} == dict.fromkeys(FAMILIES, "True")
+    assert {path.name for path in tmp_path.iterdir()} == {"edges", "estimate", "exact"}
+
+    (tmp_path / "stale.csv").touch()
+    before = set(tmp_path.rglob("*"))
+    assert main(["trial", "200", str(tmp_path)]) == 1
+    assert "stale.csv" in capsys.readouterr().err and set(tmp_path.rglob("*")) == before
+
+
+def test_saved_models_score_a_second_graph(spark, run, tmp_path, edge_file):
+    second, pairs, later, labels, out = (tmp_path / name for name in ("second", "pairs", "later", "labels", "out"))
+    second.write_text("".join(f"{src + 10},{dst + 10}\n" for src, dst in TINY))
+    pairs.write_text("1,3\n1,4\n1,7\n3,7\n11,13\n11,17\n")
+    later.write_text("3,1\n1,4\n")
+    frame(spark, [(v, v > 5) for v in range(1, 9)], "id bigint, label boolean").write.parquet(str(labels))
+
+    def scored(kind, shared=(), training=()):
+        run("train", kind, edge_file, tmp_path / kind, *shared, *training)
+        run("score", kind, second, tmp_path / kind, out, *shared)
+        return spark.read.parquet(str(out))
+
+    assert_rows(scored("spam", training=["--labels", labels]).where("id = 13 AND score < 0.5").select("degree"), [(2,)])
+    closing = scored("closure", ["--pairs", pairs], ["--later", later])
+    assert closing.orderBy(closing.score.desc()).first()[:2] == (11, 13)
+    roles = {row.id: row.role for row in scored("roles").collect()}
+    assert roles[15] == roles[16] != roles[13] == roles[14]
+
+
 def test_a_loaded_graph_takes_merged_and_streamed_events(spark, run, tmp_path, edge_file):
     store, batch, inbox = (tmp_path / name for name in ("store", "batch", "inbox"))
     frame(spark, [(1, START, START, "remove", 2, 1)], EVENT_SCHEMA).write.parquet(str(batch))

@@ -2,15 +2,29 @@
 
 import math
 from collections import Counter, defaultdict
-from statistics import fmean
+from statistics import fmean, linear_regression
 
 import numpy as np
 import pytest
 
 from tests.brute_force import PlainGraph, area_under_curve, hoeffding
 from tests.helpers import assert_rows, duckdb_on
-from wedgework.queries import accuracy, changes, cleaning, edge_lists, estimated, learned, structure, synthetic
+from wedgework.operators.partitioning import gainful_moves, weighted_ties
+from wedgework.queries import (
+    accuracy,
+    changes,
+    cleaning,
+    degree_tables,
+    edge_lists,
+    estimated,
+    exact,
+    inputs,
+    learned,
+    structure,
+    synthetic,
+)
 from wedgework.sources.generators import FAMILIES
+from wedgework.storage.scratch import materialize
 
 BUDGET = 10_000
 
@@ -32,6 +46,11 @@ def trials(select):
     return {(trial, family): PlainGraph(links) for trial, family, links in rows}
 
 
+@pytest.fixture(scope="module")
+def larger_network(larger_dir):
+    return PlainGraph(duckdb_on(larger_dir).sql("FROM raw_edges").fetchall())
+
+
 def assert_sample_size(n_samples, n_wedges, budget=BUDGET):
     assert n_samples == n_wedges if n_wedges <= budget else abs(n_samples - budget) <= 6 * math.sqrt(budget)
 
@@ -85,6 +104,22 @@ def test_edge_file_estimate_report(spark, data_dir, select):
     assert_report(edge_lists.edge_file_estimate_report(spark, data_dir).collect(), graph)
 
 
+def test_edge_file_comparison_run(spark, data_dir, select):
+    graph, shares = PlainGraph(select(edge_lists.READ_EDGE_LIST_SQL)), defaultdict(list)
+    for vertex, bin_ in graph.bin.items():
+        shares[bin_].append(graph.clustering(vertex))
+    leaves, *rows = sorted(edge_lists.edge_file_comparison_run(spark, data_dir).collect())
+    assert leaves == (1, None, None, None, None)
+    assert_rows([(row.bin, row.exact) for row in rows], [(b, fmean(shares[b])) for b in graph.profile])
+    assert all(row.covered == (abs(row.estimate - row.exact) <= row.error) for row in rows)
+    assert_bars_hold([abs(row.estimate - graph.profile[row.bin][1]) / row.error for row in rows])
+
+
+def test_the_profile_holds_in_the_wide_bins_of_hubs(spark, larger_dir, larger_network):
+    assert max(larger_network.profile) > 1000
+    assert_report(estimated.profile_report(spark, larger_dir).collect(), larger_network)
+
+
 def test_named_edge_estimate_report(spark, data_dir, select):
     graph = PlainGraph([row[2:] for row in select(cleaning.HASH_VERTEX_IDS_SQL)])
     assert_report(estimated.named_edge_estimate_report(spark, data_dir).collect(), graph)
@@ -170,6 +205,11 @@ def test_adaptive_triangle_estimate(spark, data_dir, network):
     assert 0.95 * row.estimate <= row.lower <= len(network.triangles) <= row.upper <= 1.05 * row.estimate
 
 
+def test_adaptive_triangle_estimate_stops_short_of_all_wedges(spark, larger_dir, larger_network):
+    (row,) = estimated.adaptive_triangle_estimate(spark, larger_dir).collect()
+    assert 0.95 * row.estimate <= row.lower < len(larger_network.triangles) < row.upper <= 1.05 * row.estimate
+
+
 def test_stream_triangle_estimate(spark, data_dir, network):
     (row,) = changes.stream_triangle_estimate(spark, data_dir).collect()
     n_edges, n_triangles = len(network.edges), len(network.triangles)
@@ -195,12 +235,13 @@ def test_family_accuracy_run(spark, data_dir, trials):
     assert_checked_bins(rows, lambda row: trials[row.trial_id, row.family].profile[row.bin])
 
 
-def test_generated_family_coverage(spark, data_dir):
-    rows = {row.family: row for row in accuracy.generated_family_coverage(spark, data_dir).collect()}
+def test_generated_family_coverage(spark, larger_dir):
+    rows = {row.family: row for row in accuracy.generated_family_coverage(spark, larger_dir).collect()}
     assert rows.keys() == set(FAMILIES)
-    assert all(row.meets_target for row in rows.values())
+    assert all(row.meets_target is (True if row.n_sampled_bins else None) for row in rows.values())
+    assert rows["erdos_renyi"].n_sampled_bins and rows["barabasi"].n_sampled_bins
     assert rows["star"].max_abs_error == rows["full"].max_abs_error == 0
-    graphs = links_by_request(synthetic.preferential_attachment(spark, data_dir)).values()
+    graphs = links_by_request(synthetic.preferential_attachment(spark, larger_dir)).values()
     n_bins = [len(PlainGraph(links).profile) for links in graphs]
     assert (rows["barabasi"].n_trials, rows["barabasi"].n_bins) == (sum(map(bool, n_bins)), sum(n_bins))
 
@@ -271,6 +312,45 @@ def test_preferential_attachment(spark, data_dir, select):
     assert not links
 
 
+def test_degree_distribution(spark, data_dir, network):
+    degree, expected = network.degree, []
+    for d in set(degree.values()):
+        own, tail = [v for v in degree if degree[v] == d], [v for v in degree if degree[v] >= d]
+        wedge_share = sum(network.wedges[v] for v in tail) / sum(network.wedges.values())
+        around = fmean(fmean(degree[other] for other in network.neighbors[v]) for v in own)
+        expected.append((d, len(own), len(tail) / len(degree), wedge_share, around))
+    assert_rows(degree_tables.degree_distribution(spark, data_dir), expected)
+
+
+def test_segment_cohesion(spark, data_dir, select, network):
+    segment_of, expected = dict(select("SELECT vertex_id, segment FROM vertex_attrs")).get, []
+    for segment, n_vertices in Counter(map(segment_of, network.degree)).items():
+        n_ends = {edge: [*map(segment_of, edge)].count(segment) for edge in network.edges}
+        inner, n_cut = PlainGraph(edge for edge, n in n_ends.items() if n == 2), [*n_ends.values()].count(1)
+        wedges, closed = sum(inner.wedges.values()), len(inner.triangles)
+        clustering = 3 * closed / wedges if wedges else None
+        expected.append((segment, n_vertices, len(inner.edges), n_cut, wedges, closed, clustering))
+    assert_rows(exact.segment_cohesion(spark, data_dir), expected)
+
+
+def test_triangles_by_their_bins(spark, data_dir, network):
+    mixes = Counter(tuple(sorted(network.bin[v] for v in triangle)) for triangle in network.triangles)
+    assert_rows(exact.triangle_degree_mix(spark, data_dir), [(*mix, n, n / mixes.total()) for mix, n in mixes.items()])
+    expected = []
+    for bin_ in set(network.bin.values()):
+        by_corners = [sum(n for mix, n in mixes.items() if mix.count(bin_) == corners) for corners in (1, 2, 3)]
+        expected.append((bin_, *by_corners, sum(by_corners)))
+    assert_rows(exact.exact_triangles_by_bin(spark, data_dir), expected)
+
+
+def test_clustering_outliers(spark, data_dir, network):
+    centers = [row[:3] for row in sorted(network.vertex_measures()) if row[1] >= 2]
+    slope, intercept = linear_regression(*zip(*((math.log(d), math.log1p(t)) for _, d, t in centers)))
+    rows = [(v, d, t, slope, intercept, math.log1p(t) - intercept - slope * math.log(d)) for v, d, t in centers]
+    expected = {row for sign in (1, -1) for row in sorted(rows, key=lambda row: sign * row[-1])[:50]}
+    assert_rows(exact.clustering_outliers(spark, data_dir), expected)
+
+
 def test_component_clustering(spark, data_dir, network):
     sums = defaultdict(lambda: np.zeros(4, dtype=object))
     for v, component in network.components().items():
@@ -295,8 +375,9 @@ def test_triangle_communities(spark, data_dir, network):
     assert_rows(structure.triangle_communities(spark, data_dir), network.triangle_communities())
 
 
-def test_triangle_weighted_partition(spark, data_dir, network):
-    rows = structure.triangle_weighted_partition(spark, data_dir).collect()
+def test_triangle_weighted_partition(spark, larger_dir, larger_network):
+    network, partition = larger_network, structure.triangle_weighted_partition(spark, larger_dir)
+    rows = partition.collect()
     community = {row.id: row.community for row in rows}
     sizes = Counter(community.values())
     assert len(rows) == len(community) and community.keys() == network.degree.keys()
@@ -306,6 +387,10 @@ def test_triangle_weighted_partition(spark, data_dir, network):
     assert inside > 0.5
     assert max(sizes.values()) < len(rows) / 4
 
+    assert PlainGraph(edge for edge in network.edges if len({*map(community.get, edge)}) == 1).components() == community
+    labels = materialize(partition.selectExpr("id", "community AS label"))
+    assert gainful_moves(weighted_ties(inputs.network(spark, larger_dir)), labels).rows == 0
+
 
 def assert_beats_baseline(rows, baseline, auc_slack, mean_slack):
     assert all(0 <= row.score <= 1 for row in rows)
@@ -316,27 +401,33 @@ def assert_beats_baseline(rows, baseline, auc_slack, mean_slack):
     assert abs(fmean(scores) - fmean(labels)) <= mean_slack
 
 
-@pytest.fixture(scope="module")
-def training_dir(data_dir):
-    """The smallest tables hold too few labels to measure a model."""
-    return data_dir.replace("sf0.001", "sf0.01")
-
-
-def test_spam_vertex_classifier(spark, training_dir):
-    tables = duckdb_on(training_dir)
+def test_spam_vertex_classifier(spark, larger_dir):
+    tables = duckdb_on(larger_dir)
     graph = PlainGraph(tables.sql("FROM raw_edges").fetchall())
     verdicts = dict(tables.sql("SELECT vertex_id, is_spam FROM vertex_attrs").fetchall())
-    rows = learned.spam_vertex_classifier(spark, training_dir).collect()
+    rows = learned.spam_vertex_classifier(spark, larger_dir).collect()
     assert_rows([row[:3] for row in rows], [(v, verdicts.get(v), v % 5 == 0) for v in graph.degree])
     assert_beats_baseline(rows, lambda row: graph.degree[row.id] / (1 + graph.vertex_triangles[row.id]), 0.03, 0.06)
 
 
-def test_wedge_closure_model(spark, training_dir):
-    tables = duckdb_on(training_dir)
+def test_rescore_spam_from_saved_model(spark, larger_dir, larger_network):
+    tables = duckdb_on(larger_dir)
+    graph = PlainGraph(row[:2] for row in tables.sql(changes.MERGE_EDGE_CHANGES_SQL).fetchall())
+    verdicts = dict(tables.sql("SELECT vertex_id, is_spam FROM vertex_attrs WHERE is_spam IS NOT NULL").fetchall())
+    rows = learned.rescore_spam_from_saved_model(spark, larger_dir).collect()
+    assert_rows([row[:3] for row in rows], [row[:3] for row in graph.vertex_measures()])
+    assert all((row.old_score is None) == (row.id not in larger_network.degree) for row in rows)
+    judged = [row for row in rows if row.id % 5 == 0 and row.id in verdicts]
+    labels, baseline = [verdicts[row.id] for row in judged], [row.degree / (1 + row.triangles) for row in judged]
+    assert area_under_curve([row.score for row in judged], labels) >= area_under_curve(baseline, labels) - 0.03
+
+
+def test_wedge_closure_model(spark, larger_dir):
+    tables = duckdb_on(larger_dir)
     graph = PlainGraph(tables.sql("FROM raw_edges").fetchall())
     pairs = PlainGraph(tables.sql("SELECT end_a, end_b FROM wedge_probes").fetchall()).edges - graph.edges
     added = PlainGraph(tables.sql("SELECT src, dst FROM edge_events WHERE op = 'add'").fetchall()).edges
-    rows = learned.wedge_closure_model(spark, training_dir).collect()
+    rows = learned.wedge_closure_model(spark, larger_dir).collect()
     assert_rows([row[:4] for row in rows], [(*pair, pair in added, pair[1] % 5 == 0) for pair in pairs])
     assert_beats_baseline(rows, lambda row: len(graph.common(row.src, row.dst)), 0.05, 0.07)
 

@@ -5,11 +5,22 @@ import inspect
 import pkgutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import wedgework.queries
 from tests.helpers import assert_rows, duckdb_on, executed_plan
 
 FORBIDDEN_PLAN_NODES = ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas", "InArrow")
+# These reach their wide bins or further neighbour pages only where a degree is above 1000.
+HUB_SENSITIVE = {
+    "degrees_with_bins",
+    "wedges_per_bin",
+    "neighbor_lists",
+    "tally_wedges",
+    "exact_profile",
+    "exact_triangles_by_bin",
+    "triangle_degree_mix",
+}
 
 
 def queries_with_sql():
@@ -18,13 +29,29 @@ def queries_with_sql():
         for name, query in inspect.getmembers(module, inspect.isfunction):
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if sql and query.__annotations__["return"] == "DataFrame":
-                yield pytest.param(query, sql, id=name)
+                yield pytest.param(query, sql, "data_dir", id=name)
+                if name in HUB_SENSITIVE:
+                    yield pytest.param(query, sql, "larger_dir", id=f"{name} with hubs")
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, sql):
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all intermediate tables, which the plan of the result no longer shows."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, *args, **options):
+        plans.append(executed_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    return plans
+
+
+@pytest.mark.parametrize(("query", "sql", "tables"), list(queries_with_sql()))
+def test_query_matches_sql(spark, request, written_plans, query, sql, tables):
+    data_dir = request.getfixturevalue(tables)
     result, expected = query(spark, data_dir), duckdb_on(data_dir).sql(sql)
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
-    plan = executed_plan(result)
-    assert not [node for node in FORBIDDEN_PLAN_NODES if node in plan]
+    plans = [*written_plans, executed_plan(result)]
+    assert not [node for node in FORBIDDEN_PLAN_NODES for plan in plans if node in plan]

@@ -2,6 +2,8 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.brute_force import PlainGraph, hoeffding
 from tests.helpers import (
@@ -18,6 +20,8 @@ from tests.helpers import (
 )
 from wedgework import Binning, Graph
 from wedgework.operators import closure, estimates, local_estimates, sampling, triangle_sampling
+from wedgework.plans import accuracy
+from wedgework.sources.generators import graph_request
 
 
 def test_a_large_budget_draws_every_wedge_once(spark):
@@ -107,6 +111,12 @@ def test_adaptive_estimate_samples_more_until_the_interval_is_narrow(few_triangl
     assert 3000 < row.n_samples < few_triangles.forward_lists().figures["n_pairs"]
 
 
+def test_adaptive_estimate_is_exact_once_every_wedge_is_drawn(spark):
+    square = [(1, 2), (2, 3), (3, 4), (1, 4)]
+    assert_rows(triangle_sampling.adaptive_triangle_estimate(graph_of(spark, square)), [(4, 1, 0.0, 0.0, 0.0)])
+    assert_rows(triangle_sampling.adaptive_triangle_estimate(graph_of(spark, DIAMOND)), [(8, 2, 2.0, 2.0, 2.0)])
+
+
 def test_triangle_sample_is_full_although_the_first_attempt_falls_short(few_triangles):
     sample = triangle_sampling.sample_triangles(few_triangles, 200).collect()
     assert len({row[:3] for row in sample} & PlainGraph(wheel(3000)).triangles) == len(sample) == 200
@@ -118,3 +128,26 @@ def test_impossible_parameters_are_refused(few_triangles):
         sampling.sample_wedge_centers(few_triangles, budget=0)
     with pytest.raises(ValueError):
         triangle_sampling.adaptive_triangle_estimate(few_triangles, precision=0)
+
+
+def test_a_short_pool_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_POOL_PER_SAMPLE", 0)
+    with pytest.raises(PySparkException, match="short of its quota"):
+        sampling.sample_wedges(graph_of(spark, star(500))).collect()
+
+
+def test_a_short_shortlist_fails_the_job(few_triangles, monkeypatch):
+    monkeypatch.setattr(local_estimates, "_SHORTLIST_MARGIN", -150)
+    with pytest.raises(PySparkException, match="too short"):
+        local_estimates.estimate_average_clustering(few_triangles, 100).collect()
+
+
+def test_a_biased_sampler_misses_the_target_however_many_bins_are_exact(spark, monkeypatch):
+    def biased(*arguments):
+        shift = F.when(F.col("n_samples") >= 500, 0.2).otherwise(0)
+        return estimates.approx_clustering_by_bin(*arguments).withColumn("clustering", F.col("clustering") - shift)
+
+    monkeypatch.setattr(accuracy, "approx_clustering_by_bin", biased)
+    numbered = graph_request(spark, "full", 4).withColumn("spec_id", F.expr("explode(sequence(0L, 199))"))
+    specs = numbered.withColumn("n_vertices", F.expr("if(spec_id = 0, 30L, n_vertices)"))
+    assert_rows(accuracy.generated_family_coverage(specs, budget=600), [("full", 200, 200, 1, 0, 0.0, 0.2, False)])

@@ -8,18 +8,17 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wedgework.incremental.edge_store import EdgeStore
-from wedgework.operators.comparison import coverage_summary
+from wedgework.operators.comparison import sampled_coverage_summary
 from wedgework.operators.graph import Graph
 from wedgework.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
-from wedgework.plans import accuracy, maintenance, reports
+from wedgework.plans import accuracy, learning, maintenance, reports
 from wedgework.session import session_builder
 from wedgework.sources import edge_files, generators
-from wedgework.sources.profile_files import split_kinds
 from wedgework.sources.tables import EVENT_SCHEMA, SCHEMAS, TRIAL_KEYS, read_table
 from wedgework.sources.text_lines import read_numbered_lines
+from wedgework.storage.folders import replacing_writer
 from wedgework.streaming.change_feed import DailyClusteringStream, VertexTriangleStream, WedgesPerBinStream
 from wedgework.streaming.file_ingest import EdgeFileStream
 from wedgework.streaming.sampled_edges import SampledTriangleStream
@@ -45,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         args.run(spark, args)
-    except edge_files.MalformedLineError as error:
+    except (edge_files.MalformedLineError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -60,7 +59,8 @@ def copurchase(spark: SparkSession, args: Namespace) -> None:
 
 def estimate(spark: SparkSession, args: Namespace) -> None:
     """Estimate clustering and triangles of edge files, per degree bin and in total."""
-    reports.estimate_edge_files(spark, args.edges, budget=args.budget, seed=args.seed, **_load_options(args))
+    options = _load_options(args)
+    reports.estimate_edge_files(spark, args.edges, args.profile, budget=args.budget, seed=args.seed, **options)
 
 
 def exact(spark: SparkSession, args: Namespace) -> None:
@@ -93,15 +93,41 @@ def check(spark: SparkSession, args: Namespace) -> None:
     """Check the estimator's error bars on a table of test graphs, and write all profiles."""
     graphs = Graph.from_links(spark.read.schema(SCHEMAS["trial_edges"]).parquet(args.graphs), by=TRIAL_KEYS)
     checked = accuracy.accuracy_run(graphs, args.results, args.budget, args.seed)
-    checked = checked.withColumn("abs_error", F.abs(F.col("estimate") - F.col("exact")))
-    _print_rows(coverage_summary(checked, "family", "trial_id"), "family")
+    _print_rows(sampled_coverage_summary(checked, "family", "trial_id"), "family")
+
+
+def trial(spark: SparkSession, args: Namespace) -> None:
+    """Check the estimator's error bars on one generated graph of each family, and write all profiles."""
+    checked = accuracy.accuracy_run_of_size(spark, args.vertices, args.results, args.budget, args.seed)
+    _print_rows(sampled_coverage_summary(checked, "family", "family"), "family")
 
 
 def compare(spark: SparkSession, args: Namespace) -> None:
-    """Stack exact and estimated profile files into one CSV table with error bars, for plotting."""
-    profiles = accuracy.read_profile_pair(spark, args.exact, args.estimate, args.keys)
-    estimated, true = split_kinds(profiles.lines)
-    accuracy.write_plot_table(true, estimated, args.output, profiles.by)
+    """Compare exact and estimated profile files bin by bin, and stack them into one CSV table for plotting."""
+    _print_rows(accuracy.compare_profile_files(spark, args.exact, args.estimate, args.output, args.keys), "bin")
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model of spam, wedge closure or roles to edge files, and save it."""
+    graph = _graph(spark, args)
+    if args.kind == "spam":
+        labels = spark.read.schema("id bigint, label boolean").parquet(args.labels)
+        print(learning.train_spam(graph, labels, args.model).quality)
+    elif args.kind == "closure":
+        pairs, later = (_other_links(spark, args, path) for path in (args.pairs, args.later))
+        print(learning.train_closure(graph, pairs, later, args.model).quality)
+    else:
+        learning.train_roles(graph, args.model)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to any edge files, and write the result as Parquet."""
+    graph = _graph(spark, args)
+    if args.kind == "closure":
+        scores = learning.score_closure(graph, _other_links(spark, args, args.pairs), args.model)
+    else:
+        scores = (learning.score_spam if args.kind == "spam" else learning.score_roles)(graph, args.model)
+    replacing_writer(scores, args.output).parquet(args.output)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +157,7 @@ def _parser() -> tuple[ArgumentParser, list[str]]:
     loading.add_argument("edges", help="a file, folder or glob of headerless id,id lines")
     loading.add_argument("--sep", default=",", help="the field separator")
     loading.add_argument("--named", action="store_true", help="the fields are names, to be hashed into ids")
-    loading.add_argument("--strict", action="store_true", help="fail if any line is malformed")
+    loading.add_argument("--strict", action="store_true", help="stop at the first malformed line")
     loading.add_argument("--quarantine", help="a folder for the malformed lines")
 
     parser = ArgumentParser(prog="wedgework", description="Triangle and clustering analytics on Spark.")
@@ -143,7 +169,7 @@ def _parser() -> tuple[ArgumentParser, list[str]]:
         return command
 
     job(copurchase, sampling).add_argument("data_dir", help="the folder that holds lineitem.parquet")
-    job(estimate, loading, sampling)
+    job(estimate, loading, sampling).add_argument("--profile", help="a folder to write the profile to")
     job(exact, loading).add_argument("profile", help="the folder to write the profile to")
     job(validate).add_argument("edges", help="a file, folder or glob of headerless id,id lines")
     job(load, loading).add_argument("store", help="the folder of the stored graph")
@@ -164,6 +190,12 @@ def _parser() -> tuple[ArgumentParser, list[str]]:
     command.add_argument("graphs", help="a Parquet table of trial_id, family, src, dst")
     command.add_argument("results", help="the folder to write edges and profiles to")
 
+    command = job(trial, sampling)
+    command.add_argument("vertices", type=int, help="the size of the graphs")
+    command.add_argument("results", help="the folder to write edges and profiles to")
+
+    _add_model_kinds(job(train), job(score), loading)
+
     command = job(compare)
     command.add_argument("exact", help="the exact profile files")
     command.add_argument("estimate", help="the estimated profile files")
@@ -184,6 +216,29 @@ def _parser() -> tuple[ArgumentParser, list[str]]:
     return parser, list(jobs.choices)
 
 
+def _add_model_kinds(training: ArgumentParser, scoring: ArgumentParser, loading: ArgumentParser) -> None:
+    jobs = [command.add_subparsers(dest="kind", required=True) for command in (training, scoring)]
+    for kind in ("spam", "closure", "roles"):
+        trainer, scorer = (job.add_parser(kind, parents=[loading]) for job in jobs)
+        for command in (trainer, scorer):
+            command.add_argument("model", help="the folder of the model")
+            if kind == "closure":
+                command.add_argument("--pairs", required=True, help="edge files of the pairs that may get linked")
+        scorer.add_argument("output", help="the folder to write the result to")
+        if kind == "spam":
+            trainer.add_argument("--labels", required=True, help="a Parquet table of id and label, true for spam")
+        elif kind == "closure":
+            trainer.add_argument("--later", required=True, help="edge files of the links that came later")
+
+
+def _graph(spark: SparkSession, args: Namespace) -> Graph:
+    return Graph(edge_files.load_edge_list(spark, args.edges, simple=True, **_load_options(args)).table)
+
+
+def _other_links(spark: SparkSession, args: Namespace, path: str) -> DataFrame:
+    return edge_files.read_edge_list(spark, path, sep=args.sep, named=args.named, strict=args.strict)
+
+
 def _load_options(args: Namespace) -> dict[str, str | bool | None]:
     return {name: getattr(args, name) for name in ("sep", "named", "strict", "quarantine")}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import rows_of
+from wedgework.functions.columns import quotient, rows_of
 from wedgework.functions.wedges import local_coefficient
 from wedgework.models.logistic import LogisticModel, Training, train
 from wedgework.operators.graph import Graph
@@ -15,7 +15,7 @@ DEFAULT_HOLD_OUT_EVERY = 5
 
 
 def vertex_features(graph: Graph) -> DataFrame:
-    """``id`` and the structural features of every vertex, none of them null."""
+    """``id, degree, triangles`` and the structural features of every vertex, none of them null."""
     graph.require_single("vertex_features")
     ends = rows_of({"id": "src", "neighbor_degree": "dst_degree"}, {"id": "dst", "neighbor_degree": "src_degree"})
     # Each triangle of a vertex lies on two of its edges.
@@ -26,6 +26,8 @@ def vertex_features(graph: Graph) -> DataFrame:
         .select("triangles", ends)
         .groupBy("id")
         .agg(
+            degree.alias("degree"),
+            quotient(F.sum("triangles"), 2).alias("triangles"),
             F.ln(degree).alias("log_degree"),
             (F.ln(degree) ** 2).alias("log_degree_squared"),
             F.log1p(triangles).alias("log_triangles"),
@@ -42,12 +44,12 @@ def train_spam_model(graph: Graph, labels: DataFrame, hold_out_every: int = DEFA
 
     Vertices whose id is divisible by ``hold_out_every`` are held out: their labels only measure quality.
     """
-    features = vertex_features(graph)
+    features = vertex_features(graph).drop("degree", "triangles")
     examples = features.join(labels.select("id", "label"), "id", "left")
     held_out = F.col("id") % hold_out_every == 0
     return train(examples.withColumn("held_out", held_out), features.drop("id").columns)
 
 
-def score_vertices(graph: Graph, model: LogisticModel) -> DataFrame:
-    """``id, score``: the spam probability of every vertex of any graph under a saved model."""
-    return vertex_features(graph).select("id", model.score().alias("score"))
+def score_vertices(graph: Graph, model: LogisticModel, *kept: str) -> DataFrame:
+    """``id``, the ``kept`` columns of `vertex_features`, and ``score``: the spam probability, in any graph."""
+    return vertex_features(graph).select("id", *kept, model.score().alias("score"))

@@ -18,7 +18,7 @@ from wedgework.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
 from wedgework.operators.triangles import list_triangles
 from wedgework.sources.baskets import cooccurrence_links
 from wedgework.sources.edge_files import load_edge_list
-from wedgework.sources.profile_files import EXACT, MISSING, write_profile
+from wedgework.sources.profile_files import ESTIMATE, EXACT, MISSING, write_profile
 from wedgework.sources.text_lines import TextFiles
 from wedgework.storage.folders import replacing_writer
 
@@ -28,14 +28,21 @@ Printer = Callable[[str], object]
 def estimate_edge_files(
     spark: SparkSession,
     files: TextFiles | str,
+    profile_path: str | None = None,
     *,
     budget: int = DEFAULT_BUDGET,
     seed: int = DEFAULT_SEED,
     out: Printer = print,
     **load_options: str | bool | None,
 ) -> DataFrame:
-    """Print and return the `profile_report` of edge files. ``load_options`` go to `load_edge_list`."""
-    return _report_estimates(_load_graph(spark, files, out, load_options), budget, seed, out)
+    """Print and return the `profile_report` of edge files, and write its bins as CSV if a path is given.
+
+    ``load_options`` go to `load_edge_list`.
+    """
+    report = _report_estimates(_load_graph(spark, files, out, load_options), budget, seed, out)
+    if profile_path:
+        write_profile(report.where(F.col("bin").isNotNull()), profile_path, ESTIMATE)
+    return report
 
 
 def estimate_named_edges(
@@ -94,9 +101,9 @@ def _format_value(value: object) -> str:
 
 
 def _load_graph(spark: SparkSession, files: TextFiles | str, out: Printer, options: dict) -> Graph:
-    found = load_edge_list(spark, files, **options)
+    found = load_edge_list(spark, files, simple=True, **options)
     out(f"lines: {found.n_lines}, of which malformed: {found.n_malformed}")
-    return Graph.from_links(found.links)
+    return Graph(found.table)
 
 
 def _report_estimates(graph: Graph, budget: int, seed: int, out: Printer) -> DataFrame:

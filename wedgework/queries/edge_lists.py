@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.operators.edges import simplify
+from wedgework.plans.accuracy import compare_profile_files
 from wedgework.plans.reports import count_edge_files, estimate_edge_files
 from wedgework.queries.inputs import NETWORK_SQL, PARSED_LINES_SQL, graph_sql
 from wedgework.sources import edge_files
@@ -32,6 +33,15 @@ EDGE_FILE_EXACT_REPORT_SQL = f"""WITH {PARSED_LINES_SQL}, {graph_sql("parsed_lin
     FROM measures m GROUP BY ROLLUP (bin)"""
 
 
+def edge_file_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated and the exact profile of the same files, each saved by its own job, and compared as saved."""
+    files = _files(spark, data_dir)
+    estimate, exact, plot = (scratch_path(spark, name) for name in ("estimate", "exact", "plot"))
+    estimate_edge_files(spark, files, estimate)
+    count_edge_files(spark, files, exact)
+    return compare_profile_files(spark, exact, estimate, plot)
+
+
 def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of all valid lines, with the malformed lines set aside."""
     quarantine = scratch_path(spark, "quarantine")

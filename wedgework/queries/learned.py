@@ -1,16 +1,18 @@
-"""Queries that fit a model to the network, save it and apply it."""
+"""Queries that fit a model to the network, save it and apply it.
+
+They save to scratch space, which goes when the application ends. The jobs that they call take a lasting path too.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.models.link_formation import train_closure_model
 from wedgework.models.logistic import Training
-from wedgework.models.roles import learn_roles
-from wedgework.models.spam import train_spam_model
-from wedgework.operators.edges import simplify
 from wedgework.operators.events import ADD
+from wedgework.operators.graph import Graph
+from wedgework.plans import learning
+from wedgework.plans.maintenance import store_graph
 from wedgework.queries.inputs import network, probed_pairs, register
 from wedgework.sources.tables import read_table
 from wedgework.storage.scratch import scratch_path
@@ -18,26 +20,36 @@ from wedgework.storage.scratch import scratch_path
 
 def spam_vertex_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spam probability for every vertex, learned from the structure around the labelled ones."""
-    labels = register(spark, data_dir).withColumnRenamed("is_spam", "label")
-    return _publish(spark, train_spam_model(network(spark, data_dir), labels), "spam-model")
+    return _reported(_train_spam(spark, data_dir, scratch_path(spark, "spam-model")))
+
+
+def rescore_spam_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex of the network after its changes, scored by the model saved before them, beside its old score."""
+    path = scratch_path(spark, "spam-model")
+    before = _train_spam(spark, data_dir, path).scored.select("id", F.col("score").alias("old_score"))
+    store = store_graph(read_table(spark, data_dir, "raw_edges"), scratch_path(spark, "store"))
+    store.merge(read_table(spark, data_dir, "edge_events"))
+    after = learning.score_spam(Graph.from_edges(store.edges().select("src", "dst")), path)
+    return after.join(before, "id", "left").select("id", "degree", "triangles", "old_score", "score")
 
 
 def wedge_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the unlinked ends of each submitted wedge, the probability that the change feed links them."""
-    later_edges = simplify(read_table(spark, data_dir, "edge_events").where(F.col("op") == ADD))
-    training = train_closure_model(network(spark, data_dir), probed_pairs(spark, data_dir), later_edges)
-    return _publish(spark, training, "closure-model")
+    added = read_table(spark, data_dir, "edge_events").where(F.col("op") == ADD)
+    path = scratch_path(spark, "closure-model")
+    return _reported(learning.train_closure(network(spark, data_dir), probed_pairs(spark, data_dir), added, path))
 
 
 def vertex_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of five structural roles for every vertex, learned from degree, triangles and clustering."""
-    model, roles = learn_roles(network(spark, data_dir))
-    model.save(spark, scratch_path(spark, "role-model"))
-    return roles
+    return learning.train_roles(network(spark, data_dir), scratch_path(spark, "role-model"))
+
+
+def _train_spam(spark: SparkSession, data_dir: str, path: str) -> Training:
+    labels = register(spark, data_dir).withColumnRenamed("is_spam", "label")
+    return learning.train_spam(network(spark, data_dir), labels, path)
 
 
-def _publish(spark: SparkSession, training: Training, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    training.save(path)
-    print(f"{name} saved to {path}; on held-out rows: {training.quality}")
+def _reported(training: Training) -> DataFrame:
+    print(f"on held-out rows: {training.quality}")
     return training.scored

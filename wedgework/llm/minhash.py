@@ -7,36 +7,40 @@ that is the Jaccard similarity of the sets.
 
 Texts that agree in a whole band of their signatures are candidates, and are linked if their exact similarity
 reaches the threshold. Each is checked against one pivot of its bucket first, which settles a group of near
-copies in linear time. What that leaves apart is compared with the whole bucket, in tiles.
+copies in linear time. What that leaves apart is compared with the whole bucket, in tiles. Most candidates only
+share a passage, so texts are fetched for the exact check only where the whole signatures leave a link possible.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.columns import total
 from wedgework.llm.batches import arrow_column
 from wedgework.llm.corpus import CONTENT_KEY, DOC_KEY, content_key, keyed, one_row_each, utf8
 from wedgework.llm.grouping import TILE, local_roots, seat_in_tiles, sides_of, with_groups
 from wedgework.llm.shingles import run_hashes, word_hashes
-from wedgework.operators.joins import lookup
+from wedgework.operators.joins import lookup, prefilter
 from wedgework.storage.scratch import Sized, Stored, materialize
 
 THRESHOLD = 0.8
 
-_VALUE_BYTES = 4
+_VALUE = np.dtype(">u4")
+# A pair is ruled out if its likeness is this many standard deviations short. That befalls a link once in a million.
+_DOUBT = 5
 _BLOCK_SHINGLES = 512
 # A page of a bucket holds up to so many texts or so many bytes of text.
 _PAGE_ROWS = 512
 _PAGE_BYTES = 4 << 20
 _BLOCK_COLUMNS = 2048
+_SEAT = ["bucket", *TILE, "page", "node", "part"]
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ class MinHasher:
 
     def bands(self, signature: Column | str) -> Column:
         """A bucket for each band of a signature."""
-        width = self.band_size * _VALUE_BYTES
+        width = self.band_size * _VALUE.itemsize
         numbers = F.sequence(F.lit(0), F.lit(self.n_bands - 1))
         return F.transform(numbers, lambda band: F.xxhash64(band, F.substring(signature, band * width + 1, width)))
 
@@ -79,7 +83,7 @@ class MinHasher:
                 permuted = a * shingles[first : first + _BLOCK_SHINGLES]
                 permuted += b
                 np.minimum(row, permuted.min(axis=1), out=row)
-        return pa.array([row.tobytes() for row in (least >> np.uint64(32)).astype(">u4")], pa.binary())
+        return pa.array([row.tobytes() for row in (least >> np.uint64(32)).astype(_VALUE)], pa.binary())
 
     def _jaccards(self, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         similarities = []
@@ -115,66 +119,111 @@ def text_classes(
         raise ValueError("threshold must be above 0 and up to 1")
     rows = keyed(docs).select(*DOC_KEY, "doc.doc_id", "doc.text")
     nodes = _distinct_texts(rows, hasher)
-    members = _members_of_shared_buckets(nodes, hasher.n_bands)
-    candidates = nodes.frame.join(members.frame.select("node").distinct(), "node")
-    stored = materialize(one_row_each(rows).join(candidates, DOC_KEY).select("node", "text", "first_id"))
-    texts, firsts = stored.select("node", "text"), stored.frame.select("node", "first_id")
-
-    pivot_links = _pivot_links(members, texts, hasher, threshold)
-    parts = materialize(with_groups(firsts, pivot_links, part=F.min("node"), part_id=F.min("first_id")))
-    compare = partial(_compare_tile, hasher, threshold)
-    other_links = _links_between_parts(members, parts.select("node", "part"), texts, compare, page_rows)
+    members = _members_of_shared_buckets(nodes, hasher)
+    verifier = _Verifier(Sized(rows, nodes.figures["n_documents"]), nodes, hasher, threshold)
+
+    candidates = nodes.frame.select("node", "first_id", "n_bytes").join(members.frame.select("node").distinct(), "node")
+    pivot_links = verifier.links_to_pivots(members)
+    parts = materialize(with_groups(candidates, pivot_links, part=F.min("node"), part_id=F.min("first_id")))
+    other_links = verifier.links_between_parts(members, parts.select("node", "part", "n_bytes"), page_rows)
     merged = with_groups(parts.frame.where("node = part"), other_links, class_id=F.min("part_id"))
 
     linked = lookup(parts.select("node", "part"), materialize(merged.select("part", "class_id")), ["part"])
     class_id = F.coalesce("class_id", "first_id").alias("class_id")
     classes = materialize(nodes.frame.join(linked, "node", "left").select(*CONTENT_KEY, class_id))
-    for table in (nodes, members, stored):
+    for table in (nodes, members, parts):
         table.release()
     return classes
 
 
 def _distinct_texts(rows: DataFrame, hasher: MinHasher) -> Stored:
-    """A ``node`` per distinct text, with its ``buckets``, its size and its first document. Texts are not shuffled."""
-    signed = rows.withColumn("signature", hasher.signature("text")).select(
-        *DOC_KEY,
-        "doc_id",
-        *content_key(utf8("text")),
-        F.octet_length(utf8("text")).alias("n_bytes"),
-        hasher.bands("signature").alias("buckets"),
-    )
-    distinct = signed.groupBy(*CONTENT_KEY, "n_bytes", "buckets").agg(
-        F.min(F.struct(*DOC_KEY)).alias("first"), F.min("doc_id").alias("first_id")
+    """A ``node`` per distinct text, with its ``signature``, its size and its first document. Texts are not shuffled."""
+    size, signature = F.octet_length(utf8("text")).alias("n_bytes"), hasher.signature("text").alias("signature")
+    signed = rows.select(*DOC_KEY, "doc_id", *content_key(utf8("text")), size, signature)
+    distinct = signed.groupBy(*CONTENT_KEY, "n_bytes", "signature").agg(
+        F.min(F.struct(*DOC_KEY)).alias("first"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
-    return materialize(distinct.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first"))
+    numbered = distinct.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first")
+    return materialize(numbered, n_documents=total("copies"))
 
 
-def _members_of_shared_buckets(nodes: Sized, n_bands: int) -> Stored:
-    """``bucket, node, n_bytes, pivot``. The pivot is the earliest text, so the bands of a group tend to agree on it."""
-    members = nodes.derive(nodes.frame.withColumn("bucket", F.explode("buckets")), nodes.rows * n_bands)
-    buckets = members.frame.groupBy("bucket").agg(F.min_by("node", "doc_rank").alias("pivot"), F.count("*").alias("n"))
+def _members_of_shared_buckets(nodes: Sized, hasher: MinHasher) -> Stored:
+    """``bucket, node, pivot``. The pivot is the earliest text, so the bands of a group tend to agree on it."""
+    members = nodes.frame.withColumn("bucket", F.explode(hasher.bands("signature")))
+    buckets = members.groupBy("bucket").agg(F.min_by("node", "doc_rank").alias("pivot"), F.count("*").alias("n"))
     shared = materialize(buckets.where("n > 1").drop("n"))
-    return materialize(lookup(members.select("bucket", "node", "n_bytes"), shared, ["bucket"]))
-
-
-def _pivot_links(members: Sized, texts: Sized, hasher: MinHasher, threshold: float) -> Sized:
-    pairs = materialize(members.frame.where("node != pivot").select("node", "pivot").distinct())
-    pivots = texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
-    both = lookup(pairs, pivots, ["pivot"]).join(texts.frame, "node")
-    verified = both.where(hasher.jaccard("text", "pivot_text") >= threshold)
-    return materialize(verified.select(F.col("pivot").alias("src"), F.col("node").alias("dst")))
+    each = Sized(members.select("bucket", "node"), nodes.rows * hasher.n_bands)
+    return materialize(lookup(prefilter(each, shared, ["bucket"]), shared, ["bucket"]))
 
 
-def _links_between_parts(
-    members: Sized, parts: Sized, texts: Sized, compare: Callable[[pa.Table], pa.Table], page_rows: int
-) -> Sized:
-    """Links between the ``part`` values, the groups that the pivots made, from buckets that hold more than one."""
-    pivot_parts = parts.select(F.col("node").alias("pivot"), F.col("part").alias("pivot_part"))
-    placed = materialize(lookup(members, pivot_parts, ["pivot"]).join(parts.frame, "node").drop("pivot"))
-    load = F.greatest(F.lit(1 / page_rows), F.col("n_bytes") / _PAGE_BYTES)
-    seats = seat_in_tiles(placed, ["bucket"], load, settled=F.col("part") == F.col("pivot_part"))
-    tiles = seats.select("bucket", *TILE, "page", "node", "part").join(texts.frame, "node").groupBy("bucket", *TILE)
-    return materialize(tiles.applyInArrow(lambda tile: compare(tile), "src bigint, dst bigint").distinct())
+@dataclass(frozen=True)
+class _Verifier:
+    """Turns the members of buckets into links ``src, dst`` whose exact similarity reaches the threshold."""
+
+    documents: Sized
+    nodes: Sized
+    hasher: MinHasher
+    threshold: float
+
+    @property
+    def least_likeness(self) -> float:
+        """The likeness below which a pair is not worth an exact check."""
+        n_functions = self.hasher.n_bands * self.hasher.band_size
+        return self.threshold - _DOUBT * math.sqrt(self.threshold * (1 - self.threshold) / n_functions)
+
+    def links_to_pivots(self, members: Sized) -> Sized:
+        """The links between members and the pivots of their buckets."""
+        pairs = members.frame.where("node != pivot").select("pivot", "node").distinct()
+        signed = _at_both_ends(materialize(pairs), self.nodes.select("node", "signature"))
+        alike = signed.where(likeness("signature", "pivot_signature") >= self.least_likeness)
+        possible = materialize(alike.select("pivot", "node"))
+
+        texts = self._texts_of(possible.frame.select(F.explode(F.array("pivot", "node")).alias("node")))
+        verified = _at_both_ends(possible, texts).where(self.hasher.jaccard("text", "pivot_text") >= self.threshold)
+        links = materialize(verified.select("pivot", "node").toDF("src", "dst"))
+        texts.release()
+        return links
+
+    def links_between_parts(self, members: Sized, parts: Sized, page_rows: int) -> Sized:
+        """Links between the ``part`` values, the groups that the pivots made, from buckets that hold several."""
+        placed = materialize(_at_both_ends(members, parts).drop("pivot", "pivot_n_bytes"))
+        load = F.greatest(F.lit(1 / page_rows), F.col("n_bytes") / _PAGE_BYTES)
+        seats = seat_in_tiles(placed, ["bucket"], load, settled=F.col("part") == F.col("pivot_part")).select(*_SEAT)
+
+        hasher, threshold, least_likeness = self.hasher, self.threshold, self.least_likeness
+        signed = seats.join(self.nodes.frame.select("node", "signature"), "node").groupBy("bucket", *TILE)
+        possible = materialize(signed.applyInArrow(lambda tile: _screen_tile(least_likeness, tile), seats.schema))
+        texts = self._texts_of(possible.frame)
+        tiles = possible.frame.join(texts.frame, "node").groupBy("bucket", *TILE)
+        found = tiles.applyInArrow(lambda tile: _compare_tile(hasher, threshold, tile), "src bigint, dst bigint")
+        links = materialize(found.distinct())
+        placed.release()
+        texts.release()
+        return links
+
+    def _texts_of(self, wanted: DataFrame) -> Stored:
+        keys = materialize(self.nodes.frame.join(wanted.select("node").distinct(), "node").select("node", *DOC_KEY))
+        documents = prefilter(self.documents, keys, DOC_KEY).frame
+        return materialize(one_row_each(documents).join(keys.frame, DOC_KEY).select("node", "text"))
+
+
+def _at_both_ends(pairs: Sized, table: Sized) -> DataFrame:
+    """Add a table's columns for each row's ``node``, and as ``pivot_<column>`` for its ``pivot``, which may be hot."""
+    names = ("pivot" if name == "node" else f"pivot_{name}" for name in table.frame.columns)
+    return lookup(pairs, table.derive(table.frame.toDF(*names)), ["pivot"]).join(table.frame, "node")
+
+
+def _screen_tile(least_likeness: float, tile: pa.Table) -> pa.Table:
+    """The seats whose signature is like one of another part."""
+    low, high, compared = sides_of(tile)
+    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint32).reshape(len(tile), -1)
+    part, others, stays = tile["part"].to_numpy(), signatures[high], np.zeros(len(tile), bool)
+    for row, wanted in zip(low, compared & (part[low, None] != part[high])):
+        if wanted.any():
+            alike = high[wanted][(others[wanted] == signatures[row]).mean(axis=1) >= least_likeness]
+            stays[alike] = True
+            stays[row] |= len(alike) > 0
+    return tile.select(_SEAT).filter(stays)
 
 
 def _compare_tile(hasher: MinHasher, threshold: float, tile: pa.Table) -> pa.Table:
@@ -208,7 +257,7 @@ def _common_counts(sets: list[np.ndarray], low: np.ndarray, high: np.ndarray) ->
 
 def _likenesses(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
     def share(first: bytes, second: bytes) -> float:
-        equal = np.frombuffer(first, np.uint32) == np.frombuffer(second, np.uint32)
+        equal = np.frombuffer(first, _VALUE) == np.frombuffer(second, _VALUE)
         return np.count_nonzero(equal) / len(equal)
 
     pairs = zip(firsts.to_pylist(), seconds.to_pylist())

@@ -10,6 +10,7 @@ import pytest
 from tests.brute_force import PlainGraph, area_under_curve, hoeffding
 from tests.helpers import assert_rows, duckdb_on
 from wedgework.operators.partitioning import gainful_moves, weighted_ties
+from wedgework.operators.rewiring import rewired_links
 from wedgework.queries import (
     accuracy,
     changes,
@@ -392,6 +393,17 @@ def test_triangle_weighted_partition(spark, larger_dir, larger_network):
     assert gainful_moves(weighted_ties(inputs.network(spark, larger_dir)), labels).rows == 0
 
 
+def test_shuffled_graph_baseline(spark, data_dir, network):
+    shuffled, expected = PlainGraph(rewired_links(inputs.network(spark, data_dir)).collect()), []
+    for bin_ in network.profile:
+        members = [vertex for vertex in network.bin if network.bin[vertex] == bin_]
+        counts = (network.wedges, network.vertex_triangles, shuffled.wedges, shuffled.vertex_triangles)
+        wedges, closed, new_wedges, new_closed = (sum(count.get(vertex, 0) for vertex in members) for count in counts)
+        excess = closed / wedges - new_closed / new_wedges if new_wedges else None
+        expected.append((bin_, wedges, closed, new_wedges, new_closed, excess))
+    assert_rows(structure.shuffled_graph_baseline(spark, data_dir), expected)
+
+
 def assert_beats_baseline(rows, baseline, auc_slack, mean_slack):
     assert all(0 <= row.score <= 1 for row in rows)
     held_out = [row for row in rows if row.held_out and row.label is not None]

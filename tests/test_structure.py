@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
@@ -7,6 +8,7 @@ from tests.helpers import DIAMOND, EXTREME_IDS, TINY, assert_rows, graph_of, gra
 from wedgework.operators.components import connected_components
 from wedgework.operators.cores import core_numbers
 from wedgework.operators.partitioning import triangle_weighted_partition
+from wedgework.operators.rewiring import rewired_links, shuffled_baseline
 from wedgework.operators.trusses import k_truss, triangle_communities
 
 BOW_TIE = [(1, 2), (1, 3), (2, 3), (3, 4), (3, 5), (4, 5)]
@@ -68,6 +70,15 @@ def test_a_hub_does_not_merge_the_cliques_it_touches(spark):
     assert len({row.community for row in communities}) == len(cliques)
 
 
-@pytest.mark.parametrize("operator", [core_numbers, k_truss, triangle_communities, triangle_weighted_partition])
+def test_rewiring_keeps_all_degrees_and_pairs_ends_evenly(spark):
+    """The hub has half of the ends, so a quarter of the links should be loops at it."""
+    links = rewired_links(graph_of(spark, star(4000)), urn_size=9).collect()
+    assert Counter(end for link in links for end in link) == PlainGraph(star(4000)).degree
+    assert links.count((0, 0)) == pytest.approx(1000, abs=80)
+
+
+@pytest.mark.parametrize(
+    "operator", [core_numbers, k_truss, triangle_communities, triangle_weighted_partition, shuffled_baseline]
+)
 def test_an_empty_graph_has_no_structure(spark, operator):
     assert_rows(operator(graph_of(spark, [])), [])

@@ -31,7 +31,8 @@ class EdgeStore:
     def counters(self, name: str, keys: str, *counters: str) -> CounterTable:
         """A table of counters in the store's folder, keyed by graph and by the declared columns ``keys``."""
         values = ", ".join(f"{counter} bigint" for counter in counters)
-        return CounterTable(self.spark, f"{self.path}/{name}", self._keys(keys), values, folders=self.by)
+        folders = self.by if keys else []
+        return CounterTable(self.spark, f"{self.path}/{name}", self._keys(keys), values, folders=folders)
 
     def edges(self) -> DataFrame:
         """``src, dst, last_event_id`` of the edges that exist. Inserted edges have no event."""

@@ -29,8 +29,8 @@ from wedgework.storage.scratch import Sized, materialize
 THRESHOLD = 0.9
 
 _BUCKET = ["cell", "dimensions"]
-# The most cosines with centroids that are held at once.
-_BLOCK_COSINES = 1 << 21
+# The most components, or cosines with centroids, that are worked on at once.
+_BLOCK_VALUES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,10 @@ def _fit_centroids(nodes: Sized, index: CellIndex) -> np.ndarray:
     draw = uniform(index.seed, "centroids", "embedding")
     likely = nodes.frame.where(draw * nodes.rows <= 2 * n_sampled + 64)
     sample = likely.orderBy(draw).limit(n_sampled).select("embedding").toArrow()["embedding"].combine_chunks()
-    return spherical_k_means(_directions(sample, width), n_cells, index.iterations)
+    points, step = np.empty((len(sample), width), np.float32), _BLOCK_VALUES // width + 1
+    for first in range(0, len(sample), step):
+        points[first : first + step] = _directions(sample[first : first + step], width)
+    return spherical_k_means(points, n_cells, index.iterations)
 
 
 def _compare_within_cells(nodes: Sized, threshold: float, index: CellIndex) -> Sized:
@@ -121,7 +124,7 @@ def _cells(centroids: np.ndarray, probes: int, embeddings: pa.ListArray) -> pa.L
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    nearest, step = np.empty((len(points), count), np.int32), _BLOCK_COSINES // max(len(centroids), 1) + 1
+    nearest, step = np.empty((len(points), count), np.int32), _BLOCK_VALUES // max(len(centroids), 1) + 1
     for first in range(0, len(points), step):
         cosines = points[first : first + step] @ centroids.T
         nearest[first : first + step] = np.argpartition(cosines, -count, axis=1)[:, -count:]

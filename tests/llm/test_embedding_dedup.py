@@ -49,8 +49,8 @@ def test_recall_is_high_just_above_the_threshold(spark):
     points = np.vstack([first, second])
     true_links = (points @ points.T >= 0.9).sum(axis=1) - 1
 
-    vectors = corpus(spark, list(enumerate(points.tolist())), SCHEMA)
-    found = np.array([row.n_links for row in sorted(embedding_groups(vectors, index=CellIndex(cell_rows=100)).collect())])
+    groups = embedding_groups(corpus(spark, list(enumerate(points.tolist())), SCHEMA), index=CellIndex(cell_rows=100))
+    found = np.array([row.n_links for row in sorted(groups.collect())])
     assert (found <= true_links).all()
     assert found.sum() >= 0.95 * true_links.sum()
 

@@ -28,9 +28,8 @@ def test_likeness_estimates_the_exact_similarity(spark):
     pairs = [(" ".join(words[:1500]), " ".join(words[shift : shift + 1500])) for shift in range(0, 1501, 100)]
     pairs += [(None, " "), ("Few words", "few  WORDS"), ("few words", "other words")]
     estimate = likeness(hasher.signature("a"), hasher.signature("b"))
-    for a, b, estimated, exact in frame(spark, pairs, "a string, b string").select(
-        "*", estimate, hasher.jaccard("a", "b")
-    ).collect():
+    compared = frame(spark, pairs, "a string, b string").select("*", estimate, hasher.jaccard("a", "b"))
+    for a, b, estimated, exact in compared.collect():
         assert exact == jaccard(shingle_set(a), shingle_set(b))
         assert estimated == pytest.approx(exact, abs=4 * (exact * (1 - exact) / 125) ** 0.5)
 

@@ -40,6 +40,21 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [(doc_id, each, len(each)) for doc_id, each in ids.items()])
 
 
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [("language_id", [0]), ("simhash_dedup", [11]), ("suffix_array_dedup", [15]), ("mix_sources", range(2, 14))],
+)
+def test_each_stage_takes_odd_rows_without_labels(spark, tmp_path, name, n_rows):
+    rows = [(*row, None, None, None) for row in ODD_ROWS]
+    kept = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, rows, SCHEMA), str(tmp_path)).collect()
+    assert len(kept) in n_rows and set(kept) <= set(rows)
+
+
+def test_the_last_stage_gives_no_ids_for_no_text(spark, tmp_path):
+    encoded = corpus_pipeline.encode_tokens(spark, corpus(spark, ODD_ROWS), str(tmp_path)).collect()
+    assert_rows([(row.doc_id, row.n_tokens > 0) for row in encoded], [(i, bool(text)) for i, text in ODD_ROWS])
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     corpus(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -67,6 +67,7 @@ class ChatTemplate:
 
     def parse(self, formatted: Column | str) -> Column:
         """The ``role, text`` of each turn of a formatted text."""
+
         def message(turn: Column) -> Column:
             halves = F.split(F.substr(turn, F.lit(len(self.role_open) + 1)), re.escape(self.role_close), 2)
             return F.struct(self.unescape(halves[0]).alias("role"), self.unescape(halves[1]).alias("text"))
@@ -105,9 +106,9 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     is_delta = F.col("kind") == _DELTA
     event = F.struct("seq", is_delta.alias("is_delta"), "kind", F.coalesce("text", F.lit("")).alias("text"), "role")
     known = events.where(F.col("kind").isin(*_STARTS, _DELTA, _DELETE))
-    parted = known.select("conv_id", part_of("turn", turns_per_part).alias("part"), "turn", "message_id", event.alias("e"))
-    logs = parted.repartition(*_PART).groupBy(*_PART, "turn", "message_id").agg(F.collect_set("e").alias("log"))
-    logs = logs.withColumn("log", F.sort_array("log"))
+    part = part_of("turn", turns_per_part).alias("part")
+    parted = known.select("conv_id", part, "turn", "message_id", event.alias("event")).repartition(*_PART)
+    logs = parted.groupBy(*_PART, "turn", "message_id").agg(F.sort_array(F.collect_set("event")).alias("log"))
 
     # The last event that is no delta overrides all before it.
     last_start = F.array_max(F.transform("log", lambda each, at: F.when(each.is_delta, 1).otherwise(at + 1)))

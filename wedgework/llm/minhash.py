@@ -33,7 +33,7 @@ from wedgework.storage.scratch import Sized, Stored, materialize
 THRESHOLD = 0.8
 
 _VALUE = np.dtype(">u4")
-# A pair is ruled out if its likeness is this many standard deviations short. That befalls a link once in a million.
+# A pair is ruled out if its likeness is this many standard deviations short, as are a few links in a million.
 _DOUBT = 5
 _BLOCK_SHINGLES = 512
 # A page of a bucket holds up to so many texts or so many bytes of text.
@@ -187,7 +187,7 @@ class _Verifier:
     def links_between_parts(self, members: Sized, parts: Sized, page_rows: int) -> Sized:
         """Links between the ``part`` values, the groups that the pivots made, from buckets that hold several."""
         placed = materialize(_at_both_ends(members, parts).drop("pivot", "pivot_n_bytes"))
-        load = F.greatest(F.lit(1 / page_rows), F.col("n_bytes") / _PAGE_BYTES)
+        load = F.greatest(F.lit(1 / page_rows), F.least(F.col("n_bytes") / _PAGE_BYTES, F.lit(1)))
         seats = seat_in_tiles(placed, ["bucket"], load, settled=F.col("part") == F.col("pivot_part")).select(*_SEAT)
 
         hasher, threshold, least_likeness = self.hasher, self.threshold, self.least_likeness

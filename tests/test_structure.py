@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -5,6 +6,7 @@ import pytest
 
 from tests.brute_force import PlainGraph
 from tests.helpers import DIAMOND, EXTREME_IDS, TINY, assert_rows, graph_of, graphs_of, star, wheel
+from wedgework.operators import cores, trusses
 from wedgework.operators.components import connected_components
 from wedgework.operators.cores import core_numbers
 from wedgework.operators.partitioning import triangle_weighted_partition
@@ -37,8 +39,8 @@ def test_core_numbers_of_many_graphs(small_graphs, no_broadcast):
 def test_a_long_tail_leaves_the_core_in_one_cascade(spark):
     """Peeling the tail would take 200 passes; the ring has the same degrees and must stay."""
     links = [*combinations(range(5), 2), *pairwise(range(4, 205)), *pairwise([0, *range(300, 320), 1])]
-    cores = core_numbers(graph_of(spark, links), cascade_every=2)
-    assert_rows(cores.drop("degree"), PlainGraph(links).cores().items())
+    found = core_numbers(graph_of(spark, links), cascade_every=2)
+    assert_rows(found.drop("degree"), PlainGraph(links).cores().items())
 
 
 @pytest.mark.parametrize("k", [3, 4, 6])
@@ -58,6 +60,19 @@ def test_a_long_tube_leaves_the_truss_in_one_cascade(spark):
     assert_rows(k_truss(graph_of(spark, links), cascade_every=2), expected)
 
 
+def test_shrinking_from_the_first_pass_on_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(cores, "_FIRST_SHRINK", 1)
+    monkeypatch.setattr(cores, "_SHRINK_EVERY", 2)
+    monkeypatch.setattr(trusses, "_REWRITE_SHARE", 1)
+    rng = random.Random(0)
+    links = {str(n): [pair for pair in combinations(range(24), 2) if rng.random() < n / 150] for n in range(10, 90)}
+    graphs, truths = graphs_of(spark, links), [(name, PlainGraph(rows)) for name, rows in links.items()]
+    expected = [(name, *row) for name, truth in truths for row in truth.cores().items()]
+    assert_rows(core_numbers(graphs, cascade_every=4).drop("degree"), expected)
+    expected = [(name, *edge, support) for name, truth in truths for edge, support in truth.truss(5).items()]
+    assert_rows(k_truss(graphs, 5), expected)
+
+
 def test_triangles_are_chained_by_edges_and_not_by_vertices(small_graphs, no_broadcast):
     assert_rows(triangle_communities(small_graphs), expected_rows(PlainGraph.triangle_communities))
 

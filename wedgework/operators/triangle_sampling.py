@@ -46,14 +46,14 @@ def adaptive_triangle_estimate(
         surprise = math.log(2 ** (attempt + 1) / delta)
         needed = 2 * surprise * (1 + precision) / precision**2
         size = min(_next_size(size, found, needed), population)
-        sample = _forward_wedge_sample(graph, size / max(population, 1), seed + attempt)
-        examined, found = examined + sample.rows, sample.figures["n_closed"]
-        sample.release()
+        n_drawn, closed = _closed_sample(graph, size / max(population, 1), seed + attempt)
+        examined, found = examined + n_drawn, closed.rows
+        closed.release()
         if found > needed or size == population:
             break
 
     # The wedges that were not drawn are all that is unknown, so a full sample leaves no doubt.
-    scale, undrawn = population / max(size, 1), population - sample.rows
+    scale, undrawn = population / max(size, 1), population - n_drawn
     interval = [min(max(n * scale, found), found + undrawn) for n in (found, *_chernoff_limits(found, surprise))]
     return graph.degree_table.frame.agg(
         total(pair_count(F.col("degree"))).alias("n_wedges"),
@@ -80,12 +80,11 @@ def _enough_triangles(graph: Graph, needed: int, seed: int) -> DataFrame:
     size, found = 0, 0
     while True:
         size = min(_next_size(size, found, needed), population)
-        sample = _forward_wedge_sample(graph, size / max(population, 1), seed)
-        found = sample.figures["n_closed"]
+        _, closed = _closed_sample(graph, size / max(population, 1), seed)
+        found = closed.rows
         if found >= needed or size == population:
-            closed = sample.frame.where("closed").withColumnsRenamed({"id": "a", "end_a": "b", "end_b": "c"})
-            return closed.select(*corners_by_id())
-        sample.release()
+            return closed.frame.select(*corners_by_id())
+        closed.release()
 
 
 def _next_size(size: float, found: int, needed: float) -> float:
@@ -102,8 +101,8 @@ def _chernoff_limits(found: int, surprise: float) -> tuple[float, float]:
     return lower, upper
 
 
-def _forward_wedge_sample(graph: Graph, rate: float, seed: int) -> Stored:
-    """Checked forward wedges, each drawn with probability ``rate``, with the figure ``n_closed``."""
+def _closed_sample(graph: Graph, rate: float, seed: int) -> tuple[int, Stored]:
+    """Draw each forward wedge with probability ``rate``. Returns their number, and ``a, b, c`` of the closed ones."""
     quota = unbiased_integer(pair_count(F.size("neighbors")) * rate, seed, "forward quota", "id")
     entries = F.transform("neighbors", lambda end: F.struct(random_bits(seed, "order", "id", end), end.alias("end")))
     lists = graph.forward_lists().frame.withColumn("n_samples", quota).where(F.col("n_samples") > 0)
@@ -112,6 +111,6 @@ def _forward_wedge_sample(graph: Graph, rate: float, seed: int) -> Stored:
     ends = ordered_pair(F.get("pool", "first"), F.get("pool", "second"), ("end_a", "end_b"))
     wedges = draw_places(pools.frame, "pool", ["id"], seed).select("id", *ends)
     checked = check_closure(graph, pools.derive(wedges, pools.figures["n_samples"]))
-    sample = materialize(checked, n_closed=F.count_if("closed"))
+    closed = materialize(checked.where("closed").select("id", "end_a", "end_b").toDF("a", "b", "c"))
     pools.release()
-    return sample
+    return pools.figures["n_samples"], closed

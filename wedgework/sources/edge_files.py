@@ -57,7 +57,10 @@ def parse_edge_lines(lines: DataFrame, sep: str = ",", named: bool = False) -> D
 def sort_out_lines(
     lines: DataFrame, sep: str = ",", named: bool = False, strict: bool = False, simple: bool = False
 ) -> EdgeList:
-    """Parse ``file_path, line`` rows in one pass and separate links, which keep any other columns, from the rest."""
+    """Parse ``file_path, line`` rows in one pass and separate links, which keep any other columns, from the rest.
+
+    The options are those of `load_edge_list`. Simple edges keep no other columns.
+    """
     valid, n_lines = F.col("valid"), F.col("n_lines")
     complaint = F.concat(F.lit(_COMPLAINT), file_name(), F.lit(": '"), "line", F.lit("'"))
     evidence = {name: F.when(~valid, F.col(name)) for name in ("file_path", "line")}

@@ -22,10 +22,13 @@ MIN_LANGUAGE_SCORE = 0.07
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and set ``lang`` to what each text is found to be.
 
-    Texts that are null, have no letter or resemble no learned language go. So all go if none is labelled.
+    Texts that are null, have no letter or resemble no learned language go. A corpus without labels gives nothing
+    to compare with, so there every text with a letter stays as it is.
     """
-    judged = language_id.identify_languages(docs.select(DOCUMENT_COLUMNS), language_id.learn_languages(docs))
-    recognised = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    docs, profiles = docs.select(DOCUMENT_COLUMNS), language_id.learn_languages(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    recognised = language_id.identify_languages(docs, profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return recognised.withColumn("lang", F.col("lang_pred")).select(DOCUMENT_COLUMNS)
 
 

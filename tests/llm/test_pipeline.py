@@ -42,7 +42,7 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "n_rows"),
-    [("language_id", [0]), ("simhash_dedup", [11]), ("suffix_array_dedup", [15]), ("mix_sources", range(2, 14))],
+    [("language_id", [11]), ("simhash_dedup", [11]), ("suffix_array_dedup", [15]), ("mix_sources", range(2, 14))],
 )
 def test_each_stage_takes_odd_rows_without_labels(spark, tmp_path, name, n_rows):
     rows = [(*row, None, None, None) for row in ODD_ROWS]

@@ -55,5 +55,20 @@ def test_recall_is_high_just_above_the_threshold(spark):
     assert found.sum() >= 0.95 * true_links.sum()
 
 
+def test_rounding_the_sketches_neither_loses_nor_invents_a_link(spark):
+    """One large component makes a sketch coarse, and the cosines are a hair above or below the threshold."""
+    rng, n_pairs = np.random.default_rng(2), 100
+    first, aside = rng.normal(size=(2, n_pairs, 256))
+    first += 200 * np.eye(n_pairs, 256)
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= first * (first * aside).sum(axis=1, keepdims=True)
+    cosines = 0.9 + rng.choice([-1e-9, 1e-9], (n_pairs, 1))
+    second = cosines * first + np.sqrt(1 - cosines**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    # The small components of the first of these round to zero, which takes their cosine from 0.97 to 0.89.
+    rounded_apart = [[127.0, *[small] * 4095] for small in (0.49, 1.0)]
+    rows = list(enumerate([*first.tolist(), *second.tolist(), *rounded_apart]))
+    assert_rows(embedding_groups(corpus(spark, rows, SCHEMA)), groups_by_brute_force(rows))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(corpus(spark, [], SCHEMA)).collect() == []

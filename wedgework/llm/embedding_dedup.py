@@ -4,6 +4,9 @@ Equal vectors are merged first. Each distinct vector joins the cells of its few
 neighbours often lie on two sides of a border. The vectors of a cell are compared by blocked matrix products, and
 a large cell is cut into tiles for many tasks. A pair that shares several cells counts in the lowest of them.
 
+What travels to all of a vector's cells is its *sketch*, a byte per component. The vector itself follows only to
+the tiles in which the sketch may have a partner, allowing for the worst that rounding can do, so this loses no link.
+
 Every link is checked in double precision, so there is none below the threshold. A pair is missed only if it
 shares no cell, which more ``probes`` make rarer.
 """
@@ -24,13 +27,16 @@ from wedgework.llm.batches import arrow_column
 from wedgework.llm.corpus import CONTENT_KEY, content_key
 from wedgework.llm.grouping import TILE, local_roots, seat_in_tiles, sides_of, with_groups
 from wedgework.operators.joins import lookup
-from wedgework.storage.scratch import Sized, materialize
+from wedgework.storage.scratch import Sized, Stored, materialize
 
 THRESHOLD = 0.9
 
 _BUCKET = ["cell", "dimensions"]
 # The most components, or cosines with centroids, that are worked on at once.
 _BLOCK_VALUES = 1 << 21
+# The size of the largest component of a sketch, and more than single precision can take from a cosine of two.
+_SKETCH_RANGE = 127
+_SINGLE_PRECISION_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -109,13 +115,25 @@ def _fit_centroids(nodes: Sized, index: CellIndex) -> np.ndarray:
 
 def _compare_within_cells(nodes: Sized, threshold: float, index: CellIndex) -> Sized:
     """``node, n_links, root``: per tile, how many rows a linked node is linked to, and a node of its group."""
-    nearest = arrow_column(partial(_cells, _fit_centroids(nodes, index), index.probes), "array<int>", "embedding")
-    placed = materialize(nodes.frame.select("node", F.size("embedding").alias("dimensions"), nearest.alias("cells")))
+    seats = _seats_with_possible_links(nodes, threshold, index)
+    tiles = seats.frame.join(nodes.frame.drop("first_id"), "node").groupBy(*_BUCKET, *TILE)
+    schema = "node bigint, n_links bigint, root bigint"
+    found = materialize(tiles.applyInArrow(lambda tile: _compare_tile(threshold, tile), schema))
+    seats.release()
+    return found
+
+
+def _seats_with_possible_links(nodes: Sized, threshold: float, index: CellIndex) -> Stored:
+    """Each ``node`` with its ``cells``, once for every tile in which its sketch does not rule out a link."""
+    cells = arrow_column(partial(_cells, _fit_centroids(nodes, index), index.probes), "array<int>", "embedding")
+    sketch, dimensions = arrow_column(_sketches, "binary", "embedding"), F.size("embedding").alias("dimensions")
+    placed = materialize(nodes.frame.select("node", dimensions, cells.alias("cells"), sketch.alias("sketch")))
     members = placed.derive(placed.frame.withColumn("cell", F.explode("cells")), placed.rows * index.probes)
     seats = seat_in_tiles(members, _BUCKET, F.lit(1 / index.page_rows))
-    tiles = seats.join(nodes.frame.drop("first_id"), "node").groupBy(*_BUCKET, *TILE)
-    schema = "node bigint, n_links bigint, root bigint"
-    return materialize(tiles.applyInArrow(lambda tile: _compare_tile(threshold, tile), schema))
+    tiles, schema = seats.groupBy(*_BUCKET, *TILE), seats.drop("sketch").schema
+    possible = materialize(tiles.applyInArrow(lambda tile: _screen_tile(threshold, tile), schema))
+    placed.release()
+    return possible
 
 
 def _cells(centroids: np.ndarray, probes: int, embeddings: pa.ListArray) -> pa.ListArray:
@@ -123,6 +141,13 @@ def _cells(centroids: np.ndarray, probes: int, embeddings: pa.ListArray) -> pa.L
     return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
 
 
+def _sketches(embeddings: pa.ListArray) -> pa.Array:
+    lengths = embeddings.value_lengths().to_numpy()
+    matrix = _matrix(embeddings, lengths.max())
+    rounded = np.rint(_SKETCH_RANGE * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+    return pa.array([row[:length].tobytes() for row, length in zip(rounded, lengths)], pa.binary())
+
+
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     nearest, step = np.empty((len(points), count), np.int32), _BLOCK_VALUES // max(len(centroids), 1) + 1
     for first in range(0, len(points), step):
@@ -131,24 +156,39 @@ def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarra
     return nearest
 
 
+def _screen_tile(threshold: float, tile: pa.Table) -> pa.Table:
+    """Rounding moves each component by a half at most. That bounds the angle between a vector and its sketch."""
+    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.int8).reshape(len(tile), -1).astype(np.float32)
+    angles = np.arcsin(np.minimum(math.sqrt(sketches.shape[1]) / 2 / np.linalg.norm(sketches, axis=1), 1))
+    first, second = _close_pairs(tile, sketches, threshold - 2 * angles.max() - _SINGLE_PRECISION_SLACK)
+    stays = np.zeros(len(tile), bool)
+    stays[first] = stays[second] = True
+    return tile.drop_columns("sketch").filter(stays)
+
+
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    low, high, linked = sides_of(tile)
     matrix = _matrix(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
+    first, second = _close_pairs(tile, matrix, threshold)
+    node, copies, n_links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    np.add.at(n_links, first, copies[second])
+    np.add.at(n_links, second, copies[first])
+    result = pa.table({"node": node, "n_links": n_links, "root": node[local_roots(first, second, len(tile))]})
+    return result.filter(n_links > 0)
+
+
+def _close_pairs(tile: pa.Table, matrix: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of ``matrix`` that reach ``least_cosine``, meet in this tile and share no lower cell."""
+    low, high, close = sides_of(tile)
     norms = np.linalg.norm(matrix, axis=1)
-    linked &= matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= threshold
-    first, second = np.nonzero(linked)
+    close &= matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= least_cosine
+    first, second = np.nonzero(close)
     first, second = low[first], high[second]
 
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     for lower_cell in np.where(cells < tile["cell"][0].as_py(), cells, -1).T:
         counts_here = (cells[second] != lower_cell[first, None]).all(axis=1)
         first, second = first[counts_here], second[counts_here]
-
-    node, copies, n_links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(n_links, first, copies[second])
-    np.add.at(n_links, second, copies[first])
-    result = pa.table({"node": node, "n_links": n_links, "root": node[local_roots(first, second, len(tile))]})
-    return result.filter(n_links > 0)
+    return first, second
 
 
 def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:

@@ -1,13 +1,14 @@
 """Encoding batches of text with a tokenizer of the ``tokenizers`` library, each distinct word once.
 
-A plain byte-level BPE always starts a new token at the last white space before a word. So a text can be cut
-there, and its ids are those of its words. Most words of a corpus recur, and looking one up is far cheaper than
-encoding it. Any other kind of tokenizer gets the texts whole.
+A plain byte-level BPE always starts a new token at the last white space before a word, and at punctuation that
+follows a letter. So a text can be cut there, and its ids are those of its words. Most words of a corpus recur,
+and looking one up is far cheaper than encoding it. Any other kind of tokenizer gets the texts whole.
 """
 
 from __future__ import annotations
 
 import json
+import string
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -21,6 +22,7 @@ from wedgework.llm.batches import id_lists, offsets_of
 _ASCII_SPACE = b" \t\n\v\f\r"
 # In UTF-8, all other white space begins with one of these bytes.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_PUNCTUATION = b"!,.:;?"
 
 # A task forgets the words that it has seen once they and their ids take this many bytes.
 _MEMORY_BYTES = 64 << 20
@@ -36,6 +38,9 @@ class WordEncoder:
         self._definition, self._by_word = definition, _splits_at_words(spec)
         self._is_space = np.isin(np.arange(256), list(_ASCII_SPACE))
         self._starts_word = ~np.isin(np.arange(256), list(_ASCII_SPACE + _SPACE_LEADS + added_leads))
+        in_added = set("".join(token["content"] for token in spec["added_tokens"]).encode())
+        self._ends_word = np.isin(np.arange(256), list(set(_PUNCTUATION) - in_added))
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
         self._forget()
 
     @classmethod
@@ -68,9 +73,12 @@ class WordEncoder:
         self._words, self._word_ids = pa.array([], pa.large_binary()), id_lists([])
 
     def _cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Marks the white space that stands right before a word, within the strings that begin at ``starts``."""
-        is_cut, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] <= max(_ASCII_SPACE))
-        is_cut[spaces] = self._is_space[data[spaces]] & self._starts_word[data[spaces + 1]]
+        """Marks white space before a word and punctuation after one, within the strings that begin at ``starts``."""
+        is_cut, places = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] <= max(_PUNCTUATION))
+        signs = data[places]
+        is_cut[places] = self._is_space[signs] & self._starts_word[data[1:][places]]
+        marks = places[self._ends_word[signs] & (places > 0)]
+        is_cut[marks] = self._is_letter[data[marks - 1]]
         is_cut[starts - 1] = False
         return is_cut
 

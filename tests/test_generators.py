@@ -80,6 +80,15 @@ def test_preferential_attachment_has_a_power_law_tail(spark, m):
         assert (degrees >= k).mean() == pytest.approx(m * (m + 1) / (k * (k + 1)), abs=0.015)
 
 
+def test_a_filter_on_the_edges_does_not_copy_the_chain_of_draws(spark):
+    def n_draws(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("xxhash64")
+
+    edges = generators.preferential_attachment(generators.graph_request(spark, "barabasi", 500, edges_per_step=3))
+    assert n_draws(edges.where("src < 10")) == n_draws(edges)
+    assert_rows(edges.where("src < 10"), [edge for edge in edges.collect() if edge.src < 10])
+
+
 @pytest.mark.parametrize("spec", [("erdos_renyi", 900, 0.01, None), ("barabasi", 900, None, 3)])
 def test_a_graph_depends_only_on_its_own_request(spark, spec):
     alone = generators.generate_graphs(frame(spark, [(1, *spec)], SPEC_SCHEMA)).drop("spec_id")

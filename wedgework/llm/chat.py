@@ -27,6 +27,7 @@ TURNS_PER_PART = 256
 _STARTS = ("message", "edit", "regenerate")
 _DELTA, _DELETE = "delta", "delete"
 _PART = ["conv_id", "part"]
+_MESSAGE = [*_PART, "turn", "message_id"]
 _LAST_TURN = 2**63 - 1
 
 
@@ -102,21 +103,26 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     An event that is delivered twice counts once, and one of a null or unknown kind not at all. Events with a null
     ``seq`` come first; at equal ``seq`` deltas come last and the rest is ordered by kind and text. Null texts are
     empty. The role is the last that an event names, or empty. Null is an id like any other.
+
+    Only the events of a message's last version are gathered in memory, however long its history is.
     """
     is_delta = F.col("kind") == _DELTA
     event = F.struct("seq", is_delta.alias("is_delta"), "kind", F.coalesce("text", F.lit("")).alias("text"), "role")
     known = events.where(F.col("kind").isin(*_STARTS, _DELTA, _DELETE))
     part = part_of("turn", turns_per_part).alias("part")
     parted = known.select("conv_id", part, "turn", "message_id", event.alias("event")).repartition(*_PART)
-    logs = parted.groupBy(*_PART, "turn", "message_id").agg(F.sort_array(F.collect_set("event")).alias("log"))
 
-    # The last event that is no delta overrides all before it.
-    last_start = F.array_max(F.transform("log", lambda each, at: F.when(each.is_delta, 1).otherwise(at + 1)))
-    current = logs.withColumn("current", F.slice("log", last_start, F.size("log")))
-    return current.where(F.col("current")[0].kind != _DELETE).select(
+    # An event that is no delta overrides all before it. The sort that tells which those are can spill.
+    newer = Window.partitionBy(*_MESSAGE).orderBy(F.desc("event")).rowsBetween(Window.unboundedPreceding, -1)
+    marked = parted.withColumn("stands", F.count_if(~F.col("event.is_delta")).over(newer) == 0)
+    messages = marked.groupBy(*_MESSAGE).agg(
+        F.sort_array(F.collect_set(F.when(F.col("stands"), F.col("event")))).alias("current"),
+        F.max(F.when(F.col("event.role").isNotNull(), F.col("event"))).alias("last_with_role"),
+    )
+    return messages.where(F.col("current")[0].kind != _DELETE).select(
         *_PART,
         "turn",
-        F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit("")).alias("role"),
+        F.coalesce("last_with_role.role", F.lit("")).alias("role"),
         F.array_join("current.text", "").alias("text"),
     )
 

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from tests.helpers import assert_rows
 from tests.llm.corpora import corpus, smallest_reachable
@@ -23,6 +24,16 @@ def groups_by_brute_force(rows):
     return [(own, n, first, own == first) for own, n, first in zip(ids, n_links, smallest_reachable(ids, links))]
 
 
+def links_by_brute_force(points):
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    return np.concatenate([(block @ units.T >= 0.9).sum(axis=1) - 1 for block in np.array_split(units, 100)])
+
+
+def groups_of(spark, points):
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)})
+    return embedding_groups(spark.createDataFrame(table)).toArrow().sort_by("vec_id")
+
+
 def test_odd_vectors_match_brute_force(spark):
     vectors = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     vectors += [[1.0, 0.0], [1.0, -0.0], [1e200, 1e199], [1e-200, 0.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
@@ -40,6 +51,31 @@ def test_a_large_group_is_counted_once_across_cells_and_tiles(spark, no_broadcas
     assert_rows(embedding_groups(corpus(spark, rows, SCHEMA), index=index), groups_by_brute_force(rows))
 
 
+def test_a_dense_third_of_the_table_keeps_every_link(spark):
+    rng, n_dense = np.random.default_rng(3), 15_000
+    points = np.vstack([1 + 0.1 * rng.normal(size=(n_dense, 64)), rng.normal(size=(2 * n_dense, 64))])
+    groups = groups_of(spark, points)
+    found, true_links = groups["n_links"].to_numpy(), links_by_brute_force(points)
+    assert (found == true_links).all(), f"{found.sum() // 2} of {true_links.sum() // 2} links"
+    assert groups["component_id"].to_pylist() == [0] * n_dense + list(range(n_dense, len(points)))
+
+
+def test_pairs_that_share_no_cell_are_linked_once(spark):
+    """Tight groups lie deep in their cells, and the scattered vectors have partners across the borders."""
+    rng = np.random.default_rng(4)
+    tight = np.repeat(rng.normal(size=(10, 5)), 15, axis=0) + 0.02 * rng.normal(size=(150, 5))
+    rows = list(enumerate([*tight.tolist(), *rng.normal(size=(200, 5)).tolist(), *rng.normal(size=(50, 3)).tolist()]))
+    index = CellIndex(probes=1, cell_rows=20, page_rows=30, sweep_rows=50)
+    assert_rows(embedding_groups(corpus(spark, rows, SCHEMA), index=index), groups_by_brute_force(rows))
+
+
+def test_no_link_is_missed_among_unclustered_vectors(spark):
+    first, noise = np.random.default_rng(5).normal(size=(2, 12_000, 64))
+    points = np.vstack([first, first + 0.46 * noise])
+    found, true_links = groups_of(spark, points)["n_links"].to_numpy(), links_by_brute_force(points)
+    assert (found == true_links).all(), f"{found.sum() // 2} of {true_links.sum() // 2} links"
+
+
 def test_recall_is_high_just_above_the_threshold(spark):
     rng, n_pairs = np.random.default_rng(1), 3000
     first, aside = rng.normal(size=(2, n_pairs, 64))

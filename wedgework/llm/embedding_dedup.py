@@ -1,21 +1,27 @@
 """Near-duplicate detection among embeddings, by spherical k-means cells.
 
-Equal vectors are merged first. Each distinct vector joins the cells of its few nearest centroids, because near
-neighbours often lie on two sides of a border. The vectors of a cell are compared by blocked matrix products, and
-a large cell is cut into tiles for many tasks. A pair that shares several cells counts in the lowest of them.
+Equal vectors are merged first. Each distinct vector joins the cell of its nearest centroid and those whose border is
+within half a link's length, so that two linked vectors share a cell. The vectors of a cell are compared by blocked
+matrix products, and a large cell is cut into tiles for many tasks. A pair that shares several cells counts in the
+lowest of them.
+
+A vector that is near more than ``probes`` cells joins only the nearest, and meets all other vectors in the *sweep*,
+a last cell that holds every vector. The others are *settled*, and two of those are not compared there.
 
 What travels to all of a vector's cells is its *sketch*, a byte per component. The vector itself follows only to
 the tiles in which the sketch may have a partner, allowing for the worst that rounding can do, so this loses no link.
 
-Every link is checked in double precision, so there is none below the threshold. A pair is missed only if it
-shares no cell, which more ``probes`` make rarer.
+Every link is checked in double precision, so there is none below the threshold, and none is missed. The sweep takes
+time in the number of unsettled vectors times that of all, which is quadratic unless the vectors form tight clusters.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +31,19 @@ from pyspark.sql import functions as F
 from wedgework.functions.draws import uniform
 from wedgework.llm.batches import arrow_column
 from wedgework.llm.corpus import CONTENT_KEY, content_key
-from wedgework.llm.grouping import TILE, local_roots, seat_in_tiles, sides_of, with_groups
+from wedgework.llm.grouping import TILE, local_roots, seat_in_tiles, with_groups
 from wedgework.operators.joins import lookup
 from wedgework.storage.scratch import Sized, Stored, materialize
 
 THRESHOLD = 0.9
 
 _BUCKET = ["cell", "dimensions"]
-# The most components, or cosines with centroids, that are worked on at once.
+# The sweep is numbered above all cells, so it counts only the pairs that share none.
+_SWEEP = (1 << 31) - 1
+_NO_CELL = -1
+# The most components, or cosines with centroids, that are worked on at once, and the side of a block of pairs.
 _BLOCK_VALUES = 1 << 21
+_BLOCK_ROWS = 512
 # The size of the largest component of a sketch, and more than single precision can take from a cosine of two.
 _SKETCH_RANGE = 127
 _SINGLE_PRECISION_SLACK = 1e-3
@@ -41,11 +51,12 @@ _SINGLE_PRECISION_SLACK = 1e-3
 
 @dataclass(frozen=True)
 class CellIndex:
-    """How vectors are put into cells.
+    """How vectors are put into cells. This decides the cost and has no effect on the result.
 
     There are as many cells, up to ``max_cells``, as give each about ``cell_rows`` members. Their centroids are
     fitted in ``iterations`` steps on ``sample_per_cell`` distinct vectors per cell, or as many as have
-    ``sample_values`` components in all. Every vector is then placed, and a cell is compared in pages of ``page_rows``.
+    ``sample_values`` components in all, and those close enough to be linked become one. Every vector is then placed,
+    a cell is compared in pages of ``page_rows``, and the sweep in pages of ``sweep_rows``, or fewer of long vectors.
     """
 
     probes: int = 5
@@ -56,6 +67,7 @@ class CellIndex:
     sample_values: int = 1 << 24
     iterations: int = 10
     seed: int = 0
+    sweep_rows: int = 8192
 
 
 def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, index: CellIndex = CellIndex()) -> DataFrame:
@@ -113,6 +125,15 @@ def _fit_centroids(nodes: Sized, index: CellIndex) -> np.ndarray:
     return spherical_k_means(points, n_cells, index.iterations)
 
 
+def _spaced(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """Drop each centroid that is linked to an earlier one that stays, so that no border cuts a dense group."""
+    stays = np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if stays[number]:
+            stays[number + 1 :] &= centroids[number + 1 :] @ centroid < threshold
+    return centroids[stays]
+
+
 def _compare_within_cells(nodes: Sized, threshold: float, index: CellIndex) -> Sized:
     """``node, n_links, root``: per tile, how many rows a linked node is linked to, and a node of its group."""
     seats = _seats_with_possible_links(nodes, threshold, index)
@@ -125,20 +146,41 @@ def _compare_within_cells(nodes: Sized, threshold: float, index: CellIndex) -> S
 
 def _seats_with_possible_links(nodes: Sized, threshold: float, index: CellIndex) -> Stored:
     """Each ``node`` with its ``cells``, once for every tile in which its sketch does not rule out a link."""
-    cells = arrow_column(partial(_cells, _fit_centroids(nodes, index), index.probes), "array<int>", "embedding")
+    place = partial(_places, _spaced(_fit_centroids(nodes, index), threshold), threshold, index.probes)
+    places = arrow_column(place, "struct<cells: array<int>, settled: boolean>", "embedding").alias("place")
     sketch, dimensions = arrow_column(_sketches, "binary", "embedding"), F.size("embedding").alias("dimensions")
-    placed = materialize(nodes.frame.select("node", dimensions, cells.alias("cells"), sketch.alias("sketch")))
-    members = placed.derive(placed.frame.withColumn("cell", F.explode("cells")), placed.rows * index.probes)
-    seats = seat_in_tiles(members, _BUCKET, F.lit(1 / index.page_rows))
+    described = nodes.frame.select("node", dimensions, places, sketch.alias("sketch"))
+    placed = materialize(described.select("*", "place.*").drop("place"))
+
+    cell = F.explode(F.array_append(F.array_remove("cells", _NO_CELL), _SWEEP))
+    members = placed.derive(placed.frame.withColumn("cell", cell), placed.rows * (index.probes + 1))
+    in_sweep, cell_load = F.col("cell") == _SWEEP, F.lit(1 / index.page_rows)
+    sweep_load = F.greatest(F.lit(1 / index.sweep_rows), F.least(F.col("dimensions") / _BLOCK_VALUES, cell_load))
+    load = F.when(in_sweep, sweep_load).otherwise(cell_load)
+    seats = seat_in_tiles(members, _BUCKET, load, in_sweep & F.col("settled")).drop("settled")
     tiles, schema = seats.groupBy(*_BUCKET, *TILE), seats.drop("sketch").schema
     possible = materialize(tiles.applyInArrow(lambda tile: _screen_tile(threshold, tile), schema))
     placed.release()
     return possible
 
 
-def _cells(centroids: np.ndarray, probes: int, embeddings: pa.ListArray) -> pa.ListArray:
-    cells = _nearest(_directions(embeddings, centroids.shape[1]), centroids, min(probes, len(centroids)))
-    return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
+def _places(centroids: np.ndarray, threshold: float, probes: int, embeddings: pa.ListArray) -> pa.StructArray:
+    """The nearest ``cells`` within a vector's reach, filled up with `_NO_CELL`. It is ``settled`` if they are all.
+
+    Linked unit vectors on two sides of a border are ``2 * reach`` apart at most, so one is within ``reach`` of it.
+    """
+    points, reach = _directions(embeddings, centroids.shape[1]), math.sqrt((1 - threshold) / 2)
+    count, step = min(probes, len(centroids)), _BLOCK_VALUES // len(centroids) + 1
+    cells, settled = np.empty((len(points), count), np.int32), np.empty(len(points), bool)
+    for first in range(0, len(points), step):
+        cosines = points[first : first + step] @ centroids.T
+        gaps = np.sqrt(2 + _SINGLE_PRECISION_SLACK - 2 * centroids[cosines.argmax(axis=1)] @ centroids.T)
+        near = cosines.max(axis=1, keepdims=True) - cosines <= reach * gaps + _SINGLE_PRECISION_SLACK
+        nearest = np.argpartition(np.where(near, cosines, -np.inf), -count, axis=1)[:, -count:]
+        cells[first : first + step] = np.where(np.take_along_axis(near, nearest, axis=1), nearest, _NO_CELL)
+        settled[first : first + step] = near.sum(axis=1) <= count
+    lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1) * count, cells.ravel())
+    return pa.StructArray.from_arrays([lists, pa.array(settled)], ["cells", "settled"])
 
 
 def _sketches(embeddings: pa.ListArray) -> pa.Array:
@@ -160,35 +202,43 @@ def _screen_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """Rounding moves each component by a half at most. That bounds the angle between a vector and its sketch."""
     sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.int8).reshape(len(tile), -1).astype(np.float32)
     angles = np.arcsin(np.minimum(math.sqrt(sketches.shape[1]) / 2 / np.linalg.norm(sketches, axis=1), 1))
-    first, second = _close_pairs(tile, sketches, threshold - 2 * angles.max() - _SINGLE_PRECISION_SLACK)
     stays = np.zeros(len(tile), bool)
-    stays[first] = stays[second] = True
+    for low, high, close in _close_blocks(tile, sketches, threshold - 2 * angles.max() - _SINGLE_PRECISION_SLACK):
+        stays[low[close.any(axis=1)]] = stays[high[close.any(axis=0)]] = True
     return tile.drop_columns("sketch").filter(stays)
 
 
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     matrix = _matrix(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
-    first, second = _close_pairs(tile, matrix, threshold)
-    node, copies, n_links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(n_links, first, copies[second])
-    np.add.at(n_links, second, copies[first])
-    result = pa.table({"node": node, "n_links": n_links, "root": node[local_roots(first, second, len(tile))]})
-    return result.filter(n_links > 0)
-
-
-def _close_pairs(tile: pa.Table, matrix: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows of ``matrix`` that reach ``least_cosine``, meet in this tile and share no lower cell."""
-    low, high, close = sides_of(tile)
-    norms = np.linalg.norm(matrix, axis=1)
-    close &= matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= least_cosine
-    first, second = np.nonzero(close)
-    first, second = low[first], high[second]
-
+    node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for low, high, close in _close_blocks(tile, matrix, threshold):
+        n_links[low] += close @ copies[high]
+        n_links[high] += copies[low] @ close
+        first, second = np.nonzero(close & (roots[low, None] != roots[high]))
+        roots = local_roots(roots[low[first]], roots[high[second]], len(tile))[roots]
+    return pa.table({"node": node, "n_links": n_links, "root": node[roots]}).filter(n_links > 0)
+
+
+def _close_blocks(tile: pa.Table, matrix: np.ndarray, least_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Block by block, two lists of rows and which of their pairs reach ``least_cosine`` and count in this tile."""
+    cell, low_page, high_page = (tile[name][0].as_py() for name in ("cell", *TILE))
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for lower_cell in np.where(cells < tile["cell"][0].as_py(), cells, -1).T:
-        counts_here = (cells[second] != lower_cell[first, None]).all(axis=1)
-        first, second = first[counts_here], second[counts_here]
-    return first, second
+    is_lower, norms = (cells != _NO_CELL) & (cells < cell), np.linalg.norm(matrix, axis=1)
+    sides = (np.flatnonzero(tile["page"].to_numpy() == page) for page in (low_page, high_page))
+    for low, high in product(*(np.split(side, range(_BLOCK_ROWS, len(side), _BLOCK_ROWS)) for side in sides)):
+        if low_page == high_page and low[0] > high[0]:
+            continue
+        close = matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= least_cosine
+        if low_page == high_page:
+            close &= low[:, None] < high
+        in_low, in_high = close.any(axis=1), close.any(axis=0)
+        low, high, close = low[in_low], high[in_high], close[in_low].compress(in_high, axis=1)
+        for own, lower in zip(cells[low].T, is_lower[low].T):
+            for other in cells[high].T.copy():
+                close[lower] &= own[lower, None] != other
+        if close.any():
+            yield low, high, close
 
 
 def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:

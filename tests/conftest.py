@@ -37,7 +37,7 @@ def larger_dir(data_dir):
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Makes small inputs take the paths of huge ones: shuffled joins, salted keys and Bloom filters."""
+    """Makes small inputs take the paths of huge ones: shuffled joins and salted keys."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_KEY_ROWS: "4"}
     for name, value in settings.items():
         spark.conf.set(name, value)

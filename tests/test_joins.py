@@ -3,7 +3,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, executed_plan, graph_of, largest_task_share, star
+from tests.helpers import assert_rows, cost_of, executed_plan, graph_of, largest_task_share, star
 from wedgework.operators import joins
 from wedgework.operators.ranges import spread_range, spread_tiles
 from wedgework.storage.scratch import Sized, measure
@@ -61,12 +61,28 @@ def test_the_limit_of_the_session_is_the_budget_unless_another_is_set(spark, no_
         spark.conf.unset(joins.BROADCAST_BYTES)
 
 
-def test_prefilter_keeps_all_wanted_keys_and_few_others(spark):
+def test_narrowing_keeps_the_wanted_keys_without_a_shuffle(spark):
     table = measure(spark.range(100_000))
     wanted = measure(spark.range(0, 100_000, 100).selectExpr("CAST(id AS INT) AS id"))
-    kept = {row.id for row in joins.prefilter(table, wanted, ["id"]).frame.collect()}
-    assert kept >= set(range(0, 100_000, 100))
-    assert len(kept) < 8000
+    kept = joins.narrowed(table, wanted, ["id"]).frame
+    assert cost_of(kept).shuffled_bytes == 0
+    assert_rows(kept, wanted.frame.collect())
+
+
+def test_hashes_beyond_the_budget_are_not_broadcast(spark):
+    table = Sized(spark.range(10), rows=10**12)
+    assert joins.narrowed(table, Sized(spark.range(5), rows=10**9), ["id"]) is table
+
+
+def test_wide_rows_look_up_a_large_table_without_shuffling_it(spark, no_broadcast):
+    rows = measure(spark.range(0, 200_000, 400).selectExpr("id", "repeat('x', 500) AS note"))
+    table = measure(spark.range(200_000).selectExpr("id", "xxhash64(id) AS value"))
+    plain = joins.lookup(rows, table, ["id"], "left")
+    plain_cost = cost_of(plain)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
+    narrowed = joins.lookup(rows, table, ["id"], "left")
+    assert cost_of(narrowed).shuffled_bytes < plain_cost.shuffled_bytes / 20
+    assert_rows(narrowed, plain.collect())
 
 
 def test_spread_range_counts_every_range_once(spark):

@@ -13,7 +13,7 @@ from wedgework.functions.columns import ordered_pair, other_columns, total
 from wedgework.functions.wedges import DEFAULT_BINNING, Binning, pair_count
 from wedgework.operators.degrees import degrees, wedges_per_bin, with_degree_bin
 from wedgework.operators.edges import simplify, symmetrize
-from wedgework.operators.joins import hot_key_rows, hot_keys, prefilter, sampled_hot_keys, should_broadcast, sized_join
+from wedgework.operators.joins import hot_key_rows, hot_keys, narrowed, sampled_hot_keys, should_broadcast, sized_join
 from wedgework.storage.scratch import Sized, Stored, materialize, measure
 
 
@@ -151,7 +151,7 @@ class Graph:
         on = [*self.by, "id"]
         arcs = self.edge_table.derive(self.arcs if among is None else among, 2 * self.edge_table.rows)
         if not should_broadcast(table):
-            arcs = prefilter(arcs, table, on)
+            arcs = narrowed(arcs, table, on)
         return sized_join(arcs.frame, table, on, hot=partial(self.hubs, "id"), unique=unique)
 
     def join_edges(

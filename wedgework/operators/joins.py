@@ -6,6 +6,7 @@ table is shuffled, and then each hot key is salted so that its rows are spread o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -31,12 +32,8 @@ _SAMPLED_ROWS_PER_PIECE = 100
 # A hash table cannot spill, so it replaces a sort only while each task's part is at most this large.
 HASH_TABLE_BYTES = 64 << 20
 
-# The Bloom filter has at most this many 64-bit words. At full capacity it passes about 4% of other keys.
-_FILTER_WORDS = 1 << 21
-_FILTER_KEYS_PER_WORD = 8
-_FILTER_BITS_PER_KEY = 4
-# Filtering pays once the table is this many times as long as the list of wanted keys.
-_FILTER_RATIO = 4
+# A semi-join ahead of a join pays once the table is this many times as long as the list of wanted keys.
+_NARROWING_GAIN = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -54,7 +51,7 @@ def should_broadcast(table: Sized, n_lookups: int | None = None) -> bool:
 def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes to broadcast. A session that sets only Spark's own threshold is held to that one."""
     if spark.conf.get(BROADCAST_BYTES, None) is None and spark.conf.get(_SPARK_BROADCAST_BYTES, None) is not None:
-        return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return _size_in_bytes(spark.conf.get(_SPARK_BROADCAST_BYTES))
     return _setting(spark, BROADCAST_BYTES)
 
 
@@ -121,7 +118,7 @@ def sized_join(
 def lookup(rows: Sized, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """`sized_join` for rows that are cheap to read again and whose hot keys are not known beforehand."""
     if not should_broadcast(table, rows.rows):
-        table = prefilter(table, rows, on)
+        table = narrowed(table, rows, on)
     return sized_join(rows.frame, table, on, how, n_rows=rows.rows, hot=partial(sampled_hot_keys, rows, on))
 
 
@@ -129,7 +126,7 @@ def having_keys(rows: Sized, keys: Sized) -> DataFrame:
     """The rows of a large stored table that match one of the distinct rows of ``keys`` in all its columns."""
     on = keys.frame.columns
     if not should_broadcast(keys, rows.rows):
-        rows = prefilter(rows, keys, on)
+        rows = narrowed(rows, keys, on)
     return lookup(rows, keys, on, "left_semi")
 
 
@@ -141,30 +138,23 @@ def clustered_by(rows: Sized, keys: Sequence[str]) -> DataFrame:
     return _one_salt(rows.frame, hot, "_salt").repartition(n_tasks, *keys, "_salt").drop("_salt")
 
 
-def prefilter_pays(n_rows: int, n_wanted: int) -> bool:
-    """Whether `prefilter` would thin a table of ``n_rows`` for ``n_wanted`` keys."""
-    return n_wanted <= _FILTER_WORDS * _FILTER_KEYS_PER_WORD and n_rows >= _FILTER_RATIO * n_wanted
+def narrowing_pays(table: Sized, n_wanted: int) -> bool:
+    """Whether ``n_wanted`` keys are few beside the table, and their hashes fit the broadcast budget."""
+    hashes = Sized(table.frame.sparkSession.range(0), n_wanted)
+    return table.rows >= _NARROWING_GAIN * n_wanted and should_broadcast(hashes)
 
 
-def prefilter(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:
-    """Drop, without a shuffle, most rows of ``table`` whose key is not in ``wanted``; keep all others.
+def narrowed(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:
+    """The rows of ``table`` whose key has the 64-bit hash of a key in ``wanted``, or all rows if that does not pay.
 
-    This spares a join the shuffle of a huge table when the other side is small but beyond the broadcast
-    budget. The wanted keys are broadcast as a Bloom filter of bounded size. Spark's own runtime filter does not
-    serve here: it wants a selective predicate on the small side, and filters each column of a key on its own.
+    This semi-join spares a later join the shuffle of a huge table when the other side is too wide to broadcast, or
+    is the outer side.
     """
-    if not prefilter_pays(table.rows, wanted.rows):
+    if not narrowing_pays(table, wanted.rows):
         return table
     digest = F.xxhash64(*(F.col(name).cast(table.frame.schema[name].dataType) for name in on))
-    word = F.pmod(F.shiftright(digest, 6 * _FILTER_BITS_PER_KEY), wanted.rows // _FILTER_KEYS_PER_WORD + 1)
-    mask = reduce(Column.bitwiseOR, (_bit(F.shiftright(digest, 6 * i)) for i in range(_FILTER_BITS_PER_KEY)))
-    words = wanted.frame.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return table.derive(table.frame.join(F.broadcast(words), may_match, "left_semi"))
-
-
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+    hashes = F.broadcast(wanted.frame.select(digest.alias("_wanted")))
+    return table.derive(table.frame.join(hashes, digest == F.col("_wanted"), "left_semi"))
 
 
 def _one_salt(rows: DataFrame, hot: Sequence[DataFrame], salt: str) -> DataFrame:
@@ -194,3 +184,9 @@ def _with_salts(frame: DataFrame, hot: Sequence[DataFrame]) -> DataFrame:
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+def _size_in_bytes(size: str) -> int:
+    """Read a size as Spark's settings spell it, such as ``-1``, ``256k`` or ``10MB``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -27,7 +27,7 @@ from wedgework.llm.batches import arrow_column
 from wedgework.llm.corpus import CONTENT_KEY, DOC_KEY, content_key, keyed, one_row_each, utf8
 from wedgework.llm.grouping import TILE, local_roots, seat_in_tiles, sides_of, with_groups
 from wedgework.llm.shingles import run_hashes, word_hashes
-from wedgework.operators.joins import lookup, prefilter
+from wedgework.operators.joins import lookup, narrowed
 from wedgework.storage.scratch import Sized, Stored, materialize
 
 THRESHOLD = 0.8
@@ -153,7 +153,7 @@ def _members_of_shared_buckets(nodes: Sized, hasher: MinHasher) -> Stored:
     buckets = members.groupBy("bucket").agg(F.min_by("node", "doc_rank").alias("pivot"), F.count("*").alias("n"))
     shared = materialize(buckets.where("n > 1").drop("n"))
     each = Sized(members.select("bucket", "node"), nodes.rows * hasher.n_bands)
-    return materialize(lookup(prefilter(each, shared, ["bucket"]), shared, ["bucket"]))
+    return materialize(lookup(narrowed(each, shared, ["bucket"]), shared, ["bucket"]))
 
 
 @dataclass(frozen=True)
@@ -203,7 +203,7 @@ class _Verifier:
 
     def _texts_of(self, wanted: DataFrame) -> Stored:
         keys = materialize(self.nodes.frame.join(wanted.select("node").distinct(), "node").select("node", *DOC_KEY))
-        documents = prefilter(self.documents, keys, DOC_KEY).frame
+        documents = narrowed(self.documents, keys, DOC_KEY).frame
         return materialize(one_row_each(documents).join(keys.frame, DOC_KEY).select("node", "text"))
 
 

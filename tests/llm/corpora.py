@@ -12,7 +12,8 @@ CORPUS = "doc_id bigint, text string"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "doc node label key mask block cell cut spans seed share ids chunk score matches labels scan verdict count "
-    "doc_rank doc_digest content_a repeat part offset shard start n_tokens probability n_links component_id a.b"
+    "doc_rank doc_digest content_a repeat part offset shard start n_tokens probability n_links component_id a.b "
+    "holder digest witness serial place segment signature rank audit topic profile sketch"
 ).split()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wedgework.llm import (
     byte_bpe,
     embedding_dedup,
+    exact_dedup,
     language_id,
     license_scan,
     mixing,
@@ -125,6 +126,23 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+EXACT_COPIES_SQL = """
+WITH lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(text) AS text_sha256
+FROM lowered WINDOW copies AS (PARTITION BY text)
+"""
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document its group of texts that are equal but for the case of A-Z, of which the last one stays."""
+    docs = read_table(spark, data_dir, "documents")
+    return exact_dedup.exact_duplicates(docs, exact_dedup.ascii_lower, keep_largest=True)
+
+
 def standard_vocabulary() -> byte_bpe.ByteVocabulary:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return byte_bpe.ByteVocabulary.from_file(byte_bpe.tokenizer_file(RANKS_FILE))

@@ -1,7 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.helpers import cost_of
 from wedgework.operators.joins import MIN_HOT_KEY_ROWS
 from wedgework.session import session_builder
 
@@ -51,3 +53,20 @@ def no_coalescing(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def record_costs(monkeypatch):
+    """Once called, gathers the `Cost` of every table that is written."""
+
+    def start():
+        costs, write = [], DataFrameWriter.parquet
+
+        def measured_write(writer, *args, **options):
+            costs.append(cost_of(writer._df))
+            write(writer, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+        return costs
+
+    return start

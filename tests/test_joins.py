@@ -77,11 +77,13 @@ def test_hashes_beyond_the_budget_are_not_broadcast(spark):
 def test_wide_rows_look_up_a_large_table_without_shuffling_it(spark, no_broadcast):
     rows = measure(spark.range(0, 200_000, 400).selectExpr("id", "repeat('x', 500) AS note"))
     table = measure(spark.range(200_000).selectExpr("id", "xxhash64(id) AS value"))
-    plain = joins.lookup(rows, table, ["id"], "left")
-    plain_cost = cost_of(plain)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
     narrowed = joins.lookup(rows, table, ["id"], "left")
-    assert cost_of(narrowed).shuffled_bytes < plain_cost.shuffled_bytes / 20
+    spark.conf.set(joins.KEY_HASH_BYTES, "3999")
+    try:
+        plain = joins.lookup(rows, table, ["id"], "left")
+    finally:
+        spark.conf.unset(joins.KEY_HASH_BYTES)
+    assert cost_of(narrowed).shuffled_bytes < cost_of(plain).shuffled_bytes / 20
     assert_rows(narrowed, plain.collect())
 
 

@@ -17,9 +17,10 @@ from pyspark.sql.types import AtomicType, FractionalType
 from wedgework.storage.scratch import Sized, materialize
 
 BROADCAST_BYTES = "spark.wedgework.broadcastBytes"
+KEY_HASH_BYTES = "spark.wedgework.keyHashBytes"
 MIN_HOT_KEY_ROWS = "spark.wedgework.minHotKeyRows"
 _SPARK_BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_KEY_ROWS: 1000}
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, KEY_HASH_BYTES: 32 << 20, MIN_HOT_KEY_ROWS: 1000}
 
 # A broadcast is built by one thread, which is quick for up to this many rows.
 _CHEAP_BROADCAST_ROWS = 500_000
@@ -34,6 +35,7 @@ HASH_TABLE_BYTES = 64 << 20
 
 # A semi-join ahead of a join pays once the table is this many times as long as the list of wanted keys.
 _NARROWING_GAIN = 4
+_HASH_BYTES = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -139,9 +141,9 @@ def clustered_by(rows: Sized, keys: Sequence[str]) -> DataFrame:
 
 
 def narrowing_pays(table: Sized, n_wanted: int) -> bool:
-    """Whether ``n_wanted`` keys are few beside the table, and their hashes fit the broadcast budget."""
-    hashes = Sized(table.frame.sparkSession.range(0), n_wanted)
-    return table.rows >= _NARROWING_GAIN * n_wanted and should_broadcast(hashes)
+    """Whether ``n_wanted`` keys are few beside the table, and their hashes fit the budget for broadcasting them."""
+    fits = _HASH_BYTES * n_wanted <= _setting(table.frame.sparkSession, KEY_HASH_BYTES)
+    return fits and table.rows >= _NARROWING_GAIN * n_wanted
 
 
 def narrowed(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:

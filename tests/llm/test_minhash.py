@@ -1,10 +1,13 @@
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import ODD_ROWS, corpus, prose, smallest_reachable, with_word_changed
-from wedgework.llm.minhash import MinHasher, likeness, near_duplicate_classes
+from wedgework.llm.jaccard import parity_bitmap, upper_bounds
+from wedgework.llm.minhash import MinHasher, likeness, link_recall, near_duplicate_classes
 
 
 def shingle_set(text):
@@ -55,5 +58,41 @@ def test_links_that_pass_no_pivot_are_found(spark, no_broadcast):
     assert_rows(near_duplicate_classes(corpus(spark, rows), page_rows=3), expected)
 
 
+def test_the_bitmaps_never_rule_out_a_similar_pair_and_most_that_are_not():
+    rng = np.random.default_rng(0)
+    pool = rng.integers(2**64, size=6000, dtype=np.uint64)
+    lengths = np.rint(2 ** rng.uniform(0, 12, 500)).astype(int)
+    starts = rng.integers(lengths // 3 + 1)
+    first, second = np.triu_indices(len(starts))
+    n_common = (np.minimum.outer(starts + lengths, starts + lengths) - np.maximum.outer(starts, starts)).clip(0)
+    exact = (n_common / (lengths[:, None] + lengths - n_common))[first, second]
+
+    bounds = upper_bounds(lengths, [parity_bitmap(pool[i : i + n]) for i, n in zip(starts, lengths)], first, second)
+    assert (bounds >= exact).all()
+    alike_in_size = np.minimum(lengths[first], lengths[second]) >= 0.8 * np.maximum(lengths[first], lengths[second])
+    assert (bounds[alike_in_size & (exact < 0.7)] < 0.8).mean() > 0.99
+
+
+def test_a_candidate_is_verified_however_unlike_its_signatures_are(spark):
+    """Among many links at the threshold, some agree in just one of four places."""
+    hasher, originals = MinHasher(n_bands=4, band_size=1), [prose(number, 49) for number in range(400)]
+    twins = frame(spark, [(text, with_word_changed(text, 20, "changed")) for text in originals], "a string, b string")
+    unlucky = twins.where(likeness(hasher.signature("a"), hasher.signature("b")) == 0.25).collect()
+    rows = list(enumerate(text for pair in unlucky for text in pair))
+    assert rows
+    assert_rows(near_duplicate_classes(corpus(spark, rows), hasher), [(i, i - i % 2) for i, _ in rows])
+
+
+def test_recall_counts_the_links_of_the_queries_that_the_bands_miss(spark):
+    rows = [(2 * n + twin, with_word_changed(prose(n, 49), 20, f"word{twin}")) for n in range(700) for twin in (0, 1)]
+    docs, is_query, weak = corpus(spark, rows), F.col("doc_id") % 10 == 0, MinHasher(n_bands=2)
+    assert_rows(link_recall(docs, is_query), [(140, 140, 1.0)])
+
+    buckets = dict(docs.select("doc_id", weak.bands(weak.signature("text"))).collect())
+    n_candidates = sum(not set(buckets[i]).isdisjoint(buckets[i + 1]) for i in range(0, 1400, 10))
+    assert 40 < n_candidates < 120
+    assert_rows(link_recall(docs, is_query, weak), [(140, n_candidates, n_candidates / 140)])
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(corpus(spark, [])).collect() == []

@@ -1,28 +1,31 @@
 """MinHash fingerprints, and classes of near-duplicates found with them.
 
 A text is the set of its shingles: runs of five words, split at ASCII white space, with A-Z in lower case. A text
-of fewer words is one shingle, and so null, empty and blank texts are all equal. Its signature holds the least
-shingle under each of many universal hash functions, and two signatures agree in a place with a probability
+of fewer words is one shingle, and so null, empty and blank texts are all equal. Its signature holds 16 bits of the
+least shingle under each of many universal hash functions, and two signatures agree in a place with a probability
 that is the Jaccard similarity of the sets.
 
 Texts that agree in a whole band of their signatures are candidates, and are linked if their exact similarity
 reaches the threshold. Each is checked against one pivot of its bucket first, which settles a group of near
 copies in linear time. What that leaves apart is compared with the whole bucket, in tiles. Most candidates only
-share a passage, so texts are fetched for the exact check only where the whole signatures leave a link possible.
+share a passage, and the sizes and bitmaps of their sets (see `jaccard`) prove that without fetching their texts.
+So every candidate pair is verified, already connected, or proven to be below the threshold.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import total
+from wedgework.functions.columns import computed_once, total
+from wedgework.llm import jaccard
 from wedgework.llm.batches import arrow_column
 from wedgework.llm.corpus import CONTENT_KEY, DOC_KEY, content_key, keyed, one_row_each, utf8
 from wedgework.llm.grouping import TILE, local_roots, seat_in_tiles, sides_of, with_groups
@@ -32,15 +35,13 @@ from wedgework.storage.scratch import Sized, Stored, materialize
 
 THRESHOLD = 0.8
 
-_VALUE = np.dtype(">u4")
-# A pair is ruled out if its likeness is this many standard deviations short, as are a few links in a million.
-_DOUBT = 5
+_VALUE = np.dtype(">u2")
 _BLOCK_SHINGLES = 512
 # A page of a bucket holds up to so many texts or so many bytes of text.
 _PAGE_ROWS = 512
 _PAGE_BYTES = 4 << 20
-_BLOCK_COLUMNS = 2048
 _SEAT = ["bucket", *TILE, "page", "node", "part"]
+_OUTLINE = ["n_shingles", "bitmap"]
 
 
 @dataclass(frozen=True)
@@ -53,45 +54,57 @@ class MinHasher:
     seed: int = 0
 
     def signature(self, text: Column | str) -> Column:
-        """The fingerprint of a whole text: four bytes per hash function."""
+        """The fingerprint of a whole text: two bytes per hash function."""
         return arrow_column(self._signatures, "binary", utf8(text))
 
+    def summary(self, text: Column | str) -> Column:
+        """The ``signature`` of a text, with the size ``n_shingles`` and the parity ``bitmap`` of its set."""
+        return arrow_column(self._summaries, "struct<signature: binary, n_shingles: long, bitmap: binary>", utf8(text))
+
     def bands(self, signature: Column | str) -> Column:
         """A bucket for each band of a signature."""
         width = self.band_size * _VALUE.itemsize
-        numbers = F.sequence(F.lit(0), F.lit(self.n_bands - 1))
-        return F.transform(numbers, lambda band: F.xxhash64(band, F.substring(signature, band * width + 1, width)))
+        pieces = (F.substring(signature, band * width + 1, width) for band in range(self.n_bands))
+        return F.array(*(F.xxhash64(F.lit(band), piece) for band, piece in enumerate(pieces)))
 
     def jaccard(self, first: Column | str, second: Column | str) -> Column:
         """The exact similarity of two texts."""
         return arrow_column(self._jaccards, "double", utf8(first), utf8(second))
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The 64-bit hashes of a text's shingles, with repeats."""
+        """The distinct 64-bit hashes of a text's shingles, in order."""
         words = text.lower().split()
-        return run_hashes(word_hashes(words), min(self.shingle_words, len(words)))
+        hashes = np.sort(run_hashes(word_hashes(words), min(self.shingle_words, len(words))))
+        return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
-    def _signatures(self, texts: pa.Array) -> pa.Array:
-        """The functions are multiply-add-shift: the high half of ``a * x + b`` in 64 bits, for ``x`` of 32."""
+    def _signed(self, sets: list[np.ndarray]) -> pa.Array:
+        """The functions are multiply-add-shift: the high half of ``a * x + b`` in 64 bits, for ``x`` of 32.
+
+        A minimum begins with zeros, so it is hashed once more before its leading bits are taken.
+        """
         n_functions = self.n_bands * self.band_size
         noise = hashlib.shake_128(f"minhash:{self.seed}".encode()).digest(16 * n_functions)
         a, b = np.frombuffer(noise, "<u8").reshape(2, n_functions, 1)
-        least = np.full((len(texts), n_functions), np.iinfo(np.uint64).max, np.uint64)
-        for row, text in zip(least, texts.to_pylist()):
-            shingles = self.shingles(text) >> np.uint64(32)
+        least = np.full((len(sets), n_functions), np.iinfo(np.uint64).max, np.uint64)
+        for row, shingles in zip(least, sets):
             for first in range(0, len(shingles), _BLOCK_SHINGLES):
-                permuted = a * shingles[first : first + _BLOCK_SHINGLES]
+                permuted = a * (shingles[first : first + _BLOCK_SHINGLES] >> np.uint64(32))
                 permuted += b
                 np.minimum(row, permuted.min(axis=1), out=row)
-        return pa.array([row.tobytes() for row in (least >> np.uint64(32)).astype(_VALUE)], pa.binary())
+        values = (run_hashes(least, 1) >> np.uint64(64 - 8 * _VALUE.itemsize)).astype(_VALUE)
+        return pa.array([row.tobytes() for row in values], pa.binary())
+
+    def _signatures(self, texts: pa.Array) -> pa.Array:
+        return self._signed([self.shingles(text) for text in texts.to_pylist()])
+
+    def _summaries(self, texts: pa.Array) -> pa.StructArray:
+        sets = [self.shingles(text) for text in texts.to_pylist()]
+        sizes, bitmaps = pa.array(map(len, sets), pa.int64()), pa.array(map(jaccard.parity_bitmap, sets), pa.binary())
+        return pa.StructArray.from_arrays([self._signed(sets), sizes, bitmaps], ["signature", *_OUTLINE])
 
     def _jaccards(self, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        similarities = []
-        for pair in zip(firsts.to_pylist(), seconds.to_pylist()):
-            first, second = (set(self.shingles(text).tolist()) for text in pair)
-            n_common = len(first & second)
-            similarities.append(n_common / (len(first) + len(second) - n_common))
-        return pa.array(similarities, pa.float64())
+        shingles, pairs = cache(self.shingles), zip(firsts.to_pylist(), seconds.to_pylist())
+        return pa.array([jaccard.similarity(*map(shingles, pair)) for pair in pairs], pa.float64())
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -99,84 +112,120 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return arrow_column(_likenesses, "double", first, second)
 
 
-def near_duplicate_classes(
+def fingerprint_documents(
     docs: DataFrame, hasher: MinHasher = MinHasher(), threshold: float = THRESHOLD, page_rows: int = _PAGE_ROWS
-) -> DataFrame:
-    """``doc_id, class_id`` for every row, repeated ones too. Other columns are ignored.
+) -> Stored:
+    """``doc_id``, the `CONTENT_KEY` of the text, ``signature`` and ``class_id`` for every row, repeated ones too.
 
     ``class_id`` is the smallest ``doc_id`` that verified links lead to, the row's own included. It is null only if
-    all those ids are.
+    all those ids are. Each text is signed once. Other columns are ignored, and an empty table gives no rows.
     """
+    texts = _Texts.of(docs, hasher, threshold, page_rows)
+    classes = materialize(texts.with_classes().select(*CONTENT_KEY, "signature", "class_id"))
+    texts.nodes.release()
     rows = materialize(docs.select("doc_id", *content_key(utf8("text"))))
-    return lookup(rows, text_classes(docs, hasher, threshold, page_rows), CONTENT_KEY).select("doc_id", "class_id")
+    fingerprints = materialize(lookup(rows, classes, CONTENT_KEY).select("doc_id", *classes.frame.columns))
+    classes.release()
+    rows.release()
+    return fingerprints
 
 
-def text_classes(
+def near_duplicate_classes(
     docs: DataFrame, hasher: MinHasher = MinHasher(), threshold: float = THRESHOLD, page_rows: int = _PAGE_ROWS
-) -> Sized:
-    """The ``class_id`` of `near_duplicate_classes` for the `CONTENT_KEY` of each distinct text."""
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and up to 1")
-    rows = keyed(docs).select(*DOC_KEY, "doc.doc_id", "doc.text")
-    nodes = _distinct_texts(rows, hasher)
-    members = _members_of_shared_buckets(nodes, hasher)
-    verifier = _Verifier(Sized(rows, nodes.figures["n_documents"]), nodes, hasher, threshold)
-
-    candidates = nodes.frame.select("node", "first_id", "n_bytes").join(members.frame.select("node").distinct(), "node")
-    pivot_links = verifier.links_to_pivots(members)
-    parts = materialize(with_groups(candidates, pivot_links, part=F.min("node"), part_id=F.min("first_id")))
-    other_links = verifier.links_between_parts(members, parts.select("node", "part", "n_bytes"), page_rows)
-    merged = with_groups(parts.frame.where("node = part"), other_links, class_id=F.min("part_id"))
-
-    linked = lookup(parts.select("node", "part"), materialize(merged.select("part", "class_id")), ["part"])
-    class_id = F.coalesce("class_id", "first_id").alias("class_id")
-    classes = materialize(nodes.frame.join(linked, "node", "left").select(*CONTENT_KEY, class_id))
-    for table in (nodes, members, parts):
-        table.release()
-    return classes
-
-
-def _distinct_texts(rows: DataFrame, hasher: MinHasher) -> Stored:
-    """A ``node`` per distinct text, with its ``signature``, its size and its first document. Texts are not shuffled."""
-    size, signature = F.octet_length(utf8("text")).alias("n_bytes"), hasher.signature("text").alias("signature")
-    signed = rows.select(*DOC_KEY, "doc_id", *content_key(utf8("text")), size, signature)
-    distinct = signed.groupBy(*CONTENT_KEY, "n_bytes", "signature").agg(
-        F.min(F.struct(*DOC_KEY)).alias("first"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    )
-    numbered = distinct.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first")
-    return materialize(numbered, n_documents=total("copies"))
-
-
-def _members_of_shared_buckets(nodes: Sized, hasher: MinHasher) -> Stored:
-    """``bucket, node, pivot``. The pivot is the earliest text, so the bands of a group tend to agree on it."""
-    members = nodes.frame.withColumn("bucket", F.explode(hasher.bands("signature")))
-    buckets = members.groupBy("bucket").agg(F.min_by("node", "doc_rank").alias("pivot"), F.count("*").alias("n"))
-    shared = materialize(buckets.where("n > 1").drop("n"))
-    each = Sized(members.select("bucket", "node"), nodes.rows * hasher.n_bands)
-    return materialize(lookup(narrowed(each, shared, ["bucket"]), shared, ["bucket"]))
+) -> DataFrame:
+    """The columns ``doc_id, class_id`` of `fingerprint_documents`."""
+    return fingerprint_documents(docs, hasher, threshold, page_rows).frame.select("doc_id", "class_id")
+
+
+def link_recall(
+    docs: DataFrame, is_query: Column, hasher: MinHasher = MinHasher(), threshold: float = THRESHOLD
+) -> DataFrame:
+    """Measure what the bands miss, by comparing the rows ``is_query`` with all rows. The cost is their product.
+
+    One row: ``n_links``, the pairs of different texts that reach the threshold and of which one is a query;
+    ``n_found``, those that share a class; and their ratio ``recall``, which is null without links.
+    """
+    texts = _Texts.of(docs, hasher, threshold, _PAGE_ROWS)
+    queries = docs.where(is_query).select(*content_key(utf8("text")), F.lit(True).alias("is_query")).distinct()
+    marked = texts.with_classes().join(queries, CONTENT_KEY, "left")
+    members = materialize(marked.selectExpr("0 AS bucket", "node", "node AS part", "n_bytes", "is_query", "root"))
+    seats = seat_in_tiles(members, ["bucket"], texts.load, settled=F.isnull("is_query")).select(*_SEAT, "root")
+    counts = texts.verify_tiles(seats, _count_links, "n_links bigint, n_found bigint").frame
+    sums = counts.agg(*(total(name).alias(name) for name in counts.columns))
+    return sums.withColumn("recall", F.try_divide("n_found", "n_links"))
 
 
 @dataclass(frozen=True)
-class _Verifier:
-    """Turns the members of buckets into links ``src, dst`` whose exact similarity reaches the threshold."""
+class _Texts:
+    """A corpus with a ``node`` for each distinct text, which has its summary, its size and its first document."""
 
     documents: Sized
-    nodes: Sized
+    nodes: Stored
     hasher: MinHasher
     threshold: float
-
-    @property
-    def least_likeness(self) -> float:
-        """The likeness below which a pair is not worth an exact check."""
-        n_functions = self.hasher.n_bands * self.hasher.band_size
-        return self.threshold - _DOUBT * math.sqrt(self.threshold * (1 - self.threshold) / n_functions)
-
-    def links_to_pivots(self, members: Sized) -> Sized:
-        """The links between members and the pivots of their buckets."""
-        pairs = members.frame.where("node != pivot").select("pivot", "node").distinct()
-        signed = _at_both_ends(materialize(pairs), self.nodes.select("node", "signature"))
-        alike = signed.where(likeness("signature", "pivot_signature") >= self.least_likeness)
-        possible = materialize(alike.select("pivot", "node"))
+    # The share of a page that a text fills.
+    load: Column
+
+    @classmethod
+    def of(cls, docs: DataFrame, hasher: MinHasher, threshold: float, page_rows: int) -> _Texts:
+        """Sign the texts, which are not shuffled for that."""
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and up to 1")
+        rows, size = keyed(docs).select(*DOC_KEY, "doc.doc_id", "doc.text"), F.octet_length(utf8("text"))
+        summary = computed_once(summary=hasher.summary("text"))
+        signed = rows.select(*DOC_KEY, "doc_id", *content_key(utf8("text")), size.alias("n_bytes"), summary)
+        distinct = signed.groupBy(*CONTENT_KEY, "n_bytes", "summary").agg(
+            F.min(F.struct(*DOC_KEY)).alias("first"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+        )
+        numbered = distinct.select("*", "first.*", "summary.*", F.monotonically_increasing_id().alias("node"))
+        nodes = materialize(numbered.drop("first", "summary"), n_documents=total("copies"))
+        load = F.greatest(F.lit(1 / page_rows), F.least(F.col("n_bytes") / _PAGE_BYTES, F.lit(1)))
+        return cls(Sized(rows, nodes.figures["n_documents"]), nodes, hasher, threshold, load)
+
+    def with_classes(self) -> DataFrame:
+        """The nodes with the ``class_id`` and the smallest node, the ``root``, of their class."""
+        members, nodes = self._members_of_shared_buckets(), self.nodes.frame
+        candidates = nodes.select("node", "first_id", "n_bytes").join(members.frame.select("node").distinct(), "node")
+        pivot_links = self._links_to_pivots(members)
+        parts = materialize(with_groups(candidates, pivot_links, part=F.min("node"), part_id=F.min("first_id")))
+        other_links = self._links_between_parts(members, parts.select("node", "part", "n_bytes"))
+        members.release()
+
+        heads = parts.frame.where("node = part")
+        merged = with_groups(heads, other_links, class_id=F.min("part_id"), root=F.min("node"))
+        linked = lookup(parts.select("node", "part"), materialize(merged.select("part", "class_id", "root")), ["part"])
+        alone = {"class_id": F.coalesce("class_id", "first_id"), "root": F.coalesce("root", "node")}
+        return nodes.join(linked.drop("part"), "node", "left").withColumns(alone)
+
+    def verify_tiles(self, seats: DataFrame, summarise: Callable[..., pa.Table], schema: str) -> Stored:
+        """Give ``summarise`` each tile and the two rows of each of its links. Only links between parts are sure.
+
+        Texts are fetched only for the seats whose bitmap leaves such a link possible.
+        """
+        hasher, threshold = self.hasher, self.threshold
+        outlined = seats.join(self.nodes.frame.select("node", *_OUTLINE), "node").groupBy("bucket", *TILE)
+        possible = materialize(outlined.applyInArrow(lambda tile: _possible_seats(threshold, tile), seats.schema))
+        texts = self._texts_of(possible.frame)
+        tiles = possible.frame.join(texts.frame, "node").groupBy("bucket", *TILE)
+        found = materialize(tiles.applyInArrow(lambda tile: summarise(tile, *_links(hasher, threshold, tile)), schema))
+        possible.release()
+        texts.release()
+        return found
+
+    def _members_of_shared_buckets(self) -> Stored:
+        """``bucket, node, pivot``. The pivot is the earliest text, so the bands of a group tend to agree on it."""
+        members = self.nodes.frame.withColumn("bucket", F.explode(self.hasher.bands("signature")))
+        buckets = members.groupBy("bucket").agg(F.min_by("node", "doc_rank").alias("pivot"), F.count("*").alias("n"))
+        shared = materialize(buckets.where("n > 1").drop("n"))
+        each = Sized(members.select("bucket", "node"), self.nodes.rows * self.hasher.n_bands)
+        return materialize(lookup(narrowed(each, shared, ["bucket"]), shared, ["bucket"]))
+
+    def _links_to_pivots(self, members: Sized) -> Sized:
+        """The links ``src, dst`` between members and the pivots of their buckets."""
+        pairs = materialize(members.frame.where("node != pivot").select("pivot", "node").distinct())
+        bound = arrow_column(_pair_bounds, "double", "n_shingles", "pivot_n_shingles", "bitmap", "pivot_bitmap")
+        outlined = _at_both_ends(pairs, self.nodes.select("node", *_OUTLINE))
+        possible = materialize(outlined.where(bound >= self.threshold).select("pivot", "node"))
 
         texts = self._texts_of(possible.frame.select(F.explode(F.array("pivot", "node")).alias("node")))
         verified = _at_both_ends(possible, texts).where(self.hasher.jaccard("text", "pivot_text") >= self.threshold)
@@ -184,21 +233,13 @@ class _Verifier:
         texts.release()
         return links
 
-    def links_between_parts(self, members: Sized, parts: Sized, page_rows: int) -> Sized:
-        """Links between the ``part`` values, the groups that the pivots made, from buckets that hold several."""
-        placed = materialize(_at_both_ends(members, parts).drop("pivot", "pivot_n_bytes"))
-        load = F.greatest(F.lit(1 / page_rows), F.least(F.col("n_bytes") / _PAGE_BYTES, F.lit(1)))
-        seats = seat_in_tiles(placed, ["bucket"], load, settled=F.col("part") == F.col("pivot_part")).select(*_SEAT)
-
-        hasher, threshold, least_likeness = self.hasher, self.threshold, self.least_likeness
-        signed = seats.join(self.nodes.frame.select("node", "signature"), "node").groupBy("bucket", *TILE)
-        possible = materialize(signed.applyInArrow(lambda tile: _screen_tile(least_likeness, tile), seats.schema))
-        texts = self._texts_of(possible.frame)
-        tiles = possible.frame.join(texts.frame, "node").groupBy("bucket", *TILE)
-        found = tiles.applyInArrow(lambda tile: _compare_tile(hasher, threshold, tile), "src bigint, dst bigint")
-        links = materialize(found.distinct())
+    def _links_between_parts(self, members: Sized, parts: Sized) -> Sized:
+        """Links between the ``part`` values, the groups that the pivots made. The pivots have met everyone."""
+        others = members.where(F.col("node") != F.col("pivot"))
+        placed = materialize(_at_both_ends(others, parts).drop("pivot", "pivot_n_bytes"))
+        seats = seat_in_tiles(placed, ["bucket"], self.load, settled=F.col("part") == F.col("pivot_part"))
+        links = self.verify_tiles(seats.select(*_SEAT), _spanning_links, "src bigint, dst bigint")
         placed.release()
-        texts.release()
         return links
 
     def _texts_of(self, wanted: DataFrame) -> Stored:
@@ -213,46 +254,36 @@ def _at_both_ends(pairs: Sized, table: Sized) -> DataFrame:
     return lookup(pairs, table.derive(table.frame.toDF(*names)), ["pivot"]).join(table.frame, "node")
 
 
-def _screen_tile(least_likeness: float, tile: pa.Table) -> pa.Table:
-    """The seats whose signature is like one of another part."""
-    low, high, compared = sides_of(tile)
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint32).reshape(len(tile), -1)
-    part, others, stays = tile["part"].to_numpy(), signatures[high], np.zeros(len(tile), bool)
-    for row, wanted in zip(low, compared & (part[low, None] != part[high])):
-        if wanted.any():
-            alike = high[wanted][(others[wanted] == signatures[row]).mean(axis=1) >= least_likeness]
-            stays[alike] = True
-            stays[row] |= len(alike) > 0
-    return tile.select(_SEAT).filter(stays)
+def _pair_bounds(sizes: pa.Array, other_sizes: pa.Array, bitmaps: pa.Array, other_bitmaps: pa.Array) -> pa.Array:
+    both = np.concatenate([sizes, other_sizes]), bitmaps.to_pylist() + other_bitmaps.to_pylist()
+    return pa.array(jaccard.upper_bounds(*both, *np.arange(2 * len(sizes)).reshape(2, -1)))
+
 
+def _possible_seats(threshold: float, tile: pa.Table) -> pa.Table:
+    """The seats that may be linked to one of another part."""
+    (low, high, compared), part = sides_of(tile), tile["part"].to_numpy()
+    rows, columns = np.nonzero(compared & (part[low, None] != part[high]))
+    pairs = np.array([low[rows], high[columns]])
+    bounds = jaccard.upper_bounds(tile["n_shingles"].to_numpy(), tile["bitmap"].to_pylist(), *pairs)
+    return tile.drop_columns(_OUTLINE).take(np.unique(pairs[:, bounds >= threshold]))
 
-def _compare_tile(hasher: MinHasher, threshold: float, tile: pa.Table) -> pa.Table:
+
+def _links(hasher: MinHasher, threshold: float, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     low, high, compared = sides_of(tile)
-    sets = [np.unique(hasher.shingles(text or b"")) for text in tile["text"].cast(pa.binary()).to_pylist()]
-    sizes = np.array([len(shingles) for shingles in sets])
-    common = _common_counts(sets, low, high)
-    first, second = np.nonzero(compared & (common / (sizes[low, None] + sizes[high] - common) >= threshold))
+    sets = [hasher.shingles(text or b"") for text in tile["text"].cast(pa.binary()).to_pylist()]
+    rows, columns = np.nonzero(compared & (jaccard.similarities(sets, low, high) >= threshold))
+    return low[rows], high[columns]
+
+
+def _spanning_links(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
     part = tile["part"].to_numpy()
-    root_part = part[local_roots(low[first], high[second], len(tile))]
+    root_part = part[local_roots(first, second, len(tile))]
     return pa.table({"src": root_part[part != root_part], "dst": part[part != root_part]})
 
 
-def _common_counts(sets: list[np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The sizes of the intersections of different sets, as products of 0/1 matrices over the values that recur."""
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    values, owners = values[order], np.repeat(np.arange(len(sets)), [len(each) for each in sets])[order]
-    is_first = np.concatenate([[True], values[1:] != values[:-1]])
-    recurs = ~(is_first & np.append(is_first[1:], True))
-    columns, owners = np.cumsum(is_first[recurs]) - 1, owners[recurs]
-
-    common, n_columns = np.zeros((len(low), len(high))), np.count_nonzero(is_first & recurs)
-    for first in range(0, n_columns, _BLOCK_COLUMNS):
-        entries = slice(*np.searchsorted(columns, [first, first + _BLOCK_COLUMNS]))
-        block = np.zeros((len(sets), min(_BLOCK_COLUMNS, n_columns - first)), np.float32)
-        block[owners[entries], columns[entries] - first] = 1
-        common += block[low] @ block[high].T
-    return common
+def _count_links(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
+    root = tile["root"].to_numpy()
+    return pa.table({"n_links": [len(first)], "n_found": [np.count_nonzero(root[first] == root[second])]})
 
 
 def _likenesses(firsts: pa.Array, seconds: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, corpus, prose
+from wedgework.llm.shingles import word_hashes
 from wedgework.llm.suffix_dedup import remove_repeats
 
 
@@ -64,5 +65,15 @@ def test_the_first_copy_stays_and_odd_rows_are_unchanged(spark):
     assert found == Counter((row[0], cut.get(row, row[1]), "extra") for row in rows)
 
 
+@pytest.mark.parametrize("share_rows", [1, 512])
+def test_words_whose_hashes_agree_in_32_bits_are_no_repeat(spark, share_rows):
+    twins, common = ["id45158", "id75823"], [f"w{number}" for number in range(49)]
+    assert len(set(word_hashes([word.encode() for word in twins]) % 2**32)) == 1
+    texts = [" ".join([*common[:place], word, *common[place:]]) for place in range(50) for word in twins]
+    rows = list(enumerate([*texts, texts[-1]]))
+    result = remove_repeats(corpus(spark, rows), share_rows=share_rows).collect()
+    assert {row.doc_id: row.text for row in result} == dict(enumerate([*texts, ""]))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []

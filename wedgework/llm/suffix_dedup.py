@@ -7,8 +7,8 @@ The others are sorted, and their matches with their neighbours are extended to t
 as the windows that chose them reach. That finds every window that occurs twice, and the windows of a longer
 passage join up again when they are cut out.
 
-Words are split at ASCII white space and compared as they are written: in a seed by a 64-bit hash, and while
-a match is extended by 32 bits each.
+Words are split at ASCII white space and compared as they are written. A window is cut only once its seed and every
+single word around it have been confirmed against the earlier window, each by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, share_rows: int
 
     Every row stays, with its columns, and a text that is null, short or without repeats is unchanged. Two columns
     are added, or replaced: ``removed_spans``, ranges ``start <= word < stop`` of the old text, and
-    ``n_removed_words``. The white space before a cut separates what is left.
+    ``n_removed_words``. The white space before a cut separates what is left. An empty table stays empty.
     """
     rows = keyed(docs)
     spans = _repeated_spans(rows.select(*DOC_KEY, utf8("doc.text").alias("text")), min_words, share_rows)
@@ -115,10 +115,14 @@ class _Minimisers:
     stop: np.ndarray
 
 
+def _seed_words(min_words: int) -> int:
+    return max(1, 2 * min_words // 5)
+
+
 def _minimisers(texts: pa.Array, min_words: int) -> _Minimisers:
     hashes = [word_hashes(text.split()) for text in texts.to_pylist()]
     words, offsets = np.concatenate(hashes), offsets_of(map(len, hashes))
-    seed_words = max(1, 2 * min_words // 5)
+    seed_words = _seed_words(min_words)
     seeds = run_hashes(words, seed_words)
 
     # With its place in the low half of each hash, the least of a window tells where it is, and ties go left.
@@ -143,14 +147,14 @@ def _seeds(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _suffixes(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """For each wanted minimiser the words from it onwards, and those that lead up to it, backwards."""
+    """For each wanted minimiser the words after its seed, and those that lead up to it, backwards."""
     found = _minimisers(batch["text"], min_words)
     owner = pc.list_parent_indices(batch["wanted"]).to_numpy()
     position, share = batch["wanted"].flatten().flatten()
     places = found.offsets[owner] + position.to_numpy()
-    which, codes = np.searchsorted(found.place, places), found.words.astype(np.uint32)
-    suffix = [codes[place:stop].tobytes() for place, stop in zip(places, found.stop[which])]
-    lead_in = [codes[start:place][::-1].tobytes() for start, place in zip(found.start[which], places)]
+    which, seed_ends = np.searchsorted(found.place, places), places + _seed_words(min_words)
+    suffix = [found.words[end:stop].tobytes() for end, stop in zip(seed_ends, found.stop[which])]
+    lead_in = [found.words[start:place][::-1].tobytes() for start, place in zip(found.start[which], places)]
     keys = batch.select(DOC_KEY).take(owner)
     return _extended(keys, position=position, seed=found.seed[which], share=share, suffix=suffix, lead_in=lead_in)
 
@@ -177,13 +181,13 @@ def _compare_neighbours(min_words: int, suffixes: pa.RecordBatch) -> Iterator[pa
     by_age = pc.sort_indices(suffixes, [(name, "ascending") for name in (*DOC_KEY, "position")]).to_numpy()
     right_match, left_match = _common_words(right, run_starts), _common_words(left[backwards], run_starts)
 
-    # Column r is about the window that reaches r words to the left of the minimiser.
-    reach = np.arange(left.shape[1] + 1)
-    chose = (reach <= n_left[:, None]) & (min_words - reach <= n_right[:, None])
+    # Column r is about the window that has r of the words around its seed on the left.
+    reach, n_around = np.arange(left.shape[1] + 1), min_words - _seed_words(min_words)
+    chose = (reach <= n_left[:, None]) & (n_around - reach <= n_right[:, None])
     repeated, left_class = chose.copy(), np.empty(len(suffixes), np.int64)
     for r in reach:
         # Suffixes that match to some length stand together, so a shorter match of neighbours ends their class.
-        right_class, left_class[backwards] = np.cumsum(right_match < min_words - r), np.cumsum(left_match < r)
+        right_class, left_class[backwards] = np.cumsum(right_match < n_around - r), np.cumsum(left_match < r)
         rows = by_age[chose[by_age, r]]
         _, oldest = np.unique(right_class[rows] << 32 | left_class[rows], return_index=True)
         repeated[rows[oldest], r] = False
@@ -193,9 +197,9 @@ def _compare_neighbours(min_words: int, suffixes: pa.RecordBatch) -> Iterator[pa
     yield _spans(suffixes, rows, -furthest, min_words - nearest, pa.nulls(len(rows), pa.int64()))
 
     shared = np.flatnonzero(suffixes["share"].to_numpy() != _UNSHARED)
-    wordings = run_hashes(np.hstack([left[shared, ::-1], right[shared]]), min_words).view(np.int64)
+    wordings = run_hashes(np.hstack([left[shared, ::-1], right[shared]]), n_around).view(np.int64)
     which, r = np.nonzero(chose[shared] & ~repeated[shared])
-    yield _spans(suffixes, shared[which], -r, min_words - r, wordings[which, reach[-1] - r])
+    yield _spans(suffixes, shared[which], -r, min_words - r, wordings[which, reach[-1] - r] ^ r)
 
 
 def _run_starts(suffixes: pa.RecordBatch) -> np.ndarray:
@@ -205,9 +209,9 @@ def _run_starts(suffixes: pa.RecordBatch) -> np.ndarray:
 
 def _word_matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of words per value, filled up with zeros, and the number of words in each."""
-    lengths = pc.binary_length(column).to_numpy() // 4
-    matrix = np.zeros((len(column), lengths.max()), np.uint32)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.frombuffer(b"".join(column.to_pylist()), np.uint32)
+    lengths = pc.binary_length(column).to_numpy() // 8
+    matrix = np.zeros((len(column), lengths.max()), np.uint64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.frombuffer(b"".join(column.to_pylist()), np.uint64)
     return matrix, lengths
 
 

@@ -183,10 +183,10 @@ def _payload_columns(frame: DataFrame) -> list[StructField]:
 
 def _payload_bytes(column: StructField) -> Column:
     """The bytes that a string or an array takes beyond its one word in the row."""
-    kind = column.dataType
+    kind, value = column.dataType, F.col("`{}`".format(column.name.replace("`", "``")))
     if isinstance(kind, StringType | BinaryType):
-        return F.octet_length(column.name)
-    words = (F.size(column.name).cast("long") + 2) * _WORD_BYTES
+        return F.octet_length(value)
+    words = (F.size(value).cast("long") + 2) * _WORD_BYTES
     if isinstance(kind.elementType, StringType):
-        return words + F.octet_length(F.array_join(column.name, ""))
+        return words + F.octet_length(F.array_join(value, ""))
     return words

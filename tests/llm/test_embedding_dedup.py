@@ -2,10 +2,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows
 from tests.llm.corpora import corpus, smallest_reachable
-from wedgework.llm.embedding_dedup import CellIndex, embedding_groups
+from wedgework.llm.cell_index import CellIndex
+from wedgework.llm.embedding_dedup import embedding_groups, link_recall
+from wedgework.storage.scratch import materialize
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -29,9 +33,21 @@ def links_by_brute_force(points):
     return np.concatenate([(block @ units.T >= 0.9).sum(axis=1) - 1 for block in np.array_split(units, 100)])
 
 
-def groups_of(spark, points):
-    table = pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)})
-    return embedding_groups(spark.createDataFrame(table)).toArrow().sort_by("vec_id")
+def planted_pairs(seed, n_pairs):
+    """Unclustered unit vectors, each with a partner at a cosine of 0.901."""
+    first, aside = np.random.default_rng(seed).normal(size=(2, n_pairs, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= first * (first * aside).sum(axis=1, keepdims=True)
+    second = 0.901 * first + math.sqrt(1 - 0.901**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.vstack([first, second])
+
+
+def table_of(spark, points):
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+
+
+def groups_of(spark, points, index=CellIndex()):
+    return embedding_groups(table_of(spark, points), index=index).toArrow().sort_by("vec_id")
 
 
 def test_odd_vectors_match_brute_force(spark):
@@ -60,29 +76,26 @@ def test_a_dense_third_of_the_table_keeps_every_link(spark):
     assert groups["component_id"].to_pylist() == [0] * n_dense + list(range(n_dense, len(points)))
 
 
-def test_pairs_that_share_no_cell_are_linked_once(spark):
+@pytest.mark.parametrize(("probes", "max_cells"), [(1, 100), (4, 6)])
+def test_an_exhaustive_index_links_pairs_that_share_no_cell_once(spark, probes, max_cells):
     """Tight groups lie deep in their cells, and the scattered vectors have partners across the borders."""
     rng = np.random.default_rng(4)
     tight = np.repeat(rng.normal(size=(10, 5)), 15, axis=0) + 0.02 * rng.normal(size=(150, 5))
     rows = list(enumerate([*tight.tolist(), *rng.normal(size=(200, 5)).tolist(), *rng.normal(size=(50, 3)).tolist()]))
-    index = CellIndex(probes=1, cell_rows=20, page_rows=30, sweep_rows=50)
+    index = CellIndex(probes, cell_rows=20, page_rows=30, max_cells=max_cells, exhaustive=True, sweep_rows=50)
     assert_rows(embedding_groups(corpus(spark, rows, SCHEMA), index=index), groups_by_brute_force(rows))
 
 
-def test_no_link_is_missed_among_unclustered_vectors(spark):
+def test_an_exhaustive_index_misses_no_link_among_unclustered_vectors(spark):
     first, noise = np.random.default_rng(5).normal(size=(2, 12_000, 64))
     points = np.vstack([first, first + 0.46 * noise])
-    found, true_links = groups_of(spark, points)["n_links"].to_numpy(), links_by_brute_force(points)
+    groups = groups_of(spark, points, CellIndex(exhaustive=True))
+    found, true_links = groups["n_links"].to_numpy(), links_by_brute_force(points)
     assert (found == true_links).all(), f"{found.sum() // 2} of {true_links.sum() // 2} links"
 
 
 def test_recall_is_high_just_above_the_threshold(spark):
-    rng, n_pairs = np.random.default_rng(1), 3000
-    first, aside = rng.normal(size=(2, n_pairs, 64))
-    first /= np.linalg.norm(first, axis=1, keepdims=True)
-    aside -= first * (first * aside).sum(axis=1, keepdims=True)
-    second = 0.901 * first + math.sqrt(1 - 0.901**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
-    points = np.vstack([first, second])
+    points = planted_pairs(1, 3000)
     true_links = (points @ points.T >= 0.9).sum(axis=1) - 1
 
     groups = embedding_groups(corpus(spark, list(enumerate(points.tolist())), SCHEMA), index=CellIndex(cell_rows=100))
@@ -91,6 +104,31 @@ def test_recall_is_high_just_above_the_threshold(spark):
     assert found.sum() >= 0.95 * true_links.sum()
 
 
+def test_twice_the_vectors_shuffle_twice_as_much_and_keep_their_recall(spark, record_costs):
+    costs, shuffled = record_costs(), []
+    for n_pairs in (25_000, 50_000):
+        assert np.mean(groups_of(spark, planted_pairs(6, n_pairs))["n_links"].to_numpy() == 1) >= 0.95
+        shuffled.append(max(cost.shuffled_bytes for cost in costs))
+    assert shuffled[1] < 2.15 * shuffled[0]
+
+
+def test_a_second_level_keeps_the_cells_small(spark):
+    vectors, index = table_of(spark, planted_pairs(7, 5000)), CellIndex(cell_rows=100, max_cells=24)
+    nodes = materialize(vectors.withColumnRenamed("vec_id", "node"), width=F.max(F.size("embedding")))
+    cells = np.array(index.place(nodes, 0.9).toArrow()["cells"].to_pylist())
+    assert cells.shape == (10_000, 5) and np.bincount(cells[cells >= 0]).max() < 400
+    n_links, _, recall = link_recall(vectors, F.col("vec_id") % 10 == 0, index=index).first()
+    assert n_links == 1000 and recall >= 0.9
+
+
+def test_recall_counts_what_the_queries_lack(spark):
+    points, index = planted_pairs(8, 1000), CellIndex(probes=1, cell_rows=50)
+    n_found = groups_of(spark, points, index)["n_links"].to_numpy()[::4].sum()
+    assert 100 < n_found < 450
+    recall = link_recall(table_of(spark, points), F.col("vec_id") % 4 == 0, index=index)
+    assert_rows(recall, [(500, n_found, n_found / 500)])
+
+
 def test_rounding_the_sketches_neither_loses_nor_invents_a_link(spark):
     """One large component makes a sketch coarse, and the cosines are a hair above or below the threshold."""
     rng, n_pairs = np.random.default_rng(2), 100

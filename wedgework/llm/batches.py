@@ -62,6 +62,13 @@ def id_lists(packed: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(map(len, packed)) // 4, np.frombuffer(b"".join(packed), np.int32))
 
 
+def padded_matrix(lists: pa.ListArray, width: int, dtype: type) -> np.ndarray:
+    """A row per list, filled up with zeros."""
+    matrix = np.zeros((len(lists), width), dtype)
+    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    return matrix
+
+
 def _bound_batches(spark: SparkSession) -> None:
     if spark.conf.get(BATCH_BYTES, None) is None:
         spark.conf.set(BATCH_BYTES, _DEFAULT_BATCH_BYTES)

@@ -1,35 +1,32 @@
 """Near-duplicate detection among embeddings, by spherical k-means cells.
 
-Equal vectors are merged first. Each distinct vector joins the cell of its nearest centroid and those whose border is
-within half a link's length, so that two linked vectors share a cell. The vectors of a cell are compared by blocked
-matrix products, and a large cell is cut into tiles for many tasks. A pair that shares several cells counts in the
-lowest of them.
-
-A vector that is near more than ``probes`` cells joins only the nearest, and meets all other vectors in the *sweep*,
-a last cell that holds every vector. The others are *settled*, and two of those are not compared there.
+Equal vectors are merged first, and each distinct vector joins a few cells of a `CellIndex`. The vectors of a cell are
+compared by blocked matrix products, and a large cell is cut into tiles for many tasks. A pair that shares several
+cells counts in the lowest of them. Time and shuffle grow in proportion to the table.
 
 What travels to all of a vector's cells is its *sketch*, a byte per component. The vector itself follows only to
 the tiles in which the sketch may have a partner, allowing for the worst that rounding can do, so this loses no link.
 
-Every link is checked in double precision, so there is none below the threshold, and none is missed. The sweep takes
-time in the number of unsettled vectors times that of all, which is quadratic unless the vectors form tight clusters.
+Every link is checked in double precision, so there is none below the threshold. A pair that shares no cell is missed,
+and `link_recall` measures how rare that is. It and an exhaustive index use the *sweep*, a last cell in which some of
+the vectors meet all others.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.draws import uniform
+from wedgework.functions.columns import total
 from wedgework.llm.batches import arrow_column
+from wedgework.llm.cell_index import BLOCK_VALUES, NO_CELL, SINGLE_PRECISION_SLACK, CellIndex, scaled_matrix
 from wedgework.llm.corpus import CONTENT_KEY, content_key
 from wedgework.llm.grouping import TILE, local_roots, seat_in_tiles, with_groups
 from wedgework.operators.joins import lookup
@@ -40,53 +37,22 @@ THRESHOLD = 0.9
 _BUCKET = ["cell", "dimensions"]
 # The sweep is numbered above all cells, so it counts only the pairs that share none.
 _SWEEP = (1 << 31) - 1
-_NO_CELL = -1
-# The most components, or cosines with centroids, that are worked on at once, and the side of a block of pairs.
-_BLOCK_VALUES = 1 << 21
+# The side of a block of pairs.
 _BLOCK_ROWS = 512
-# The size of the largest component of a sketch, and more than single precision can take from a cosine of two.
+# The size of the largest component of a sketch.
 _SKETCH_RANGE = 127
-_SINGLE_PRECISION_SLACK = 1e-3
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """How vectors are put into cells. This decides the cost and has no effect on the result.
-
-    There are as many cells, up to ``max_cells``, as give each about ``cell_rows`` members. Their centroids are
-    fitted in ``iterations`` steps on ``sample_per_cell`` distinct vectors per cell, or as many as have
-    ``sample_values`` components in all, and those close enough to be linked become one. Every vector is then placed,
-    a cell is compared in pages of ``page_rows``, and the sweep in pages of ``sweep_rows``, or fewer of long vectors.
-    """
-
-    probes: int = 5
-    cell_rows: int = 768
-    page_rows: int = 1024
-    max_cells: int = 16_384
-    sample_per_cell: int = 64
-    sample_values: int = 1 << 24
-    iterations: int = 10
-    seed: int = 0
-    sweep_rows: int = 8192
 
 
 def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, index: CellIndex = CellIndex()) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``. Other columns are ignored.
 
-    ``n_links`` counts the other rows with a cosine of ``threshold`` or more, and a repeated row is such a row.
+    ``n_links`` counts the other rows found with a cosine of ``threshold`` or more, and a repeated row is such a row.
     ``component_id`` is the smallest id that links lead to, the row's own included, and null only if all those are.
     The rows that have this id are ``kept``. Vectors that are null, empty or zero, or have a null or non-finite
-    component, link with nothing, and neither do two of different length.
+    component, link with nothing, and neither do two of different length. An empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and up to 1")
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = F.coalesce(finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
-    good = vectors.where(usable).select("vec_id", "embedding")
-    distinct = good.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), width=F.max(F.size("embedding")))
-
-    found = _compare_within_cells(nodes, threshold, index)
+    nodes = _distinct_vectors(vectors, threshold, first_id=F.min("vec_id"))
+    found = _compare_within_cells(nodes, index.place(nodes, threshold), threshold, index)
     links = materialize(found.frame.where("node != root").select("node", "root").toDF("src", "dst").distinct())
     partners = found.frame.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     counted = nodes.frame.select("node", "copies", "first_id", *content_key("embedding")).join(partners, "node", "left")
@@ -95,121 +61,91 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, index: Ce
     verdicts = materialize(grouped.select(*CONTENT_KEY, "n_links", "component_id"))
     nodes.release()
 
-    linked = lookup(materialize(good.select("vec_id", *content_key("embedding"))), verdicts, CONTENT_KEY)
-    alone = vectors.where(~usable).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
-    rows = linked.select(alone.columns).unionByName(alone)
+    usable = materialize(vectors.where(_is_usable()).select("vec_id", *content_key("embedding")))
+    alone = vectors.where(~_is_usable()).selectExpr("vec_id", "0 AS n_links", "vec_id AS component_id")
+    rows = lookup(usable, verdicts, CONTENT_KEY).select(alone.columns).unionByName(alone)
     return rows.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def spherical_k_means(points: np.ndarray, n_cells: int, iterations: int) -> np.ndarray:
-    """Unit centroids for unit ``points`` in random order. A centroid that loses all its points stays where it is."""
-    centroids = points[:n_cells].copy()
-    for _ in range(iterations):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
-        moved = sums.any(axis=1)
-        centroids[moved] = _unit(sums[moved])
-    return centroids
-
-
-def _fit_centroids(nodes: Sized, index: CellIndex) -> np.ndarray:
-    width = nodes.figures["width"] or 1
-    n_cells = min(math.ceil(nodes.rows * index.probes / index.cell_rows), index.max_cells)
-    n_sampled = max(1, min(n_cells * index.sample_per_cell, index.sample_values // width))
-    draw = uniform(index.seed, "centroids", "embedding")
-    likely = nodes.frame.where(draw * nodes.rows <= 2 * n_sampled + 64)
-    sample = likely.orderBy(draw).limit(n_sampled).select("embedding").toArrow()["embedding"].combine_chunks()
-    points, step = np.empty((len(sample), width), np.float32), _BLOCK_VALUES // width + 1
-    for first in range(0, len(sample), step):
-        points[first : first + step] = _directions(sample[first : first + step], width)
-    return spherical_k_means(points, n_cells, index.iterations)
-
-
-def _spaced(centroids: np.ndarray, threshold: float) -> np.ndarray:
-    """Drop each centroid that is linked to an earlier one that stays, so that no border cuts a dense group."""
-    stays = np.ones(len(centroids), bool)
-    for number, centroid in enumerate(centroids):
-        if stays[number]:
-            stays[number + 1 :] &= centroids[number + 1 :] @ centroid < threshold
-    return centroids[stays]
-
-
-def _compare_within_cells(nodes: Sized, threshold: float, index: CellIndex) -> Sized:
+def link_recall(
+    vectors: DataFrame, is_query: Column, threshold: float = THRESHOLD, index: CellIndex = CellIndex()
+) -> DataFrame:
+    """Measure what an index misses, by comparing the rows ``is_query`` with all rows. The cost is their product.
+
+    One row: ``n_links``, the links from queries to rows with another vector; ``n_found``, those that
+    `embedding_groups` counts; and their ratio ``recall``, which is null without links.
+    """
+    nodes = _distinct_vectors(vectors, threshold, n_queries=F.count_if(is_query))
+    found = _compare_within_cells(nodes, index.place(nodes, threshold), threshold, index).frame
+    unplaced = nodes.frame.withColumns({"cells": F.lit([NO_CELL]), "settled": F.col("n_queries") == 0})
+    true = _compare_within_cells(nodes, unplaced, threshold, replace(index, exhaustive=True)).frame
+
+    both = true.unionByName(found.withColumnRenamed("n_links", "n_found"), allowMissingColumns=True)
+    of_queries = both.join(nodes.frame.where("n_queries > 0").select("node", "n_queries"), "node")
+    sums = of_queries.agg(*(total(F.col(name) * F.col("n_queries")).alias(name) for name in ("n_links", "n_found")))
+    return sums.withColumn("recall", F.try_divide("n_found", "n_links"))
+
+
+def _is_usable() -> Column:
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    return F.coalesce(finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
+
+
+def _distinct_vectors(vectors: DataFrame, threshold: float, **summaries: Column) -> Stored:
+    """A ``node`` per usable vector, with its ``copies`` and the aggregates ``summaries`` over them."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and up to 1")
+    named = (value.alias(name) for name, value in summaries.items())
+    distinct = vectors.where(_is_usable()).groupBy("embedding").agg(F.count("*").alias("copies"), *named)
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()), width=F.max(F.size("embedding")))
+
+
+def _compare_within_cells(nodes: Sized, placed: DataFrame, threshold: float, index: CellIndex) -> Sized:
     """``node, n_links, root``: per tile, how many rows a linked node is linked to, and a node of its group."""
-    seats = _seats_with_possible_links(nodes, threshold, index)
-    tiles = seats.frame.join(nodes.frame.drop("first_id"), "node").groupBy(*_BUCKET, *TILE)
+    seats = _seats_with_possible_links(placed, threshold, index)
+    tiles = seats.frame.join(nodes.frame.select("node", "embedding", "copies"), "node").groupBy(*_BUCKET, *TILE)
     schema = "node bigint, n_links bigint, root bigint"
     found = materialize(tiles.applyInArrow(lambda tile: _compare_tile(threshold, tile), schema))
     seats.release()
     return found
 
 
-def _seats_with_possible_links(nodes: Sized, threshold: float, index: CellIndex) -> Stored:
+def _seats_with_possible_links(placed: DataFrame, threshold: float, index: CellIndex) -> Stored:
     """Each ``node`` with its ``cells``, once for every tile in which its sketch does not rule out a link."""
-    place = partial(_places, _spaced(_fit_centroids(nodes, index), threshold), threshold, index.probes)
-    places = arrow_column(place, "struct<cells: array<int>, settled: boolean>", "embedding").alias("place")
     sketch, dimensions = arrow_column(_sketches, "binary", "embedding"), F.size("embedding").alias("dimensions")
-    described = nodes.frame.select("node", dimensions, places, sketch.alias("sketch"))
-    placed = materialize(described.select("*", "place.*").drop("place"))
+    sketched = materialize(placed.select("node", dimensions, "cells", "settled", sketch.alias("sketch")))
 
-    cell = F.explode(F.array_append(F.array_remove("cells", _NO_CELL), _SWEEP))
-    members = placed.derive(placed.frame.withColumn("cell", cell), placed.rows * (index.probes + 1))
+    cells = F.array_remove(F.array_append("cells", _SWEEP if index.exhaustive else NO_CELL), NO_CELL)
+    members = sketched.derive(sketched.frame.withColumn("cell", F.explode(cells)), sketched.rows * (index.probes + 1))
     in_sweep, cell_load = F.col("cell") == _SWEEP, F.lit(1 / index.page_rows)
-    sweep_load = F.greatest(F.lit(1 / index.sweep_rows), F.least(F.col("dimensions") / _BLOCK_VALUES, cell_load))
+    sweep_load = F.greatest(F.lit(1 / index.sweep_rows), F.least(F.col("dimensions") / BLOCK_VALUES, cell_load))
     load = F.when(in_sweep, sweep_load).otherwise(cell_load)
     seats = seat_in_tiles(members, _BUCKET, load, in_sweep & F.col("settled")).drop("settled")
     tiles, schema = seats.groupBy(*_BUCKET, *TILE), seats.drop("sketch").schema
     possible = materialize(tiles.applyInArrow(lambda tile: _screen_tile(threshold, tile), schema))
-    placed.release()
+    sketched.release()
     return possible
 
 
-def _places(centroids: np.ndarray, threshold: float, probes: int, embeddings: pa.ListArray) -> pa.StructArray:
-    """The nearest ``cells`` within a vector's reach, filled up with `_NO_CELL`. It is ``settled`` if they are all.
-
-    Linked unit vectors on two sides of a border are ``2 * reach`` apart at most, so one is within ``reach`` of it.
-    """
-    points, reach = _directions(embeddings, centroids.shape[1]), math.sqrt((1 - threshold) / 2)
-    count, step = min(probes, len(centroids)), _BLOCK_VALUES // len(centroids) + 1
-    cells, settled = np.empty((len(points), count), np.int32), np.empty(len(points), bool)
-    for first in range(0, len(points), step):
-        cosines = points[first : first + step] @ centroids.T
-        gaps = np.sqrt(2 + _SINGLE_PRECISION_SLACK - 2 * centroids[cosines.argmax(axis=1)] @ centroids.T)
-        near = cosines.max(axis=1, keepdims=True) - cosines <= reach * gaps + _SINGLE_PRECISION_SLACK
-        nearest = np.argpartition(np.where(near, cosines, -np.inf), -count, axis=1)[:, -count:]
-        cells[first : first + step] = np.where(np.take_along_axis(near, nearest, axis=1), nearest, _NO_CELL)
-        settled[first : first + step] = near.sum(axis=1) <= count
-    lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1) * count, cells.ravel())
-    return pa.StructArray.from_arrays([lists, pa.array(settled)], ["cells", "settled"])
-
-
 def _sketches(embeddings: pa.ListArray) -> pa.Array:
     lengths = embeddings.value_lengths().to_numpy()
-    matrix = _matrix(embeddings, lengths.max())
+    matrix = scaled_matrix(embeddings, lengths.max())
     rounded = np.rint(_SKETCH_RANGE * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
     return pa.array([row[:length].tobytes() for row, length in zip(rounded, lengths)], pa.binary())
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    nearest, step = np.empty((len(points), count), np.int32), _BLOCK_VALUES // max(len(centroids), 1) + 1
-    for first in range(0, len(points), step):
-        cosines = points[first : first + step] @ centroids.T
-        nearest[first : first + step] = np.argpartition(cosines, -count, axis=1)[:, -count:]
-    return nearest
-
-
 def _screen_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """Rounding moves each component by a half at most. That bounds the angle between a vector and its sketch."""
     sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.int8).reshape(len(tile), -1).astype(np.float32)
     angles = np.arcsin(np.minimum(math.sqrt(sketches.shape[1]) / 2 / np.linalg.norm(sketches, axis=1), 1))
     stays = np.zeros(len(tile), bool)
-    for low, high, close in _close_blocks(tile, sketches, threshold - 2 * angles.max() - _SINGLE_PRECISION_SLACK):
+    for low, high, close in _close_blocks(tile, sketches, threshold - 2 * angles.max() - SINGLE_PRECISION_SLACK):
         stays[low[close.any(axis=1)]] = stays[high[close.any(axis=0)]] = True
     return tile.drop_columns("sketch").filter(stays)
 
 
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    matrix = _matrix(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
+    matrix = scaled_matrix(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
     node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for low, high, close in _close_blocks(tile, matrix, threshold):
@@ -224,7 +160,7 @@ def _close_blocks(tile: pa.Table, matrix: np.ndarray, least_cosine: float) -> It
     """Block by block, two lists of rows and which of their pairs reach ``least_cosine`` and count in this tile."""
     cell, low_page, high_page = (tile[name][0].as_py() for name in ("cell", *TILE))
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    is_lower, norms = (cells != _NO_CELL) & (cells < cell), np.linalg.norm(matrix, axis=1)
+    is_lower, norms = (cells != NO_CELL) & (cells < cell), np.linalg.norm(matrix, axis=1)
     sides = (np.flatnonzero(tile["page"].to_numpy() == page) for page in (low_page, high_page))
     for low, high in product(*(np.split(side, range(_BLOCK_ROWS, len(side), _BLOCK_ROWS)) for side in sides)):
         if low_page == high_page and low[0] > high[0]:
@@ -239,18 +175,3 @@ def _close_blocks(tile: pa.Table, matrix: np.ndarray, least_cosine: float) -> It
                 close[lower] &= own[lower, None] != other
         if close.any():
             yield low, high, close
-
-
-def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
-    """Rows of doubles, filled up with zeros. Each is scaled by a power of two, so that no square overflows."""
-    matrix = np.zeros((len(embeddings), width))
-    matrix[np.arange(width) < embeddings.value_lengths().to_numpy()[:, None]] = embeddings.flatten().to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _directions(embeddings: pa.ListArray, width: int) -> np.ndarray:
-    return _unit(_matrix(embeddings, width)).astype(np.float32)
-
-
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

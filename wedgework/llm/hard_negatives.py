@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.columns import quotient
+from wedgework.llm.batches import padded_matrix
 from wedgework.llm.cover_tree import NO_SCORE, CoverTree, Search
 from wedgework.llm.ordering import with_totals_before
 from wedgework.operators.joins import lookup
@@ -164,7 +165,7 @@ def _best_in_windows(trees: DataFrame, anchors: DataFrame, count: int, same_labe
 def _plant(leaf_rows: int, run: pa.Table) -> pa.Table:
     run = run.sort_by("vec_id").combine_chunks()
     ids, labels, vectors = (run[name].chunk(0) for name in ("vec_id", "label", "vector"))
-    tree = CoverTree.build(ids.to_numpy(), _matrix(vectors, _widest(vectors)), leaf_rows)
+    tree = CoverTree.build(ids.to_numpy(), padded_matrix(vectors, _widest(vectors), np.int64), leaf_rows)
     arrays = {"ids": ids, "labels": labels, "vectors": vectors} | {name: getattr(tree, name) for name in _NODE_ARRAYS}
     lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
     return pa.table({"grove": run["grove"][:1], **lists})
@@ -178,13 +179,13 @@ def _search_grove(count: int, same_label: bool, block: pa.Table, grove: pa.Table
     owner = pc.list_parent_indices(windows).to_numpy()
     low, high = (end.to_numpy() for end in windows.flatten().flatten())
     width = max(_widest(block["vector"]), _widest(pc.list_flatten(grove["vectors"])))
-    vectors, anchor_ids = _matrix(block["vector"].combine_chunks(), width), block["vec_id"].to_numpy()
+    vectors, anchor_ids = padded_matrix(block["vector"].combine_chunks(), width, np.int64), block["vec_id"].to_numpy()
 
     parts = np.split(np.arange(len(owner)), range(_WINDOWS_AT_ONCE, len(owner), _WINDOWS_AT_ONCE))
     searches = [Search.start(vectors[owner[part]], low[part], high[part], count) for part in parts]
     for number in range(len(grove)):
         ids, *nodes = (grove[name][number].values.to_numpy() for name in ("ids", *_NODE_ARRAYS))
-        tree = CoverTree(ids, _matrix(grove["vectors"][number].values, width), *nodes)
+        tree = CoverTree(ids, padded_matrix(grove["vectors"][number].values, width, np.int64), *nodes)
         theirs = pc.index_in(grove["labels"][number].values, labels.dictionary).fill_null(-1).to_numpy()
         for part, search in zip(parts, searches):
             own, own_ids = labels.indices.to_numpy()[owner[part]], anchor_ids[owner[part]]
@@ -204,9 +205,3 @@ def _search_grove(count: int, same_label: bool, block: pa.Table, grove: pa.Table
 
 def _widest(vectors: pa.Array | pa.ChunkedArray) -> int:
     return pc.max(pc.list_value_length(vectors)).as_py()
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix

@@ -1,13 +1,21 @@
 import base64
 import random
+from itertools import accumulate, product
 
 import pyarrow as pa
 import pytest
 import tiktoken
 
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import ODD_ROWS, corpus
-from wedgework.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, decode_ids, encode_texts, tokenizer_file
+from tests.llm.corpora import ODD_ROWS, corpus, prose
+from wedgework.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    ByteVocabulary,
+    decode_ids,
+    encode_texts,
+    stitched_segments,
+    tokenizer_file,
+)
 from wedgework.llm.queries import RANKS_FILE, standard_vocabulary
 
 FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "\x1c", "'", "'ll", "'s", "l", "é", "the", "12", "...", "😀", "漢"]
@@ -43,6 +51,21 @@ def test_seams_may_fall_anywhere(spark, vocabulary, chunk_chars, overlap_chars):
     assert_round_trip(spark, vocabulary, list(enumerate(texts)), chunk_chars=chunk_chars, overlap_chars=overlap_chars)
 
 
+def test_a_long_piece_merges_only_the_chunks_around_it(spark, vocabulary):
+    plain = prose("two megabytes", 360_000)[:2_000_000]
+    rows = [(0, plain), (1, f"{plain[:32_700]}{'=' * 400}{plain[33_100:]}"), (2, f"{'x' * 100_000}{plain[100_000:]}")]
+    assert_rows(stitched_segments(corpus(spark, rows), vocabulary).groupBy("doc_id").count(), enumerate([62, 61, 59]))
+    assert_round_trip(spark, vocabulary, rows[1:])
+
+
+def test_a_split_from_anywhere_is_right_after_four_pieces(vocabulary):
+    for text in map("".join, product(["'", "s", "l", " ", "\n", "1", "!"], repeat=6)):
+        true_starts = set(accumulate(map(len, vocabulary.split(f"{text}'ll x"))))
+        for begin in (1, 2):
+            starts = list(accumulate(map(len, vocabulary.split(f"{text[begin:]}'ll x")), initial=begin))
+            assert true_starts.issuperset(starts[4:])
+
+
 def test_every_character_is_split_as_the_library_does(vocabulary):
     characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(f"{char}'s\n\n" for char in characters[first::64]) for first in range(64)]

@@ -4,7 +4,7 @@ A text is split into *pieces* by a pattern, and the bytes of each piece are merg
 text is cut into overlapping chunks, which are split in parallel. A chunk may begin in the middle of a piece, but
 from the first boundary that it has in common with the chunk before it, the two agree. The chunks are stitched
 at these *seams*, and the pieces between two seams are encoded together. Where a piece fills a whole overlap
-there is no seam, and the rest of the text stays together. So the ids are always those of the whole text.
+there is no seam, and only the chunks around it stay together. So the ids are always those of the whole text.
 """
 
 from __future__ import annotations
@@ -28,12 +28,22 @@ from pyspark.sql import functions as F
 
 from wedgework.llm.batches import arrow_column, id_lists, offsets_of
 from wedgework.llm.corpus import DOC_KEY, keyed, utf8
+from wedgework.llm.word_encoder import WordCutter
 
 # The split pattern of the 50k byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PIECE = regex.compile(SPLIT_PATTERN)
 
-# A task remembers the ids of up to so many pieces of up to so many characters.
-_REMEMBERED_PIECES = 400_000
+# A piece always ends after a run of letters or numbers, and before white space that follows anything else. Wherever
+# a split begins, it reaches such a place within this many pieces, and is right from there on.
+_UNSURE_PIECES = 4
+
+CHUNK_CHARS = 1 << 15
+OVERLAP_CHARS = 256
+_DOCUMENT = [*DOC_KEY, "doc_id", "n_rows"]
+
+# A task remembers the ids of up to so many words of up to so many bytes.
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_LENGTH = 64
 
 
@@ -59,15 +69,15 @@ class ByteVocabulary:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, as ``tiktoken`` finds them."""
-        if text.isascii() or self._too_new.isdisjoint(text):
-            return regex.findall(SPLIT_PATTERN, text)
-        as_signs = self.split("".join("?" if character in self._too_new else character for character in text))
-        return [text[begin:end] for begin, end in pairwise(offsets_of(map(len, as_signs)))]
+        return _split(self._too_new, text)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of UTF-8 texts."""
-        pieces = (self.split(text.decode(errors="replace")) for text in texts.to_pylist())
-        return id_lists([b"".join(map(self._piece_ids.__getitem__, of_text)) for of_text in pieces])
+        """The ids of UTF-8 texts. Each distinct word is split and merged once."""
+        words, offsets = WordCutter().words(texts)
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = id_lists(list(map(self._word_ids.__getitem__, distinct))).take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds anything but known ids."""
@@ -77,8 +87,8 @@ class ByteVocabulary:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=ids.is_null()), b"")
 
     @cached_property
-    def _piece_ids(self) -> _PieceIds:
-        return _PieceIds(self._ranks)
+    def _word_ids(self) -> _WordIds:
+        return _WordIds(self._ranks, self._too_new)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -87,27 +97,32 @@ class ByteVocabulary:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: ByteVocabulary, chunk_chars: int = 1 << 15, overlap_chars: int = 256
+    docs: DataFrame, vocabulary: ByteVocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
 ) -> DataFrame:
     """``doc_id, ids`` for every row, repeated ones too. Other columns are ignored.
 
     A null or empty text has no ids. Strings that look like special tokens are ordinary text, and bytes that are
-    not UTF-8 count as U+FFFD. A text that fits one chunk has no seams, so it is encoded without a shuffle.
+    not UTF-8 count as U+FFFD. A text that fits one chunk has no seams, so it is encoded without a shuffle. An empty
+    table gives no rows.
     """
-    if not 0 < overlap_chars <= chunk_chars:
-        raise ValueError("overlap_chars must be from 1 to chunk_chars")
     ids = arrow_column(vocabulary.encode, "array<int>", utf8("text")).alias("ids")
     is_long = F.length(F.coalesce("text", F.lit(""))) > chunk_chars + overlap_chars
-    document = [*DOC_KEY, "doc_id", "n_rows"]
-
-    chunks = _chunks(docs.where(is_long), chunk_chars, overlap_chars)
-    parts = _trimmed_to_seams(chunks, vocabulary, chunk_chars, overlap_chars)
-    segments = parts.groupBy(*document, "segment").agg(F.array_join(_in_order("chunk", "text"), "").alias("text"))
-    whole = segments.withColumn("ids", ids).groupBy(*document).agg(F.flatten(_in_order("segment", "ids")).alias("ids"))
+    segments = stitched_segments(docs.where(is_long), vocabulary, chunk_chars, overlap_chars)
+    whole = segments.withColumn("ids", ids).groupBy(*_DOCUMENT).agg(F.flatten(_in_order("segment", "ids")).alias("ids"))
     each_row = whole.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).select("doc_id", "ids")
     return docs.where(~is_long).select("doc_id", ids).unionByName(each_row)
 
 
+def stitched_segments(
+    docs: DataFrame, vocabulary: ByteVocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+) -> DataFrame:
+    """The ``text`` between the seams of each distinct document, numbered by ``segment``. Each encodes on its own."""
+    if not 0 < overlap_chars <= chunk_chars:
+        raise ValueError("overlap_chars must be from 1 to chunk_chars")
+    parts = _trimmed_to_seams(_chunks(docs, chunk_chars, overlap_chars), vocabulary, chunk_chars, overlap_chars)
+    return parts.groupBy(*_DOCUMENT, "segment").agg(F.array_join(_in_order("chunk", "text"), "").alias("text"))
+
+
 def decode_ids(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
     """The raw bytes of the tokens, one after another. Null if the list is null or holds a null or unknown id.
 
@@ -116,19 +131,29 @@ def decode_ids(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
     return arrow_column(vocabulary.decode, "binary", ids)
 
 
-class _PieceIds(dict):
-    """The packed ids of a piece, merged when it is first asked for."""
+class _WordIds(dict):
+    """The packed ids of a word, whose pieces are merged when it is first asked for."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._merger = tiktoken.Encoding("one piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, ranks: dict[bytes, int], too_new: frozenset[str]) -> None:
+        merger = tiktoken.Encoding("one piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self._merge, self._too_new = merger.encode_ordinary, too_new
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._merger.encode_ordinary(piece)).tobytes()
-        if len(self) == _REMEMBERED_PIECES:
+    def __missing__(self, word: bytes) -> bytes:
+        ids = array("i")
+        for piece in _split(self._too_new, word.decode(errors="replace")):
+            ids.fromlist(self._merge(piece))
+        if len(word) > _REMEMBERED_LENGTH:
+            return ids.tobytes()
+        if len(self) == _REMEMBERED_WORDS:
             self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = ids
-        return ids
+        return self.setdefault(word, ids.tobytes())
+
+
+def _split(too_new: frozenset[str], text: str) -> list[str]:
+    if text.isascii() or too_new.isdisjoint(text):
+        return _PIECE.findall(text)
+    as_signs = _PIECE.findall("".join("?" if character in too_new else character for character in text))
+    return [text[begin:end] for begin, end in pairwise(offsets_of(map(len, as_signs)))]
 
 
 def _too_new_characters() -> frozenset[str]:
@@ -153,11 +178,7 @@ def _trimmed_to_seams(chunks: DataFrame, vocabulary: ByteVocabulary, chunk_chars
     in_text = Window.partitionBy(*DOC_KEY).orderBy("chunk")
     common = F.array_intersect(F.lag("edges.tail").over(in_text), "edges.head")
     seamed = split.withColumn("seam", F.when(F.col("chunk") == 0, 0).otherwise(F.array_min(common)))
-
-    # A chunk's boundaries are only known to be true if every chunk up to it has a seam.
-    first_without = F.min(F.when(F.isnull("seam"), F.col("chunk"))).over(in_text)
-    begin = F.when(first_without.isNull(), F.col("seam")).otherwise(0)
-    placed = seamed.withColumns({"segment": F.coalesce(first_without - 1, "chunk"), "begin": begin})
+    placed = seamed.withColumns({"segment": F.count("seam").over(in_text), "begin": F.coalesce("seam", F.lit(0))})
     end = chunk_chars + F.lead("begin", default=overlap_chars).over(in_text)
     trimmed = placed.withColumn("text", F.substring("text", F.col("begin") + 1, end - F.col("begin")))
     return trimmed.repartition(*DOC_KEY, "segment")
@@ -178,11 +199,13 @@ def _cut_chunks(chunk_chars: int, overlap_chars: int, texts: pa.Array) -> pa.Arr
 def _boundaries(vocabulary: ByteVocabulary, chunk_chars: int, overlap_chars: int, chunks: pa.Array) -> pa.Array:
     """Where pieces start in the overlap at the head of each chunk, and in the one at its tail.
 
-    The last piece may be an effect of the cut. White space is split by what follows it, so no seam comes after it.
+    Those of the tail are true boundaries of the whole text: the first pieces and the last may be an effect of the
+    cuts, and are left out. White space is split by what follows it, so no seam comes after it.
     """
     edges = []
     for chunk in chunks.to_pylist():
         starts = offsets_of(map(len, vocabulary.split(chunk)))[:-1].astype(np.int32)
-        tail = [start - chunk_chars for start in starts[starts >= chunk_chars][:-1] if not chunk[start - 1].isspace()]
+        sure = starts[_UNSURE_PIECES:-1]
+        tail = [start - chunk_chars for start in sure[sure >= chunk_chars] if not chunk[start - 1].isspace()]
         edges.append((starts[starts < overlap_chars], tail))
     return pa.array(edges, pa.struct({"head": pa.list_(pa.int32()), "tail": pa.list_(pa.int32())}))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import string
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -29,37 +30,62 @@ _MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 
 
+class WordCutter:
+    """Cuts UTF-8 texts where a plain byte-level BPE is sure to start a token, but not in the ``protected`` strings."""
+
+    def __init__(self, protected: Sequence[str] = ()) -> None:
+        leads, inside = bytes(each.encode()[0] for each in protected), set("".join(protected).encode())
+        self._is_space = np.isin(np.arange(256), list(_ASCII_SPACE))
+        self._starts_word = ~np.isin(np.arange(256), list(_ASCII_SPACE + _SPACE_LEADS + leads))
+        self._ends_word = np.isin(np.arange(256), list(set(_PUNCTUATION) - inside))
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+    def words(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """The words of all texts, and the offsets of the texts among them."""
+        contents = texts.to_pylist()
+        data, text_starts = np.frombuffer(b"".join(contents), np.uint8), offsets_of(map(len, contents))
+        is_cut = self.cuts(data, text_starts)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        return words, np.searchsorted(cuts, text_starts)
+
+    def cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Marks white space before a word and punctuation after one, within the strings that begin at ``starts``."""
+        is_cut, places = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] <= max(_PUNCTUATION))
+        signs = data[places]
+        is_cut[places] = self._is_space[signs] & self._starts_word[data[1:][places]]
+        marks = places[self._ends_word[signs] & (places > 0)]
+        is_cut[marks] = self._is_letter[data[marks - 1]]
+        is_cut[starts - 1] = False
+        return is_cut
+
+
 class WordEncoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut short or padded."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut short or padded.
+
+    A text that spells a special token gets its id. With ``encode_special_tokens`` that is ordinary text instead, so
+    no document can inject a control token.
+    """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, encode_special_tokens: bool = False) -> None:
         spec = json.loads(definition)
-        added_leads = bytes(token["content"].encode()[0] for token in spec["added_tokens"])
         self._definition, self._by_word = definition, _splits_at_words(spec)
-        self._is_space = np.isin(np.arange(256), list(_ASCII_SPACE))
-        self._starts_word = ~np.isin(np.arange(256), list(_ASCII_SPACE + _SPACE_LEADS + added_leads))
-        in_added = set("".join(token["content"] for token in spec["added_tokens"]).encode())
-        self._ends_word = np.isin(np.arange(256), list(set(_PUNCTUATION) - in_added))
-        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._encode_special_tokens = encode_special_tokens
+        self._cutter = WordCutter([token["content"] for token in spec["added_tokens"]])
         self._forget()
 
     @classmethod
-    def from_file(cls, path: str | Path) -> WordEncoder:
+    def from_file(cls, path: str | Path, encode_special_tokens: bool = False) -> WordEncoder:
         """Read a tokenizer's JSON file. Tasks get the definition with their code, not from the file."""
-        return cls(Path(path).read_text(encoding="utf-8"))
+        return cls(Path(path).read_text(encoding="utf-8"), encode_special_tokens)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts in valid UTF-8."""
-        contents = texts.to_pylist()
         if not self._by_word:
-            return id_lists([self._ids(text).tobytes() for text in contents])
-
-        data, text_starts = np.frombuffer(b"".join(contents), np.uint8), offsets_of(map(len, contents))
-        is_cut = self._cuts(data, text_starts)
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+            return id_lists([self._ids(text).tobytes() for text in texts.to_pylist()])
 
+        words, offsets = self._cutter.words(texts)
         if self._words.nbytes + self._word_ids.nbytes > _MEMORY_BYTES:
             self._forget()
         n_known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
@@ -67,21 +93,11 @@ class WordEncoder:
         if len(self._words) > n_known:
             self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[n_known:])])
         ids = self._word_ids.take(numbered.indices[n_known:])
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_starts)), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.large_binary()), id_lists([])
 
-    def _cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Marks white space before a word and punctuation after one, within the strings that begin at ``starts``."""
-        is_cut, places = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] <= max(_PUNCTUATION))
-        signs = data[places]
-        is_cut[places] = self._is_space[signs] & self._starts_word[data[1:][places]]
-        marks = places[self._ends_word[signs] & (places > 0)]
-        is_cut[marks] = self._is_letter[data[marks - 1]]
-        is_cut[starts - 1] = False
-        return is_cut
-
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """A word that begins with a cut can share the call of the word before it.
 
@@ -90,7 +106,7 @@ class WordEncoder:
         _, offsets, content = words.buffers()
         starts = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
         data, starts = np.frombuffer(content, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
-        opens_call = ~self._cuts(data, starts)[starts]
+        opens_call = ~self._cutter.cuts(data, starts)[starts]
         opens_call[::_WORDS_PER_CALL] = True
         ids = np.concatenate([self._ids(data[begin:end].tobytes()) for begin, end in pairwise(starts[opens_call])])
         return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, side="right"), ids)
@@ -103,6 +119,7 @@ class WordEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._encode_special_tokens
         return tokenizer
 
     @cached_property

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import assert_rows, executed_plan
 from tests.llm.corpora import ODD_ROWS, corpus, prose
+from tests.llm.test_byte_bpe import whole_text_encoding
 from wedgework.llm.byte_bpe import tokenizer_file
 from wedgework.llm.queries import TOKENIZER_FILE
 from wedgework.llm.token_files import TokenLayout, ids_checksum, read_token_range, read_tokens, write_tokens
@@ -70,6 +71,29 @@ def test_a_range_of_the_stream_is_read_across_shards(spark, token_set, documents
     assert [i for row in rows for i in row.ids] == [i for document in documents for i in document[3]][start:stop]
 
 
+def test_no_shard_exceeds_its_limit_by_more_than_its_last_document(spark, encoder, tmp_path):
+    """The long documents lie together, and a third of the rows have no id."""
+    rows = [(n if n % 3 else None, prose(n, 1500 if 500 <= n < 550 else 10)) for n in range(1000)]
+    write_tokens(corpus(spark, rows), str(tmp_path), encoder, END_ID, TokenLayout(shard_text_bytes=30_000))
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(TOKENIZER_FILE)))
+    files = sorted(tmp_path.glob("shards/*.parquet"))
+    shards = [[tokenizer.decode(ids[:-1]) for ids in pq.read_table(file)["ids"].to_pylist()] for file in files]
+    assert len(shards) == 17 and all(sum(map(len, texts[:-1])) < 30_000 for texts in shards)
+    rows.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    assert [text for texts in shards for text in texts] == [text for _, text in rows]
+
+
+def test_too_many_shards_are_refused(spark, encoder, tmp_path):
+    with pytest.raises(ValueError, match="more than 3 shards"):
+        write_tokens(corpus(spark, ROWS), str(tmp_path), encoder, END_ID, TokenLayout(shard_text_bytes=9, max_shards=3))
+
+
+def test_a_spelled_control_token_can_be_kept_as_text(encoder):
+    texts, careful = pa.array([b"a <|endoftext|> b"]), WordEncoder.from_file(tokenizer_file(TOKENIZER_FILE), True)
+    assert encoder.encode(texts).to_pylist() == [[64, 220, 50256, 275]]
+    assert careful.encode(texts).to_pylist() == [whole_text_encoding().encode_ordinary("a <|endoftext|> b")]
+
+
 def test_an_empty_table_gives_an_empty_set_that_is_not_overwritten(spark, encoder, tmp_path):
     write_tokens(corpus(spark, []), str(tmp_path), encoder, END_ID)
     assert read_tokens(spark, str(tmp_path)).collect() == []

@@ -9,8 +9,8 @@ that has one is complete.
 
 from __future__ import annotations
 
-import math
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,11 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wedgework.functions.columns import quotient, total
 from wedgework.llm.batches import arrow_column, map_partitions, merged
 from wedgework.llm.corpus import utf8
+from wedgework.llm.ordering import text_order, with_totals_before
 from wedgework.llm.word_encoder import WordEncoder
 from wedgework.operators.joins import sized_join
-from wedgework.storage.scratch import measure, transient_shuffles
+from wedgework.storage.scratch import materialize, measure, transient_shuffles
 
 SHARD_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 MANIFEST_SCHEMA = "shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, start bigint"
@@ -38,7 +40,9 @@ _ENCODED_AT_ONCE = 8 << 20
 
 @dataclass(frozen=True)
 class TokenLayout:
-    """How a token set is laid out. A shard holds the ids of about ``shard_text_bytes`` of text at most.
+    """How a token set is laid out. A shard holds the ids of ``shard_text_bytes`` of text, and of one document more.
+
+    Every task gets a short key per shard, so a table that needs more than ``max_shards`` is refused.
 
     The ``encoding`` of the ids is ``dictionary``, which takes as many bits as the ids in use need, or ``delta``.
     The other columns rise from row to row and are always delta-encoded.
@@ -49,6 +53,7 @@ class TokenLayout:
     row_group_bytes: int = 4 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
+    max_shards: int = 1 << 21
 
     def writer_options(self) -> dict[str, str | int | bool]:
         """The options that make Spark's Parquet writer follow this layout."""
@@ -72,16 +77,12 @@ def write_tokens(
     """Encode every whole ``text``, append ``end_id``, and write a new token set in ascending ``doc_id`` order.
 
     A null or empty text is the end id alone, and bytes that are not UTF-8 count as U+FFFD. Every row is written,
-    repeated ones too. Null ids come last, and rows of one id are ordered by text. Other columns are ignored. An
+    repeated ones too. Null ids come last, and rows of one id are in `text_order`. Other columns are ignored. An
     empty table gives an empty set, and an existing set is not overwritten.
     """
     spark, options = docs.sparkSession, layout.writer_options()
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    n_shards = math.ceil(measure(texts).payload_bytes / layout.shard_text_bytes)
-    # The start of a text can spread a frequent id over shards, and keeps the sample of the ranges small.
-    order = [F.asc_nulls_last("doc_id"), F.substring("text", 1, 32)]
-    in_order = texts.repartitionByRange(max(n_shards, spark.sparkContext.defaultParallelism), *order)
-    in_order = in_order.sortWithinPartitions(*order, "text").withColumn("text", utf8(F.make_valid_utf8("text")))
+    in_order = _in_shards(texts, layout).select("doc_id", utf8(F.make_valid_utf8("text")).alias("text"))
     shards = map_partitions(in_order, partial(_encode_shard, encoder, end_id), SHARD_SCHEMA)
     with transient_shuffles(spark):
         shards.write.options(**options).parquet(f"{path}/shards")
@@ -129,6 +130,40 @@ def ids_checksum(ids: Column | str) -> Column:
     return arrow_column(_checksums, "bigint", ids)
 
 
+def _in_shards(texts: DataFrame, layout: TokenLayout) -> DataFrame:
+    """A sorted partition per shard. A shard ends with the document in which the running total of bytes passes a limit.
+
+    Those documents are found from keys and sizes alone, so the texts are shuffled once.
+    """
+    keyed = texts.withColumn("key", _sort_key())
+    sizes = materialize(keyed.select("key", (F.octet_length("text") + 1).alias("size")), n_bytes=total("size"))
+    n_bytes, n_cores = sizes.figures["n_bytes"], texts.sparkSession.sparkContext.defaultParallelism
+    limit = min(layout.shard_text_bytes, n_bytes // n_cores + 1)
+    if n_bytes // limit >= layout.max_shards:
+        raise ValueError(f"the texts fill more than {layout.max_shards} shards; raise shard_text_bytes")
+
+    placed, before = with_totals_before(sizes.frame, ["key"], before=F.col("size")), F.col("before")
+    lasts = placed.where(quotient(before + F.col("size"), limit) > quotient(before, limit))
+    last_keys = sorted(lasts.select("key").toArrow()["key"].unique().to_pylist())
+    sizes.release()
+    shard = arrow_column(partial(_shard_numbers, last_keys), "int", "key")
+    return keyed.withColumn("shard", shard).repartitionById(len(last_keys) + 1, "shard").sortWithinPartitions("key")
+
+
+def _sort_key() -> Column:
+    """Bytes that sort by id and text. The source partition comes last, and lets repeated rows fill several shards."""
+
+    def sortable(number: Column) -> Column:
+        return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+
+    doc_id, text = F.coalesce(sortable(F.col("doc_id")), F.lit("null")), text_order("text")
+    return utf8(F.concat(doc_id, text.opening, F.lit("\0"), sortable(text.hash), F.hex(F.spark_partition_id())))
+
+
+def _shard_numbers(last_keys: list[bytes], keys: pa.Array) -> pa.Array:
+    return pa.array([bisect_left(last_keys, key) for key in keys.to_pylist()], pa.int32())
+
+
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SHARD_SCHEMA).parquet(f"{path}/shards")
 

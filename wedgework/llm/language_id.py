@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,8 @@ _WEIGHT_STEPS = 4
 # Profiles are summed in blocks of so many texts by so many trigrams, whatever the size of the alphabet.
 _BLOCK_TEXTS = 1024
 _BLOCK_TRIGRAMS = 512
+# Trigrams are counted in this many characters at a time, which take some tens of bytes each meanwhile.
+_BLOCK_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -137,8 +139,34 @@ class _TrigramCounts:
 
 
 def _count_trigrams(texts: Sequence[bytes], owners: np.ndarray) -> _TrigramCounts:
-    """Each letter makes a trigram with its two neighbours, in lower case."""
-    padded = [f" {text.decode(errors='replace')} " for text in texts]
+    """Long texts are counted in slices that overlap by two letters, which bounds the memory and changes no count."""
+    partial_counts = (_count_in_slices(*zip(*block), len(texts)) for block in _blocks_of_slices(texts, owners))
+    return reduce(partial(_added, len(texts)), partial_counts)
+
+
+def _blocks_of_slices(texts: Sequence[bytes], owners: np.ndarray) -> Iterator[list[tuple[str, int]]]:
+    block, n_chars = [], 0
+    for text, owner in zip(texts, owners):
+        padded = (b" %b " % text).decode(errors="replace")
+        for start in range(0, max(len(padded) - 2, 1), _BLOCK_CHARS):
+            piece = padded[start : start + _BLOCK_CHARS + 2]
+            if block and n_chars + len(piece) > _BLOCK_CHARS:
+                yield block
+                block, n_chars = [], 0
+            block.append((piece, owner))
+            n_chars += len(piece)
+    yield block
+
+
+def _added(n_owners: int, *parts: _TrigramCounts) -> _TrigramCounts:
+    index, trigrams = pd.factorize(np.concatenate([part.trigrams[part.index] for part in parts]))
+    owner, count = np.concatenate([part.owner for part in parts]), np.concatenate([part.count for part in parts])
+    pairs, which = np.unique(index * n_owners + owner, return_inverse=True)
+    return _TrigramCounts(trigrams, *np.divmod(pairs, n_owners), np.bincount(which, count).astype(np.int64))
+
+
+def _count_in_slices(padded: Sequence[str], owners: Sequence[int], n_owners: int) -> _TrigramCounts:
+    """Each letter makes a trigram with its two neighbours, in lower case. Only a block's ends may lie within a text."""
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32)
     symbol_of, is_letter = np.zeros(points.max() + 1, np.int64), np.zeros(points.max() + 1, bool)
     for point in np.flatnonzero(np.bincount(points)):
@@ -149,8 +177,8 @@ def _count_trigrams(texts: Sequence[bytes], owners: np.ndarray) -> _TrigramCount
     packed = symbols[:-2] << 2 * _LETTER_BITS | symbols[1:-1] << _LETTER_BITS | symbols[2:]
     index, trigrams = pd.factorize(packed[centres])
     owner = np.repeat(owners, [len(text) for text in padded])[1:-1][centres]
-    pairs, count = np.unique(index * len(texts) + owner, return_counts=True)
-    return _TrigramCounts(trigrams, *np.divmod(pairs, len(texts)), count)
+    pairs, count = np.unique(index * n_owners + owner, return_counts=True)
+    return _TrigramCounts(trigrams, *np.divmod(pairs, n_owners), count)
 
 
 def _language_trigrams(batch: pa.RecordBatch) -> pa.RecordBatch:

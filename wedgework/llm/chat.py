@@ -7,8 +7,9 @@ tells messages of one turn apart, and ``seq`` orders the events of a message. By
 - adds its text to the end: ``delta``;
 - or withdraws the message until it is started again: ``delete``.
 
-Everything is a built-in expression. The log is shuffled once, by conversation and *part*, a range of turns, so
-that a conversation of any length is shared among tasks.
+Everything is a built-in expression. A conversation is rendered in *parts* of a bounded number of messages and bytes.
+Most have one part, and their events are shuffled once. A longer one is folded message by message and cut by the
+running total of its sizes, so it is shared among tasks whatever its turn numbers are.
 """
 
 from __future__ import annotations
@@ -20,15 +21,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.columns import quotient
+from wedgework.llm.ordering import text_order, with_totals_before
+from wedgework.operators.joins import lookup
+from wedgework.storage.scratch import Sized, materialize
 
 EVENT_SCHEMA = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 TURNS_PER_PART = 256
+PART_BYTES = 4 << 20
 
 _STARTS = ("message", "edit", "regenerate")
 _DELTA, _DELETE = "delta", "delete"
 _PART = ["conv_id", "part"]
-_MESSAGE = [*_PART, "turn", "message_id"]
-_LAST_TURN = 2**63 - 1
+_MESSAGE = ["conv_id", "turn", "message_id"]
+_FIRST_SEQ = -(2**63)
+# What an event takes besides its role and its text.
+_EVENT_BYTES = 64
+# The history of a message with more events than this is thinned out before it is shuffled.
+_LONG_HISTORY = 1024
 
 
 @dataclass(frozen=True)
@@ -92,60 +101,125 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     )
 
 
-def part_of(turn: Column | str, turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part that holds a turn. Null turns are in the last one."""
-    return quotient(F.coalesce(turn, F.lit(_LAST_TURN)), turns_per_part)
-
-
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The final messages of a log: ``conv_id, part, turn, role, text``. Other columns are ignored.
+def fold_events(events: DataFrame) -> DataFrame:
+    """The final messages of a log: ``conv_id, turn, role, text``. Other columns are ignored.
 
     An event that is delivered twice counts once, and one of a null or unknown kind not at all. Events with a null
     ``seq`` come first; at equal ``seq`` deltas come last and the rest is ordered by kind and text. Null texts are
     empty. The role is the last that an event names, or empty. Null is an id like any other.
 
-    Only the events of a message's last version are gathered in memory, however long its history is.
+    Only the events of a message's last version meet in one task, however long its history is.
+    """
+    return _fold_by_message(_known(events))
+
+
+def format_conversations(
+    events: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
+    """``conv_id, part, n_turns, formatted, loss_spans, is_whole`` from a log, which is read as in `fold_events`.
+
+    A conversation is its parts in order. A part has up to ``turns_per_part`` messages, which but for the last hold
+    less than ``part_bytes``. If it ``is_whole``, there is no other. ``loss_spans`` are the code points
+    ``start <= i < stop`` of ``formatted`` to train on, a span per trained turn. Null turns come last, and messages
+    of one turn are in the order of role and `text_order`. A conversation without messages has no row.
     """
+    if not 0 < turns_per_part <= part_bytes:
+        raise ValueError("turns_per_part must be from 1 to part_bytes")
+    known = _known(events).withColumn("key", F.xxhash64("conv_id"))
+    sizes = known.groupBy("key").agg(
+        F.count_distinct(F.struct(*_MESSAGE)).alias("n_messages"),
+        F.sum(_bytes_of("event.role", "event.text") + _EVENT_BYTES).alias("n_bytes"),
+    )
+    is_long = (F.col("n_messages") > turns_per_part) | (F.col("n_bytes") > part_bytes)
+    long = materialize(sizes.where(is_long).select("key"))
+
+    def as_wholes(short: DataFrame) -> DataFrame:
+        messages = _folded(short.repartition("conv_id")).withColumn("part", F.lit(0).cast("long"))
+        return _rendered(messages, template).withColumn("is_whole", F.lit(True))
+
+    if not long.rows:
+        return as_wholes(known)
+    rows, least = Sized(known, known.count()), part_bytes // turns_per_part
+    messages = materialize(_fold_by_message(lookup(rows, long, ["key"], "left_semi"))).frame
+    weight = F.greatest(_bytes_of("role", "text"), F.lit(least))
+    placed = with_totals_before(messages, _message_order(), ["conv_id"], before=weight)
+    parts = _rendered(placed.withColumn("part", quotient(F.col("before"), least * turns_per_part)), template)
+    return as_wholes(lookup(rows, long, ["key"], "left_anti")).unionByName(parts.withColumn("is_whole", F.lit(False)))
+
+
+def join_parts(parts: DataFrame) -> DataFrame:
+    """A row per conversation from ``conv_id, part, is_whole``: strings are joined in order, and numbers added up.
+
+    Only parts that are not whole are shuffled. A joined string has to fit in a task, so join no more than is needed.
+    """
+    kinds = dict(parts.drop(*_PART, "is_whole").dtypes)
+    combined = (_joined("part", name) if kind == "string" else F.sum(name).alias(name) for name, kind in kinds.items())
+    rejoined = parts.where("NOT is_whole").groupBy("conv_id").agg(*combined)
+    return parts.where("is_whole").select("conv_id", *kinds).unionByName(rejoined)
+
+
+def _known(events: DataFrame) -> DataFrame:
     is_delta = F.col("kind") == _DELTA
     event = F.struct("seq", is_delta.alias("is_delta"), "kind", F.coalesce("text", F.lit("")).alias("text"), "role")
-    known = events.where(F.col("kind").isin(*_STARTS, _DELTA, _DELETE))
-    part = part_of("turn", turns_per_part).alias("part")
-    parted = known.select("conv_id", part, "turn", "message_id", event.alias("event")).repartition(*_PART)
+    return events.where(F.col("kind").isin(*_STARTS, _DELTA, _DELETE)).select(*_MESSAGE, event.alias("event"))
+
+
+def _fold_by_message(known: DataFrame) -> DataFrame:
+    """The events are stored first, because they are dealt out by message ids that may differ from run to run."""
+    stored = materialize(known.select(F.struct(*_MESSAGE).alias("message"), "event"))
+    seq = F.coalesce("event.seq", F.lit(_FIRST_SEQ))
+    histories = stored.frame.groupBy("message").agg(
+        F.count("*").alias("n_events"),
+        F.max(F.when(~F.col("event.is_delta"), seq)).alias("last_start"),
+        F.max(F.when(F.col("event.role").isNotNull(), seq)).alias("last_role"),
+    )
+    long = materialize(histories.where(F.col("n_events") > _LONG_HISTORY))
+    matters = F.isnull("last_start") | (seq >= F.col("last_start")) | (seq == F.col("last_role"))
+    return _folded(lookup(stored, long, ["message"], "left").where(matters).select("message.*", "event"))
 
-    # An event that is no delta overrides all before it. The sort that tells which those are can spill.
+
+def _folded(known: DataFrame) -> DataFrame:
+    """An event that is no delta overrides all before it. The sort that tells which those are can spill."""
     newer = Window.partitionBy(*_MESSAGE).orderBy(F.desc("event")).rowsBetween(Window.unboundedPreceding, -1)
-    marked = parted.withColumn("stands", F.count_if(~F.col("event.is_delta")).over(newer) == 0)
+    marked = known.withColumn("stands", F.count_if(~F.col("event.is_delta")).over(newer) == 0)
     messages = marked.groupBy(*_MESSAGE).agg(
         F.sort_array(F.collect_set(F.when(F.col("stands"), F.col("event")))).alias("current"),
         F.max(F.when(F.col("event.role").isNotNull(), F.col("event"))).alias("last_with_role"),
     )
     return messages.where(F.col("current")[0].kind != _DELETE).select(
-        *_PART,
+        "conv_id",
         "turn",
         F.coalesce("last_with_role.role", F.lit("")).alias("role"),
         F.array_join("current.text", "").alias("text"),
     )
 
 
-def format_conversations(
-    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """``conv_id, part, n_turns, formatted, loss_spans`` from a log, which is read as in `fold_events`.
-
-    A conversation is its parts in order, and most have one. ``loss_spans`` are the code points
-    ``start <= i < stop`` of ``formatted`` to train on, a span per trained turn. Null turns come last, and messages
-    of one turn are ordered by role and text. A conversation without messages has no row.
-    """
+def _rendered(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     head = F.concat(F.lit(template.role_open), template.escape("role"), F.lit(template.role_close))
-    turns = fold_events(events, turns_per_part).withColumns({"head": head, "body": template.escape("text")})
-    turns = turns.withColumn("rendered", F.concat("head", "body", F.lit(template.turn_close)))
+    turns = messages.withColumns({"head": head, "body": template.escape("text")})
+    turns = turns.withColumn("formatted", F.concat("head", "body", F.lit(template.turn_close)))
 
-    in_part = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", "text")
-    end = F.sum(F.length("rendered")).over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_part = Window.partitionBy(*_PART).orderBy(*_message_order())
+    end = F.sum(F.length("formatted")).over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = turns.withColumn("stop", (end - len(template.turn_close)).cast("int"))
     span = F.struct((F.col("stop") - F.length("body")).alias("start"), "stop")
     return placed.groupBy(*_PART).agg(
         F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("stop", "rendered"))).rendered, "").alias("formatted"),
+        _joined("stop", "formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
     )
+
+
+def _message_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), text_order("text")]
+
+
+def _bytes_of(role: str, text: str) -> Column:
+    return F.coalesce(F.octet_length(role), F.lit(0)).cast("long") + F.octet_length(text)
+
+
+def _joined(position: str, name: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(position, name)))[name], "").alias(name)

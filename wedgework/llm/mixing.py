@@ -9,10 +9,8 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +20,11 @@ from pyspark.sql import functions as F
 from wedgework.functions.columns import computed_once
 from wedgework.functions.draws import uniform
 
-# Raking ends when a sweep moves no probability by more than this, and a share within the second is on target.
-_SETTLED = 1e-10
-_ON_TARGET = 1e-4
-_MAX_SWEEPS = 10_000
+# Raking ends when no value's tokens are further from their target than this share of the budget.
+_ON_TARGET = 1e-9
+# It is stuck when a sweep moves no weight by more than this. Weights beyond the second make no difference.
+_STUCK = 1e-13
+_MAX_WEIGHT = 1e10
 
 
 @dataclass(frozen=True)
@@ -43,37 +42,38 @@ class UnmetTargetsWarning(UserWarning):
     """The corpus cannot give the target shares at the size that was asked for."""
 
 
+class UnsettledRakingWarning(UnmetTargetsWarning):
+    """Raking was still moving, and not yet on target, when it had used all its sweeps."""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The fitted ``cells``: ``cell``, the values of the ``dimensions`` in order, ``tokens`` and ``probability``.
 
-    ``gap`` is the largest difference between a value's expected tokens and its target, as a share of the budget.
+    ``gap`` is the largest difference between a value's expected tokens and its target, as a share of the budget,
+    after so many ``sweeps``.
     """
 
     dimensions: tuple[str, ...]
     cells: pa.Table
     gap: float
-
-
-def word_count(text: Column | str) -> Column:
-    """The runs of characters between ASCII white space, a cheap stand-in for tokens; 0 for null."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("long")
-
-
-def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]], otherwise: str = "general") -> Column:
-    """A topic for corpora that come without one: the first of which the text contains a keyword, as written."""
-    found = {topic: [F.contains(text, F.lit(word)) for word in words] for topic, words in keywords.items()}
-    return F.coalesce(*(F.when(reduce(or_, tests), topic) for topic, tests in found.items()), F.lit(otherwise))
+    sweeps: int
 
 
 def fit_mixture(
-    docs: DataFrame, targets: Mapping[str, Target], tokens: Column, token_share: float, max_cells: int = 250_000
+    docs: DataFrame,
+    targets: Mapping[str, Target],
+    tokens: Column,
+    token_share: float,
+    max_cells: int = 250_000,
+    max_sweeps: int = 10_000,
 ) -> Mixture:
     """Rake probabilities that keep ``token_share`` of all ``tokens``, divided as ``targets`` says for each column.
 
     Null is a value like any other. Null and negative token counts are 0, and the weight of a value without
     tokens goes to the others. No probability exceeds 1: a value with too few tokens is kept whole, and an
-    `UnmetTargetsWarning` says how far off the result is. An empty table gives no cells.
+    `UnmetTargetsWarning` says how far off the result is. If ``max_sweeps`` end the raking, however close it has come,
+    that is an `UnsettledRakingWarning`. An empty table gives no cells.
 
     All rows are counted by Spark. Only the cells are raked in one place, so more than ``max_cells`` are refused.
     """
@@ -87,12 +87,15 @@ def fit_mixture(
     sizes, values = cells["tokens"].to_numpy().astype(float), cells["cell"].to_pylist()
     budget = token_share * sizes.sum()
     margins = [_margin([cell[i] for cell in values], sizes, aim, budget) for i, aim in enumerate(targets.values())]
-    probability = _rake(sizes, margins, token_share)
-    misses = (np.bincount(value, sizes * probability, len(wanted)) - wanted for value, wanted in margins)
-    gap = max(np.abs(miss).max() for miss in misses) / budget if budget else 0.0
+    for sweeps, probability in enumerate(_rake(sizes, margins, token_share), 1):
+        misses = (np.bincount(value, sizes * probability, len(wanted)) - wanted for value, wanted in margins)
+        gap = float(max(np.abs(miss).max() for miss in misses) / budget) if budget else 0.0
+        if gap <= _ON_TARGET or sweeps >= max_sweeps:
+            break
     if gap > _ON_TARGET:
-        warnings.warn(UnmetTargetsWarning(f"a share is {gap:.2%} off its target; lower token_share"), stacklevel=2)
-    return Mixture(tuple(targets), cells.append_column("probability", pa.array(probability)), float(gap))
+        kind = UnsettledRakingWarning if sweeps >= max_sweeps else UnmetTargetsWarning
+        warnings.warn(kind(f"after {sweeps} sweeps a share is {gap:.2g} off its target"), stacklevel=2)
+    return Mixture(tuple(targets), cells.append_column("probability", pa.array(probability)), gap, sweeps)
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -127,15 +130,16 @@ def _margin(of_cell: list[str | None], sizes: np.ndarray, target: Target, budget
     return value, budget * weights / (weights.sum() or 1)
 
 
-def _rake(sizes: np.ndarray, margins: Sequence[tuple[np.ndarray, ...]], start: float) -> np.ndarray:
-    """Scale the weights to each marginal in turn. A weight may grow past 1, but then counts as 1."""
-    weights = np.full(len(sizes), start, float)
-    for _ in range(_MAX_SWEEPS):
-        before = np.minimum(weights, 1)
+def _rake(sizes: np.ndarray, margins: Sequence[tuple[np.ndarray, ...]], start: float) -> Iterator[np.ndarray]:
+    """The probabilities after each sweep, which scales the weights to every marginal in turn, while they still move.
+
+    A weight may grow past 1, but then counts as 1.
+    """
+    weights, before = np.full(len(sizes), start, float), None
+    while before is None or not np.allclose(weights, before, rtol=_STUCK, atol=_STUCK):
+        before = weights
         for value, wanted in reversed(margins):
             expected = np.bincount(value, sizes * np.minimum(weights, 1), len(wanted))
             factors = np.divide(wanted, expected, out=np.zeros(len(wanted)), where=expected > 0)
-            weights = np.minimum(weights * factors[value], 1 / _SETTLED)
-        if np.allclose(np.minimum(weights, 1), before, rtol=0, atol=_SETTLED):
-            break
-    return np.minimum(weights, 1)
+            weights = np.minimum(weights * factors[value], _MAX_WEIGHT)
+        yield np.minimum(weights, 1)

@@ -15,25 +15,21 @@ from wedgework.llm import (
     simhash,
     suffix_dedup,
     token_files,
+    topics,
 )
 from wedgework.llm.corpus import read_table
 from wedgework.llm.license_templates import BASE_TEMPLATES
 from wedgework.llm.word_encoder import WordEncoder
-from wedgework.storage.scratch import scratch_path
+from wedgework.storage.scratch import materialize, scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
-# The standard mixture keeps half of the words, and evens out sources most and topics least.
+# The standard mixture keeps half of the tokens, and evens out sources most and topics least.
 MIXTURE_SHARE = 0.5
 MIXTURE_TARGETS = {"source": mixing.Tempered(0.5), "lang": mixing.Tempered(0.7), "topic": mixing.Tempered(0.9)}
-# Strings that give a document its topic, in order of precedence.
-TOPIC_KEYWORDS = {
-    "legal": ("License", "Copyright", "rights reserved"),
-    "technical": (" = ", "://"),
-    "contact": ("@",),
-}
+N_TOPICS = 8
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +58,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the standard mixture, each with its ``topic``, its ``probability`` and its ``n_tokens``."""
-    return standard_mixture(read_table(spark, data_dir, "documents")).withColumn("n_tokens", mixing.word_count("text"))
+    return standard_mixture(read_table(spark, data_dir, "documents"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +144,17 @@ def standard_vocabulary() -> byte_bpe.ByteVocabulary:
     return byte_bpe.ByteVocabulary.from_file(byte_bpe.tokenizer_file(RANKS_FILE))
 
 
+def with_tokens_and_topics(docs: DataFrame) -> DataFrame:
+    """Add ``n_tokens``, by the standard vocabulary, and a learned ``topic``. Each text is encoded once.
+
+    Columns of these names are replaced, and one named ``profile`` is dropped.
+    """
+    profiled = materialize(topics.with_token_profiles(docs, standard_vocabulary().encode)).frame
+    return profiled.withColumn("topic", topics.learn_topics(profiled, N_TOPICS).topic()).drop("profile")
+
+
 def standard_mixture(docs: DataFrame) -> DataFrame:
-    """Sample a corpus with ``source`` and ``lang`` to `MIXTURE_TARGETS`, adding ``topic`` and ``probability``."""
-    topical = docs.withColumn("topic", mixing.keyword_topic("text", TOPIC_KEYWORDS))
-    mixture = mixing.fit_mixture(topical, MIXTURE_TARGETS, mixing.word_count("text"), MIXTURE_SHARE)
+    """Sample a corpus with ``source`` and ``lang`` to `MIXTURE_TARGETS`. Adds ``n_tokens, topic, probability``."""
+    topical = with_tokens_and_topics(docs)
+    mixture = mixing.fit_mixture(topical, MIXTURE_TARGETS, F.col("n_tokens"), MIXTURE_SHARE)
     return mixing.sample_mixture(topical, mixture)

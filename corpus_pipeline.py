@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept and the data folder. Its result is
 written as Parquet to the cluster's shared folder and read again, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts of any length, drops all columns but `DOCUMENT_COLUMNS`, and makes an empty table of an
+empty one. A null id is an id like any other, and comes last wherever ids are compared.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from wedgework.llm import byte_bpe, language_id, simhash, suffix_dedup
 from wedgework.llm.corpus import read_table
 from wedgework.llm.queries import standard_mixture, standard_vocabulary
-from wedgework.storage.scratch import materialize
+from wedgework.storage.scratch import scratch_path, scratch_scope, write_measured
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # About three times the cosine that a text has with an unrelated language by chance.
@@ -23,7 +26,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages from the labelled documents, and set ``lang`` to what each text is found to be.
 
     Texts that are null, have no letter or resemble no learned language go. A corpus without labels gives nothing
-    to compare with, so there every text with a letter stays as it is.
+    to compare with, so there every text with a letter stays as it is. A tie goes to the language that sorts first.
+    A repeated row teaches, and stays or goes, each time.
     """
     docs, profiles = docs.select(DOCUMENT_COLUMNS), language_id.learn_languages(docs)
     if not profiles.languages:
@@ -33,12 +37,19 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes, of 3-word shingles, are linked within 2 bits."""
+    """Keep the first document of each group whose SimHashes, of 3-word shingles, are linked within 2 bits.
+
+    A repeated row stays once, and so does one of all texts without words. A tie in the id is decided by the values.
+    """
     return simhash.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each passage of 50 or more words. A document that loses every word goes."""
+    """Keep only the first occurrence of each passage of 50 or more words. A document that loses every word goes.
+
+    Repeated rows are one document: all stay, cut alike. Texts under one id are in the order of their hashes. Null and
+    empty texts stay as they are.
+    """
     cut = suffix_dedup.remove_repeats(docs.select(DOCUMENT_COLUMNS))
     untouched = F.col("n_removed_words") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -46,12 +57,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the words, with more even shares of sources, languages and topics. Null is a source too."""
+    """Sample half of the tokens, with more even shares of sources, languages and learned topics.
+
+    Null is a source and a language like any other. Repeated rows all count, and stay or go together. A null or empty
+    text has no tokens, and is drawn like the others of its source, language and topic.
+    """
     return standard_mixture(docs.select(DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens`` for every document. A null text has no ids."""
+    """``doc_id, ids, n_tokens`` for every row, repeated ones too. A null or empty text has no ids."""
     return byte_bpe.encode_texts(docs, standard_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -64,12 +79,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
-    docs, previous = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        written = materialize(stage(spark, docs, sf_dir))
-        if previous:
-            previous.release()
-        docs, previous = written.frame, written
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the result of the last.
+
+    Each stage is written to a new subfolder of ``output`` that has its name. The default is a scratch folder, which
+    goes when the application ends.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output or scratch_path(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_measured(stage(spark, docs, sf_dir), f"{folder}/{name}").frame
     return docs

@@ -37,7 +37,9 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
 
     encoding = whole_text_encoding()
     ids = {doc_id: encoding.encode_ordinary(row.text) for doc_id, row in kept["mix_sources"].items()}
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [(doc_id, each, len(each)) for doc_id, each in ids.items()])
+    result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+    assert_rows(result, [(doc_id, each, len(each)) for doc_id, each in ids.items()])
+    assert {path.name for path in (tmp_path / "stages").iterdir()} == set(dict(corpus_pipeline.STAGES))
 
 
 @pytest.mark.parametrize(

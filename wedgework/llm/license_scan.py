@@ -40,7 +40,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     A match has the template's ``label`` and ``confidence``, the words ``start <= i < stop`` and the ``fields`` that
     stood in the replaceable regions. ``labels`` are the distinct labels in order, and ``score`` is the highest
-    confidence, or 0. A null text is empty. Repeated rows are scanned each time, and other columns are ignored.
+    confidence, or 0. A null text is empty. Repeated rows are scanned each time, and other columns are ignored. An
+    empty table gives no rows.
     """
     kernel = partial(_scan, [(*template[:2], Automaton.compile(template.markup)) for template in templates])
     scan = arrow_column(kernel, f"struct<n_words: bigint, matches: array<{_MATCH_TYPE}>>", utf8("text"))

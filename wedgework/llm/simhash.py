@@ -46,7 +46,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     """``doc_id, fingerprint, component_id`` for every row, repeated ones too. Other columns are ignored.
 
     ``component_id`` is the smallest ``doc_id`` that links of at most ``max_distance`` differing bits lead to, the
-    row's own included. It is null only if all those ids are. Texts without words link like any other.
+    row's own included. It is null only if all those ids are. Texts without words link like any other. An empty table
+    gives no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
     nodes = materialize(prints.frame.groupBy("node").agg(F.min("doc_id").alias("first_id")))
@@ -60,7 +61,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `simhash_groups`, with all its columns: that of the smallest ``doc_id``.
 
-    Null ids come last. Among rows of one id, the choice depends on their values and not on their order.
+    Null ids come last. Among rows of one id, the choice depends on their values and not on their order. An empty
+    table stays empty.
     """
     rows = keyed(docs)
     prints = rows.select(F.array(*DOC_KEY).alias("key"), simhash("doc.text", shingle_words).alias("node"))

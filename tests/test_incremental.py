@@ -5,34 +5,57 @@ from pyspark.errors import PySparkException
 
 from tests.brute_force import PlainGraph
 from tests.change_feed import final_edges, random_events, valid_events
-from tests.helpers import assert_rows, frame, wheel
-from wedgework.incremental.keyed_table import CounterTable, KeyedTable
+from tests.helpers import assert_rows, cost_of, frame, wheel
+from wedgework.incremental.keyed_table import STORE_BUCKETS, CounterTable, KeyedTable
 from wedgework.incremental.views import VertexTriangles
 from wedgework.plans.maintenance import merge_batch, store_graph, update_vertex_triangles
 from wedgework.sources.tables import EVENT_SCHEMA
 from wedgework.storage.folders import Folder
+from wedgework.storage.scratch import materialize
 
 ROWS = "key bigint, value bigint"
 
 
 def test_upserts_replace_rows_and_all_versions_stay_readable(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key bigint", "value bigint", merge_every=2)
+    table = KeyedTable(spark, str(tmp_path), "key bigint", "value bigint", rewrite_every=2)
     assert (table.version, table.read().collect()) == (-1, [])
     for batch in ([(1, 10), (2, 20)], [(2, 21), (3, 30)], [], [(1, None)], [(3, 31)], [(4, 40)]):
         table.upsert(frame(spark, batch, ROWS))
     assert_rows(table.read(), [(1, None, 3), (2, 21, 1), (3, 31, 4), (4, 40, 5)])
     assert_rows(table.read(version=1), [(1, 10, 0), (2, 21, 1), (3, 30, 1)])
-    assert len({path.rsplit("/", 1)[0] for path in table.history().frame.inputFiles()}) == 3
+    assert len({path.rsplit("/", 2)[0] for path in table.history().inputFiles()}) == 3
 
 
 def test_counters_add_up(spark, tmp_path):
-    table = CounterTable(spark, str(tmp_path), "key bigint", "value bigint", merge_every=2)
+    table = CounterTable(spark, str(tmp_path), "key bigint", "value bigint", rewrite_every=2)
     for batch in ([(1, 10), (2, 20)], [(2, 1)], [(2, -5), (3, 3)]):
         table.upsert(frame(spark, batch, ROWS))
     assert_rows(table.read().drop("version"), [(1, 10), (2, 16), (3, 3)])
     assert_rows(table.updated_in(2).frame, [(2, 16, -5), (3, 3, 3)])
 
 
+def test_a_rewrite_leaves_the_rows_of_the_last_version_apart(spark, tmp_path):
+    table = CounterTable(spark, str(tmp_path), "key bigint", "value bigint", rewrite_every=2)
+    for change in (5, 1, -1):
+        table.upsert(frame(spark, [(7, change)], ROWS))
+    assert_rows(table.history().drop("bucket"), [(7, 6, 1), (7, -1, 2)])
+
+
+def test_any_number_of_keys_reads_only_their_buckets(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("id AS key", "-id AS value")
+    spark.conf.set(STORE_BUCKETS, "32")
+    try:
+        KeyedTable(spark, str(tmp_path), "key bigint", "value bigint").upsert(rows)
+    finally:
+        spark.conf.unset(STORE_BUCKETS)
+    reopened = KeyedTable(spark, str(tmp_path), "key bigint", "value bigint")
+    bucket = reopened.history().where("bucket = 5")
+    for n_keys in (1, 256, 257, 1000):
+        cost = cost_of(reopened.find(materialize(bucket.select("key").limit(n_keys))))
+        # The keys themselves are read twice: for their buckets, and for the join.
+        assert (cost.rows, cost.rows_read) == (n_keys, bucket.count() + 2 * n_keys)
+
+
 def test_a_stop_during_an_upsert_leaves_the_last_version(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), "key bigint", "value bigint")
     table.upsert(frame(spark, [(1, 10)], ROWS))

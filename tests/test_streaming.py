@@ -75,7 +75,7 @@ def test_late_rows_revise_their_own_day(interrupted):
 def test_only_retained_edges_are_stored_and_every_batch_is_published(spark, interrupted):
     links = [link for pair in combinations(range(40), 2) for link in (pair, pair[::-1])] + [(1, 1), (2, None)]
     job = interrupted(SampledTriangleStream, "degrees", links)
-    stored = job.totals.store.table.history().frame.select("src", "dst").collect()
+    stored = job.totals.store.table.history().select("src", "dst").collect()
     kept = PlainGraph(map(tuple, stored))
     assert len(stored) == pytest.approx(780 / 4, rel=0.25)
     assert_rows(job.result(), [(len(stored), len(kept.triangles), 64 * len(kept.triangles))])

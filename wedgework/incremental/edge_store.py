@@ -25,14 +25,17 @@ class EdgeStore:
         self.path = path
         self.by = StructType.fromDDL(by).names if by else []
         self._by_schema = by
+        self._counters: dict[str, CounterTable] = {}
         values = "present boolean, event_ts timestamp_ntz, event_id bigint, change bigint"
         self.table = KeyedTable(spark, f"{path}/edges", self._keys("src bigint, dst bigint"), values, folders=self.by)
 
     def counters(self, name: str, keys: str, *counters: str) -> CounterTable:
         """A table of counters in the store's folder, keyed by graph and by the declared columns ``keys``."""
-        values = ", ".join(f"{counter} bigint" for counter in counters)
-        folders = self.by if keys else []
-        return CounterTable(self.spark, f"{self.path}/{name}", self._keys(keys), values, folders=folders)
+        if name not in self._counters:
+            path, values = f"{self.path}/{name}", ", ".join(f"{counter} bigint" for counter in counters)
+            folders = self.by if keys else []
+            self._counters[name] = CounterTable(self.spark, path, self._keys(keys), values, folders=folders)
+        return self._counters[name]
 
     def edges(self) -> DataFrame:
         """``src, dst, last_event_id`` of the edges that exist. Inserted edges have no event."""

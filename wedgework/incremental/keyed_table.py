@@ -1,48 +1,35 @@
-"""A Parquet table that takes upserts, with every version committed atomically."""
+"""A Parquet table that takes upserts: a Spark-written folder per batch, partitioned by key bucket."""
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from contextlib import suppress
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wedgework.functions.columns import total
-from wedgework.operators.joins import having_keys
+from wedgework.operators.joins import sampled_hot_keys, sized_join
 from wedgework.storage.folders import Folder
-from wedgework.storage.scratch import Sized, write_measured
+from wedgework.storage.scratch import Sized, measure, write_measured
 
-DEFAULT_MERGE_EVERY = 16
-
-# Up to this many values of a key column are fetched and handed to the Parquet reader as a filter.
-_MAX_SOUGHT = 256
-
-
-class _Part(NamedTuple):
-    """A folder with one row for every key that was written in the versions ``first`` to ``last``."""
-
-    first: int
-    last: int
-    rows: int
-    payload_bytes: int
-    widest_payload: int
-    folder: str
+STORE_BUCKETS = "spark.wedgework.storeBuckets"
+DEFAULT_BUCKETS = 8
+DEFAULT_REWRITE_EVERY = 64
 
 
 class KeyedTable:
     """A table with one current row per key, for one writer at a time and any number of readers.
 
-    An upsert writes only its own rows, into a new folder, and then commits them with a marker file.
-    Its cost therefore follows the batch and not the table, and a job that stops midway leaves the last
-    version untouched. Every ``merge_every`` versions the recent folders are merged into one, so reading
-    needs few of them. Rows carry the ``version`` that last wrote them, and all versions stay readable.
+    An upsert writes only its own rows, into a new folder, and then commits them with a marker file that is named by
+    the version. So a job that stops midway leaves the last version untouched, and of two writers that race for a
+    version one fails. Rows carry the ``version`` that wrote them, and all versions stay readable.
 
-    A marker is named by its versions alone, so of two writers that race for a version one fails. Files are sorted
-    by key, so a few keys are found in a few pages.
+    A folder has a subfolder per ``bucket`` of the first key, so Spark reads only the buckets that a join touches.
+    Every ``rewrite_every`` versions all earlier ones are rewritten as one folder, which bounds the folders to list.
     """
 
     def __init__(
@@ -51,60 +38,65 @@ class KeyedTable:
         path: str,
         keys: str,
         values: str,
-        merge_every: int = DEFAULT_MERGE_EVERY,
+        rewrite_every: int = DEFAULT_REWRITE_EVERY,
         folders: Sequence[str] = (),
     ) -> None:
         """``keys`` and ``values`` declare the columns, as in ``id bigint``. Keys are never null.
 
-        ``folders`` names leading keys with few values, none of them an empty string, to partition the files by.
+        ``folders`` names leading keys with few values, none of them an empty string, to partition the files by too.
         """
-        if merge_every < 2:
-            raise ValueError(f"merge_every must be at least 2, got {merge_every}")
+        if rewrite_every < 2:
+            raise ValueError(f"rewrite_every must be at least 2, got {rewrite_every}")
         self.spark = spark
         self.path = path
         self.keys = StructType.fromDDL(keys).names if keys else []
         self.values = StructType.fromDDL(values).names
-        self._schema = StructType.fromDDL(", ".join(filter(None, [keys, values, "version bigint"])))
-        self._merge_every = merge_every
+        self._schema = StructType.fromDDL(", ".join(filter(None, [keys, values, "version bigint, bucket int"])))
+        self._rewrite_every = rewrite_every
         self._folders = list(folders)
-        self._commits = Folder(spark, f"{path}/_commits")
-        self._committed: dict[str, _Part] = {}
+        self._markers = Folder(spark, f"{path}/_commits")
+        self._read_marker = cache(self._markers.read_marker)
+        self._written: dict[int, Sized] = {}
 
     @property
     def version(self) -> int:
         """The last committed version, counted from 0; -1 for a new table."""
-        return max((part.last for part in self._parts()), default=-1)
+        return max((int(name) for name in self._markers.names() if name[0].isdigit()), default=-1)
+
+    @cached_property
+    def n_buckets(self) -> int:
+        """The setting `STORE_BUCKETS` as it was when the table was first used. With ``folders`` the default is 1."""
+        if "buckets" not in self._markers.names():
+            wanted = int(self.spark.conf.get(STORE_BUCKETS, str(1 if self._folders else DEFAULT_BUCKETS)))
+            with suppress(FileExistsError):
+                self._markers.add_marker("buckets", str(max(wanted, 1)))
+        return int(self._read_marker("buckets"))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current row of every key, now or as of an earlier version."""
-        parts = self._parts_up_to(version)
-        oldest = self._scan(parts[:1]).frame
-        if len(parts) < 2:
+        commits = self._commits_up_to(version)
+        oldest = self._scan(commits[:1]).drop("bucket")
+        if len(commits) < 2:
             return oldest
-        # The oldest part is usually by far the largest, so it is only filtered and not regrouped.
-        newer = self._scan(parts[1:]).frame
+        # The oldest folder is usually by far the largest, so it is only filtered and not regrouped.
+        newer = self._scan(commits[1:])
         return oldest.join(newer.select(*self.keys), self.keys, "left_anti").unionByName(self.current(newer))
 
     def find(self, keys: Sized, version: int | None = None) -> DataFrame:
         """The current rows of the distinct keys in ``keys``."""
         return self.current(self.history_of(keys.select(*self.keys), version))
 
-    def history(self, version: int | None = None) -> Sized:
+    def history(self, version: int | None = None) -> DataFrame:
         """The stored rows that make up a version, several per key. Filter them by key, then apply `current`."""
-        return self._scan(self._parts_up_to(version))
+        return self._scan(self._commits_up_to(version))
 
     def history_of(self, wanted: Sized, version: int | None = None) -> DataFrame:
-        """The part of the `history` that matches one of the distinct rows of ``wanted``, which has leading keys.
-
-        Only their folders are read, and for a few rows only their pages. Many rows touch most pages anyway.
-        """
-        rows = self.history(version)
-        sought = wanted.frame.columns if wanted.rows <= _MAX_SOUGHT else self._folders
-        found = wanted.frame.select(*sought).distinct().take(_MAX_SOUGHT + 1) if sought else []
-        if len(found) <= _MAX_SOUGHT:
-            for name in sought:
-                rows = rows.where(_is_any_of(F.col(name), sorted({row[name] for row in found})))
-        return having_keys(rows, wanted)
+        """The part of the `history` that matches one of the distinct rows of ``wanted``, which has leading keys."""
+        # There is a row per subfolder at most. Spark prunes partitions by a join only if its other side has a filter.
+        touched = wanted.frame.select(*self._folders, self._bucket()).where("bucket >= 0").distinct()
+        rows, on = self.history(version).join(F.broadcast(touched), touched.columns, "left_semi"), wanted.frame.columns
+        found = sized_join(rows, wanted, on, "left_semi", hot=lambda: sampled_hot_keys(measure(rows.select(*on)), on))
+        return found.drop("bucket")
 
     def current(self, rows: DataFrame) -> DataFrame:
         """What stored rows of this table amount to: one row per key."""
@@ -113,58 +105,47 @@ class KeyedTable:
 
     def written_in(self, version: int) -> Sized:
         """The rows that were upserted as one version."""
-        return self._scan([part for part in self._parts() if part.first == part.last == version])
+        rows = self._written.get(version) or measure(self._scan([str(version)]))
+        return rows.select(*self.keys, *self.values, "version")
 
     def upsert(self, rows: DataFrame) -> int:
         """Write ``rows``, which have distinct keys, as the next version, and return its number."""
         version = self.version + 1
-        self._commit(rows.withColumn("version", F.lit(version)), version, version)
-        span = self._merge_every
-        while version and version % span == 0:
-            first = version - span + 1
-            recent = self._scan([part for part in self._parts_up_to(version) if part.first >= first])
-            self._commit(self.current(recent.frame), first, version)
-            span *= self._merge_every
+        if version and version % self._rewrite_every == 0 and f"before-{version}" not in self._markers.names():
+            self._commit(self.read(), f"before-{version}")
+        self._written = {version: self._commit(rows.withColumn("version", F.lit(version)), str(version))}
         return version
 
     def _resolve(self, name: str) -> Column:
         return F.max_by(name, "version")
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        versions = f"{first:08d}-{last:08d}"
-        folder = f"part={versions}-{uuid.uuid4().hex}"
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
-        written = write_measured(typed, f"{self.path}/{folder}", self.keys[len(self._folders) :], self._folders)
-        part = _Part(first, last, written.rows, written.payload_bytes, written.widest_payload, folder)
+    def _bucket(self) -> Column:
+        if not self.keys:
+            return F.lit(0).alias("bucket")
+        first_key = F.col(self.keys[0]).cast(self._schema[0].dataType)
+        return F.pmod(F.xxhash64(first_key), self.n_buckets).cast("int").alias("bucket")
+
+    def _commit(self, rows: DataFrame, name: str) -> Sized:
+        folder, subfolders = f"commit={name}-{uuid.uuid4().hex}", [*self._folders, "bucket"]
+        typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
+        dealt = rows.withColumn("bucket", self._bucket()).select(*typed).hint("rebalance", *subfolders)
+        written = write_measured(dealt, f"{self.path}/{folder}", folders=subfolders)
         try:
-            self._commits.add_marker(versions, json.dumps(part._asdict()))
+            self._markers.add_marker(name, folder)
         except FileExistsError as error:
             raise RuntimeError(f"another job has written to {self.path}") from error
+        return written
+
+    def _commits_up_to(self, version: int | None) -> list[str]:
+        last, markers = self.version if version is None else version, set(self._markers.names())
+        first = next((number for number in range(last, 0, -1) if f"before-{number}" in markers), 0)
+        return [f"before-{first}"] * bool(first) + [str(number) for number in range(first, last + 1)]
 
-    def _parts(self) -> list[_Part]:
-        for marker in self._commits.names():
-            if marker not in self._committed and not marker.startswith("_"):
-                self._committed[marker] = _Part(**json.loads(self._commits.read_marker(marker)))
-        return list(self._committed.values())
-
-    def _parts_up_to(self, version: int | None) -> list[_Part]:
-        """The fewest parts that cover all versions up to ``version``, oldest first."""
-        chosen: list[_Part] = []
-        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
-            if (version is None or part.last <= version) and (not chosen or part.first > chosen[-1].last):
-                chosen.append(part)
-        return chosen
-
-    def _scan(self, parts: Sequence[_Part]) -> Sized:
+    def _scan(self, commits: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema)
-        if paths := [f"{self.path}/{part.folder}" for part in parts if part.rows]:
+        if paths := [f"{self.path}/{self._read_marker(name)}" for name in commits]:
             reader = reader.option("basePath", self.path)
-        return Sized(
-            reader.parquet(*paths).select(*self._schema.names),
-            rows=sum(part.rows for part in parts),
-            payload_bytes=sum(part.payload_bytes for part in parts),
-            widest_payload=max((part.widest_payload for part in parts), default=0),
-        )
+        return reader.parquet(*paths).select(*self._schema.names)
 
 
 class CounterTable(KeyedTable):
@@ -185,14 +166,7 @@ class CounterTable(KeyedTable):
         return written.derive(rows)
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self.current(self.history(version).frame)
+        return self.current(self.history(version))
 
     def _resolve(self, name: str) -> Column:
         return total(name)
-
-
-def _is_any_of(column: Column, values: Sequence[object]) -> Column:
-    """Not ``isin``, of whose values Parquet's page index only heeds the lowest and the highest."""
-    if len(values) < 2:
-        return column == values[0] if values else F.lit(False)
-    return _is_any_of(column, values[: len(values) // 2]) | _is_any_of(column, values[len(values) // 2 :])

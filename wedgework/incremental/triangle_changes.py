@@ -63,7 +63,7 @@ def _walks(arcs: CounterTable, version: int, starts: Sized, degrees: Sized, by:
     neighbors = _existing(arcs, wanted, version).toDF(*on, "c", "ac_change")
 
     def hubs() -> list[DataFrame]:
-        limit = hot_key_rows(arcs.spark, arcs.history(version).rows)
+        limit = hot_key_rows(arcs.spark, degrees.frame.agg(total("degree")).first()[0])
         return [hot_keys(degrees.frame, [*by, F.col("id").alias("a")], F.col("degree"), limit)]
 
     return sized_join(neighbors, starts, on, hot=hubs, unique=False).where(F.col("b") != F.col("c"))

@@ -20,7 +20,7 @@ BROADCAST_BYTES = "spark.wedgework.broadcastBytes"
 KEY_HASH_BYTES = "spark.wedgework.keyHashBytes"
 MIN_HOT_KEY_ROWS = "spark.wedgework.minHotKeyRows"
 _SPARK_BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, KEY_HASH_BYTES: 32 << 20, MIN_HOT_KEY_ROWS: 1000}
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, KEY_HASH_BYTES: 128 << 20, MIN_HOT_KEY_ROWS: 1000}
 
 # A broadcast is built by one thread, which is quick for up to this many rows.
 _CHEAP_BROADCAST_ROWS = 500_000
@@ -35,7 +35,8 @@ HASH_TABLE_BYTES = 64 << 20
 
 # A semi-join ahead of a join pays once the table is this many times as long as the list of wanted keys.
 _NARROWING_GAIN = 4
-_HASH_BYTES = 8
+# What a broadcast hash table takes for each key hash.
+_HASH_BYTES = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -124,14 +125,6 @@ def lookup(rows: Sized, table: Sized, on: Sequence[str], how: str = "inner") ->
     return sized_join(rows.frame, table, on, how, n_rows=rows.rows, hot=partial(sampled_hot_keys, rows, on))
 
 
-def having_keys(rows: Sized, keys: Sized) -> DataFrame:
-    """The rows of a large stored table that match one of the distinct rows of ``keys`` in all its columns."""
-    on = keys.frame.columns
-    if not should_broadcast(keys, rows.rows):
-        rows = narrowed(rows, keys, on)
-    return lookup(rows, keys, on, "left_semi")
-
-
 def clustered_by(rows: Sized, keys: Sequence[str]) -> DataFrame:
     """Repartition so that each key is in one task, except that a hot key is cut into several."""
     n_tasks, hot = shuffle_partitions(rows.frame.sparkSession), sampled_hot_keys(rows, keys)

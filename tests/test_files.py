@@ -2,7 +2,8 @@ import gzip
 
 import pytest
 
-from tests.helpers import EXTREME_IDS, assert_rows, frame
+from tests.helpers import DIAMOND, EXTREME_IDS, assert_rows, frame, graphs_of
+from wedgework.plans import accuracy as accuracy_plans
 from wedgework.queries import accuracy
 from wedgework.sources import edge_files, profile_files
 from wedgework.sources.profile_files import ESTIMATE, EXACT
@@ -146,3 +147,18 @@ def test_stored_profiles_are_stacked_and_judged(spark, tmp_path):
     assert_rows(accuracy.stack_profiles(spark, str(tmp_path)), [(7, "f", *row) for row in stacked])
     assert_rows(accuracy.check_coverage(spark, str(tmp_path)), [(7, "f", *row) for row in judged])
     assert_rows(accuracy.coverage_by_family(spark, str(tmp_path)), [("f", 1, 2, 1, 0.5, 0.5, False)])
+
+
+def test_the_accuracy_run_measures_the_files_that_it_wrote(spark, tmp_path, monkeypatch):
+    def run_with_writer_of(dst):
+        def broken_writer(edges, *place):
+            edge_files.write_edge_list(edges.selectExpr("name", "src", f"{dst} AS dst"), *place)
+
+        monkeypatch.setattr(accuracy_plans, "write_edge_list", broken_writer)
+        return accuracy_plans.accuracy_run(graphs_of(spark, {"diamond": DIAMOND}), str(tmp_path))
+
+    with pytest.raises(edge_files.MalformedLineError):
+        run_with_writer_of("dst || 'x'")
+    with pytest.raises(OSError, match="3 edges instead of 5"):
+        run_with_writer_of("4")
+    assert_rows(run_with_writer_of("dst + 10").select("exact").distinct(), [(0.0,)])

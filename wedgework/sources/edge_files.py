@@ -15,11 +15,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import checked, computed_once, ordered_pair, total
+from wedgework.functions.columns import checked, computed_once, ordered_pair, other_columns, total
 from wedgework.functions.text import leading_fields, name_id, parse_long
 from wedgework.operators.ranges import repeat_rows
+from wedgework.sources.tables import LINK_SCHEMA
 from wedgework.sources.text_lines import TextFiles, file_name
-from wedgework.storage.folders import replacing_writer
+from wedgework.storage.folders import Folder, replacing_writer
 from wedgework.storage.scratch import Sized, materialize
 
 _PADDING = " \t"
@@ -59,7 +60,7 @@ def sort_out_lines(
 ) -> EdgeList:
     """Parse ``file_path, line`` rows in one pass and separate links, which keep any other columns, from the rest.
 
-    The options are those of `load_edge_list`. Simple edges keep no other columns.
+    The options are those of `load_edge_list`. Simple edges are distinct for each value of the other columns.
     """
     valid, n_lines = F.col("valid"), F.col("n_lines")
     complaint = F.concat(F.lit(_COMPLAINT), file_name(), F.lit(": '"), "line", F.lit("'"))
@@ -67,7 +68,8 @@ def sort_out_lines(
     one_line = checked(F.lit(1), valid, complaint) if strict else F.lit(1)
     rows = parse_edge_lines(lines, sep, named).withColumns({**evidence, "n_lines": one_line})
     if simple:
-        rows = rows.groupBy(*ordered_pair("src", "dst"), valid, *evidence).agg(F.sum(n_lines).alias("n_lines"))
+        by = other_columns(lines, *evidence)
+        rows = rows.groupBy(*by, *ordered_pair("src", "dst"), valid, *evidence).agg(F.sum(n_lines).alias("n_lines"))
 
     is_link = valid & (F.col("src") != F.col("dst")) if simple else valid
     n_malformed = total(F.when(~valid, n_lines))
@@ -116,6 +118,19 @@ def write_edge_list(edges: DataFrame, path: str, by: Sequence[str] = ()) -> None
     replacing_writer(lines, path).partitionBy(*by).text(path)
 
 
+def load_graphs(spark: SparkSession, path: str, keys: str = "") -> Sized:
+    """The simple edges of the graphs that `write_edge_list` wrote. A malformed line raises `MalformedLineError`.
+
+    ``keys`` declares the columns that the folder names hold, as in ``trial_id bigint, family string``.
+    """
+    if Folder(spark, path).names() == ["_SUCCESS"]:
+        # An empty table was written, and the text reader takes ``keys`` only from folders that exist.
+        return Sized(spark.read.schema(", ".join(filter(None, [keys, LINK_SCHEMA]))).csv(path), 0)
+    text = spark.read.schema(", ".join(filter(None, ["line string", keys]))).text(path)
+    # Folder names cannot tell an empty string from a null, and graph keys are never null.
+    return sort_out_lines(text.select("*", "_metadata.file_path").fillna(""), strict=True, simple=True).table
+
+
 def validate_edge_files(lines: DataFrame, file: str = "file_name") -> DataFrame:
     """Per file, whether a strict load would pass and what is wrong, from its rows ``line_no, line``.
 

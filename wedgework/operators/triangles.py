@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import ordered_pair, rows_of, streamed, total
+from wedgework.functions.columns import computed_once, ordered_pair, rows_of, streamed, total
 from wedgework.functions.wedges import local_coefficient
 from wedgework.operators.graph import Graph
 from wedgework.operators.joins import HASH_TABLE_BYTES, should_broadcast, shuffle_partitions
@@ -94,6 +94,11 @@ def list_triangles(graph: Graph) -> DataFrame:
     return _triangles(graph).select(*graph.by, *corners_by_id())
 
 
+def triangle_fans(graph: Graph) -> DataFrame:
+    """``a, b, corners``: the third corners, in rank order, of the triangles whose lowest edge is from a to b."""
+    return _list_pairs(graph).select(*graph.by, "a", "b", computed_once(corners=_third_corners()))
+
+
 def edge_support(graph: Graph) -> DataFrame:
     """``src, dst, src_degree, dst_degree, triangles, overlap`` for every edge.
 

@@ -21,6 +21,7 @@ SCHEMAS = {
     "trial_edges": f"trial_id bigint, family string, {LINK_SCHEMA}",
     "graph_specs": SPEC_SCHEMA,
     "profile_lines": "trial_id bigint, family string, kind string, line_no bigint, line string",
+    "orders": "o_orderkey bigint, o_custkey bigint",
     "lineitem": "l_orderkey bigint, l_partkey bigint",
 }
 

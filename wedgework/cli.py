@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.incremental.edge_store import EdgeStore
 from wedgework.operators.comparison import sampled_coverage_summary
+from wedgework.operators.four_vertices import four_vertex_census
 from wedgework.operators.graph import Graph
 from wedgework.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
-from wedgework.plans import accuracy, learning, maintenance, reports
+from wedgework.plans import accuracy, imitation, learning, maintenance, reports
 from wedgework.session import session_builder
 from wedgework.sources import edge_files, generators
 from wedgework.sources.tables import EVENT_SCHEMA, SCHEMAS, TRIAL_KEYS, read_table
@@ -79,6 +80,21 @@ def generate(spark: SparkSession, args: Namespace) -> None:
     edge_files.write_edge_list(generators.generate_graphs(request, args.seed), args.output)
 
 
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """Save the number of vertices and their mean clustering for each degree of edge files."""
+    imitation.save_degree_profile(_graph(spark, args), args.profile)
+
+
+def imitate(spark: SparkSession, args: Namespace) -> None:
+    """Write a random graph with the degrees and the clustering that describe saved, as edge files."""
+    imitation.imitate(spark, args.profile, args.output, args.seed)
+
+
+def census(spark: SparkSession, args: Namespace) -> None:
+    """Count the connected patterns on four vertices in edge files."""
+    _print_rows(four_vertex_census(_graph(spark, args)), "pattern")
+
+
 def sweep(spark: SparkSession, args: Namespace) -> None:
     """Count the triangles of uniform random graphs of several sizes, by sampling and exactly."""
     requests = (
@@ -171,6 +187,7 @@ def _parser() -> tuple[ArgumentParser, list[str]]:
     job(copurchase, sampling).add_argument("data_dir", help="the folder that holds lineitem.parquet")
     job(estimate, loading, sampling).add_argument("--profile", help="a folder to write the profile to")
     job(exact, loading).add_argument("profile", help="the folder to write the profile to")
+    job(census, loading)
     job(validate).add_argument("edges", help="a file, folder or glob of headerless id,id lines")
     job(load, loading).add_argument("store", help="the folder of the stored graph")
 
@@ -182,6 +199,12 @@ def _parser() -> tuple[ArgumentParser, list[str]]:
     command.add_argument("--edges-per-step", type=int, default=3)
     command.add_argument("--seed", type=int, default=generators.GENERATOR_SEED)
 
+    job(describe, loading).add_argument("profile", help="the folder to write the degree profile to")
+    command = job(imitate)
+    command.add_argument("profile", help="the folder of a degree profile")
+    command.add_argument("output", help="the folder to write the edge files to")
+    command.add_argument("--seed", type=int, default=generators.GENERATOR_SEED)
+
     command = job(sweep, sampling)
     command.add_argument("sizes", type=int, nargs="+", help="the numbers of vertices")
     command.add_argument("--edge-prob", type=float, default=0.1)

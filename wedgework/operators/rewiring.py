@@ -20,17 +20,22 @@ DEFAULT_URN_SIZE = 4096
 
 
 def rewired_links(graph: Graph, seed: int = REWIRING_SEED, urn_size: int = DEFAULT_URN_SIZE) -> DataFrame:
-    """``src, dst``: all edge ends paired anew, uniformly at random. Self-loops and repeats may occur.
+    """``src, dst``: all edge ends paired anew, uniformly at random. Self-loops and repeats may occur."""
+    graph.require_single("rewired_links")
+    ends = graph.arcs.select(random_bits(seed, "end", "id", "neighbor").alias("draw"), "id")
+    return paired_at_random(ends, 2 * graph.edge_table.rows, seed, urn_size)
+
+
+def paired_at_random(ends: DataFrame, n_ends: int, seed: int, urn_size: int = DEFAULT_URN_SIZE) -> DataFrame:
+    """``src, dst`` from ``n_ends`` rows that have a vertex ``id`` and a random ``draw``. An odd one is left over.
 
     The ends are thrown into urns and paired within each, and those left over in odd urns are thrown again. No end
     is treated differently from another, so all pairings are equally likely, and nothing is sorted as a whole.
     """
-    graph.require_single("rewired_links")
     if urn_size < 2:
         raise ValueError(f"urn_size must be at least 2, got {urn_size}")
-    ends = graph.arcs.select(random_bits(seed, "end", "id", "neighbor").alias("draw"), "id")
-    n_ends, links = 2 * graph.edge_table.rows, []
-    while n_ends or not links:
+    links: list[DataFrame] = []
+    while n_ends > 1 or not links:
         urn = integer_below(math.ceil(n_ends / urn_size) or 1, seed, f"urn {len(links)}", "draw")
         is_odd = F.size("id") % 2 == 1
         urns = materialize(sorted_lists(ends.withColumn("urn", urn), ["urn"]), n_odd=F.count_if(is_odd))

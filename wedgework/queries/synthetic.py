@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wedgework.plans import imitation
+from wedgework.queries.inputs import network
 from wedgework.sources import generators
 from wedgework.sources.tables import read_table
+from wedgework.storage.scratch import scratch_path
 
 
 def erdos_renyi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +43,10 @@ def growing_random(spark: SparkSession, data_dir: str) -> DataFrame:
 def preferential_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-tailed graphs, where new vertices link to old ones in proportion to their degree."""
     return generators.preferential_attachment(read_table(spark, data_dir, "graph_specs"))
+
+
+def profile_matched_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random graph with the network's degrees and clustering, made from its saved profile and read from files."""
+    folder = scratch_path(spark, "imitation")
+    imitation.save_degree_profile(network(spark, data_dir), f"{folder}/profile")
+    return imitation.imitate(spark, f"{folder}/profile", f"{folder}/edges").edges

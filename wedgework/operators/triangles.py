@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import computed_once, ordered_pair, rows_of, streamed, total
 from wedgework.functions.wedges import local_coefficient
+from wedgework.operators import bit_matrix
 from wedgework.operators.graph import Graph
 from wedgework.operators.joins import HASH_TABLE_BYTES, should_broadcast, shuffle_partitions
 from wedgework.storage.scratch import Sized
@@ -29,8 +30,11 @@ _ENTRIES_PER_BLOCK = 4
 
 
 def triangle_count(graph: Graph) -> DataFrame:
-    """``triangles``: their number in each graph."""
-    found = _list_pairs(graph).select(*graph.by, F.size(_third_corners()).alias("triangles"))
+    """``triangles``: their number in each graph. Large, dense graphs are counted by `bit_matrix` instead of lists."""
+    if bit_matrix.is_dense(graph):
+        found = bit_matrix.shared_bits(graph)
+    else:
+        found = _list_pairs(graph).select(*graph.by, F.size(_third_corners()).alias("triangles"))
     if graph.by:
         found = found.unionByName(graph.degree_table.frame.select(*graph.by), allowMissingColumns=True)
     return found.groupBy(*graph.by).agg(total("triangles").alias("triangles"))

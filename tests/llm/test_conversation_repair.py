@@ -50,8 +50,8 @@ def repairs_by_search(table, costs=EditCosts()):
         faults, said = [], set()
         for _, role, text in rows:
             signs = re.findall(r"[^\x20\x09-\x0D]", text)
-            fault = "duplicate" if (role, text) in said else None if signs[-1:] in (["."], ["!"], ["?"]) else "truncated"
-            faults.append(fault if signs else "blank")
+            has = {"blank": not signs, "duplicate": (role, text) in said, "truncated": signs and signs[-1] not in ".!?"}
+            faults.append(next(filter(has.get, has), None))
             said.add((role, text))
         turns = {row[0] for row in rows} - {None}
         gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
@@ -63,7 +63,8 @@ def repairs_by_search(table, costs=EditCosts()):
 
 
 def assert_matches_search(spark, rows, costs=EditCosts(), **options):
-    repair, expected = repair_conversations(corpus(spark, rows, TURNS), costs, **options), repairs_by_search(rows, costs)
+    repair = repair_conversations(corpus(spark, rows, TURNS), costs, **options)
+    expected = repairs_by_search(rows, costs)
     assert_rows(repair.report, [(conv_id, *report) for conv_id, (report, _) in expected.items()])
     found = defaultdict(list)
     for conv_id, _, *row in sorted(repair.turns.collect(), key=lambda row: row.position):
@@ -94,7 +95,8 @@ def test_odd_rows_have_defined_repairs_and_digests(spark):
     rows = [(None, None, None, None), (None, 0, "user", "No id?"), (1, None, "assistant", "No turn.")]
     rows += [(2, 0, "user", " "), (2, 1, "assistant", "Ends. "), (2, 2, "user", "😀 漢字!\x0b\r\n")]
     rows += [(3, 0, "user", f"{long} a."), (3, 1, "user", f"{long} b."), (3, 2, "user", f"{long} a.")]
-    rows += [(4, LONG_MIN, "user", "First."), (4, LONG_MAX, "", "Last."), (5, 0, "system", "Alone."), (6, 0, "user", "")]
+    rows += [(4, LONG_MIN, "user", "First."), (4, LONG_MAX, "", "Last.")]
+    rows += [(5, 0, "system", "Alone."), (6, 0, "user", "")]
     repair, found = assert_matches_search(spark, rows)
     lines = {conv_id: "\n".join(f"{role}:{text}" for *_, role, text in turns) for conv_id, turns in found.items()}
     assert_rows(transcript_digests(repair.turns), [(i, sha256(text.encode()).hexdigest()) for i, text in lines.items()])

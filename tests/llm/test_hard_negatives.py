@@ -31,8 +31,9 @@ def negatives_by_brute_force(rows, every, mining=Mining()):
 
 def assert_matches_brute_force(spark, rows, every, mining=Mining(), forest=Forest()):
     expected = negatives_by_brute_force(rows, every, mining)
+    mined = mine_hard_negatives(corpus(spark, rows, SCHEMA), F.col("vec_id") % every == 0, mining, forest)
     assert expected
-    assert_rows(mine_hard_negatives(corpus(spark, rows, SCHEMA), F.col("vec_id") % every == 0, mining, forest), expected)
+    assert_rows(mined, expected)
 
 
 def clustered_points(seed, n_points, dimensions):
@@ -42,7 +43,8 @@ def clustered_points(seed, n_points, dimensions):
 
 
 def test_odd_rows_match_brute_force(spark):
-    vectors = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 0.0], [1.0], [0.9, 0.1, 5.0]]
+    vectors = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 0.0]]
+    vectors += [[1.0], [0.9, 0.1, 5.0]]
     vectors += [[1.0, 0.0], [1.0, 0.0], [-1.0, -0.001], [0.8, 0.0], [0.79, 0.0], [8e6, 1e-2], [8e6, 2e-2], [8e6, 0.0]]
     rows = [(2 * number + label, vector, label) for number, vector in enumerate(vectors) for label in (0, 1)]
     rows += [rows[20], (None, [1.0, 0.0], 0), (99, [1.0, 0.0], None), (100, [1.0, 1.0], 7)]

@@ -7,8 +7,8 @@ whichever is cheapest for the whole conversation.
 
 The edits are found without the texts. Conversations are cut into *segments* of bounded length, of which most have
 one. The distinct signatures of all segments are sorted by their ends, and each task walks a range of the one
-automaton that they form (see `repair_automaton`). A segment that is not the last is solved for every state in which
-it may hand over, and a conversation then picks among these by their costs.
+automaton that they form (see `repair_automaton`); two tasks share only the path on their border. A segment that is
+not the last is solved for every state in which it may hand over, and its conversation picks among these by cost.
 """
 
 from __future__ import annotations

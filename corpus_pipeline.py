@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wedgework.llm import byte_bpe, language_id, simhash, suffix_dedup
 from wedgework.llm.corpus import read_table
 from wedgework.llm.queries import standard_mixture, standard_vocabulary
+from wedgework.storage.folders import Folder
 from wedgework.storage.scratch import scratch_path, scratch_scope, write_measured
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -82,11 +83,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the result of the last.
 
-    Each stage is written to a new subfolder of ``output`` that has its name. The default is a scratch folder, which
-    goes when the application ends.
+    With ``output``, every stage is kept in a new subfolder that has its name. Otherwise a stage is a scratch table
+    until the next one is written, and the last one until the application ends.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), output or scratch_path(spark, "pipeline")
+    docs, superseded = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
+        scratch = None if output else scratch_path(spark, name)
         with scratch_scope():
-            docs = write_measured(stage(spark, docs, sf_dir), f"{folder}/{name}").frame
+            docs = write_measured(stage(spark, docs, sf_dir), scratch or f"{output}/{name}").frame
+        if superseded:
+            Folder(spark, superseded).remove()
+        superseded = scratch
     return docs

@@ -137,7 +137,7 @@ class KeyedTable:
         return written
 
     def _commits_up_to(self, version: int | None) -> list[str]:
-        last, markers = self.version if version is None else version, set(self._markers.names())
+        last, markers = self.version if version is None else min(version, self.version), set(self._markers.names())
         first = next((number for number in range(last, 0, -1) if f"before-{number}" in markers), 0)
         return [f"before-{first}"] * bool(first) + [str(number) for number in range(first, last + 1)]
 

@@ -1,4 +1,4 @@
-"""The operators with their production settings, on the ``documents`` and ``embeddings`` of a data folder."""
+"""The operators with their production settings, on the tables of a data folder."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from wedgework.llm import (
     byte_bpe,
+    chat,
+    conversation_repair,
     embedding_dedup,
     exact_dedup,
+    hard_negatives,
     language_id,
     license_scan,
+    minhash,
     mixing,
     simhash,
     suffix_dedup,
@@ -25,6 +29,8 @@ from wedgework.storage.scratch import materialize, scratch_path
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+# Searches and audits take the ids that this divides as their queries, against all rows.
+QUERY_EVERY = 100
 
 # The standard mixture keeps half of the tokens, and evens out sources most and topics least.
 MIXTURE_SHARE = 0.5
@@ -61,11 +67,54 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mixture(read_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document its MinHash signature, and the smallest id in its class of near-duplicates."""
+    prints = minhash.fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return prints.frame.select("doc_id", "signature", "class_id")
+
+
+# The column ``n_links`` of `fingerprint_recall`.
+SIMILAR_TEXT_PAIRS_SQL = r"""
+WITH texts AS (
+    SELECT min(doc_id) AS id, bool_or(doc_id % 100 = 0) AS is_query, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents GROUP BY coalesce(text, '')
+), sets AS (
+    SELECT id, is_query,
+        list_distinct([hash(words[i:i + 4]) FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingles
+    FROM texts
+), members AS (
+    SELECT id, is_query, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.id FROM members a JOIN members b USING (shingle)
+    WHERE a.is_query AND (NOT b.is_query OR a.id < b.id)
+    GROUP BY a.id, b.id, a.size, b.size HAVING count(*) / (a.size + b.size - count(*)) >= 0.8
+)
+SELECT count(*) AS n_links FROM links
+"""
+
+
+def fingerprint_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the true links of every hundredth document the classes of `document_fingerprints` hold."""
+    return minhash.link_recall(read_table(spark, data_dir, "documents"), F.col("doc_id") % QUERY_EVERY == 0)
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding its links of cosine 0.9 or more, its group, and whether it is the one to keep."""
     return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def embedding_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the true links of every hundredth embedding `embedding_duplicates` finds."""
+    return embedding_dedup.link_recall(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss mask, the long ones in parts."""
+    return chat.format_conversations(chat.turns_as_events(read_table(spark, data_dir, "conversations")))
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as a token set, and read back where each one starts, its length and its checksum."""
     path, encoder = scratch_path(spark, "tokens"), WordEncoder.from_file(byte_bpe.tokenizer_file(TOKENIZER_FILE))
@@ -139,6 +188,17 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(docs, exact_dedup.ascii_lower, keep_largest=True)
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every conversation its faults, and the cheapest edits that make its roles alternate."""
+    return conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations")).report
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding its five best positives, each with the five hardest negatives just below it."""
+    is_anchor = F.col("vec_id") % QUERY_EVERY == 0
+    return hard_negatives.mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor)
+
+
 def standard_vocabulary() -> byte_bpe.ByteVocabulary:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return byte_bpe.ByteVocabulary.from_file(byte_bpe.tokenizer_file(RANKS_FILE))

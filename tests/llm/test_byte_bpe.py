@@ -73,6 +73,13 @@ def test_every_character_is_split_as_the_library_does(vocabulary):
     assert all(ids == wanted for ids, wanted in zip(found, whole_text_encoding().encode_ordinary_batch(texts)))
 
 
+def test_broken_bytes_count_as_replacement_characters(spark, vocabulary):
+    # Made up: the byte FF is in no UTF-8 text.
+    docs = spark.range(1, 3).selectExpr("id AS doc_id", "repeat(string(X'6120FF62'), id * id * id) AS text")
+    expected = [(number, whole_text_encoding().encode_ordinary("a \ufffdb" * number**3)) for number in (1, 2)]
+    assert_rows(encode_texts(docs, vocabulary, chunk_chars=12, overlap_chars=6), expected)
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     lists = [(0, [64]), (1, []), (2, None), (3, [64, None]), (4, [-1]), (5, [50_256]), (6, [127])]
     decoded = frame(spark, lists, "n bigint, ids array<int>").select("n", decode_ids("ids", vocabulary))

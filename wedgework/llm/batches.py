@@ -40,28 +40,11 @@ def map_batches(frame: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBa
     return map_partitions(frame, lambda batches: map(kernel, batches), schema)
 
 
-def merged(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in the same order, in batches that are just over ``n_bytes`` large."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting, size = [*waiting, batch], size + batch.nbytes
-        if size >= n_bytes:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where consecutive runs of the given lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(np.fromiter(lengths, np.int64))])
 
 
-def id_lists(packed: list[bytes]) -> pa.ListArray:
-    """An Arrow list of 32-bit integers for each buffer of such integers."""
-    return pa.ListArray.from_arrays(offsets_of(map(len, packed)) // 4, np.frombuffer(b"".join(packed), np.int32))
-
-
 def padded_matrix(lists: pa.ListArray, width: int, dtype: type) -> np.ndarray:
     """A row per list, filled up with zeros."""
     matrix = np.zeros((len(lists), width), dtype)

@@ -12,9 +12,8 @@ from __future__ import annotations
 import base64
 import os
 import sys
-from array import array
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,9 +25,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.llm.batches import arrow_column, id_lists, offsets_of
+from wedgework.llm.batches import arrow_column, offsets_of
 from wedgework.llm.corpus import DOC_KEY, keyed, utf8
-from wedgework.llm.word_encoder import WordCutter
+from wedgework.llm.word_memory import WordMemory
 
 # The split pattern of the 50k byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,10 +41,6 @@ CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
 _DOCUMENT = [*DOC_KEY, "doc_id", "n_rows"]
 
-# A task remembers the ids of up to so many words of up to so many bytes.
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_LENGTH = 64
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -61,6 +56,10 @@ class ByteVocabulary:
         self._ranks = dict(ranks)
         self._too_new = _too_new_characters()
 
+    def __getstate__(self) -> dict[str, object]:
+        """Each task starts with a memory of its own."""
+        return {name: value for name, value in vars(self).items() if name != "_memory"}
+
     @classmethod
     def from_file(cls, path: str | Path) -> ByteVocabulary:
         """Read lines of a token in base 64 and its rank. Tasks get the ranks with their code, not from the file."""
@@ -72,12 +71,8 @@ class ByteVocabulary:
         return _split(self._too_new, text)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of UTF-8 texts. Each distinct word is split and merged once."""
-        words, offsets = WordCutter().words(texts)
-        numbered = words.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        ids = id_lists(list(map(self._word_ids.__getitem__, distinct))).take(numbered.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
+        """The ids of texts in valid UTF-8. Only words that are not remembered are split and merged."""
+        return self._memory.encode(texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds anything but known ids."""
@@ -87,8 +82,9 @@ class ByteVocabulary:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=ids.is_null()), b"")
 
     @cached_property
-    def _word_ids(self) -> _WordIds:
-        return _WordIds(self._ranks, self._too_new)
+    def _memory(self) -> WordMemory:
+        token_bytes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
+        return WordMemory(_PieceMerger(self._ranks, self._too_new).ids, token_bytes)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -105,7 +101,7 @@ def encode_texts(
     not UTF-8 count as U+FFFD. A text that fits one chunk has no seams, so it is encoded without a shuffle. An empty
     table gives no rows.
     """
-    ids = arrow_column(vocabulary.encode, "array<int>", utf8("text")).alias("ids")
+    ids = arrow_column(vocabulary.encode, "array<int>", utf8(F.make_valid_utf8("text"))).alias("ids")
     is_long = F.length(F.coalesce("text", F.lit(""))) > chunk_chars + overlap_chars
     segments = stitched_segments(docs.where(is_long), vocabulary, chunk_chars, overlap_chars)
     whole = segments.withColumn("ids", ids).groupBy(*_DOCUMENT).agg(F.flatten(_in_order("segment", "ids")).alias("ids"))
@@ -131,22 +127,19 @@ def decode_ids(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
     return arrow_column(vocabulary.decode, "binary", ids)
 
 
-class _WordIds(dict):
-    """The packed ids of a word, whose pieces are merged when it is first asked for."""
+class _PieceMerger:
+    """Splits a text, and merges the bytes of each piece by rank."""
 
     def __init__(self, ranks: dict[bytes, int], too_new: frozenset[str]) -> None:
-        merger = tiktoken.Encoding("one piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self._merge, self._too_new = merger.encode_ordinary, too_new
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = array("i")
-        for piece in _split(self._too_new, word.decode(errors="replace")):
-            ids.fromlist(self._merge(piece))
-        if len(word) > _REMEMBERED_LENGTH:
-            return ids.tobytes()
-        if len(self) == _REMEMBERED_WORDS:
-            self.clear()
-        return self.setdefault(word, ids.tobytes())
+        self._too_new = too_new
+        self._matching = cache(partial(tiktoken.Encoding, "pieces", mergeable_ranks=ranks, special_tokens={}))
+
+    def ids(self, text: str) -> list[int]:
+        """All pieces are merged in one call if the null character is free to keep them apart."""
+        pieces = _split(self._too_new, text)
+        if "\0" in text:
+            return [token for piece in pieces for token in self._matching(pat_str=r"(?s).+").encode_ordinary(piece)]
+        return self._matching(pat_str=r"[^\x00]+").encode_ordinary("\0".join(pieces))
 
 
 def _split(too_new: frozenset[str], text: str) -> list[str]:

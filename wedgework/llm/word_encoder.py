@@ -1,64 +1,19 @@
-"""Encoding batches of text with a tokenizer of the ``tokenizers`` library, each distinct word once.
+"""Encoding batches of text with a tokenizer of the ``tokenizers`` library.
 
-A plain byte-level BPE always starts a new token at the last white space before a word, and at punctuation that
-follows a letter. So a text can be cut there, and its ids are those of its words. Most words of a corpus recur,
-and looking one up is far cheaper than encoding it. Any other kind of tokenizer gets the texts whole.
+A plain byte-level BPE encodes only the words that a `WordMemory` lacks. Any other kind gets the texts whole.
 """
 
 from __future__ import annotations
 
 import json
-import string
-from collections.abc import Sequence
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wedgework.llm.batches import id_lists, offsets_of
-
-_ASCII_SPACE = b" \t\n\v\f\r"
-# In UTF-8, all other white space begins with one of these bytes.
-_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PUNCTUATION = b"!,.:;?"
-
-# A task forgets the words that it has seen once they and their ids take this many bytes.
-_MEMORY_BYTES = 64 << 20
-_WORDS_PER_CALL = 256
-
-
-class WordCutter:
-    """Cuts UTF-8 texts where a plain byte-level BPE is sure to start a token, but not in the ``protected`` strings."""
-
-    def __init__(self, protected: Sequence[str] = ()) -> None:
-        leads, inside = bytes(each.encode()[0] for each in protected), set("".join(protected).encode())
-        self._is_space = np.isin(np.arange(256), list(_ASCII_SPACE))
-        self._starts_word = ~np.isin(np.arange(256), list(_ASCII_SPACE + _SPACE_LEADS + leads))
-        self._ends_word = np.isin(np.arange(256), list(set(_PUNCTUATION) - inside))
-        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-
-    def words(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-        """The words of all texts, and the offsets of the texts among them."""
-        contents = texts.to_pylist()
-        data, text_starts = np.frombuffer(b"".join(contents), np.uint8), offsets_of(map(len, contents))
-        is_cut = self.cuts(data, text_starts)
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        return words, np.searchsorted(cuts, text_starts)
-
-    def cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Marks white space before a word and punctuation after one, within the strings that begin at ``starts``."""
-        is_cut, places = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] <= max(_PUNCTUATION))
-        signs = data[places]
-        is_cut[places] = self._is_space[signs] & self._starts_word[data[1:][places]]
-        marks = places[self._ends_word[signs] & (places > 0)]
-        is_cut[marks] = self._is_letter[data[marks - 1]]
-        is_cut[starts - 1] = False
-        return is_cut
+from wedgework.llm.word_memory import WordMemory
 
 
 class WordEncoder:
@@ -72,8 +27,11 @@ class WordEncoder:
         spec = json.loads(definition)
         self._definition, self._by_word = definition, _splits_at_words(spec)
         self._encode_special_tokens = encode_special_tokens
-        self._cutter = WordCutter([token["content"] for token in spec["added_tokens"]])
-        self._forget()
+        self._added_tokens = [token["content"] for token in spec["added_tokens"]]
+
+    def __getstate__(self) -> dict[str, object]:
+        """Each task starts with a tokenizer and a memory of its own."""
+        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_memory")}
 
     @classmethod
     def from_file(cls, path: str | Path, encode_special_tokens: bool = False) -> WordEncoder:
@@ -82,37 +40,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts in valid UTF-8."""
-        if not self._by_word:
-            return id_lists([self._ids(text).tobytes() for text in texts.to_pylist()])
-
-        words, offsets = self._cutter.words(texts)
-        if self._words.nbytes + self._word_ids.nbytes > _MEMORY_BYTES:
-            self._forget()
-        n_known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        if len(self._words) > n_known:
-            self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[n_known:])])
-        ids = self._word_ids.take(numbered.indices[n_known:])
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
-
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_binary()), id_lists([])
-
-    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
-        """A word that begins with a cut can share the call of the word before it.
-
-        Their ids are told apart afterwards by the number of bytes that they stand for.
-        """
-        _, offsets, content = words.buffers()
-        starts = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
-        data, starts = np.frombuffer(content, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
-        opens_call = ~self._cutter.cuts(data, starts)[starts]
-        opens_call[::_WORDS_PER_CALL] = True
-        ids = np.concatenate([self._ids(data[begin:end].tobytes()) for begin, end in pairwise(starts[opens_call])])
-        return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, side="right"), ids)
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.int32)
+        if self._by_word:
+            return self._memory.encode(texts)
+        return pa.array((_ids(self._tokenizer, text.decode()) for text in texts.to_pylist()), pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -123,12 +53,17 @@ class WordEncoder:
         return tokenizer
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray:
+    def _memory(self) -> WordMemory:
         """A byte-level vocabulary spells a token with one character per byte."""
         lengths = {number: len(token) for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items()}
         added = self._tokenizer.get_added_tokens_decoder()
         lengths |= {number: len(token.content.encode()) for number, token in added.items()}
-        return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+        token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+        return WordMemory(partial(_ids, self._tokenizer), token_bytes, self._added_tokens)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _splits_at_words(spec: dict) -> bool:

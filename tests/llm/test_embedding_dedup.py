@@ -67,10 +67,13 @@ def test_a_large_group_is_counted_once_across_cells_and_tiles(spark, no_broadcas
     assert_rows(embedding_groups(corpus(spark, rows, SCHEMA), index=index), groups_by_brute_force(rows))
 
 
-def test_a_dense_third_of_the_table_keeps_every_link(spark):
+def test_a_dense_third_of_the_table_keeps_every_link_without_meeting_itself(spark, record_costs):
     rng, n_dense = np.random.default_rng(3), 15_000
     points = np.vstack([1 + 0.1 * rng.normal(size=(n_dense, 64)), rng.normal(size=(2 * n_dense, 64))])
+    costs = record_costs()
     groups = groups_of(spark, points)
+    # Tiles of the dense third with itself would seat each of its vectors fifteen times.
+    assert max(cost.rows for cost in costs) <= len(points)
     found, true_links = groups["n_links"].to_numpy(), links_by_brute_force(points)
     assert (found == true_links).all(), f"{found.sum() // 2} of {true_links.sum() // 2} links"
     assert groups["component_id"].to_pylist() == [0] * n_dense + list(range(n_dense, len(points)))

@@ -3,6 +3,8 @@
 A vector joins the cell of its nearest centroid and those whose border is within half a link's length, so that two
 linked vectors share a cell. If there are more of those than ``probes``, it joins only the nearest, and can then miss a
 partner. All other vectors are *settled*.
+
+The vectors within half a link's angle of a centroid are its *core*. Any two of them are sure to be linked.
 """
 
 from __future__ import annotations
@@ -62,7 +64,7 @@ class CellIndex:
             raise ValueError(f"max_cells must be from 1 to {_MOST_CELLS}")
 
     def place(self, nodes: Sized, threshold: float) -> DataFrame:
-        """Add ``cells``, which `NO_CELL` fills up to ``probes``, and ``settled`` to the rows ``node, embedding``.
+        """Add ``cells``, ``settled`` and ``core`` to the rows ``node, embedding``. `NO_CELL` stands for none.
 
         The vectors are distinct, finite and not zero, and the figure ``width`` is the length of the longest.
         """
@@ -74,11 +76,16 @@ class CellIndex:
         centroids = self._centroids(sample, width, min(n_cells, self.max_cells), threshold)
 
         place = arrow_column(partial(self._places, centroids, threshold), _PLACE, "embedding")
-        placed = nodes.frame.select("*", computed_once(place=place)).select("*", "place.cells", "place.settled")
+        nearest = F.array_max(F.arrays_zip("place.cosines", "place.cells"))
+        in_core = nearest["cosines"] >= math.sqrt((1 + threshold) / 2) + SINGLE_PRECISION_SLACK
+        core = F.when(in_core, nearest["cells"]).otherwise(NO_CELL).alias("core")
+        placed = nodes.frame.select("*", computed_once(place=place))
+        placed = placed.select(*nodes.frame.columns, "place.cells", "place.settled", core)
         if n_cells <= self.max_cells:
-            return placed.drop("place")
-        coarse = materialize(placed.select("node", "embedding", "cells", "settled"))
-        return nodes.frame.join(self._divided(coarse, width, threshold), "node")
+            return placed
+        coarse = materialize(placed)
+        divided = self._divided(coarse.select("node", "embedding", "cells", "settled"), width, threshold)
+        return coarse.frame.drop("cells", "settled").join(divided, "node")
 
     def _divided(self, coarse: Sized, width: int, threshold: float) -> DataFrame:
         """Each cell fits centroids to a sample of its members. A vector keeps the nearest from all its cells."""

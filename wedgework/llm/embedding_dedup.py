@@ -2,14 +2,15 @@
 
 Equal vectors are merged first, and each distinct vector joins a few cells of a `CellIndex`. The vectors of a cell are
 compared by blocked matrix products, and a large cell is cut into tiles for many tasks. A pair that shares several
-cells counts in the lowest of them. Time and shuffle grow in proportion to the table.
+cells counts in the lowest of them. The pairs within a core are counted without being compared, so time and shuffle
+grow in proportion to the table even if a tight group makes up much of it.
 
 What travels to all of a vector's cells is its *sketch*, a byte per component. The vector itself follows only to
 the tiles in which the sketch may have a partner, allowing for the worst that rounding can do, so this loses no link.
 
-Every link is checked in double precision, so there is none below the threshold. A pair that shares no cell is missed,
-and `link_recall` measures how rare that is. It and an exhaustive index use the *sweep*, a last cell in which some of
-the vectors meet all others.
+Every other link is checked in double precision, so there is none below the threshold. A pair that shares no cell is
+missed, and `link_recall` measures how rare that is. It and an exhaustive index use the *sweep*, a last cell in which
+some of the vectors meet all others.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from wedgework.storage.scratch import Sized, Stored, materialize
 THRESHOLD = 0.9
 
 _BUCKET = ["cell", "dimensions"]
+_CORE = ["core", "dimensions"]
 # The sweep is numbered above all cells, so it counts only the pairs that share none.
 _SWEEP = (1 << 31) - 1
 # The side of a block of pairs.
@@ -77,7 +79,8 @@ def link_recall(
     """
     nodes = _distinct_vectors(vectors, threshold, n_queries=F.count_if(is_query))
     found = _compare_within_cells(nodes, index.place(nodes, threshold), threshold, index).frame
-    unplaced = nodes.frame.withColumns({"cells": F.lit([NO_CELL]), "settled": F.col("n_queries") == 0})
+    unplaced = nodes.frame.withColumns({"cells": F.lit([NO_CELL]), "core": F.lit(NO_CELL)})
+    unplaced = unplaced.withColumn("settled", F.col("n_queries") == 0)
     true = _compare_within_cells(nodes, unplaced, threshold, replace(index, exhaustive=True)).frame
 
     both = true.unionByName(found.withColumnRenamed("n_links", "n_found"), allowMissingColumns=True)
@@ -101,30 +104,47 @@ def _distinct_vectors(vectors: DataFrame, threshold: float, **summaries: Column)
 
 
 def _compare_within_cells(nodes: Sized, placed: DataFrame, threshold: float, index: CellIndex) -> Sized:
-    """``node, n_links, root``: per tile, how many rows a linked node is linked to, and a node of its group."""
-    seats = _seats_with_possible_links(placed, threshold, index)
+    """``node, n_links, root``: per tile and core, how many rows a node is linked to, and a node of its group."""
+    sketch, dimensions = arrow_column(_sketches, "binary", "embedding"), F.size("embedding").alias("dimensions")
+    described = placed.select("node", "copies", dimensions, "cells", "settled", "core", sketch.alias("sketch"))
+    sketched = materialize(described, n_in_cores=F.count_if(F.col("core") != NO_CELL))
+
+    seats = _seats_with_possible_links(sketched, threshold, index)
     tiles = seats.frame.join(nodes.frame.select("node", "embedding", "copies"), "node").groupBy(*_BUCKET, *TILE)
-    schema = "node bigint, n_links bigint, root bigint"
-    found = materialize(tiles.applyInArrow(lambda tile: _compare_tile(threshold, tile), schema))
+    links = tiles.applyInArrow(lambda tile: _compare_tile(threshold, tile), "node bigint, n_links bigint, root bigint")
+    found = materialize(links.union(_links_in_cores(sketched)) if sketched.figures["n_in_cores"] else links)
+    sketched.release()
     seats.release()
     return found
 
 
-def _seats_with_possible_links(placed: DataFrame, threshold: float, index: CellIndex) -> Stored:
-    """Each ``node`` with its ``cells``, once for every tile in which its sketch does not rule out a link."""
-    sketch, dimensions = arrow_column(_sketches, "binary", "embedding"), F.size("embedding").alias("dimensions")
-    sketched = materialize(placed.select("node", dimensions, "cells", "settled", sketch.alias("sketch")))
+def _links_in_cores(sketched: Sized) -> DataFrame:
+    inside = sketched.select("node", "copies", *_CORE).where(F.col("core") != NO_CELL)
+    cores = materialize(inside.frame.groupBy(*_CORE).agg(F.sum("copies").alias("n_rows"), F.min("node").alias("root")))
+    return lookup(inside, cores, _CORE).select("node", F.col("n_rows") - F.col("copies"), "root")
+
 
+def _seats_with_possible_links(sketched: Sized, threshold: float, index: CellIndex) -> Stored:
+    """Each ``node`` with its ``cells``, once for every tile in which its sketch does not rule out a link.
+
+    The members of the largest core in a cell are not seated with each other.
+    """
     cells = F.array_remove(F.array_append("cells", _SWEEP if index.exhaustive else NO_CELL), NO_CELL)
-    members = sketched.derive(sketched.frame.withColumn("cell", F.explode(cells)), sketched.rows * (index.probes + 1))
+    each = sketched.frame.drop("copies").withColumn("cell", F.explode(cells))
+    members, in_main_core = sketched.derive(each, sketched.rows * (index.probes + 1)), F.lit(False)
+    if sketched.figures["n_in_cores"]:
+        sizes = each.where(F.col("core") != NO_CELL).groupBy(*_BUCKET, "core").count()
+        largest = materialize(sizes.groupBy(*_BUCKET).agg(F.max_by("core", "count").alias("main_core")))
+        members = members.derive(lookup(members, largest, _BUCKET, "left"))
+        in_main_core = F.col("core").eqNullSafe(F.col("main_core"))
+
     in_sweep, cell_load = F.col("cell") == _SWEEP, F.lit(1 / index.page_rows)
     sweep_load = F.greatest(F.lit(1 / index.sweep_rows), F.least(F.col("dimensions") / BLOCK_VALUES, cell_load))
     load = F.when(in_sweep, sweep_load).otherwise(cell_load)
-    seats = seat_in_tiles(members, _BUCKET, load, in_sweep & F.col("settled")).drop("settled")
+    apart = F.when(in_sweep, F.col("settled")).otherwise(in_main_core)
+    seats = seat_in_tiles(members, _BUCKET, load, apart).drop("settled", "main_core")
     tiles, schema = seats.groupBy(*_BUCKET, *TILE), seats.drop("sketch").schema
-    possible = materialize(tiles.applyInArrow(lambda tile: _screen_tile(threshold, tile), schema))
-    sketched.release()
-    return possible
+    return materialize(tiles.applyInArrow(lambda tile: _screen_tile(threshold, tile), schema))
 
 
 def _sketches(embeddings: pa.ListArray) -> pa.Array:
@@ -160,12 +180,13 @@ def _close_blocks(tile: pa.Table, matrix: np.ndarray, least_cosine: float) -> It
     """Block by block, two lists of rows and which of their pairs reach ``least_cosine`` and count in this tile."""
     cell, low_page, high_page = (tile[name][0].as_py() for name in ("cell", *TILE))
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    is_lower, norms = (cells != NO_CELL) & (cells < cell), np.linalg.norm(matrix, axis=1)
+    is_lower, core, norms = (cells != NO_CELL) & (cells < cell), tile["core"].to_numpy(), np.linalg.norm(matrix, axis=1)
     sides = (np.flatnonzero(tile["page"].to_numpy() == page) for page in (low_page, high_page))
     for low, high in product(*(np.split(side, range(_BLOCK_ROWS, len(side), _BLOCK_ROWS)) for side in sides)):
         if low_page == high_page and low[0] > high[0]:
             continue
         close = matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= least_cosine
+        close &= (core[low, None] != core[high]) | (core[high] == NO_CELL)
         if low_page == high_page:
             close &= low[:, None] < high
         in_low, in_high = close.any(axis=1), close.any(axis=0)

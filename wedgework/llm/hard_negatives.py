@@ -60,7 +60,7 @@ class Forest:
     """How the work is divided. This decides the cost and has no effect on the result.
 
     A tree holds ``tree_rows`` candidates, and a ball of up to ``leaf_rows`` is not split. A task searches up to
-    ``grove_trees`` trees for ``block_anchors`` anchors.
+    ``grove_trees`` trees for ``block_anchors`` anchors. The defaults take about 0.6 MB of its memory per component.
     """
 
     tree_rows: int = 2048

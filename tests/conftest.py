@@ -19,6 +19,8 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # The jobs are too short for the optimising compiler to pay.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -79,8 +79,8 @@ def test_one_file_is_estimated_counted_and_compared(run, tmp_path, edge_file):
 
 def test_a_trial_needs_only_a_size_and_a_folder_of_its_own(run, tmp_path, capsys):
     printed = run("trial", 200, tmp_path, "--budget", 50)
-    assert [line[0] for line in printed[:5]] == [f"{family}:" for family in FAMILIES]
-    assert {line[0]: line[-1] for line in printed[6:]} == dict.fromkeys(FAMILIES, "True")
+    assert [line[0] for line in printed[:6]] == [f"{family}:" for family in FAMILIES]
+    assert {line[0]: line[-1] for line in printed[7:]} == dict.fromkeys(FAMILIES, "True")
     assert {path.name for path in tmp_path.iterdir()} == {"edges", "estimate", "exact"}
 
     (tmp_path / "stale.csv").touch()

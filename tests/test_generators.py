@@ -30,8 +30,9 @@ def assert_near(counts, expected):
 def test_impossible_requests_give_nothing(spark):
     sizes = [(family, n, 0.5, 2) for family in generators.FAMILIES for n in (None, -3, 0, 1)]
     probabilities = [("erdos_renyi", 30, p, None) for p in (None, math.nan, -0.1, 1.5, 0.0, 5e-324)]
+    probabilities += [("forest_fire", 30, p, None) for p in (None, math.nan, -0.1, 1.0, math.inf)]
     steps = [(family, 30, None, m) for family in ("barabasi", "growing_random") for m in (None, -1, 0)]
-    families = [(family, 30, 0.5, 2) for family in (None, "Star", "forest_fire")]
+    families = [(family, 30, 0.5, 2) for family in (None, "Star", "small_world")]
     specs = [(number, *spec) for number, spec in enumerate(sizes + probabilities + steps + families)]
     assert_rows(generators.generate_graphs(frame(spark, specs, SPEC_SCHEMA)), [])
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import PlainGraph, area_under_curve, hoeffding
-from tests.helpers import assert_rows, duckdb_on
+from tests.helpers import assert_rows, duckdb_on, frame
 from wedgework.operators.partitioning import gainful_moves, weighted_ties
 from wedgework.operators.rewiring import rewired_links
 from wedgework.queries import (
@@ -24,7 +24,8 @@ from wedgework.queries import (
     structure,
     synthetic,
 )
-from wedgework.sources.generators import FAMILIES
+from wedgework.sources.generators import FAMILIES, generate_graphs
+from wedgework.sources.tables import SPEC_SCHEMA
 from wedgework.storage.scratch import materialize
 
 BUDGET = 10_000
@@ -236,6 +237,31 @@ def test_family_accuracy_run(spark, data_dir, trials):
     assert_checked_bins(rows, lambda row: trials[row.trial_id, row.family].profile[row.bin])
 
 
+def test_accuracy_run_from_size_profiles_the_graphs_that_the_generators_make(spark, data_dir, select, capsys):
+    result = accuracy.accuracy_run_from_size(spark, data_dir)
+    assert result.dtypes[:5] == [
+        ("trial_id", "bigint"),
+        ("family", "string"),
+        ("trial_size", "bigint"),
+        ("parameter", "double"),
+        ("bin", "bigint"),
+    ]
+    rows = result.collect()
+    ends = "SELECT trial_id, unnest([src, dst]) AS id FROM trial_edges"
+    sizes = select(f"SELECT trial_id, count(DISTINCT id) AS n FROM ({ends}) GROUP BY trial_id HAVING n >= 4")
+    assert {(row.trial_id, row.trial_size) for row in rows} == set(sizes)
+    assert len(capsys.readouterr().out.splitlines()) == len(FAMILIES) * (len(sizes) + 1) + 1
+
+    graphs = {}
+    for family in FAMILIES:
+        drawn = {(row.trial_id, row.trial_size, row.parameter or 0.0) for row in rows if row.family == family}
+        specs = [(trial, family, int(value) if family == "full" else n, value, int(value)) for trial, n, value in drawn]
+        for trial, links in links_by_request(generate_graphs(frame(spark, specs, SPEC_SCHEMA))).items():
+            graphs[trial, family] = PlainGraph(links)
+    assert_rows([(*row[:2], row.bin) for row in rows], [(*key, b) for key in graphs for b in graphs[key].profile])
+    assert_checked_bins(rows, lambda row: graphs[row.trial_id, row.family].profile[row.bin])
+
+
 def test_generated_family_coverage(spark, larger_dir):
     rows = {row.family: row for row in accuracy.generated_family_coverage(spark, larger_dir).collect()}
     assert rows.keys() == set(FAMILIES)

@@ -14,7 +14,7 @@ from wedgework.operators.comparison import sampled_coverage_summary
 from wedgework.operators.four_vertices import four_vertex_census
 from wedgework.operators.graph import Graph
 from wedgework.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
-from wedgework.plans import accuracy, imitation, learning, maintenance, reports
+from wedgework.plans import accuracy, imitation, learning, maintenance, reports, trials
 from wedgework.session import session_builder
 from wedgework.sources import edge_files, generators
 from wedgework.sources.tables import EVENT_SCHEMA, SCHEMAS, TRIAL_KEYS, read_table
@@ -114,8 +114,8 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 def trial(spark: SparkSession, args: Namespace) -> None:
     """Check the estimator's error bars on one generated graph of each family, and write all profiles."""
-    checked = accuracy.accuracy_run_of_size(spark, args.vertices, args.results, args.budget, args.seed)
-    _print_rows(sampled_coverage_summary(checked, "family", "family"), "family")
+    options = {"budget": args.budget, "seed": args.seed, "graph_seed": args.graph_seed}
+    trials.run_trial(spark, args.vertices, args.results, **options)
 
 
 def compare(spark: SparkSession, args: Namespace) -> None:
@@ -216,6 +216,7 @@ def _parser() -> tuple[ArgumentParser, list[str]]:
     command = job(trial, sampling)
     command.add_argument("vertices", type=int, help="the size of the graphs")
     command.add_argument("results", help="the folder to write edges and profiles to")
+    command.add_argument("--graph-seed", type=int, default=generators.GENERATOR_SEED)
 
     _add_model_kinds(job(train), job(score), loading)
 

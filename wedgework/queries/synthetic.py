@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wedgework.plans import imitation
 from wedgework.queries.inputs import network
@@ -45,6 +46,16 @@ def preferential_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
     return generators.preferential_attachment(read_table(spark, data_dir, "graph_specs"))
 
 
+def forest_fire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustered graphs, where a new vertex links to all that its fire reaches. Requests come from two tables."""
+    as_requests = {"family": F.lit("forest_fire"), "edge_prob": F.col("burn_prob")}
+    general = generators.forest_fire(read_table(spark, data_dir, "graph_specs"))
+    special = generators.forest_fire(read_table(spark, data_dir, "fire_specs").withColumns(as_requests), series="fire")
+    return general.select(F.lit("graph_specs").alias("spec_table"), "*").unionByName(
+        special.withColumn("spec_table", F.lit("fire_specs"))
+    )
+
+
 def profile_matched_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random graph with the network's degrees and clustering, made from its saved profile and read from files."""
     folder = scratch_path(spark, "imitation")

@@ -20,6 +20,7 @@ SCHEMAS = {
     "wedge_probes": "probe_id bigint, center bigint, end_a bigint, end_b bigint",
     "trial_edges": f"trial_id bigint, family string, {LINK_SCHEMA}",
     "graph_specs": SPEC_SCHEMA,
+    "fire_specs": "spec_id bigint, n_vertices bigint, burn_prob double",
     "profile_lines": "trial_id bigint, family string, kind string, line_no bigint, line string",
     "orders": "o_orderkey bigint, o_custkey bigint",
     "lineitem": "l_orderkey bigint, l_partkey bigint",

@@ -1,6 +1,6 @@
-"""Exact triangle counts of large, dense graphs, from the upper half of their adjacency matrix as bits.
+"""Exact triangle counts of large, dense graphs, from their adjacency matrix as bits.
 
-A vertex's row is cut into *strips* of 2048 columns, each a few long columns of a table. The triangles above an edge
+A vertex's row is cut into *strips* of 2048 columns, each a few long columns of a table. The triangles on an edge
 are the bits that the strips of its ends share, so one instruction does the work of up to 64 steps of intersecting
 lists. Edges and strips meet in a grid of tasks, in which a strip travels once per row and column.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.columns import quotient
+from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import Graph
 from wedgework.operators.joins import HASH_TABLE_BYTES, shuffle_partitions
 from wedgework.storage.scratch import Stored, materialize
@@ -30,8 +31,23 @@ def is_dense(graph: Graph) -> bool:
 
 
 def shared_bits(graph: Graph) -> DataFrame:
-    """``triangles`` for every edge and strip. These add up to the triangles of each graph."""
-    strips, by = _strips(graph), graph.by
+    """``triangles`` for every edge and strip of the upper half. These add up to the triangles of each graph."""
+    return _strips_met(graph, _strips(graph, graph.edges)).select(*graph.by, "triangles")
+
+
+def edge_triangles(graph: Graph) -> DataFrame:
+    """``src, dst, triangles`` for every edge that has a triangle. No triangle is ever a row.
+
+    This takes whole rows of the matrix, and so about three times the work of `shared_bits`.
+    """
+    met = _strips_met(graph, _strips(graph, symmetrize(graph.edges)))
+    # All strips of an edge are in one task, so they are added up without a shuffle.
+    summed = met.groupBy("task", *graph.by, "src", "dst").agg(F.sum("triangles").alias("triangles"))
+    return summed.where(F.col("triangles") > 0).drop("task")
+
+
+def _strips_met(graph: Graph, strips: Stored) -> DataFrame:
+    by = graph.by
     n_lanes = max(2 * math.isqrt(shuffle_partitions(graph.spark)), math.ceil(2 * strips.bytes / HASH_TABLE_BYTES))
 
     def dealt(rows: DataFrame, src_lane: Column, dst_lane: Column) -> DataFrame:
@@ -49,18 +65,18 @@ def shared_bits(graph: Graph) -> DataFrame:
         .join(dealt(strips_of("src"), src_lane, F.col("copy")).hint("shuffle_hash"), ["task", *by, "src", "strip"])
     )
     common = sum(F.bit_count(F.col(f"src_{word}").bitwiseAND(F.col(f"dst_{word}"))) for word in _WORDS)
-    return met.select(*by, common.alias("triangles"))
+    return met.select("task", *by, "src", "dst", common.alias("triangles"))
 
 
-def _strips(graph: Graph) -> Stored:
-    """``id, strip`` and the words of every strip with a bit. Columns are in id order, so half the strips have none."""
+def _strips(graph: Graph, cells: DataFrame) -> Stored:
+    """``id, strip`` and the words of every strip that holds a cell ``src, dst``. Columns are in the order of ids."""
     in_order = graph.degree_table.frame.orderBy(*graph.by, "id")
     numbers = materialize(in_order.select(*graph.by, "id", F.monotonically_increasing_id().alias("number")))
     word = quotient(F.col("dst_number"), _WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("dst_number") % _WORD_BITS).cast("int"))
     words = (F.bit_or(F.when(F.col("word") == number, F.col("bit")).otherwise(0)) for number in range(len(_WORDS)))
     return materialize(
-        graph.attach(graph.edges, numbers, "dst")
+        graph.attach(cells, numbers, "dst")
         .withColumns({"strip": quotient(word, len(_WORDS)), "word": word % len(_WORDS), "bit": bit})
         .groupBy(*graph.by, F.col("src").alias("id"), "strip")
         .agg(*(value.alias(name) for value, name in zip(words, _WORDS)))

@@ -2,7 +2,8 @@
 
 A triangle is found once, at the edge between its two lowest-ranked vertices, by intersecting the forward
 lists of that edge's ends. No wedge is ever emitted as a row, and the wedges centred on hubs, which are
-nearly all wedges of a skewed graph, are never looked at.
+nearly all wedges of a skewed graph, are never looked at. Where large, dense graphs need only counts, these come from
+`bit_matrix` instead.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import computed_once, ordered_pair, rows_of, streamed, total
+from wedgework.functions.columns import computed_once, ordered_pair, quotient, rows_of, streamed, total
 from wedgework.functions.wedges import local_coefficient
 from wedgework.operators import bit_matrix
 from wedgework.operators.graph import Graph
@@ -30,7 +31,7 @@ _ENTRIES_PER_BLOCK = 4
 
 
 def triangle_count(graph: Graph) -> DataFrame:
-    """``triangles``: their number in each graph. Large, dense graphs are counted by `bit_matrix` instead of lists."""
+    """``triangles``: their number in each graph."""
     if bit_matrix.is_dense(graph):
         found = bit_matrix.shared_bits(graph)
     else:
@@ -42,21 +43,12 @@ def triangle_count(graph: Graph) -> DataFrame:
 
 def local_clustering(graph: Graph) -> DataFrame:
     """``id, degree, triangles, clustering`` for every vertex; ``clustering`` is null at degree 1."""
-    corners = F.concat(F.array("a", "b"), _third_corners()).alias("corners")
-    # The outer variant keeps Catalyst from inferring a filter that would intersect the lists again.
-    each_corner = F.posexplode_outer("corners").alias("place", "id")
-    credit = F.when(F.col("place") < 2, F.size("corners") - 2).otherwise(1)
-    credits = (
-        _list_pairs(graph)
-        .select(*graph.by, corners)
-        .select("*", each_corner)
-        .select(*graph.by, "id", credit.alias("triangles"))
-        .where(F.col("triangles") > 0)
-    )
+    # A triangle lies on two edges of each of its corners, so credits by edge count it twice.
+    credits, per_triangle = (_edge_credits(graph), 2) if bit_matrix.is_dense(graph) else (_corner_credits(graph), 1)
     return (
         credits.unionByName(graph.degree_table.frame, allowMissingColumns=True)
         .groupBy(*graph.by, "id")
-        .agg(total("degree").alias("degree"), total("triangles").alias("triangles"))
+        .agg(total("degree").alias("degree"), quotient(total("triangles"), per_triangle).alias("triangles"))
         .withColumn("clustering", local_coefficient(F.col("triangles"), F.col("degree")))
     )
 
@@ -109,11 +101,9 @@ def edge_support(graph: Graph) -> DataFrame:
     ``overlap`` is the share of the two ends' other neighbours that they have in common; null if they have
     no other neighbours.
     """
-    sides = rows_of(*({"src": src, "dst": dst} for src, dst in ("ab", "ac", "bc")))
-    found = _triangles(graph).select(*graph.by, sides)
+    found = bit_matrix.edge_triangles(graph) if bit_matrix.is_dense(graph) else _sides(graph)
     support = (
-        found.select(*graph.by, *ordered_pair("src", "dst"), F.lit(1).alias("triangles"))
-        .unionByName(graph.edges.select(*graph.by, "src", "dst"), allowMissingColumns=True)
+        found.unionByName(graph.edges.select(*graph.by, "src", "dst"), allowMissingColumns=True)
         .groupBy(*graph.by, "src", "dst")
         .agg(total("triangles").alias("triangles"))
     )
@@ -124,6 +114,30 @@ def edge_support(graph: Graph) -> DataFrame:
     )
 
 
+def _corner_credits(graph: Graph) -> DataFrame:
+    corners = F.concat(F.array("a", "b"), _third_corners()).alias("corners")
+    # The outer variant keeps Catalyst from inferring a filter that would intersect the lists again.
+    each_corner = F.posexplode_outer("corners").alias("place", "id")
+    credit = F.when(F.col("place") < 2, F.size("corners") - 2).otherwise(1)
+    return (
+        _list_pairs(graph)
+        .select(*graph.by, corners)
+        .select("*", each_corner)
+        .select(*graph.by, "id", credit.alias("triangles"))
+        .where(F.col("triangles") > 0)
+    )
+
+
+def _edge_credits(graph: Graph) -> DataFrame:
+    return bit_matrix.edge_triangles(graph).select(*graph.by, F.explode(F.array("src", "dst")).alias("id"), "triangles")
+
+
+def _sides(graph: Graph) -> DataFrame:
+    sides = rows_of(*({"src": src, "dst": dst} for src, dst in ("ab", "ac", "bc")))
+    found = _triangles(graph).select(*graph.by, sides)
+    return found.select(*graph.by, *ordered_pair("src", "dst"), F.lit(1).alias("triangles"))
+
+
 def _triangles(graph: Graph, *carried: str) -> DataFrame:
     """The rows of `_list_pairs` for each third corner ``c``, with its places in both lists if anything is carried."""
     pairs = _list_pairs(graph, *carried)

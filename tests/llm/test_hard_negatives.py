@@ -73,6 +73,20 @@ def test_the_descent_is_exact_and_skips_most_points(dimensions):
         assert [(-s, i) for s, i in zip(search.scores[query], search.ids[query]) if s != NO_SCORE] == wanted[:5]
 
 
+@pytest.mark.parametrize("scale", [1, 2**10 + 1, 2**21 + 1])
+def test_the_windows_of_one_vector_share_its_scores_and_stay_exact_at_any_length(scale):
+    rng = np.random.default_rng(scale)
+    points = scale * rng.integers(-60, 60, (600, 32)) + rng.integers(2, size=(600, 32))
+    tree, anchors = CoverTree.build(np.arange(600), points, leaf_rows=8), np.repeat(points[:20], 4, axis=0)
+    scores = anchors @ points.T
+    high = np.sort(scores, axis=1)[np.arange(80), np.tile([598, 590, 400, 5], 20)]
+    search = Search.start(anchors, high - np.abs(high) // 5, high, 3)
+    assert tree.descend(search, lambda queries, found: np.ones((len(queries), len(found)), bool)) < scores.size / 2
+    for query, row in enumerate(scores):
+        wanted = sorted((-s, i) for i, s in enumerate(row) if search.low[query] <= s <= high[query])
+        assert [(-s, i) for s, i in zip(search.scores[query], search.ids[query]) if s != NO_SCORE] == wanted[:3]
+
+
 def test_a_tree_is_nested_covering_and_separated():
     points = clustered_points(0, 500, 4)
     squares = (points**2).sum(axis=1)

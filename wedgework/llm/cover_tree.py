@@ -11,26 +11,31 @@ centres are over 2^(i-1) apart, and one of them has the same centre. A leaf is a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
-# Doubles hold every whole number up to this.
-_EXACT_IN_DOUBLES = 2.0**53
+# The types in which scores are computed, fastest first, each with a bound below which it holds every whole number.
+_EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: math.inf}
 # More than rounding can take from an angle, or from a cosine.
 _SLACK = 1e-5
+# The most pairs of a query and a child in one step of a descent.
+_PAIRS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class Search:
-    """Integer ``vectors``, each with a window ``low <= score <= high``, and the best that was found for it so far.
+    """Queries, each a window ``low <= score <= high`` of one of the integer ``vectors``, and their best finds so far.
 
-    ``scores`` and ``ids`` have a row per query, by falling score and then rising id, filled up with `NO_SCORE`.
+    ``owner`` names each query's vector. ``scores`` and ``ids`` have a row per query, by falling score and then rising
+    id, filled up with `NO_SCORE`.
     """
 
     vectors: np.ndarray
+    owner: np.ndarray
     low: np.ndarray
     high: np.ndarray
     scores: np.ndarray
@@ -38,13 +43,20 @@ class Search:
 
     @classmethod
     def start(cls, vectors: np.ndarray, low: np.ndarray, high: np.ndarray, count: int) -> Search:
-        """A search for ``count`` points per query."""
-        return cls(vectors, low, high, *np.full((2, len(vectors), count), NO_SCORE))
+        """A search for ``count`` points per query. Adjacent queries with the same vector share its products."""
+        is_new = np.r_[True, (vectors[1:] != vectors[:-1]).any(axis=1)]
+        return cls(vectors[is_new], np.cumsum(is_new) - 1, low, high, *np.full((2, len(vectors), count), NO_SCORE))
 
     def floor(self, queries: np.ndarray) -> np.ndarray:
         """The least score that can still make a difference to each of the queries."""
         return np.maximum(self.low[queries], self.scores[queries, -1])
 
+    def within_reach(self, queries: np.ndarray, starts: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Which scores lie between the lowest and the highest window of a vector, whose queries begin at ``starts``."""
+        lowest = np.minimum.reduceat(self.floor(queries), starts).astype(scores.dtype)
+        highest = np.maximum.reduceat(self.high[queries], starts).astype(scores.dtype)
+        return (scores >= lowest[:, None]) & (scores <= highest[:, None])
+
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, admitted: np.ndarray) -> None:
         """Take in the ``admitted`` entries of a matrix of exact scores, whose columns are in the order of ``ids``."""
         wanted = admitted & (scores >= self.floor(queries)[:, None]) & (scores <= self.high[queries, None])
@@ -99,37 +111,54 @@ class CoverTree:
         Every query opens its balls best first, and never one whose bounds miss its window or what it has found. The
         queries go in step, taking twice as many balls each time, so those that open the same ball share a product.
         """
-        reach = np.linalg.norm(search.vectors, axis=1) * np.linalg.norm(self.points, axis=1).max()
-        exact_type = float if reach.max() < _EXACT_IN_DOUBLES / 2 else np.int64
+        reach = np.linalg.norm(search.vectors, axis=1) * self._longest
+        exact_type = next(kind for kind, bound in _EXACT_BELOW.items() if reach.max() < bound)
         vectors, points = search.vectors.astype(exact_type), self.points.astype(exact_type)
-        is_leaf, opening = np.diff(self.first_child) == 0, self._cone_angles()
+        is_leaf, n_queries = np.diff(self.first_child) == 0, len(search.owner)
 
-        query, node, promise = np.arange(len(vectors)), np.zeros(len(vectors), int), np.full(len(vectors), np.inf)
+        query, node, promise = np.arange(n_queries), np.zeros(n_queries, int), np.full(n_queries, np.inf)
         n_opened, n_scored = 1, 0
         while (live := np.flatnonzero(promise >= search.floor(query))).size:
             live = live[np.lexsort((-promise[live], query[live]))]
             is_due = np.arange(len(live)) - np.searchsorted(query[live], query[live]) < n_opened
             due, waiting = live[is_due], live[~is_due]
             pending = [(query[waiting], node[waiting], promise[waiting])]
-            due = due[np.argsort(node[due], kind="stable")]
-            for visit in np.split(due, np.flatnonzero(np.diff(node[due])) + 1):
-                queries, children = query[visit], np.arange(*self.first_child[node[visit[0]] :][:2])
+            for queries, children in self._visits(query[due], node[due]):
                 leaves, balls = self.centre[children[is_leaf[children]]], children[~is_leaf[children]]
-                scores = (vectors[queries] @ points[leaves].T).astype(np.int64)
-                search.offer(queries, self.ids[leaves], scores, admits(queries, leaves))
-
-                least, most = _bounds(vectors[queries] @ points[self.centre[balls]].T, reach[queries], opening[balls])
+                owners, starts, own = np.unique(search.owner[queries], return_index=True, return_inverse=True)
+                scores = vectors[owners] @ points[leaves].T
+                near = search.within_reach(queries, starts, scores)
+                rows, columns = near.any(axis=1)[own], near.any(axis=0)
+                takers, offered = queries[rows], leaves[columns]
+                scores = scores.compress(columns, axis=1).astype(np.int64)[own[rows]]
+                search.offer(takers, self.ids[offered], scores, admits(takers, offered))
+
+                centre_scores = vectors[owners] @ points[self.centre[balls]].T
+                least, most = (bound[own] for bound in _bounds(centre_scores, reach[owners], self._cone_angles[balls]))
                 most = np.minimum(most, search.high[queries, None])
                 rows, columns = np.nonzero((least <= most) & (most >= search.floor(queries)[:, None]))
                 pending.append((queries[rows], balls[columns], most[rows, columns]))
-                n_scored += len(queries) * len(children)
+                n_scored += len(owners) * len(children)
             query, node, promise = map(np.concatenate, zip(*pending))
             n_opened = min(2 * n_opened, len(self.centre))
         return n_scored
 
+    def _visits(self, query: np.ndarray, node: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The queries that open a ball, still in order and in steps of bounded size, with the ball's children."""
+        by_node = np.argsort(node, kind="stable")
+        for visit in np.split(by_node, np.flatnonzero(np.diff(node[by_node])) + 1):
+            children = np.arange(*self.first_child[node[visit[0]] :][:2])
+            step = math.ceil(_PAIRS_AT_ONCE / len(children))
+            for start in range(0, len(visit), step):
+                yield query[visit[start : start + step]], children
+
+    @cached_property
+    def _longest(self) -> float:
+        return np.linalg.norm(self.points, axis=1).max()
+
+    @cached_property
     def _cone_angles(self) -> np.ndarray:
-        diameter = 2 * max(np.linalg.norm(self.points, axis=1).max(), 1)
-        return 2 * np.arcsin(np.minimum(self.radius / diameter, 1)) + _SLACK
+        return 2 * np.arcsin(np.minimum(self.radius / (2 * max(self._longest, 1)), 1)) + _SLACK
 
 
 def _lifted_distances(points: np.ndarray) -> np.ndarray:

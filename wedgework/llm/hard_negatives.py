@@ -30,8 +30,8 @@ from wedgework.storage.scratch import Sized, materialize
 # No score of two vectors overflows 64 bits while their squared lengths are below this.
 _MAX_SQUARED_LENGTH = 2.0**62
 _ANY_SCORE = 2**63 - 1
-# Windows that descend a tree together.
-_WINDOWS_AT_ONCE = 512
+# The most anchors, and the most windows, that descend a tree together.
+_ANCHORS_AT_ONCE, _WINDOWS_AT_ONCE = 512, 4096
 
 _NODE_ARRAYS = ("centre", "radius", "first_child")
 _TREE_SCHEMA = (
@@ -181,7 +181,8 @@ def _search_grove(count: int, same_label: bool, block: pa.Table, grove: pa.Table
     width = max(_widest(block["vector"]), _widest(pc.list_flatten(grove["vectors"])))
     vectors, anchor_ids = padded_matrix(block["vector"].combine_chunks(), width, np.int64), block["vec_id"].to_numpy()
 
-    parts = np.split(np.arange(len(owner)), range(_WINDOWS_AT_ONCE, len(owner), _WINDOWS_AT_ONCE))
+    at_once = min(_ANCHORS_AT_ONCE * math.ceil(len(owner) / len(block)), _WINDOWS_AT_ONCE)
+    parts = np.split(np.arange(len(owner)), range(at_once, len(owner), at_once))
     searches = [Search.start(vectors[owner[part]], low[part], high[part], count) for part in parts]
     for number in range(len(grove)):
         ids, *nodes = (grove[name][number].values.to_numpy() for name in ("ids", *_NODE_ARRAYS))

@@ -195,7 +195,7 @@ def _parser() -> tuple[ArgumentParser, list[str]]:
     command.add_argument("family", choices=generators.FAMILIES)
     command.add_argument("vertices", type=int)
     command.add_argument("output", help="the folder to write the edge files to")
-    command.add_argument("--edge-prob", type=float, default=0.1)
+    command.add_argument("--edge-prob", type=float, default=0.1, help="also the burning probability of a forest fire")
     command.add_argument("--edges-per-step", type=int, default=3)
     command.add_argument("--seed", type=int, default=generators.GENERATOR_SEED)
 

@@ -1,4 +1,4 @@
-"""Accuracy trials that need only a size: draw a graph of every family, profile it both ways and check the error bars."""
+"""Accuracy trials from a size alone: draw a graph of every family, profile it both ways and check the error bars."""
 
 from __future__ import annotations
 

@@ -13,13 +13,18 @@ from wedgework.llm.hard_negatives import Forest, Mining, mine_hard_negatives
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
 
+def score_of(anchor, vector):
+    return max(-LONG_MAX, min(sum(a * b for a, b in zip(anchor, vector)), LONG_MAX))
+
+
 def negatives_by_brute_force(rows, every, mining=Mining()):
     usable, mined = [], []
     for vec_id, vector, label in rows:
-        if None not in (vec_id, vector, label) and None not in vector and mining.scale * math.hypot(*vector) < 2**31:
-            usable.append((vec_id, [math.floor(mining.scale * value) for value in vector], label))
+        if None not in (vec_id, vector, label) and None not in vector and all(map(math.isfinite, vector)):
+            scaled = [math.floor(max(LONG_MIN, min(mining.scale * value, LONG_MAX))) for value in vector]
+            usable.append((vec_id, scaled, label))
     for anchor_id, anchor, own in (row for row in usable if row[0] % every == 0):
-        ranked = sorted((-sum(a * b for a, b in zip(anchor, vector)), i, label) for i, vector, label in usable)
+        ranked = sorted((-score_of(anchor, vector), i, label) for i, vector, label in usable)
         positives = [(i, -score) for score, i, label in ranked if label == own and i != anchor_id]
         for positive_id, top in positives[: mining.n_positives]:
             window = range(mining.least_percent * top, mining.most_percent * top + 1)
@@ -52,6 +57,16 @@ def test_odd_rows_match_brute_force(spark):
     assert_matches_brute_force(spark, rows, 1, Mining(n_positives=12))
 
 
+def test_vectors_of_any_finite_length_take_part(spark):
+    rng = np.random.default_rng(0)
+    lengths = rng.choice([1, 1e7, 1e12, 1e30], (300, 1), p=[0.6, 0.2, 0.17, 0.03])
+    rows = list(zip(range(300), (lengths * rng.normal(size=(300, 3))).tolist(), rng.integers(9, size=300).tolist()))
+    # The products of these overflow, and their sums do not.
+    rows += [(300, [1e9, 1e9, 1.0], 10), (301, [1e9, -1e9, 1.0], 10), (302, [-1e9, 1e9, 0.9], 11)]
+    assert (300, 301, 1, 302, 256 * 256, 256 * 230) in negatives_by_brute_force(rows, 5)
+    assert_matches_brute_force(spark, rows, 5, Mining(n_positives=20), Forest(tree_rows=100, leaf_rows=2))
+
+
 def test_a_hot_label_and_a_hot_vector_are_cut_into_trees(spark, no_broadcast):
     rng = np.random.default_rng(0)
     points = np.vstack([clustered_points(1, 800, 6) / 256, np.full((400, 6), 0.2)])

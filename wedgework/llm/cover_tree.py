@@ -17,9 +17,9 @@ from functools import cached_property
 
 import numpy as np
 
-NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE, MAX_SCORE = -(2**63), 2**63 - 1
 # The types in which scores are computed, fastest first, each with a bound below which it holds every whole number.
-_EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: math.inf}
+_EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: 2.0**62}
 # More than rounding can take from an angle, or from a cosine.
 _SLACK = 1e-5
 # The most pairs of a query and a child in one step of a descent.
@@ -112,7 +112,7 @@ class CoverTree:
         queries go in step, taking twice as many balls each time, so those that open the same ball share a product.
         """
         reach = np.linalg.norm(search.vectors, axis=1) * self._longest
-        exact_type = next(kind for kind, bound in _EXACT_BELOW.items() if reach.max() < bound)
+        exact_type = next((kind for kind, bound in _EXACT_BELOW.items() if reach.max() < bound), np.int64)
         vectors, points = search.vectors.astype(exact_type), self.points.astype(exact_type)
         is_leaf, n_queries = np.diff(self.first_child) == 0, len(search.owner)
 
@@ -126,15 +126,15 @@ class CoverTree:
             for queries, children in self._visits(query[due], node[due]):
                 leaves, balls = self.centre[children[is_leaf[children]]], children[~is_leaf[children]]
                 owners, starts, own = np.unique(search.owner[queries], return_index=True, return_inverse=True)
-                scores = vectors[owners] @ points[leaves].T
+                scores = _exact_scores(vectors[owners], points[leaves])
                 near = search.within_reach(queries, starts, scores)
                 rows, columns = near.any(axis=1)[own], near.any(axis=0)
                 takers, offered = queries[rows], leaves[columns]
                 scores = scores.compress(columns, axis=1).astype(np.int64)[own[rows]]
                 search.offer(takers, self.ids[offered], scores, admits(takers, offered))
 
-                centre_scores = vectors[owners] @ points[self.centre[balls]].T
-                least, most = (bound[own] for bound in _bounds(centre_scores, reach[owners], self._cone_angles[balls]))
+                bounds = _bounds(vectors[owners], reach[owners], points[self.centre[balls]], self._cone_angles[balls])
+                least, most = (bound[own] for bound in bounds)
                 most = np.minimum(most, search.high[queries, None])
                 rows, columns = np.nonzero((least <= most) & (most >= search.floor(queries)[:, None]))
                 pending.append((queries[rows], balls[columns], most[rows, columns]))
@@ -182,9 +182,20 @@ def _cover(distances: np.ndarray, first: int, members: np.ndarray, radius: float
     return list(zip(centres, np.split(members[order], starts[1:])))
 
 
-def _bounds(centre_scores: np.ndarray, reach: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the most that a point in each cone can score. ``reach`` is a query's score at an angle of zero."""
+def _exact_scores(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Only the pairs that might overflow are multiplied as Python's integers, and then held to `MAX_SCORE`."""
+    scores = vectors @ points.T
+    if scores.dtype == np.int64:
+        unsafe = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(points, axis=1)) >= _EXACT_BELOW[np.int64]
+        for row in np.flatnonzero(unsafe.any(axis=1)):
+            unbounded = points[unsafe[row]].astype(object) @ vectors[row].astype(object)
+            scores[row, unsafe[row]] = unbounded.clip(-MAX_SCORE, MAX_SCORE)
+    return scores
+
+
+def _bounds(vectors: np.ndarray, reach: np.ndarray, centres: np.ndarray, opening: np.ndarray) -> list[np.ndarray]:
+    """The least and the most that a point in each cone can score. ``reach`` is a vector's score at an angle of zero."""
     reach = np.maximum(reach, 1)[:, None]
-    angle = np.arccos((centre_scores / reach).clip(-1, 1))
+    angle = np.arccos((vectors / reach @ centres.T).clip(-1, 1))
     least, most = np.cos(np.minimum(angle + opening, np.pi)), np.cos(np.maximum(angle - opening, 0))
-    return reach * (least - _SLACK), reach * (most + _SLACK)
+    return [(reach * cosine).clip(-MAX_SCORE, MAX_SCORE) for cosine in (least - _SLACK, most + _SLACK)]

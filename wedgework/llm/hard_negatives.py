@@ -22,14 +22,11 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import quotient
 from wedgework.llm.batches import padded_matrix
-from wedgework.llm.cover_tree import NO_SCORE, CoverTree, Search
+from wedgework.llm.cover_tree import MAX_SCORE, NO_SCORE, CoverTree, Search
 from wedgework.llm.ordering import with_totals_before
 from wedgework.operators.joins import lookup
 from wedgework.storage.scratch import Sized, materialize
 
-# No score of two vectors overflows 64 bits while their squared lengths are below this.
-_MAX_SQUARED_LENGTH = 2.0**62
-_ANY_SCORE = 2**63 - 1
 # The most anchors, and the most windows, that descend a tree together.
 _ANCHORS_AT_ONCE, _WINDOWS_AT_ONCE = 512, 4096
 
@@ -78,8 +75,8 @@ def mine_hard_negatives(
     have the anchor's label and another id, negatives have another label, and ``rank`` counts these from 1. The
     result is that of comparing every anchor with every row.
 
-    A row takes no part if its id, label or vector is null, if a component is null or not finite, or if the scaled
-    vector is 2^31 or more long, so that its scores might not fit 64 bits. A shorter vector, or an empty one, is
+    A row takes no part if its id, label or vector is null, or if a component is null or not finite. A scaled
+    component or a score beyond 64 bits counts as the limit that it exceeds. A shorter vector, or an empty one, is
     filled up with zeros. A repeated row counts each time, other columns are ignored, and an empty table gives no rows.
     """
     if min(mining.n_positives, mining.n_negatives, *vars(forest).values()) < 1:
@@ -100,7 +97,7 @@ def mine_hard_negatives(
     anchors = materialize(rows.frame.where("is_anchor").select("anchor", block, "vec_id", "label", "vector"))
     rows.release()
 
-    unbounded = F.array(_window(F.lit(-_ANY_SCORE), F.lit(_ANY_SCORE)))
+    unbounded = F.array(_window(F.lit(-MAX_SCORE), F.lit(MAX_SCORE)))
     at_home = lookup(anchors, own_groves, ["label"]).withColumn("windows", unbounded)
     best = _best_in_windows(trees, at_home, mining.n_positives, same_label=True)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "found_id", "score"))).alias("positives")
@@ -122,14 +119,11 @@ def mine_hard_negatives(
 
 def _ranked_candidates(vectors: DataFrame, is_anchor: Column, scale: int) -> Sized:
     """The usable rows with their integer ``vector``. ``row`` numbers them by label, and ``anchor`` the anchors."""
-    scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
-    # A null component makes this null, and one that is not finite makes it too large.
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
-    named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
-    usable = vectors.where(named & (squared_length < _MAX_SQUARED_LENGTH)).select(
+    finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite).select(
         F.col("vec_id").cast("long"),
         F.col("label").cast("string"),
-        F.transform(scaled, lambda value: F.floor(value)).alias("vector"),
+        F.transform("embedding", lambda value: F.floor(value.cast("double") * scale)).alias("vector"),
         F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"),
     )
     ranked = with_totals_before(usable, ["label", "vec_id"], row=F.lit(1), anchor=F.col("is_anchor").cast("int"))
@@ -137,7 +131,7 @@ def _ranked_candidates(vectors: DataFrame, is_anchor: Column, scale: int) -> Siz
 
 
 def _window(low: Column, high: Column) -> Column:
-    low, high = (F.greatest(F.least(end, F.lit(_ANY_SCORE)), F.lit(-_ANY_SCORE)).cast("long") for end in (low, high))
+    low, high = (F.greatest(F.least(end, F.lit(MAX_SCORE)), F.lit(-MAX_SCORE)).cast("long") for end in (low, high))
     return F.struct(low.alias("low"), high.alias("high"))
 
 

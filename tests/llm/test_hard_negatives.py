@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import LONG_MAX, LONG_MIN, assert_rows
+from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, frame
 from tests.llm.corpora import corpus
 from wedgework.llm.cover_tree import NO_SCORE, CoverTree, Search
-from wedgework.llm.hard_negatives import Forest, Mining, mine_hard_negatives
+from wedgework.llm.hard_negatives import Forest, Mining, bearing, mine_hard_negatives
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -102,6 +102,27 @@ def test_the_windows_of_one_vector_share_its_scores_and_stay_exact_at_any_length
         assert [(-s, i) for s, i in zip(search.scores[query], search.ids[query]) if s != NO_SCORE] == wanted[:3]
 
 
+def test_trees_cut_by_bearing_prune_where_there_are_more_clusters_than_a_tree_has_rows(spark):
+    rng = np.random.default_rng(0)
+    points = np.floor(32 * np.tile(rng.normal(size=(300, 64)), (60, 1)) + 2 * rng.normal(size=(18_000, 64))).astype(int)
+    table = frame(spark, list(enumerate(points.tolist())), "id bigint, vector array<bigint>")
+    by_bearing = table.orderBy(bearing("vector"), "id").select("id").toArrow()["id"].to_numpy()
+    scores, shares = points[:20] @ points.T, []
+    for order in (np.arange(len(points)), by_bearing):
+        search = Search.start(points[:20], scores.max(axis=1) * 4 // 5, scores.max(axis=1), 5)
+        trees = (CoverTree.build(ids, points[ids], Forest().leaf_rows) for ids in np.sort(order.reshape(-1, 250)))
+        n_scored = sum(tree.descend(search, lambda queries, found: queries[:, None] + found >= 0) for tree in trees)
+        assert (search.ids == np.argsort(-scores, kind="stable")[:, :5]).all()
+        shares.append(n_scored / scores.size)
+    assert shares[0] > 0.9 and shares[1] < 0.25
+
+
+def test_a_tree_outside_all_windows_costs_one_score_per_vector():
+    points = 100 + np.random.default_rng(0).integers(5, size=(500, 8))
+    search = Search.start(-points[:10], np.zeros(10, int), np.full(10, LONG_MAX), 5)
+    assert CoverTree.build(np.arange(500), points, leaf_rows=8).descend(search, lambda queries, found: True) == 10
+
+
 def test_a_tree_is_nested_covering_and_separated():
     points = clustered_points(0, 500, 4)
     squares = (points**2).sum(axis=1)

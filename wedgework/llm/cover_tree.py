@@ -14,6 +14,8 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 
@@ -51,11 +53,17 @@ class Search:
         """The least score that can still make a difference to each of the queries."""
         return np.maximum(self.low[queries], self.scores[queries, -1])
 
-    def within_reach(self, queries: np.ndarray, starts: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Which scores lie between the lowest and the highest window of a vector, whose queries begin at ``starts``."""
-        lowest = np.minimum.reduceat(self.floor(queries), starts).astype(scores.dtype)
-        highest = np.maximum.reduceat(self.high[queries], starts).astype(scores.dtype)
-        return (scores >= lowest[:, None]) & (scores <= highest[:, None])
+    def owners_of(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors of some queries in order, where the queries of each one start, and which one each query has."""
+        owner = self.owner[queries]
+        is_first = np.concatenate([[True], owner[1:] != owner[:-1]])
+        return owner[is_first], np.flatnonzero(is_first), is_first.cumsum() - 1
+
+    def within_reach(self, queries: np.ndarray, starts: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Which ranges of scores touch the span of a vector's windows, whose queries begin at ``starts``."""
+        lowest = np.minimum.reduceat(self.floor(queries), starts).astype(most.dtype)
+        highest = np.maximum.reduceat(self.high[queries], starts).astype(least.dtype)
+        return (most >= lowest[:, None]) & (least <= highest[:, None])
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, admitted: np.ndarray) -> None:
         """Take in the ``admitted`` entries of a matrix of exact scores, whose columns are in the order of ``ids``."""
@@ -92,16 +100,21 @@ class CoverTree:
 
     @classmethod
     def build(cls, ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> CoverTree:
-        """Levels at which a ball does not split are left out. One of up to ``leaf_rows`` points has only leaves."""
+        """Levels at which a ball does not split are left out.
+
+        So is a ball of up to ``leaf_rows`` points, which is not worth a visit. Its points become leaves of its parent.
+        """
         distances = _lifted_distances(points.astype(float))
         balls, radii, first_child = [(0, np.arange(len(points)))], [], []
         for centre, members in balls:
             radii.append(distances[centre, members].max())
             first_child.append(len(balls))
             if radii[-1] and len(members) > leaf_rows:
-                balls += _cover(distances, centre, members, 2.0 ** (math.frexp(math.nextafter(radii[-1], 0))[1] - 1))
+                cover = _cover(distances, centre, members, 2.0 ** (math.frexp(math.nextafter(radii[-1], 0))[1] - 1))
+                children = ([(own, held)] if len(held) > leaf_rows else _leaves(held) for own, held in cover)
+                balls += sorted(chain.from_iterable(children), key=itemgetter(0))
             elif len(members) > 1 or len(balls) == 1:
-                balls += [(member, members[place : place + 1]) for place, member in enumerate(members)]
+                balls += _leaves(members)
         centres = np.array([centre for centre, _ in balls])
         return cls(ids, points, centres, np.array(radii), np.array([*first_child, len(balls)]))
 
@@ -114,31 +127,40 @@ class CoverTree:
         reach = np.linalg.norm(search.vectors, axis=1) * self._longest
         exact_type = next((kind for kind, bound in _EXACT_BELOW.items() if reach.max() < bound), np.int64)
         vectors, points = search.vectors.astype(exact_type), self.points.astype(exact_type)
-        is_leaf, n_queries = np.diff(self.first_child) == 0, len(search.owner)
-
-        query, node, promise = np.arange(n_queries), np.zeros(n_queries, int), np.full(n_queries, np.inf)
-        n_opened, n_scored = 1, 0
+        is_leaf = np.diff(self.first_child) == 0
+
+        def promising(queries: np.ndarray, balls: np.ndarray) -> tuple[np.ndarray, ...]:
+            """The pairs of a query and a ball that may hold something for it, each with the most that it may find."""
+            owners, starts, own = search.owners_of(queries)
+            least, most = _bounds(vectors[owners], reach[owners], points[self.centre[balls]], self._cone_angles[balls])
+            near = search.within_reach(queries, starts, least, most).any(axis=1)[own]
+            queries, own = queries[near], own[near]
+            most = np.minimum(most[own], search.high[queries, None])
+            rows, columns = np.nonzero((least[own] <= most) & (most >= search.floor(queries)[:, None]))
+            return queries[rows], balls[columns], most[rows, columns]
+
+        def verify(queries: np.ndarray, leaves: np.ndarray) -> None:
+            owners, starts, own = search.owners_of(queries)
+            scores = _exact_scores(vectors[owners], points[leaves])
+            near = search.within_reach(queries, starts, scores, scores)
+            rows, columns = near.any(axis=1)[own], near.any(axis=0)
+            takers, offered = queries[rows], leaves[columns]
+            scores = scores.compress(columns, axis=1).astype(np.int64)[own[rows]]
+            search.offer(takers, self.ids[offered], scores, admits(takers, offered))
+
+        query, node, promise = promising(np.arange(len(search.owner)), np.zeros(1, int))
+        n_opened, n_scored = 1, len(vectors)
         while (live := np.flatnonzero(promise >= search.floor(query))).size:
             live = live[np.lexsort((-promise[live], query[live]))]
             is_due = np.arange(len(live)) - np.searchsorted(query[live], query[live]) < n_opened
             due, waiting = live[is_due], live[~is_due]
             pending = [(query[waiting], node[waiting], promise[waiting])]
             for queries, children in self._visits(query[due], node[due]):
-                leaves, balls = self.centre[children[is_leaf[children]]], children[~is_leaf[children]]
-                owners, starts, own = np.unique(search.owner[queries], return_index=True, return_inverse=True)
-                scores = _exact_scores(vectors[owners], points[leaves])
-                near = search.within_reach(queries, starts, scores)
-                rows, columns = near.any(axis=1)[own], near.any(axis=0)
-                takers, offered = queries[rows], leaves[columns]
-                scores = scores.compress(columns, axis=1).astype(np.int64)[own[rows]]
-                search.offer(takers, self.ids[offered], scores, admits(takers, offered))
-
-                bounds = _bounds(vectors[owners], reach[owners], points[self.centre[balls]], self._cone_angles[balls])
-                least, most = (bound[own] for bound in bounds)
-                most = np.minimum(most, search.high[queries, None])
-                rows, columns = np.nonzero((least <= most) & (most >= search.floor(queries)[:, None]))
-                pending.append((queries[rows], balls[columns], most[rows, columns]))
-                n_scored += len(owners) * len(children)
+                if (leaves := children[is_leaf[children]]).size:
+                    verify(queries, self.centre[leaves])
+                if (balls := children[~is_leaf[children]]).size:
+                    pending.append(promising(queries, balls))
+                n_scored += len(search.owners_of(queries)[0]) * len(children)
             query, node, promise = map(np.concatenate, zip(*pending))
             n_opened = min(2 * n_opened, len(self.centre))
         return n_scored
@@ -182,6 +204,10 @@ def _cover(distances: np.ndarray, first: int, members: np.ndarray, radius: float
     return list(zip(centres, np.split(members[order], starts[1:])))
 
 
+def _leaves(members: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    return list(zip(members, members[:, None]))
+
+
 def _exact_scores(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Only the pairs that might overflow are multiplied as Python's integers, and then held to `MAX_SCORE`."""
     scores = vectors @ points.T

@@ -1,9 +1,10 @@
 """Mining of hard negatives: rows of another label that score just below an anchor's positives.
 
 Vectors are rounded down to integers, so scores are exact and the same on every machine. The candidates are sorted by
-label and cut into runs of equal length, whatever the size of a label, and each run becomes a `CoverTree`. The trees
-are stored once. A task takes a *block* of anchors through a *grove* of trees, and what it has found in one tree
-prunes the next. Only its best few rows per window leave the task.
+label and `bearing` and cut into runs of equal length, whatever the size of a label, and each run becomes a
+`CoverTree`. So a tree holds large parts of a few clusters, however many the table has, and can skip each as a whole.
+The trees are stored once. A task takes a *block* of anchors through a *grove* of trees, and what it has found in one
+tree prunes the next. Only its best few rows per window leave the task.
 
 The forest is searched twice. Positives are sought in the groves that hold the anchor's label, and then negatives in
 all groves, in a window of scores below each positive.
@@ -29,6 +30,8 @@ from wedgework.storage.scratch import Sized, materialize
 
 # The most anchors, and the most windows, that descend a tree together.
 _ANCHORS_AT_ONCE, _WINDOWS_AT_ONCE = 512, 4096
+# A bearing has a digit for each slice of this many components, up to so many slices.
+_SLICE_COMPONENTS, _BEARING_SLICES = 8, 16
 
 _NODE_ARRAYS = ("centre", "radius", "first_child")
 _TREE_SCHEMA = (
@@ -56,7 +59,7 @@ class Mining:
 class Forest:
     """How the work is divided. This decides the cost and has no effect on the result.
 
-    A tree holds ``tree_rows`` candidates, and a ball of up to ``leaf_rows`` is not split. A task searches up to
+    A tree holds ``tree_rows`` candidates, and a ball has more than ``leaf_rows``. A task searches up to
     ``grove_trees`` trees for ``block_anchors`` anchors. The defaults take about 0.6 MB of its memory per component.
     """
 
@@ -117,8 +120,15 @@ def mine_hard_negatives(
     )
 
 
+def bearing(vector: Column | str) -> Column:
+    """A sort key under which vectors of like direction tend to be neighbours: the place of each slice's maximum."""
+    starts = range(1, _BEARING_SLICES * _SLICE_COMPONENTS, _SLICE_COMPONENTS)
+    slices = (F.slice(vector, start, _SLICE_COMPONENTS) for start in starts)
+    return F.concat_ws("", *(F.array_position(each, F.array_max(each)) for each in slices))
+
+
 def _ranked_candidates(vectors: DataFrame, is_anchor: Column, scale: int) -> Sized:
-    """The usable rows with their integer ``vector``. ``row`` numbers them by label, and ``anchor`` the anchors."""
+    """The usable rows with their integer ``vector``. ``row`` numbers them in order, and ``anchor`` the anchors."""
     finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite).select(
         F.col("vec_id").cast("long"),
@@ -126,8 +136,9 @@ def _ranked_candidates(vectors: DataFrame, is_anchor: Column, scale: int) -> Siz
         F.transform("embedding", lambda value: F.floor(value.cast("double") * scale)).alias("vector"),
         F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"),
     )
-    ranked = with_totals_before(usable, ["label", "vec_id"], row=F.lit(1), anchor=F.col("is_anchor").cast("int"))
-    return materialize(ranked, anchors=F.count_if("is_anchor"))
+    order, numbers = ["label", "bearing", "vec_id"], {"row": F.lit(1), "anchor": F.col("is_anchor").cast("int")}
+    ranked = with_totals_before(usable.withColumn("bearing", bearing("vector")), order, **numbers)
+    return materialize(ranked.drop("bearing"), anchors=F.count_if("is_anchor"))
 
 
 def _window(low: Column, high: Column) -> Column:

@@ -1,3 +1,6 @@
+import math
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -42,3 +45,26 @@ def test_bits_count_many_graphs_with_hubs_and_several_strips(spark, monkeypatch,
     assert_rows(triangles.vertex_triangles(graphs), [(*key, count) for key, count in through.items()])
     support = triangles.edge_support(graphs).select("name", "src", "dst", "triangles")
     assert_rows(support, [(*key, count) for key, count in on_edge.items()])
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_one_dense_graph_among_sparse_ones_is_counted_by_bits_and_they_by_lists(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcast")
+    n, n_spokes = 520, 3000
+    graphs = graphs_of(spark, {"full": list(combinations(range(n), 2)), "wheel": wheel(n_spokes), "star": star(9)})
+    dense, sparse = bit_matrix.split_by_density(graphs)
+    assert not bit_matrix.is_dense(graphs)
+    assert (dense.edge_table.rows, sparse.edge_table.rows) == (math.comb(n, 2), 2 * n_spokes + 9)
+
+    totals = triangles.triangle_count(graphs)
+    assert "bit_count" in executed_plan(totals) and "array_intersect" in executed_plan(totals)
+    assert_rows(totals, [("full", math.comb(n, 3)), ("wheel", n_spokes), ("star", 0)])
+    assert_rows(
+        triangles.vertex_triangles(graphs).groupBy("name", "triangles").count(),
+        [("full", math.comb(n - 1, 2), n), ("wheel", n_spokes, 1), ("wheel", 2, n_spokes), ("star", 0, 10)],
+    )
+    assert_rows(
+        triangles.edge_support(graphs).groupBy("name", "triangles").count(),
+        [("full", n - 2, math.comb(n, 2)), ("wheel", 2, n_spokes), ("wheel", 1, n_spokes), ("star", 0, 9)],
+    )

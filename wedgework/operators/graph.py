@@ -16,6 +16,9 @@ from wedgework.operators.edges import simplify, symmetrize
 from wedgework.operators.joins import hot_key_rows, hot_keys, narrowed, sampled_hot_keys, should_broadcast, sized_join
 from wedgework.storage.scratch import Sized, Stored, materialize, measure
 
+# A vertex with more neighbours than this has a *high* degree. A dense graph has many of those.
+HIGH_DEGREE = 256
+
 
 class Graph:
     """One simple graph, or many that the non-null columns ``by`` tell apart.
@@ -89,7 +92,7 @@ class Graph:
 
     @cached_property
     def degree_table(self) -> Sized:
-        """``id, degree``, with the figures ``max_degree`` and ``n_centers``, the vertices with a wedge."""
+        """``id, degree``, with the figures ``max_degree``, ``n_high_degrees`` and ``n_centers``, those with a wedge."""
         return materialize(degrees(self.edges, self.by), **_degree_figures())
 
     @cached_property
@@ -179,7 +182,11 @@ class Graph:
 
 
 def _degree_figures() -> dict[str, Column]:
-    return {"max_degree": F.expr("coalesce(max(degree), 0)"), "n_centers": F.expr("count_if(degree >= 2)")}
+    return {
+        "max_degree": F.expr("coalesce(max(degree), 0)"),
+        "n_high_degrees": F.expr(f"count_if(degree > {HIGH_DEGREE})"),
+        "n_centers": F.expr("count_if(degree >= 2)"),
+    }
 
 
 def sorted_lists(rows: DataFrame, keys: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:

@@ -3,12 +3,14 @@
 A triangle is found once, at the edge between its two lowest-ranked vertices, by intersecting the forward
 lists of that edge's ends. No wedge is ever emitted as a row, and the wedges centred on hubs, which are
 nearly all wedges of a skewed graph, are never looked at. Where large, dense graphs need only counts, these come from
-`bit_matrix` instead.
+`bit_matrix` instead. That is decided for each graph of a table.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +34,7 @@ _ENTRIES_PER_BLOCK = 4
 
 def triangle_count(graph: Graph) -> DataFrame:
     """``triangles``: their number in each graph."""
-    if bit_matrix.is_dense(graph):
-        found = bit_matrix.shared_bits(graph)
-    else:
-        found = _list_pairs(graph).select(*graph.by, F.size(_third_corners()).alias("triangles"))
+    found = _by_density(graph, bit_matrix.shared_bits, _shared_neighbors)
     if graph.by:
         found = found.unionByName(graph.degree_table.frame.select(*graph.by), allowMissingColumns=True)
     return found.groupBy(*graph.by).agg(total("triangles").alias("triangles"))
@@ -43,12 +42,11 @@ def triangle_count(graph: Graph) -> DataFrame:
 
 def local_clustering(graph: Graph) -> DataFrame:
     """``id, degree, triangles, clustering`` for every vertex; ``clustering`` is null at degree 1."""
-    # A triangle lies on two edges of each of its corners, so credits by edge count it twice.
-    credits, per_triangle = (_edge_credits(graph), 2) if bit_matrix.is_dense(graph) else (_corner_credits(graph), 1)
     return (
-        credits.unionByName(graph.degree_table.frame, allowMissingColumns=True)
+        _by_density(graph, _edge_credits, _corner_credits)
+        .unionByName(graph.degree_table.frame, allowMissingColumns=True)
         .groupBy(*graph.by, "id")
-        .agg(total("degree").alias("degree"), quotient(total("triangles"), per_triangle).alias("triangles"))
+        .agg(total("degree").alias("degree"), total("triangles").alias("triangles"))
         .withColumn("clustering", local_coefficient(F.col("triangles"), F.col("degree")))
     )
 
@@ -101,7 +99,7 @@ def edge_support(graph: Graph) -> DataFrame:
     ``overlap`` is the share of the two ends' other neighbours that they have in common; null if they have
     no other neighbours.
     """
-    found = bit_matrix.edge_triangles(graph) if bit_matrix.is_dense(graph) else _sides(graph)
+    found = _by_density(graph, bit_matrix.edge_triangles, _sides)
     support = (
         found.unionByName(graph.edges.select(*graph.by, "src", "dst"), allowMissingColumns=True)
         .groupBy(*graph.by, "src", "dst")
@@ -114,6 +112,17 @@ def edge_support(graph: Graph) -> DataFrame:
     )
 
 
+def _by_density(
+    graph: Graph, by_bits: Callable[[Graph], DataFrame], by_lists: Callable[[Graph], DataFrame]
+) -> DataFrame:
+    counts = (count(part) for count, part in zip((by_bits, by_lists), bit_matrix.split_by_density(graph)) if part)
+    return reduce(lambda first, second: first.unionByName(second), counts)
+
+
+def _shared_neighbors(graph: Graph) -> DataFrame:
+    return _list_pairs(graph).select(*graph.by, F.size(_third_corners()).alias("triangles"))
+
+
 def _corner_credits(graph: Graph) -> DataFrame:
     corners = F.concat(F.array("a", "b"), _third_corners()).alias("corners")
     # The outer variant keeps Catalyst from inferring a filter that would intersect the lists again.
@@ -129,7 +138,9 @@ def _corner_credits(graph: Graph) -> DataFrame:
 
 
 def _edge_credits(graph: Graph) -> DataFrame:
-    return bit_matrix.edge_triangles(graph).select(*graph.by, F.explode(F.array("src", "dst")).alias("id"), "triangles")
+    """A triangle lies on two edges of each of its corners, so the edges of a vertex count it twice."""
+    ends = bit_matrix.edge_triangles(graph).withColumn("id", F.explode(F.array("src", "dst")))
+    return ends.groupBy(*graph.by, "id").agg(quotient(F.sum("triangles"), 2).alias("triangles"))
 
 
 def _sides(graph: Graph) -> DataFrame:

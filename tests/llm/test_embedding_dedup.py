@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,23 @@ def test_twice_the_vectors_shuffle_twice_as_much_and_keep_their_recall(spark, re
     assert shuffled[1] < 2.15 * shuffled[0]
 
 
+@pytest.mark.parametrize("max_cells", [16_384, 40])
+def test_probes_grow_with_the_table_so_that_recall_holds(spark, max_cells):
+    """As in a large table, most vectors are not in the sample that the centroids are fitted to."""
+    index = CellIndex(probes=2, cell_rows=100, max_cells=max_cells, sample_per_cell=4, probed_cells=16)
+    assert [index.probes_for(n_vectors) for n_vectors in (0, 1599, 1600, 3200, 20_000)] == [2, 2, 3, 4, 6]
+    vectors = table_of(spark, planted_pairs(9, 10_000))
+    nodes = materialize(vectors.withColumnRenamed("vec_id", "node"), width=F.max(F.size("embedding")))
+
+    def share_of_pairs_in_one_cell(index):
+        placed = index.place(nodes, 0.9).select("node", "cells").toArrow().sort_by("node")
+        first, second = np.split(np.array(placed["cells"].to_pylist()), 2)
+        return ((first[:, :, None] == second[:, None]) & (second[:, None] >= 0)).any(axis=(1, 2)).mean()
+
+    assert share_of_pairs_in_one_cell(replace(index, probed_cells=10**9)) < 0.9
+    assert share_of_pairs_in_one_cell(index) > 0.95
+
+
 def test_a_second_level_keeps_the_cells_small(spark):
     vectors, index = table_of(spark, planted_pairs(7, 5000)), CellIndex(cell_rows=100, max_cells=24)
     nodes = materialize(vectors.withColumnRenamed("vec_id", "node"), width=F.max(F.size("embedding")))

@@ -10,7 +10,7 @@ The vectors within half a link's angle of a centroid are its *core*. Any two of
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -44,6 +44,9 @@ class CellIndex:
     distinct vectors per cell, or about as many as have ``sample_values`` components in all, and those close enough to
     be linked become one. Every vector is then placed, and a cell is compared in pages of ``page_rows``.
 
+    The more cells there are, the likelier a border parts a link. So that recall holds at any size, a vector gets one
+    more than ``probes`` for each doubling of the cells from ``probed_cells`` on.
+
     An ``exhaustive`` index misses no link, for it also compares each unsettled vector with all others, in pages of up
     to ``sweep_rows``. That takes quadratic time unless the vectors form tight clusters.
     """
@@ -58,16 +61,24 @@ class CellIndex:
     seed: int = 0
     exhaustive: bool = False
     sweep_rows: int = 8192
+    probed_cells: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.max_cells <= _MOST_CELLS:
             raise ValueError(f"max_cells must be from 1 to {_MOST_CELLS}")
 
+    def probes_for(self, n_vectors: int) -> int:
+        """The most cells that a vector joins in a table of so many distinct ones."""
+        return self.probes + (n_vectors * self.probes // (2 * self.cell_rows * self.probed_cells)).bit_length()
+
     def place(self, nodes: Sized, threshold: float) -> DataFrame:
         """Add ``cells``, ``settled`` and ``core`` to the rows ``node, embedding``. `NO_CELL` stands for none.
 
         The vectors are distinct, finite and not zero, and the figure ``width`` is the length of the longest.
         """
+        return replace(self, probes=self.probes_for(nodes.rows))._place(nodes, threshold)
+
+    def _place(self, nodes: Sized, threshold: float) -> DataFrame:
         width, n_cells = nodes.figures["width"] or 1, math.ceil(nodes.rows * self.probes / self.cell_rows)
         n_sampled = max(1, min(min(n_cells, self.max_cells) * self.sample_per_cell, self.sample_values // width))
         draw = uniform(self.seed, "centroids", "embedding")

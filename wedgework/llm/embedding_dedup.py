@@ -3,7 +3,7 @@
 Equal vectors are merged first, and each distinct vector joins a few cells of a `CellIndex`. The vectors of a cell are
 compared by blocked matrix products, and a large cell is cut into tiles for many tasks. A pair that shares several
 cells counts in the lowest of them. The pairs within a core are counted without being compared, so time and shuffle
-grow in proportion to the table even if a tight group makes up much of it.
+grow in proportion to the table and its probes, even if a tight group makes up much of it.
 
 What travels to all of a vector's cells is its *sketch*, a byte per component. The vector itself follows only to
 the tiles in which the sketch may have a partner, allowing for the worst that rounding can do, so this loses no link.
@@ -131,7 +131,7 @@ def _seats_with_possible_links(sketched: Sized, threshold: float, index: CellInd
     """
     cells = F.array_remove(F.array_append("cells", _SWEEP if index.exhaustive else NO_CELL), NO_CELL)
     each = sketched.frame.drop("copies").withColumn("cell", F.explode(cells))
-    members, in_main_core = sketched.derive(each, sketched.rows * (index.probes + 1)), F.lit(False)
+    members, in_main_core = sketched.derive(each, sketched.rows * (index.probes_for(sketched.rows) + 1)), F.lit(False)
     if sketched.figures["n_in_cores"]:
         sizes = each.where(F.col("core") != NO_CELL).groupBy(*_BUCKET, "core").count()
         largest = materialize(sizes.groupBy(*_BUCKET).agg(F.max_by("core", "count").alias("main_core")))

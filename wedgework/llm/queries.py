@@ -105,6 +105,17 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+# The column ``n_links`` of `embedding_recall`.
+CLOSE_VECTOR_PAIRS_SQL = """
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+)
+SELECT count(*) AS n_links FROM usable a JOIN usable b ON a.vec_id % 100 = 0 AND a.vector != b.vector
+WHERE CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.9 END
+"""
+
+
 def embedding_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the true links of every hundredth embedding `embedding_duplicates` finds."""
     return embedding_dedup.link_recall(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0)

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from tests.brute_force import PlainGraph
 from tests.change_feed import final_edges, random_events, valid_events
 from tests.helpers import assert_rows, cost_of, frame, wheel
-from wedgework.incremental.keyed_table import STORE_BUCKETS, CounterTable, KeyedTable
+from wedgework.incremental.keyed_table import BUCKET_ROWS, CounterTable, KeyedTable
 from wedgework.incremental.views import VertexTriangles
 from wedgework.plans.maintenance import merge_batch, store_graph, update_vertex_triangles
 from wedgework.sources.tables import EVENT_SCHEMA
@@ -43,19 +43,37 @@ def test_a_rewrite_leaves_the_rows_of_the_last_version_apart(spark, tmp_path):
 
 def test_any_number_of_keys_reads_only_their_buckets(spark, tmp_path):
     rows = spark.range(40_000).selectExpr("id AS key", "-id AS value")
-    spark.conf.set(STORE_BUCKETS, "32")
+    spark.conf.set(BUCKET_ROWS, 40_000 // 32)
     try:
         KeyedTable(spark, str(tmp_path), "key bigint", "value bigint").upsert(rows)
     finally:
-        spark.conf.unset(STORE_BUCKETS)
+        spark.conf.unset(BUCKET_ROWS)
     reopened = KeyedTable(spark, str(tmp_path), "key bigint", "value bigint")
-    bucket = reopened.history().where("bucket = 5")
+    bucket = reopened.history().where("bucket = 32 + 5")
     for n_keys in (1, 256, 257, 1000):
         cost = cost_of(reopened.find(materialize(bucket.select("key").limit(n_keys))))
         # The keys themselves are read twice: for their buckets, and for the join.
         assert (cost.rows, cost.rows_read) == (n_keys, bucket.count() + 2 * n_keys)
 
 
+def test_buckets_multiply_as_the_table_grows_and_a_lookup_reads_one_of_each_folder(spark, tmp_path):
+    table = CounterTable(spark, str(tmp_path), "key bigint", "value bigint", rewrite_every=3)
+    spark.conf.set(BUCKET_ROWS, 1000)
+    try:
+        for n_rows in (4000, 10, 16_000, 10):
+            table.upsert(spark.range(n_rows).selectExpr("id AS key", "1 AS value"))
+    finally:
+        spark.conf.unset(BUCKET_ROWS)
+    assert [len(list(folder.glob("bucket=*"))) for folder in sorted(tmp_path.glob("commit=*"))] == [4, 1, 16, 1, 16]
+
+    one_key = materialize(frame(spark, [(7,)], "key bigint"))
+    for version, n_large_folders in enumerate([1, 1, 2, 1]):
+        assert cost_of(table.find(one_key, version)).rows_read < 1150 * n_large_folders
+        assert_rows(table.find(one_key, version), [(7, version + 1, version)])
+    all_keys = table.find(materialize(spark.range(20_000).toDF("key")), version=2)
+    assert_rows(all_keys.groupBy("value").count(), [(3, 10), (2, 3990), (1, 12_000)])
+
+
 def test_a_stop_during_an_upsert_leaves_the_last_version(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), "key bigint", "value bigint")
     table.upsert(frame(spark, [(1, 10)], ROWS))

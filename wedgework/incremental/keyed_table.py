@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from contextlib import suppress
-from functools import cache, cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,13 @@ from wedgework.operators.joins import sampled_hot_keys, sized_join
 from wedgework.storage.folders import Folder
 from wedgework.storage.scratch import Sized, measure, write_measured
 
-STORE_BUCKETS = "spark.wedgework.storeBuckets"
-DEFAULT_BUCKETS = 8
+BUCKET_ROWS = "spark.wedgework.bucketRows"
+DEFAULT_BUCKET_ROWS = 250_000
 DEFAULT_REWRITE_EVERY = 64
 
+# The numbers of buckets that a folder may have. Beyond the last, the buckets grow instead.
+_BUCKET_COUNTS = [1 << bits for bits in range(15)]
+
 
 class KeyedTable:
     """A table with one current row per key, for one writer at a time and any number of readers.
@@ -29,6 +31,8 @@ class KeyedTable:
     version one fails. Rows carry the ``version`` that wrote them, and all versions stay readable.
 
     A folder has a subfolder per ``bucket`` of the first key, so Spark reads only the buckets that a join touches.
+    There are as many as hold up to `BUCKET_ROWS` rows each on average, so a lookup reads no more as the table grows,
+    and a small batch is not shredded into tiny files. The n buckets of a folder are numbered from n.
     Every ``rewrite_every`` versions all earlier ones are rewritten as one folder, which bounds the folders to list.
     """
 
@@ -63,15 +67,6 @@ class KeyedTable:
         """The last committed version, counted from 0; -1 for a new table."""
         return max((int(name) for name in self._markers.names() if name[0].isdigit()), default=-1)
 
-    @cached_property
-    def n_buckets(self) -> int:
-        """The setting `STORE_BUCKETS` as it was when the table was first used. With ``folders`` the default is 1."""
-        if "buckets" not in self._markers.names():
-            wanted = int(self.spark.conf.get(STORE_BUCKETS, str(1 if self._folders else DEFAULT_BUCKETS)))
-            with suppress(FileExistsError):
-                self._markers.add_marker("buckets", str(max(wanted, 1)))
-        return int(self._read_marker("buckets"))
-
     def read(self, version: int | None = None) -> DataFrame:
         """The current row of every key, now or as of an earlier version."""
         commits = self._commits_up_to(version)
@@ -92,8 +87,11 @@ class KeyedTable:
 
     def history_of(self, wanted: Sized, version: int | None = None) -> DataFrame:
         """The part of the `history` that matches one of the distinct rows of ``wanted``, which has leading keys."""
-        # There is a row per subfolder at most. Spark prunes partitions by a join only if its other side has a filter.
-        touched = wanted.frame.select(*self._folders, self._bucket()).where("bucket >= 0").distinct()
+        # These rows are bounded by the subfolders that there can be, however many keys are wanted.
+        finest = wanted.frame.select(*self._folders, self._bucket(_BUCKET_COUNTS[-1]).alias("bucket")).distinct()
+        of_any_folder = F.explode(F.transform(F.lit(_BUCKET_COUNTS), lambda count: count + F.col("bucket") % count))
+        # Spark prunes partitions by a join only if its other side has a filter.
+        touched = finest.withColumn("bucket", of_any_folder).where("bucket > 0")
         rows, on = self.history(version).join(F.broadcast(touched), touched.columns, "left_semi"), wanted.frame.columns
         found = sized_join(rows, wanted, on, "left_semi", hot=lambda: sampled_hot_keys(measure(rows.select(*on)), on))
         return found.drop("bucket")
@@ -119,17 +117,29 @@ class KeyedTable:
     def _resolve(self, name: str) -> Column:
         return F.max_by(name, "version")
 
-    def _bucket(self) -> Column:
-        if not self.keys:
-            return F.lit(0).alias("bucket")
+    def _bucket(self, n_buckets: int) -> Column:
+        if n_buckets == 1 or not self.keys:
+            return F.lit(n_buckets)
         first_key = F.col(self.keys[0]).cast(self._schema[0].dataType)
-        return F.pmod(F.xxhash64(first_key), self.n_buckets).cast("int").alias("bucket")
+        return (n_buckets + F.pmod(F.xxhash64(first_key), n_buckets)).cast("int")
 
     def _commit(self, rows: DataFrame, name: str) -> Sized:
-        folder, subfolders = f"commit={name}-{uuid.uuid4().hex}", [*self._folders, "bucket"]
+        """The rows are counted as they are written into one bucket, and dealt out anew if they overfill it."""
+        draft, folder = (f"commit={name}-{uuid.uuid4().hex}" for _ in range(2))
+        subfolders = [*self._folders, "bucket"]
         typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
-        dealt = rows.withColumn("bucket", self._bucket()).select(*typed).hint("rebalance", *subfolders)
-        written = write_measured(dealt, f"{self.path}/{folder}", folders=subfolders)
+        whole = rows.withColumn("bucket", self._bucket(1)).select(*typed)
+        figures = {"n_folders": F.approx_count_distinct(F.xxhash64(*self._folders))} if self._folders else {}
+        written = write_measured(whole, f"{self.path}/{draft}", folders=subfolders, **figures)
+
+        room = int(self.spark.conf.get(BUCKET_ROWS, str(DEFAULT_BUCKET_ROWS))) * written.figures.get("n_folders", 1)
+        n_buckets = next((count for count in _BUCKET_COUNTS if written.rows <= count * room), _BUCKET_COUNTS[-1])
+        if n_buckets == 1:
+            folder = draft
+        else:
+            dealt = written.frame.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", *subfolders)
+            written = write_measured(dealt, f"{self.path}/{folder}", folders=subfolders)
+            Folder(self.spark, f"{self.path}/{draft}").remove()
         try:
             self._markers.add_marker(name, folder)
         except FileExistsError as error:

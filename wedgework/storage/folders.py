@@ -17,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,8 +27,8 @@ class Folder:
         if not entries:
             return []
         # Every call into the JVM is slow, so all paths are fetched as one string "{parent/a,parent/b}".
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         parent = paths[0].getParent().toString().rstrip("/")
         return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 

@@ -3,9 +3,22 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tests.brute_force import PlainGraph
-from tests.helpers import assert_rows, cost_of, graph_of
+from tests.helpers import assert_rows, clustered_links, cost_of, graph_of
 from wedgework.operators.cores import core_numbers
+from wedgework.operators.four_vertices import four_vertex_census
+from wedgework.operators.triangles import list_triangles, triangle_count
+from wedgework.operators.trusses import k_truss
+
+
+@pytest.fixture
+def few_broadcast(spark):
+    """Room to broadcast the degrees of forty vertices."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "960")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def scattered_cliques(n_cliques, size):
@@ -23,3 +36,20 @@ def test_a_core_pass_in_which_all_vertices_fall_joins_edges_and_not_arcs(spark,
     graph, costs = graph_of(spark, links), record_costs()
     assert_rows(core_numbers(graph).drop("degree"), PlainGraph(links).cores().items())
     assert max(cost.shuffled_bytes for cost in costs) / edge_shuffle(graph) < 3.7
+
+
+def test_the_lists_for_counting_take_one_shuffle_of_the_edges(spark, few_broadcast, record_costs):
+    graph, costs = graph_of(spark, scattered_cliques(100, 20)), record_costs()
+    assert_rows(triangle_count(graph), [(100 * 1140,)])
+    assert max(cost.shuffled_bytes for cost in costs) / edge_shuffle(graph) < 1.6
+
+
+def test_ranking_only_the_high_degrees_changes_no_result(spark, request):
+    links = clustered_links(5)
+    truth, census = PlainGraph(links), four_vertex_census(graph_of(spark, links)).collect()
+    assert 0 < sum(degree > 8 for degree in truth.degree.values()) <= 40 < len(truth.degree)
+    request.getfixturevalue("few_broadcast")
+    graph = graph_of(spark, links)
+    assert_rows(list_triangles(graph), truth.triangles)
+    assert_rows(four_vertex_census(graph), census)
+    assert_rows(k_truss(graph, 3), [(*edge, support) for edge, support in truth.truss(3).items()])

@@ -35,7 +35,7 @@ _COUNT = "decimal(38, 0)"
 
 def vertex_four_cycles(graph: Graph) -> DataFrame:
     """``id, degree, cycles``: the four-cycles through every vertex, zeros included."""
-    wedges, ends = _rising_wedges(graph), [*graph.by, "top", "opposite"]
+    wedges, ends = _rising_wedges(graph, graph.forward_lists()), [*graph.by, "top", "opposite"]
     shared = materialize(wedges.frame.groupBy(*ends).agg(F.count("*").alias("n_wedges")).where("n_wedges > 1"))
     if not should_broadcast(shared):
         wedges = narrowed(wedges, shared, ends)
@@ -63,7 +63,8 @@ def four_vertex_census(graph: Graph) -> DataFrame:
         (triangles * (others[0] + others[1] - 2)).alias("tailed_triangle"),
         (triangles * (triangles - 1)).alias("diamond"),
     )
-    shared = _rising_wedges(graph).frame.groupBy(*graph.by, "top", "opposite").count().where("count > 1")
+    wedges = _rising_wedges(graph, graph.counting_lists())
+    shared = wedges.frame.groupBy(*graph.by, "top", "opposite").count().where("count > 1")
     from_wedges = shared.select(*graph.by, (n_wedges * (n_wedges - 1)).alias("cycle"))
     times_seen = {"star": 6, "path": 1, "tailed_triangle": 2, "cycle": 2, "diamond": 2, "clique": 1}
 
@@ -76,9 +77,8 @@ def four_vertex_census(graph: Graph) -> DataFrame:
     return copies.select(*graph.by, rows_of(*rows)).withColumn("n_copies", F.col("n_copies").cast(_COUNT))
 
 
-def _rising_wedges(graph: Graph) -> Sized:
+def _rising_wedges(graph: Graph, lists: Sized) -> Sized:
     """``id, top, opposite``: the wedges whose end ``top`` outranks both the centre ``id`` and the other end."""
-    lists = graph.forward_lists()
     edges = lists.frame.select("*", F.posexplode(streamed("neighbors")).alias("place", "above"))
     later = F.explode(F.slice("neighbors", F.col("place") + 2, F.size("neighbors"))).alias("top")
     both_up = edges.select(*graph.by, "id", later, F.col("above").alias("opposite"))
@@ -93,5 +93,5 @@ def _cliques(graph: Graph) -> DataFrame:
     fans = triangle_fans(graph).select(*graph.by, "corners", F.posexplode(streamed("corners")).alias("place", "c"))
     above = F.slice("corners", F.col("place") + 2, F.size("corners")).alias("above")
     triangles = fans.where(F.col("place") < F.size("corners") - 1).select(*graph.by, "c", above)
-    extended = graph.attach(triangles, graph.forward_lists().select(*graph.by, "id", "neighbors"), "c")
+    extended = graph.attach(triangles, graph.counting_lists().select(*graph.by, "id", "neighbors"), "c")
     return extended.select(*graph.by, F.size(F.array_intersect("c_neighbors", "above")).cast(_COUNT).alias("clique"))

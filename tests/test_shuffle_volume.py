@@ -9,6 +9,7 @@ from tests.brute_force import PlainGraph
 from tests.helpers import assert_rows, clustered_links, cost_of, graph_of
 from wedgework.operators.cores import core_numbers
 from wedgework.operators.four_vertices import four_vertex_census
+from wedgework.operators.link_prediction import open_wedge_suggestions
 from wedgework.operators.triangles import list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss
 
@@ -53,3 +54,11 @@ def test_ranking_only_the_high_degrees_changes_no_result(spark, request):
     assert_rows(list_triangles(graph), truth.triangles)
     assert_rows(four_vertex_census(graph), census)
     assert_rows(k_truss(graph, 3), [(*edge, support) for edge, support in truth.truss(3).items()])
+
+
+def test_suggestions_weigh_and_pick_the_arcs_in_one_pass(spark, no_broadcast, record_costs):
+    missing, *links = scattered_cliques(100, 20)
+    graph, costs = graph_of(spark, links), record_costs()
+    assert_rows(open_wedge_suggestions(graph), [(*sorted(missing), 18, 18 / 19)])
+    picking = costs[: 1 + [cost.rows for cost in costs].index(2 * len(links))]
+    assert sum(cost.shuffled_bytes for cost in picking) / edge_shuffle(graph) < 5.2

@@ -32,6 +32,8 @@ _PIECES_PER_PARTITION = 8
 _SAMPLED_ROWS_PER_PIECE = 100
 # A hash table cannot spill, so it replaces a sort only while each task's part is at most this large.
 HASH_TABLE_BYTES = 64 << 20
+# A task sorts this many narrow rows without spilling.
+SORTED_ROWS_PER_TASK = 1_000_000
 
 # A semi-join ahead of a join pays once the table is this many times as long as the list of wanted keys.
 _NARROWING_GAIN = 4

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.columns import total
 from wedgework.operators.graph import Graph
-from wedgework.operators.joins import lookup
+from wedgework.operators.joins import SORTED_ROWS_PER_TASK, lookup, shuffle_partitions
 from wedgework.operators.pairs import pairs_within
 from wedgework.storage.scratch import Sized, materialize
 
@@ -96,26 +98,8 @@ def _candidate_pairs(graph: Graph, min_score: float) -> DataFrame:
     if it has in the order of d neighbours that large, so among m edges no kept centre has a degree beyond
     the order of sqrt(m), and hubs drop out.
     """
-    deferred, keys = _DEFERRED_SHARE * min_score, [*graph.by, "id"]
-    degree = F.col("neighbor_degree")
-    degree_bin = graph.binning.bin_of(degree)
-
-    from_the_top = F.sum("weight").over(Window.partitionBy(*keys).orderBy(F.desc("bin")))
-    reach = (
-        graph.with_degrees(graph.arcs, "neighbor")
-        .where(degree >= 2)
-        .groupBy(*keys, degree_bin.alias("bin"))
-        .agg(F.sum(1 / degree).alias("weight"))
-        .withColumn("weight", from_the_top)
-        .where(F.col("weight") > deferred)
-        .groupBy(*keys)
-        .agg(F.max("bin").alias("last_kept_bin"), F.max("weight").alias("best_score"))
-        .where(F.col("best_score") > min_score - _SLACK)
-        .drop("best_score")
-    )
-    kept = graph.with_degrees(graph.arcs_of(materialize(reach)), "neighbor").where(
-        (degree >= 2) & (degree_bin <= F.col("last_kept_bin"))
-    )
+    deferred, degree = _DEFERRED_SHARE * min_score, F.col("neighbor_degree")
+    kept = _kept_arcs(graph, deferred, min_score - _SLACK)
     ends = materialize(kept.select("neighbor", *graph.by, degree, F.col("id").alias("item")))
     return (
         pairs_within(ends.frame)
@@ -124,3 +108,35 @@ def _candidate_pairs(graph: Graph, min_score: float) -> DataFrame:
         .where(F.col("kept_score") > min_score - deferred - _SLACK)
         .drop("kept_score")
     )
+
+
+def _kept_arcs(graph: Graph, deferred: float, needed: float) -> DataFrame:
+    """``id, neighbor, neighbor_degree``: what the vertices whose neighbours weigh more than ``needed`` do not defer.
+
+    The arcs of a vertex are weighed and picked in one window. Those of a hub are first added up per bin.
+    """
+    keys, degree = [*graph.by, "id"], F.col("neighbor_degree")
+    columns = [*keys, "neighbor", "neighbor_degree"]
+    weights = {"bin": graph.binning.bin_of(degree), "weight": 1 / degree}
+
+    def to_centers(arcs: DataFrame) -> DataFrame:
+        return graph.with_degrees(arcs, "neighbor").where(degree >= 2).select(*columns)
+
+    def picked(rows: DataFrame) -> DataFrame:
+        from_the_top = Window.partitionBy(*keys).orderBy(F.desc("bin"))
+        whole = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {"so_far": F.sum("weight").over(from_the_top), "best_score": F.sum("weight").over(whole)}
+        return rows.withColumns(sums).where((F.col("so_far") > deferred) & (F.col("best_score") > needed))
+
+    def by_window(arcs: DataFrame) -> DataFrame:
+        n_tasks = max(shuffle_partitions(graph.spark), math.ceil(2 * graph.edge_table.rows / SORTED_ROWS_PER_TASK))
+        return picked(to_centers(arcs).repartition(n_tasks, *keys).withColumns(weights)).select(*columns)
+
+    if not (hot := graph.hubs("id")):
+        return by_window(graph.arcs)
+    hubs = F.broadcast(hot[0].select(*keys))
+    hub_arcs = materialize(to_centers(graph.arcs.join(hubs, keys, "left_semi"))).frame.withColumns(weights)
+    bins = picked(hub_arcs.groupBy(*keys, "bin").agg(F.sum("weight").alias("weight")))
+    reach = materialize(bins.groupBy(*keys).agg(F.max("bin").alias("last_kept_bin")))
+    of_hubs = hub_arcs.join(F.broadcast(reach.frame), keys).where("bin <= last_kept_bin").select(*columns)
+    return by_window(graph.arcs.join(hubs, keys, "left_anti")).unionByName(of_hubs)

@@ -1,5 +1,6 @@
 """What the operators shuffle once the vertices of a graph are too many to broadcast."""
 
+import math
 import random
 from itertools import combinations
 
@@ -7,11 +8,14 @@ import pytest
 
 from tests.brute_force import PlainGraph
 from tests.helpers import assert_rows, clustered_links, cost_of, graph_of
+from wedgework import Graph
+from wedgework.operators import small_graphs
 from wedgework.operators.cores import core_numbers
 from wedgework.operators.four_vertices import four_vertex_census
 from wedgework.operators.link_prediction import open_wedge_suggestions
 from wedgework.operators.triangles import list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss
+from wedgework.sources.generators import complete_graph
 
 
 @pytest.fixture
@@ -62,3 +66,19 @@ def test_suggestions_weigh_and_pick_the_arcs_in_one_pass(spark, no_broadcast, re
     assert_rows(open_wedge_suggestions(graph), [(*sorted(missing), 18, 18 / 19)])
     picking = costs[: 1 + [cost.rows for cost in costs].index(2 * len(links))]
     assert sum(cost.shuffled_bytes for cost in picking) / edge_shuffle(graph) < 5.2
+
+
+@pytest.mark.parametrize("size", [200, 520], ids=["lists", "bits"])
+def test_more_shuffle_partitions_make_no_more_copies_in_a_grid(spark, few_broadcast, monkeypatch, size):
+    monkeypatch.setattr(small_graphs, "SMALL_GRAPH_EDGES", 1000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    specs = spark.range(3).selectExpr("id AS spec_id", "'full' AS family", f"{size}L AS n_vertices")
+    graphs, usual = Graph.from_edges(complete_graph(specs), ["spec_id"]), spark.conf.get("spark.sql.shuffle.partitions")
+    few = triangle_count(graphs)
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    try:
+        many = triangle_count(graphs)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert cost_of(many).shuffled_bytes / cost_of(few).shuffled_bytes < 1.05
+    assert_rows(many, [(spec_id, math.comb(size, 3)) for spec_id in range(3)])

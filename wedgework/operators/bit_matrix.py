@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wedgework.functions.columns import quotient
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import HIGH_DEGREE, Graph
-from wedgework.operators.joins import HASH_TABLE_BYTES, shuffle_partitions
+from wedgework.operators.joins import HASH_TABLE_BYTES, busy_tasks
 from wedgework.storage.scratch import Stored, materialize
 
 _WORD_BITS = 64
@@ -57,12 +57,13 @@ def edge_triangles(graph: Graph) -> DataFrame:
 
 
 def _strips_met(graph: Graph, strips: Stored) -> DataFrame:
-    by = graph.by
-    n_lanes = max(2 * math.isqrt(shuffle_partitions(graph.spark)), math.ceil(2 * strips.bytes / HASH_TABLE_BYTES))
+    by, n_grids = graph.by, graph.n_shares
+    busy_lanes = math.isqrt(math.ceil(2 * busy_tasks(graph.spark) / n_grids))
+    n_lanes = max(busy_lanes, math.ceil(2 * strips.bytes / n_grids / HASH_TABLE_BYTES))
 
     def dealt(rows: DataFrame, src_lane: Column, dst_lane: Column) -> DataFrame:
-        task = (src_lane * n_lanes + dst_lane).cast("int")
-        return rows.withColumn("task", task).drop("copy").repartitionById(n_lanes**2, "task")
+        task = ((graph.share * n_lanes + src_lane) * n_lanes + dst_lane).cast("int")
+        return rows.withColumn("task", task).drop("copy").repartitionById(n_grids * n_lanes**2, "task")
 
     def strips_of(end: str) -> DataFrame:
         renamed = strips.frame.withColumnsRenamed({"id": end} | {word: f"{end}_{word}" for word in _WORDS})

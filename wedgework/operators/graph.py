@@ -45,6 +45,8 @@ class Graph:
         self.edge_table = edges
         self.by = list(by)
         self.draw_keys = list(by)
+        # How many equal shares the graphs can be dealt into without cutting one. Each share gets a grid of its own.
+        self.n_shares = 1
         self.binning = binning
         self.labels = other_columns(edges.frame, *by, "src", "dst")
         self.spark = edges.frame.sparkSession
@@ -122,10 +124,11 @@ class Graph:
     def split(self, condition: Column) -> tuple[Graph | None, Graph | None]:
         """The graphs whose `sizes` meet a condition, and the others. Either may be None, and no edge is copied."""
         degrees = self.degree_table
-        chosen = materialize(self.sizes.where(condition), n_vertices=total("_vertices"), n_edges=total("_edges"))
+        figures = {"n_vertices": total("_vertices"), "n_edges": total("_edges"), "largest": F.max("_edges")}
+        chosen = materialize(self.sizes.where(condition), **figures)
         n_vertices, n_edges = chosen.figures["n_vertices"], chosen.figures["n_edges"]
-        if n_vertices in (0, degrees.rows):
-            return (self, None) if n_vertices else (None, self)
+        if not n_vertices:
+            return None, self
 
         def part(how: str, vertex_rows: int, edge_rows: int) -> Graph:
             def rows_of(table: Sized, n_rows: int) -> Sized:
@@ -136,8 +139,15 @@ class Graph:
             some.degree_table = replace(rows_of(degrees, vertex_rows), figures=degrees.figures)
             return some
 
-        others = part("left_anti", degrees.rows - n_vertices, self.edge_table.rows - n_edges)
-        return part("left_semi", n_vertices, n_edges), others
+        n_others = degrees.rows - n_vertices
+        met = part("left_semi", n_vertices, n_edges) if n_others else self
+        met.n_shares = n_edges // chosen.figures["largest"]
+        return met, part("left_anti", n_others, self.edge_table.rows - n_edges) if n_others else None
+
+    @property
+    def share(self) -> Column:
+        """Which of the ``n_shares`` a row's graph belongs to."""
+        return F.pmod(F.xxhash64(F.lit("share"), *self.by), self.n_shares)
 
     def store(self, frame: DataFrame, **figures: Column) -> Stored:
         """`materialize` a table that has the columns ``by`` and will be joined with others of this graph."""

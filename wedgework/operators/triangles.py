@@ -19,7 +19,7 @@ from wedgework.functions.columns import computed_once, ordered_pair, quotient, r
 from wedgework.functions.wedges import local_coefficient
 from wedgework.operators import bit_matrix
 from wedgework.operators.graph import Graph
-from wedgework.operators.joins import HASH_TABLE_BYTES, should_broadcast, shuffle_partitions
+from wedgework.operators.joins import HASH_TABLE_BYTES, busy_tasks, should_broadcast, shuffle_partitions
 from wedgework.operators.small_graphs import SmallGraphs, by_size
 from wedgework.storage.scratch import Sized
 
@@ -184,30 +184,31 @@ def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
 
     if isinstance(graph, SmallGraphs) or lists.figures["n_pairs"] <= _DENSE_PAIRS_PER_EDGE * n_edges:
         return by_edge(lower)
-    n_tasks = shuffle_partitions(graph.spark)
     if should_broadcast(upper, traffic):
-        return by_edge(lower.repartition(n_tasks, "id", *graph.by))
-    n_blocks = max(math.isqrt(n_tasks), math.ceil(upper.bytes / HASH_TABLE_BYTES))
+        return by_edge(lower.repartition(shuffle_partitions(graph.spark), "id", *graph.by))
+    n_tasks = math.ceil(busy_tasks(graph.spark) / graph.n_shares)
+    n_blocks = max(math.isqrt(n_tasks), math.ceil(upper.bytes / graph.n_shares / HASH_TABLE_BYTES))
     is_long = F.size("neighbors") > _ENTRIES_PER_BLOCK * n_blocks
-    by_grid = _pairs_by_grid(lower.where(is_long), upper, graph.by, carried, n_blocks, math.ceil(n_tasks / n_blocks))
+    by_grid = _pairs_by_grid(lower.where(is_long), upper, graph, carried, n_blocks, math.ceil(n_tasks / n_blocks))
     return by_edge(lower.where(~is_long)).unionByName(by_grid)
 
 
 def _pairs_by_grid(
-    lower: DataFrame, upper: Sized, by: list[str], carried: tuple[str, ...], n_blocks: int, n_lanes: int
+    lower: DataFrame, upper: Sized, graph: Graph, carried: tuple[str, ...], n_blocks: int, n_lanes: int
 ) -> DataFrame:
     """Pair long lists in a grid of tasks, so that a list travels once per block or lane and not once per edge.
 
     The edge from a to b belongs to the task in the lane of a and the block of b. Both sides are dealt out by
     that task's number, so the join itself needs no shuffle and the lists are only sliced as it reads them.
     """
+    by, n_tasks = graph.by, graph.n_shares * n_lanes * n_blocks
 
     def task(lane: Column, block: Column) -> Column:
-        return (lane * n_blocks + block).cast("int")
+        return ((graph.share * n_lanes + lane) * n_blocks + block).cast("int")
 
     def dealt(rows: DataFrame, n_copies: int, number: Column) -> DataFrame:
         copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-        return copies.withColumn("task", number).drop("copy").repartitionById(n_blocks * n_lanes, "task")
+        return copies.withColumn("task", number).drop("copy").repartitionById(n_tasks, "task")
 
     lane_of_a, block_of_b = F.pmod(F.hash("id", *by), n_lanes), F.pmod(F.xxhash64("b", *by), n_blocks)
     of_b = upper.frame.withColumnsRenamed({"id": "b"} | {name: f"b_{name}" for name in ("neighbors", *carried)})

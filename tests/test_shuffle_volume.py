@@ -9,9 +9,9 @@ import pytest
 from tests.brute_force import PlainGraph
 from tests.helpers import assert_rows, clustered_links, cost_of, graph_of
 from wedgework import Graph
-from wedgework.operators import small_graphs
+from wedgework.operators import four_vertices, small_graphs
 from wedgework.operators.cores import core_numbers
-from wedgework.operators.four_vertices import four_vertex_census
+from wedgework.operators.four_vertices import four_vertex_census, vertex_four_cycles
 from wedgework.operators.link_prediction import open_wedge_suggestions
 from wedgework.operators.triangles import list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss
@@ -82,3 +82,20 @@ def test_more_shuffle_partitions_make_no_more_copies_in_a_grid(spark, few_broadc
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert cost_of(many).shuffled_bytes / cost_of(few).shuffled_bytes < 1.05
     assert_rows(many, [(spec_id, math.comb(size, 3)) for spec_id in range(3)])
+
+
+def test_four_cycles_are_counted_without_shuffling_a_row_per_wedge(spark, no_broadcast, record_costs):
+    graph, costs = graph_of(spark, scattered_cliques(30, 40)), record_costs()
+    cycles = vertex_four_cycles(graph)
+    assert sum(cost.shuffled_bytes for cost in [*costs, cost_of(cycles)]) / edge_shuffle(graph) < 14
+    assert_rows(cycles.drop("id"), [(39, 3 * math.comb(39, 3))] * 1200)
+
+
+def test_four_cycles_add_up_over_tops_of_low_and_high_degree(spark, monkeypatch):
+    monkeypatch.setattr(four_vertices, "_BUNDLED_DEGREE", 8)
+    graph = graph_of(spark, clustered_links(2))
+    around = {}
+    for vertex, neighbor in graph.arcs.collect():
+        around.setdefault(vertex, set()).add(neighbor)
+    expected = [(v, sum(math.comb(len(around[v] & around[w]), 2) for w in around if w != v)) for v in around]
+    assert_rows(vertex_four_cycles(graph).drop("degree"), expected)

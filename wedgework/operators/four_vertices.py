@@ -8,17 +8,18 @@ per triangle, and all other patterns follow from degrees and the triangles on ea
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import rows_of, streamed, total
+from wedgework.functions.columns import quotient, rows_of, streamed, total
 from wedgework.functions.wedges import pair_count
-from wedgework.operators.graph import Graph
-from wedgework.operators.joins import narrowed, should_broadcast, sized_join
+from wedgework.operators.graph import Graph, sorted_lists
+from wedgework.operators.joins import SORTED_ROWS_PER_TASK, narrowed, should_broadcast, shuffle_partitions, sized_join
 from wedgework.operators.triangles import edge_support, triangle_fans
-from wedgework.storage.scratch import Sized, materialize
+from wedgework.storage.scratch import Sized, materialize, measure
 
 # For each pattern, how many copies of it are in one of each denser pattern. The densest come last.
 COPIES_WITHIN = {
@@ -31,19 +32,18 @@ COPIES_WITHIN = {
 }
 
 _COUNT = "decimal(38, 0)"
+# A vertex is the top of fewer wedges than the square of its degree, so up to this degree they fit one task.
+_BUNDLED_DEGREE = math.isqrt(SORTED_ROWS_PER_TASK)
 
 
 def vertex_four_cycles(graph: Graph) -> DataFrame:
     """``id, degree, cycles``: the four-cycles through every vertex, zeros included."""
-    wedges, ends = _rising_wedges(graph, graph.forward_lists()), [*graph.by, "top", "opposite"]
-    shared = materialize(wedges.frame.groupBy(*ends).agg(F.count("*").alias("n_wedges")).where("n_wedges > 1"))
-    if not should_broadcast(shared):
-        wedges = narrowed(wedges, shared, ends)
-    in_cycles = sized_join(wedges.frame, shared, ends, hot=partial(graph.hubs, "top", "opposite"))
-    at_centers = in_cycles.select(*graph.by, "id", (F.col("n_wedges") - 1).alias("cycles"))
-    each_end = F.explode(F.array("top", "opposite")).alias("id")
-    at_ends = shared.frame.select(*graph.by, each_end, pair_count(F.col("n_wedges")).alias("cycles"))
-    credits = at_centers.unionByName(at_ends).unionByName(graph.degree_table.frame, allowMissingColumns=True)
+    lists = graph.forward_lists("neighbor_degrees")
+    n_bundled = F.size(F.filter("neighbor_degrees", lambda degree: degree <= _BUNDLED_DEGREE))
+    credits = _credits_by_bundle(graph, lists.frame.withColumn("n_tops", n_bundled))
+    if graph.degree_table.figures["max_degree"] > _BUNDLED_DEGREE:
+        credits = credits.unionByName(_credits_by_wedge(graph, _rising_wedges(graph, lists, n_bundled)))
+    credits = credits.unionByName(graph.degree_table.frame, allowMissingColumns=True)
     return credits.groupBy(*graph.by, "id").agg(*(total(name).alias(name) for name in ("degree", "cycles")))
 
 
@@ -77,12 +77,62 @@ def four_vertex_census(graph: Graph) -> DataFrame:
     return copies.select(*graph.by, rows_of(*rows)).withColumn("n_copies", F.col("n_copies").cast(_COUNT))
 
 
-def _rising_wedges(graph: Graph, lists: Sized) -> Sized:
-    """``id, top, opposite``: the wedges whose end ``top`` outranks both the centre ``id`` and the other end."""
-    edges = lists.frame.select("*", F.posexplode(streamed("neighbors")).alias("place", "above"))
-    later = F.explode(F.slice("neighbors", F.col("place") + 2, F.size("neighbors"))).alias("top")
+def _credits_by_bundle(graph: Graph, lists: DataFrame) -> DataFrame:
+    """``id, cycles`` from the wedges whose top is among the first ``n_tops`` forward neighbours of their centre.
+
+    A centre sends each top one array of all the opposite ends. The wedges only become rows in the task of their top.
+    """
+    by, n_tops = graph.by, F.col("n_tops").cast("long")
+    lists = lists.where(n_tops > 0)
+    per_list = n_tops * (F.col("degree") - F.size("neighbors")) + pair_count(n_tops)
+    n_wedges = measure(lists.select(per_list.alias("n")), n_wedges=total("n")).figures["n_wedges"]
+    n_tasks = max(shuffle_partitions(graph.spark), math.ceil(n_wedges / SORTED_ROWS_PER_TASK))
+
+    tops = F.slice("neighbors", 1, F.col("n_tops"))
+    downward = lists.select(*by, F.col("id").alias("below"), F.explode(tops).alias("id"))
+    centers = lists.join(sorted_lists(downward, ["id", *by]).hint("merge"), ["id", *by], "left")
+    opposites = F.concat(F.coalesce("below", F.array()), F.slice("neighbors", 1, F.col("place")))
+    n_others = F.count("*").over(Window.partitionBy("opposite", "top", *by)) - 1
+    # Each of the two wedges of a cycle credits its centre in full, and both ends by half.
+    halves = [{"id": "id", "halves": 2 * F.col("n_others")}]
+    halves += [{"id": end, "halves": "n_others"} for end in ("top", "opposite")]
+    return (
+        centers.select("*", F.posexplode(tops).alias("place", "top"))
+        .select(*by, "id", "top", opposites.alias("opposites"))
+        .repartition(n_tasks, "top", *by)
+        .select(*by, "id", "top", F.explode("opposites").alias("opposite"))
+        .withColumn("n_others", n_others)
+        .where("n_others > 0")
+        .select(*by, rows_of(*halves))
+        .groupBy(*by, "id")
+        .agg(quotient(F.sum("halves"), 2).alias("cycles"))
+    )
+
+
+def _credits_by_wedge(graph: Graph, wedges: Sized) -> DataFrame:
+    """``id, cycles`` from `_rising_wedges`. They are spread by both their ends, so the top may be a hub."""
+    ends = [*graph.by, "top", "opposite"]
+    shared = materialize(wedges.frame.groupBy(*ends).agg(F.count("*").alias("n_wedges")).where("n_wedges > 1"))
+    if not should_broadcast(shared):
+        wedges = narrowed(wedges, shared, ends)
+    in_cycles = sized_join(wedges.frame, shared, ends, hot=partial(graph.hubs, "top", "opposite"))
+    at_centers = in_cycles.select(*graph.by, "id", (F.col("n_wedges") - 1).alias("cycles"))
+    each_end = F.explode(F.array("top", "opposite")).alias("id")
+    at_ends = shared.frame.select(*graph.by, each_end, pair_count(F.col("n_wedges")).alias("cycles"))
+    return at_centers.unionByName(at_ends)
+
+
+def _rising_wedges(graph: Graph, lists: Sized, n_skipped: Column | int = 0) -> Sized:
+    """``id, top, opposite``: the wedges whose end ``top`` outranks both the centre ``id`` and the other end.
+
+    The first ``n_skipped`` forward neighbours of a centre are not taken as tops.
+    """
+    marked, length = lists.frame.withColumn("first_top", F.lit(n_skipped) + 1), F.size("neighbors")
+    edges = marked.select("*", F.posexplode(streamed("neighbors")).alias("place", "above"))
+    later = F.explode(F.slice("neighbors", F.greatest(F.col("place") + 2, "first_top"), length)).alias("top")
     both_up = edges.select(*graph.by, "id", later, F.col("above").alias("opposite"))
-    continued = graph.attach(edges, lists.select(*graph.by, "id", "neighbors"), "above")
+    tops = marked.select(*graph.by, "id", F.slice("neighbors", F.col("first_top"), length).alias("neighbors"))
+    continued = graph.attach(edges, lists.derive(tops), "above")
     climbing = continued.select(*graph.by, "above", F.explode("above_neighbors"), "id").toDF(*both_up.columns)
     most = lists.figures["n_pairs"] + graph.edge_table.rows * lists.figures["longest"]
     return Sized(both_up.unionByName(climbing), most)

@@ -7,13 +7,13 @@ from itertools import combinations
 import pytest
 
 from tests.brute_force import PlainGraph
-from tests.helpers import assert_rows, clustered_links, cost_of, graph_of
+from tests.helpers import assert_rows, clustered_links, cost_of, executed_plan, graph_of, star
 from wedgework import Graph
 from wedgework.operators import four_vertices, small_graphs
 from wedgework.operators.cores import core_numbers
 from wedgework.operators.four_vertices import four_vertex_census, vertex_four_cycles
 from wedgework.operators.link_prediction import open_wedge_suggestions
-from wedgework.operators.triangles import list_triangles, triangle_count
+from wedgework.operators.triangles import edge_support, list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss
 from wedgework.sources.generators import complete_graph
 
@@ -99,3 +99,16 @@ def test_four_cycles_add_up_over_tops_of_low_and_high_degree(spark, monkeypatch)
         around.setdefault(vertex, set()).add(neighbor)
     expected = [(v, sum(math.comb(len(around[v] & around[w]), 2) for w in around if w != v)) for v in around]
     assert_rows(vertex_four_cycles(graph).drop("degree"), expected)
+
+
+def test_edge_support_takes_no_joins_for_the_degrees(spark, few_broadcast):
+    support = edge_support(graph_of(spark, scattered_cliques(100, 5)))
+    assert executed_plan(support).count("Join") == 1
+    assert_rows(support.drop("src", "dst"), [(4, 4, 3, 1.0)] * 1000)
+
+
+@pytest.mark.parametrize("links", [clustered_links(4), [*combinations(range(70), 2), *star(200)]], ids=["hubs", "grid"])
+def test_edge_support_is_the_same_with_and_without_broadcast_degrees(spark, request, links):
+    expected = edge_support(graph_of(spark, links)).collect()
+    request.getfixturevalue("few_broadcast")
+    assert_rows(edge_support(graph_of(spark, links)), expected)

@@ -15,7 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import computed_once, ordered_pair, quotient, rows_of, streamed, total
+from wedgework.functions.columns import computed_once, ordered_pair, other_columns, quotient, rows_of, streamed, total
 from wedgework.functions.wedges import local_coefficient
 from wedgework.operators import bit_matrix
 from wedgework.operators.graph import Graph
@@ -100,17 +100,10 @@ def edge_support(graph: Graph) -> DataFrame:
     ``overlap`` is the share of the two ends' other neighbours that they have in common; null if they have
     no other neighbours.
     """
-    found = _by_density(graph, bit_matrix.edge_triangles, _sides)
-    support = (
-        found.unionByName(graph.edges.select(*graph.by, "src", "dst"), allowMissingColumns=True)
-        .groupBy(*graph.by, "src", "dst")
-        .agg(total("triangles").alias("triangles"))
-    )
+    support = _by_density(graph, _support_by_bits, _support_by_lists)
     others = F.col("src_degree") + F.col("dst_degree") - 2 - F.col("triangles")
     overlap = F.try_divide("triangles", others).alias("overlap")
-    return graph.with_degrees(support, "src", "dst").select(
-        *graph.by, "src", "dst", "src_degree", "dst_degree", "triangles", overlap
-    )
+    return support.select(*graph.by, "src", "dst", "src_degree", "dst_degree", "triangles", overlap)
 
 
 def _by_density(
@@ -144,6 +137,39 @@ def _edge_credits(graph: Graph) -> DataFrame:
     return ends.groupBy(*graph.by, "id").agg(quotient(F.sum("triangles"), 2).alias("triangles"))
 
 
+def _support_by_bits(graph: Graph) -> DataFrame:
+    return _on_every_edge(graph, bit_matrix.edge_triangles(graph))
+
+
+def _support_by_lists(graph: Graph) -> DataFrame:
+    """Degrees that are too many to broadcast are picked up where the lists of an edge's ends meet, without a join."""
+    if graph.joins_in_place(graph.degree_table):
+        return _on_every_edge(graph, _sides(graph))
+    pairs = _list_pairs(graph, every_edge=True)
+    fans = pairs.select(*graph.by, "a", "b", "a_degree", "b_degree", computed_once(corners=_third_corners()))
+    # First the edge itself, then the sides from a to each corner, then those from b.
+    sides = fans.select("*", F.posexplode(F.concat(F.array("b"), "corners", "corners")).alias("place", "other"))
+    credits = sides.select(
+        *graph.by,
+        *ordered_pair(F.expr("if(place <= size(corners), a, b)"), "other"),
+        F.expr("if(place > 0, 0, if(a < b, a_degree, b_degree)) AS src_degree"),
+        F.expr("if(place > 0, 0, if(a < b, b_degree, a_degree)) AS dst_degree"),
+        F.expr("if(place > 0, 1, size(corners)) AS triangles"),
+    )
+    sums = (total(name).alias(name) for name in ("src_degree", "dst_degree", "triangles"))
+    return credits.groupBy(*graph.by, "src", "dst").agg(*sums)
+
+
+def _on_every_edge(graph: Graph, found: DataFrame) -> DataFrame:
+    """Add up rows ``src, dst, triangles`` for every edge, and attach the degrees of its ends."""
+    support = (
+        found.unionByName(graph.edges.select(*graph.by, "src", "dst"), allowMissingColumns=True)
+        .groupBy(*graph.by, "src", "dst")
+        .agg(total("triangles").alias("triangles"))
+    )
+    return graph.with_degrees(support, "src", "dst")
+
+
 def _sides(graph: Graph) -> DataFrame:
     sides = rows_of(*({"src": src, "dst": dst} for src, dst in ("ab", "ac", "bc")))
     found = _triangles(graph).select(*graph.by, sides)
@@ -166,16 +192,18 @@ def _towards_c(corner: str, carried: str) -> Column:
     return F.element_at(f"{corner}_{carried}", F.col(f"{corner}_place"))
 
 
-def _list_pairs(graph: Graph, *carried: str) -> DataFrame:
+def _list_pairs(graph: Graph, *carried: str, every_edge: bool = False) -> DataFrame:
     """One row per edge from ``a`` up to ``b``, with the neighbours that rank above ``b`` at each end.
 
     For each array named in ``carried`` the row also has ``a_<name>`` and ``b_<name>``, parallel to
     ``a_neighbors`` and ``b_neighbors``, and ``ab_<name>``, the entry of the edge itself. The last entry of a
-    list has nothing above it and is left out, which takes most edges to hubs out of the join.
+    list has nothing above it and is left out, which takes most edges to hubs out of the join. ``every_edge``
+    keeps it and adds ``b_degree``, and needs lists in which every vertex has a row.
     """
     lists = graph.forward_lists(*carried) if "neighbor_degrees" in carried else graph.counting_lists(*carried)
     n_edges = graph.edge_table.rows
-    lower, upper = lists.frame, lists.select(*graph.by, "id", "neighbors", *carried).where(F.size("neighbors") > 0)
+    lower = lists.frame.withColumn("n_paired", F.size("neighbors") - (0 if every_edge else 1))
+    upper = lists if every_edge else lists.select(*graph.by, "id", "neighbors", *carried).where(F.size("neighbors") > 0)
     traffic = n_edges + lists.figures["n_pairs"] // _ENTRIES_PER_ROW
 
     def by_edge(rows: DataFrame) -> DataFrame:
@@ -211,7 +239,8 @@ def _pairs_by_grid(
         return copies.withColumn("task", number).drop("copy").repartitionById(n_tasks, "task")
 
     lane_of_a, block_of_b = F.pmod(F.hash("id", *by), n_lanes), F.pmod(F.xxhash64("b", *by), n_blocks)
-    of_b = upper.frame.withColumnsRenamed({"id": "b"} | {name: f"b_{name}" for name in ("neighbors", *carried)})
+    values = other_columns(upper.frame, *by, "id")
+    of_b = upper.frame.withColumnsRenamed({"id": "b"} | {name: f"b_{name}" for name in values})
     of_a = dealt(lower, n_blocks, task(lane_of_a, F.col("copy")))
     edges = _upward_edges(of_a, streamed("neighbors"), ["task", *by], carried)
     in_block = edges.where(block_of_b == F.col("task") % n_blocks)
@@ -223,7 +252,7 @@ def _upward_edges(lists: DataFrame, entries: Column, kept: list[str], carried: t
     place, length = F.col("place"), F.size("neighbors")
     return (
         lists.select("*", F.posexplode(entries).alias("place", "b"))
-        .where(place < length - 1)
+        .where(place < F.col("n_paired"))
         .select(
             *kept,
             F.col("id").alias("a"),

@@ -13,6 +13,7 @@ from wedgework.operators import four_vertices, small_graphs
 from wedgework.operators.cores import core_numbers
 from wedgework.operators.four_vertices import four_vertex_census, vertex_four_cycles
 from wedgework.operators.link_prediction import open_wedge_suggestions
+from wedgework.operators.local_estimates import estimate_local_clustering
 from wedgework.operators.triangles import edge_support, list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss
 from wedgework.sources.generators import complete_graph
@@ -112,3 +113,18 @@ def test_edge_support_is_the_same_with_and_without_broadcast_degrees(spark, requ
     expected = edge_support(graph_of(spark, links)).collect()
     request.getfixturevalue("few_broadcast")
     assert_rows(edge_support(graph_of(spark, links)), expected)
+
+
+def test_local_estimates_shuffle_no_row_per_wedge(spark, no_broadcast):
+    rng = random.Random(1)
+    ids = rng.sample(range(1 << 30), 6000)
+    graph = graph_of(spark, [rng.sample(ids, 2) for _ in range(36_000)])
+    assert cost_of(estimate_local_clustering(graph)).shuffled_bytes / edge_shuffle(graph) < 14
+
+
+def test_local_estimates_are_the_same_in_bundles(spark, request):
+    graph = graph_of(spark, clustered_links(6))
+    expected = estimate_local_clustering(graph, per_vertex=10).collect()
+    request.getfixturevalue("no_broadcast")
+    assert graph.hubs("id")
+    assert_rows(estimate_local_clustering(graph, per_vertex=10), expected)

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import ordered_pair, rows_of
+from wedgework.functions.columns import ordered_pair, other_columns, rows_of
 from wedgework.operators.graph import Graph
-from wedgework.operators.joins import lookup, narrowed, narrowing_pays
+from wedgework.operators.joins import HASH_TABLE_BYTES, lookup, narrowed, narrowing_pays, shuffle_partitions
 from wedgework.storage.scratch import Sized, Stored, materialize, measure
 
 
-def check_closure(graph: Graph, wedges: DataFrame | Sized) -> DataFrame:
+def check_closure(graph: Graph, wedges: DataFrame | Sized, *, bundled: bool = False) -> DataFrame:
     """Add ``closed`` to wedges of the graph, which have the columns ``end_a < end_b``.
 
     A sample is usually far smaller than the graph. The edges are then filtered by the sampled ends as they
-    are read, so that only a sliver of them is shuffled.
+    are read, so that only a sliver of them is shuffled. ``bundled`` is for large samples that are partitioned by
+    centre, as `draw_wedges` leaves them: wedges that differ only in ``end_b`` are then shuffled as one row.
     """
     edges = _flagged_edges(graph, "closed")
     wedges = wedges if isinstance(wedges, Sized) else materialize(wedges)
-    if not graph.joins_in_place(edges, wedges.rows) and narrowing_pays(edges, wedges.rows):
+    is_shuffled = not graph.joins_in_place(edges, wedges.rows)
+    if is_shuffled and narrowing_pays(edges, wedges.rows):
         wedges = wedges if isinstance(wedges, Stored) else materialize(wedges.frame)
         ends = wedges.select(*graph.by, F.col("end_a").alias("src"), F.col("end_b").alias("dst"))
         edges = narrowed(edges, ends, [*graph.by, "src", "dst"])
+    elif is_shuffled and bundled:
+        return _join_in_bundles(graph, wedges.frame, edges).withColumn("closed", F.col("closed").isNotNull())
     checked = graph.join_edges(wedges.frame, "end_a", "end_b", edges, "left", wedges.rows)
     return checked.withColumn("closed", F.col("closed").isNotNull())
 
@@ -76,5 +81,34 @@ def tally_wedges(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return classed.groupBy(*by, "bin").agg(*counts, F.count("*").alias("n_samples"))
 
 
+def _join_in_bundles(graph: Graph, wedges: DataFrame, edges: Sized) -> DataFrame:
+    """Left-join wedges to the edges between their ends, in the task of ``end_a``. A hub's pairs go to all tasks."""
+    pair = [*graph.by, "end_a", "end_b"]
+    # A hash table holds each pair twice, as key and in the row.
+    n_tasks = max(shuffle_partitions(graph.spark), math.ceil(2 * edges.bytes / HASH_TABLE_BYTES))
+    hubs = dict(zip(("end_a", "end_b"), graph.hubs("end_a", "end_b")))
+
+    def with_task(rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        columns, task = rows.columns, F.xxhash64(*graph.by, "end_a")
+        for end, hot in hubs.items():
+            rows = rows.join(F.broadcast(hot.withColumnRenamed("_salts", f"_{end}_salts")), [*graph.by, end], "left")
+        if hubs:
+            # The wedges between two hubs are salted over consecutive tasks, each of which gets one copy of the edge.
+            n_salts = F.least(F.lit(n_tasks), *(F.coalesce(f"_{end}_salts", F.lit(1)) for end in hubs))
+            rows = rows.withColumn("_salt", salt(n_salts))
+            first = F.when(F.col("_end_a_salts").isNull(), task).otherwise(F.xxhash64(*pair))
+            task = F.pmod(first, n_tasks) + F.col("_salt")
+        return rows.select(*columns, F.pmod(task, n_tasks).cast("int").alias("_task"))
+
+    alike = other_columns(wedges, "end_b")
+    placed = with_task(wedges, lambda n_salts: F.pmod(F.xxhash64("center"), n_salts))
+    bundles = placed.groupBy(*alike, "_task").agg(F.collect_list("end_b").alias("end_b"))
+    arrived = bundles.repartitionById(n_tasks, "_task").withColumn("end_b", F.explode("end_b"))
+    linked = edges.frame.withColumnsRenamed({"src": "end_a", "dst": "end_b"})
+    copies = with_task(linked, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    hashed = copies.repartitionById(n_tasks, "_task").hint("shuffle_hash")
+    return arrived.join(hashed, ["_task", *pair], "left").drop("_task")
+
+
 def _flagged_edges(graph: Graph, flag: str) -> Sized:
     return graph.edge_table.select(*graph.by, "src", "dst", F.lit(True).alias(flag))

@@ -23,15 +23,19 @@ def estimate_local_clustering(graph: Graph, per_vertex: int = 100, seed: int = D
     """
     n_wedges = pair_count(F.col("degree"))
     centers = graph.degree_table.frame.withColumn("n_samples", F.least(n_wedges, F.lit(per_vertex)))
-    n_closed, n_samples = F.count_if("closed"), F.count("*")
+    drawn = draw_wedges(graph, centers, seed).select(*graph.by, "center", "end_a", "end_b")
+    wedges = check_closure(graph, drawn, bundled=True)
+    # Every centre draws exactly its quota, so only the closed wedges have to be sent back to it.
+    closed = wedges.where("closed").select(*graph.by, F.col("center").alias("id"), "closed")
+    n_closed, n_samples = F.count("closed"), F.max("n_samples")
     return (
-        check_closure(graph, draw_wedges(graph, centers, seed))
-        .withColumnRenamed("center", "id")
-        .groupBy(*graph.by, "id", "degree")
+        closed.unionByName(centers.where("n_samples > 0"), allowMissingColumns=True)
+        .groupBy(*graph.by, "id")
         .agg(
+            F.max("degree").alias("degree"),
             n_samples.alias("n_samples"),
             (n_closed / n_samples).alias("clustering"),
-            (n_closed.cast("double") * n_wedges / n_samples).alias("triangles"),
+            (n_closed.cast("double") * pair_count(F.max("degree")) / n_samples).alias("triangles"),
         )
     )
 

@@ -7,6 +7,7 @@ A pool's size depends on the quota and not on the degree, so a hub costs no more
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from wedgework.functions.columns import checked, ordered_pair, other_columns, quotient, total
 from wedgework.functions.draws import integer_below, random_bits, unbiased_integer, uniform
 from wedgework.functions.wedges import pair_count
-from wedgework.operators.graph import Graph
-from wedgework.operators.joins import hot_key_rows, hot_keys
+from wedgework.operators.graph import Graph, lists_in_place
+from wedgework.operators.joins import SORTED_ROWS_PER_TASK, hot_key_rows, hot_keys, narrowed, shuffle_partitions
 from wedgework.storage.scratch import Sized
 
 DEFAULT_BUDGET = 10_000
@@ -92,7 +93,9 @@ def draw_wedges(
         arcs = graph.with_degrees(arcs, "neighbor")
         entry.append(graph.binning.bin_of(F.col("neighbor_degree")).alias("pool_bins"))
     group = ["id", *graph.by, *per]
-    pools = graph.lists(arcs.select(*centers.frame.columns, *entry), group, other_columns(centers.frame, *group))
+    # Arcs that were shuffled to their centres are still there, unless the bins of their other ends were looked up.
+    gather = graph.lists if with_end_bins or graph.joins_in_place(centers) else lists_in_place
+    pools = gather(arcs.select(*centers.frame.columns, *entry), group, other_columns(centers.frame, *group))
 
     pairs = draw_places(pools, "pool", keys, seed, distinct)
     first, second = F.get("pool", "first"), F.get("pool", "second")
@@ -136,12 +139,21 @@ def _pool_arcs(graph: Graph, centers: Sized, seed: int) -> DataFrame:
     keys = [*graph.by, "id"]
     draw = uniform(seed, "pool", *graph.draw_keys, "id", "neighbor")
     share = (_POOL_PER_SAMPLE * F.col("n_samples") + _POOL_MARGIN) / F.col("degree")
-    arcs = graph.arcs
-    if not graph.joins_in_place(centers):
-        is_heavy = F.col("degree") > centers.figures["n_arcs"] / _MAX_HEAVY_CENTERS
-        heavy = centers.frame.where(is_heavy).groupBy(*keys).agg(F.max(share).alias("share")).where("share < 1")
-        arcs = arcs.join(F.broadcast(heavy), keys, "left").where(draw < F.coalesce("share", F.lit(1))).drop("share")
-    return graph.arcs_of(centers, among=arcs).where(draw < share)
+    if graph.joins_in_place(centers):
+        return graph.arcs_of(centers).where(draw < share)
+
+    n_arcs = 2 * graph.edge_table.rows
+    is_hub = F.col("degree") > hot_key_rows(graph.spark, n_arcs)
+    is_heavy = is_hub | (F.col("degree") > centers.figures["n_arcs"] / _MAX_HEAVY_CENTERS)
+    # A hub that is no centre keeps no arcs, so no key of the join is hot.
+    hubs = graph.degree_table.frame.where(is_hub).select(*keys, F.lit(0.0).alias("share"))
+    shares = centers.frame.where(is_heavy).select(*keys, share.alias("share")).unionByName(hubs)
+    heavy = shares.groupBy(*keys).agg(F.max("share").alias("share")).where("share < 1")
+    arcs = graph.arcs.join(F.broadcast(heavy), keys, "left").where(draw < F.coalesce("share", F.lit(1))).drop("share")
+    arcs = narrowed(graph.edge_table.derive(arcs, n_arcs), centers, keys).frame
+    n_tasks = max(shuffle_partitions(graph.spark), math.ceil(centers.figures["n_samples"] / SORTED_ROWS_PER_TASK))
+    hashed = centers.frame.repartition(n_tasks, *keys).hint("shuffle_hash")
+    return arcs.repartition(n_tasks, *keys).join(hashed, keys).where(draw < share)
 
 
 def _numbered_pair(number: Column, length: Column) -> tuple[Column, Column]:

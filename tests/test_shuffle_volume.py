@@ -3,6 +3,8 @@
 import math
 import random
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,6 +16,7 @@ from wedgework.operators.cores import core_numbers
 from wedgework.operators.four_vertices import four_vertex_census, vertex_four_cycles
 from wedgework.operators.link_prediction import open_wedge_suggestions
 from wedgework.operators.local_estimates import estimate_local_clustering
+from wedgework.operators.rewiring import paired_at_random
 from wedgework.operators.triangles import edge_support, list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss
 from wedgework.sources.generators import complete_graph
@@ -128,3 +131,10 @@ def test_local_estimates_are_the_same_in_bundles(spark, request):
     request.getfixturevalue("no_broadcast")
     assert graph.hubs("id")
     assert_rows(estimate_local_clustering(graph, per_vertex=10), expected)
+
+
+def test_pairing_at_random_does_not_store_a_draw_for_every_end(spark):
+    n_ends = 20_000
+    links = paired_at_random(spark.range(n_ends).selectExpr("xxhash64(id) AS draw", "id"), n_ends, seed=1)
+    assert sum(Path(urlparse(uri).path).stat().st_size for uri in links.inputFiles()) < 8 * n_ends
+    assert sorted(end for link in links.collect() for end in link) == list(range(n_ends))

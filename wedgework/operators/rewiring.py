@@ -38,10 +38,12 @@ def paired_at_random(ends: DataFrame, n_ends: int, seed: int, urn_size: int = DE
     while n_ends > 1 or not links:
         urn = integer_below(math.ceil(n_ends / urn_size) or 1, seed, f"urn {len(links)}", "draw")
         is_odd = F.size("id") % 2 == 1
-        urns = materialize(sorted_lists(ends.withColumn("urn", urn), ["urn"]), n_odd=F.count_if(is_odd))
+        # Draws do not compress, and only that of an urn's last end can be needed again.
+        filled = sorted_lists(ends.withColumn("urn", urn), ["urn"]).select(F.element_at("draw", -1).alias("draw"), "id")
+        urns = materialize(filled, n_odd=F.count_if(is_odd))
         seconds = urns.frame.select("id", F.posexplode("id").alias("place", "dst")).where("place % 2 = 1")
         links.append(seconds.select(F.get("id", F.col("place") - 1).alias("src"), "dst"))
-        ends = urns.frame.where(is_odd).select(*(F.element_at(name, -1).alias(name) for name in ("draw", "id")))
+        ends = urns.frame.where(is_odd).select("draw", F.element_at("id", -1).alias("id"))
         n_ends = urns.figures["n_odd"]
     return reduce(DataFrame.unionByName, links)
 

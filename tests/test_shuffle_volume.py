@@ -16,6 +16,7 @@ from wedgework.operators.cores import core_numbers
 from wedgework.operators.four_vertices import four_vertex_census, vertex_four_cycles
 from wedgework.operators.link_prediction import open_wedge_suggestions
 from wedgework.operators.local_estimates import estimate_local_clustering
+from wedgework.operators.partitioning import gainful_moves, settled_labels, weighted_ties
 from wedgework.operators.rewiring import paired_at_random
 from wedgework.operators.triangles import edge_support, list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss
@@ -138,3 +139,12 @@ def test_pairing_at_random_does_not_store_a_draw_for_every_end(spark):
     links = paired_at_random(spark.range(n_ends).selectExpr("xxhash64(id) AS draw", "id"), n_ends, seed=1)
     assert sum(Path(urlparse(uri).path).stat().st_size for uri in links.inputFiles()) < 8 * n_ends
     assert sorted(end for link in links.collect() for end in link) == list(range(n_ends))
+
+
+def test_a_vertex_votes_again_only_if_one_label_may_have_caught_up(spark, record_costs):
+    ties = weighted_ties(graph_of(spark, clustered_links(3, n_vertices=300, n_groups=60)))
+    costs = record_costs()
+    labels = settled_labels(ties)
+    first_ballots, *later_ballots = costs[1::4]
+    assert gainful_moves(ties, labels).rows == 0
+    assert sum(cost.rows for cost in later_ballots) / first_ballots.rows < 0.5

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.brute_force import PlainGraph
-from tests.helpers import assert_rows, clustered_links, cost_of, executed_plan, graph_of, star
+from tests.helpers import assert_rows, clustered_links, cost_of, executed_plan, graph_of, graphs_of, star
 from wedgework import Graph
 from wedgework.operators import four_vertices, small_graphs
 from wedgework.operators.cores import core_numbers
@@ -19,7 +19,7 @@ from wedgework.operators.local_estimates import estimate_local_clustering
 from wedgework.operators.partitioning import gainful_moves, settled_labels, weighted_ties
 from wedgework.operators.rewiring import paired_at_random
 from wedgework.operators.triangles import edge_support, list_triangles, triangle_count
-from wedgework.operators.trusses import k_truss
+from wedgework.operators.trusses import k_truss, triangle_communities
 from wedgework.sources.generators import complete_graph
 
 
@@ -148,3 +148,16 @@ def test_a_vertex_votes_again_only_if_one_label_may_have_caught_up(spark, record
     first_ballots, *later_ballots = costs[1::4]
     assert gainful_moves(ties, labels).rows == 0
     assert sum(cost.rows for cost in later_ballots) / first_ballots.rows < 0.5
+
+
+def test_communities_shuffle_no_row_per_triangle(spark, few_broadcast, record_costs):
+    graph, costs = graph_of(spark, scattered_cliques(30, 20)), record_costs()
+    assert_rows(triangle_communities(graph).select("community_edges"), [(190,)] * 5700)
+    assert sum(cost.shuffled_bytes for cost in costs) / edge_shuffle(graph) < 15
+
+
+def test_communities_lose_no_link_at_any_density(spark):
+    rng = random.Random(2)
+    links = {str(n): [pair for pair in combinations(range(16), 2) if rng.random() < n / 200] for n in range(30, 170)}
+    expected = [(name, *row) for name, rows in links.items() for row in PlainGraph(rows).triangle_communities()]
+    assert_rows(triangle_communities(graphs_of(spark, links)), expected)

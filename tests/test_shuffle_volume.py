@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.brute_force import PlainGraph
-from tests.helpers import assert_rows, clustered_links, cost_of, executed_plan, graph_of, graphs_of, star
+from tests.helpers import assert_rows, clustered_links, cost_of, executed_plan, frame, graph_of, graphs_of, star
 from wedgework import Graph
 from wedgework.operators import four_vertices, small_graphs
 from wedgework.operators.cores import core_numbers
@@ -21,6 +21,7 @@ from wedgework.operators.rewiring import paired_at_random
 from wedgework.operators.triangles import edge_support, list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss, triangle_communities
 from wedgework.sources.generators import complete_graph
+from wedgework.sources.matched import DEGREE_PROFILE_SCHEMA, matched_graph
 
 
 @pytest.fixture
@@ -161,3 +162,10 @@ def test_communities_lose_no_link_at_any_density(spark):
     links = {str(n): [pair for pair in combinations(range(16), 2) if rng.random() < n / 200] for n in range(30, 170)}
     expected = [(name, *row) for name, rows in links.items() for row in PlainGraph(rows).triangle_communities()]
     assert_rows(triangle_communities(graphs_of(spark, links)), expected)
+
+
+def test_a_matched_graph_stores_each_edge_once(spark, record_costs):
+    profile, costs = frame(spark, [(20, 500, 0.2)], DEGREE_PROFILE_SCHEMA), record_costs()
+    graph = matched_graph(profile, corrections=0)
+    assert graph.edges.where("src < dst").distinct().count() == graph.edge_table.rows > 4900
+    assert sum(cost.rows for cost in costs) / graph.edge_table.rows < 1.5

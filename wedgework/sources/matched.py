@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from wedgework.functions.columns import quotient, total
 from wedgework.functions.draws import random_bits
 from wedgework.functions.wedges import pair_count
+from wedgework.operators.edges import simplify
 from wedgework.operators.graph import Graph
+from wedgework.operators.joins import narrowed
 from wedgework.operators.ranges import repeat_rows, spread_range
 from wedgework.operators.rewiring import paired_at_random
 from wedgework.operators.triangles import local_clustering
 from wedgework.sources.generators import GENERATOR_SEED, erdos_renyi
-from wedgework.storage.scratch import materialize
+from wedgework.storage.scratch import Sized, materialize
 
 DEGREE_PROFILE_SCHEMA = "degree bigint, n_vertices bigint, clustering double"
 
@@ -28,6 +30,7 @@ _BANDS_PER_DOUBLING = 4
 _PAIRINGS = 3
 # Sums of these do not depend on the order of the rows.
 _SUMMAND = "decimal(38, 20)"
+_PAIR = ["src", "dst"]
 
 
 def degree_profile(graph: Graph) -> DataFrame:
@@ -93,11 +96,16 @@ def _blocks(bands: DataFrame, seed: int) -> Graph:
 
 
 def _filled_up(graph: Graph, wanted: DataFrame, seed: int) -> Graph:
+    """Each pairing stores and counts only the edges that it adds, which after the first are few."""
+    edges = added = graph.edge_table
     for pairing in range(_PAIRINGS):
-        balance = wanted.unionByName(graph.arcs.select("id", F.lit(-1).alias("degree")))
-        lacking = balance.groupBy("id").agg(F.sum("degree").alias("n_ends")).where("n_ends > 0")
-        lacking = materialize(lacking, n_ends=total("n_ends"))
+        balance = wanted.unionByName(Graph(added).arcs.select("id", F.lit(-1).alias("degree")))
+        lacking = balance.groupBy("id").agg(F.sum("degree").alias("degree")).where("degree > 0")
+        lacking = materialize(lacking, n_ends=total("degree"))
+        wanted, n_ends = lacking.frame, lacking.figures["n_ends"]
         draw = random_bits(seed, f"end {pairing}", "id", "end").alias("draw")
-        ends = repeat_rows(lacking.frame, F.col("n_ends"), "end").select(draw, "id")
-        graph = Graph.from_links(graph.edges.unionByName(paired_at_random(ends, lacking.figures["n_ends"], seed)))
-    return graph
+        links = paired_at_random(repeat_rows(wanted, F.col("degree"), "end").select(draw, "id"), n_ends, seed)
+        drawn = Sized(simplify(links), n_ends // 2)
+        added = materialize(drawn.frame.join(narrowed(edges, drawn, _PAIR).frame, _PAIR, "left_anti"))
+        edges = Sized(edges.frame.unionByName(added.frame), edges.rows + added.rows)
+    return Graph(edges)

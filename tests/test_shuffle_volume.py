@@ -22,6 +22,7 @@ from wedgework.operators.triangles import edge_support, list_triangles, triangle
 from wedgework.operators.trusses import k_truss, triangle_communities
 from wedgework.sources.generators import complete_graph
 from wedgework.sources.matched import DEGREE_PROFILE_SCHEMA, matched_graph
+from wedgework.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -169,3 +170,8 @@ def test_a_matched_graph_stores_each_edge_once(spark, record_costs):
     graph = matched_graph(profile, corrections=0)
     assert graph.edges.where("src < dst").distinct().count() == graph.edge_table.rows > 4900
     assert sum(cost.rows for cost in costs) / graph.edge_table.rows < 1.5
+
+
+def test_sparse_ids_are_stored_in_little_more_than_their_random_bytes(spark):
+    ids = materialize(spark.range(100_000).selectExpr("pmod(xxhash64(id), shiftleft(1L, 40)) AS id"))
+    assert sum(Path(urlparse(uri).path).stat().st_size for uri in ids.frame.inputFiles()) / ids.rows < 6.5

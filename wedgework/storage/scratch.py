@@ -26,6 +26,8 @@ from wedgework.storage.folders import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Most columns are sparse ids, which Snappy hardly shortens.
+_COMPRESSION = "zstd"
 _WORD_BYTES = 8
 # A filter on the columns that a table is sorted by skips all pages of this many rows that cannot match.
 _SORTED_PAGE_ROWS = 1024
@@ -94,7 +96,7 @@ def write_measured(
 
     Each file is ``sorted_by`` those columns, and there is a subfolder per value of the columns ``folders``.
     """
-    observation, options = Observation(), {}
+    observation, options = Observation(), {"compression": _COMPRESSION}
     rows = frame.observe(observation, *_measures(frame, figures))
     if sorted_by:
         rows = rows.sortWithinPartitions(*folders, *sorted_by)

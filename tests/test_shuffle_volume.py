@@ -2,6 +2,7 @@
 
 import math
 import random
+from decimal import Decimal
 from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
@@ -175,3 +176,10 @@ def test_a_matched_graph_stores_each_edge_once(spark, record_costs):
 def test_sparse_ids_are_stored_in_little_more_than_their_random_bytes(spark):
     ids = materialize(spark.range(100_000).selectExpr("pmod(xxhash64(id), shiftleft(1L, 40)) AS id"))
     assert sum(Path(urlparse(uri).path).stat().st_size for uri in ids.frame.inputFiles()) / ids.rows < 6.5
+
+
+def test_the_census_shuffles_no_row_per_wedge_or_triangle(spark, few_broadcast):
+    graph = graph_of(spark, scattered_cliques(100, 20))
+    census = four_vertex_census(graph)
+    assert_rows(census.where("n_induced > 0").drop("n_copies"), [("clique", Decimal(100 * math.comb(20, 4)))])
+    assert cost_of(census).shuffled_bytes / edge_shuffle(graph) < 10

@@ -2,8 +2,9 @@
 
 A four-cycle is two wedges with the same ends. It is found once, at its corner of highest rank and the corner opposite,
 so only wedges that rise to their higher end are made. Each edge is in no more of those than its ends have forward
-neighbours, and the wedges centred on hubs are never made. Cliques come from one more intersection of forward lists
-per triangle, and all other patterns follow from degrees and the triangles on each edge.
+neighbours, and the wedges centred on hubs are never made. The census makes each wedge in the task of its lower end.
+There they also give the triangles on each edge, and the cliques by one more intersection per triangle. All other
+patterns follow from those triangles and the degrees.
 """
 
 from __future__ import annotations
@@ -14,11 +15,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import quotient, rows_of, streamed, total
+from wedgework.functions.columns import computed_once, quotient, rows_of, streamed, total
 from wedgework.functions.wedges import pair_count
 from wedgework.operators.graph import Graph, sorted_lists
-from wedgework.operators.joins import SORTED_ROWS_PER_TASK, narrowed, should_broadcast, shuffle_partitions, sized_join
-from wedgework.operators.triangles import edge_support, triangle_fans
+from wedgework.operators.joins import (
+    SORTED_ROWS_PER_TASK,
+    narrowed,
+    should_broadcast,
+    shuffle_partitions,
+    sized_join,
+    tasks_for,
+)
 from wedgework.storage.scratch import Sized, materialize, measure
 
 # For each pattern, how many copies of it are in one of each denser pattern. The densest come last.
@@ -53,22 +60,20 @@ def four_vertex_census(graph: Graph) -> DataFrame:
     ``n_copies`` counts the sets of edges that form the pattern, and ``n_induced`` those that have no further edge
     among their four vertices.
     """
-    others = [(F.col(f"{end}_degree") - 1).cast(_COUNT) for end in ("src", "dst")]
-    triangles, n_wedges = F.col("triangles").cast(_COUNT), F.col("count").cast(_COUNT)
+    others = [(F.col(name) - 1).cast(_COUNT) for name in ("degree", "top_degree")]
+    triangles, n_wedges = F.col("triangles").cast(_COUNT), F.col("n_wedges").cast(_COUNT)
     # Each row tells how often it sees a pattern, and `times_seen` how many sightings make one copy.
-    from_edges = edge_support(graph).select(
+    sightings = _rising_pairs(graph).select(
         *graph.by,
         sum(n * (n - 1) for n in others).alias("star"),
         (others[0] * others[1] - triangles).alias("path"),
         (triangles * (others[0] + others[1] - 2)).alias("tailed_triangle"),
+        (n_wedges * (n_wedges - 1)).alias("cycle"),
         (triangles * (triangles - 1)).alias("diamond"),
+        F.col("cliques").cast(_COUNT).alias("clique"),
     )
-    wedges = _rising_wedges(graph, graph.counting_lists())
-    shared = wedges.frame.groupBy(*graph.by, "top", "opposite").count().where("count > 1")
-    from_wedges = shared.select(*graph.by, (n_wedges * (n_wedges - 1)).alias("cycle"))
     times_seen = {"star": 6, "path": 1, "tailed_triangle": 2, "cycle": 2, "diamond": 2, "clique": 1}
 
-    sightings = from_edges.unionByName(from_wedges, True).unionByName(_cliques(graph), True)
     copies = sightings.groupBy(*graph.by).agg(*((total(name) / n).alias(name) for name, n in times_seen.items()))
     induced: dict[str, Column] = {}
     for name, within in reversed(COPIES_WITHIN.items()):
@@ -122,12 +127,12 @@ def _credits_by_wedge(graph: Graph, wedges: Sized) -> DataFrame:
     return at_centers.unionByName(at_ends)
 
 
-def _rising_wedges(graph: Graph, lists: Sized, n_skipped: Column | int = 0) -> Sized:
+def _rising_wedges(graph: Graph, lists: Sized, n_skipped: Column) -> Sized:
     """``id, top, opposite``: the wedges whose end ``top`` outranks both the centre ``id`` and the other end.
 
     The first ``n_skipped`` forward neighbours of a centre are not taken as tops.
     """
-    marked, length = lists.frame.withColumn("first_top", F.lit(n_skipped) + 1), F.size("neighbors")
+    marked, length = lists.frame.withColumn("first_top", n_skipped + 1), F.size("neighbors")
     edges = marked.select("*", F.posexplode(streamed("neighbors")).alias("place", "above"))
     later = F.explode(F.slice("neighbors", F.greatest(F.col("place") + 2, "first_top"), length)).alias("top")
     both_up = edges.select(*graph.by, "id", later, F.col("above").alias("opposite"))
@@ -138,10 +143,66 @@ def _rising_wedges(graph: Graph, lists: Sized, n_skipped: Column | int = 0) -> S
     return Sized(both_up.unionByName(climbing), most)
 
 
-def _cliques(graph: Graph) -> DataFrame:
-    """``clique``: for each triangle, the vertices above it that are adjacent to all three corners."""
-    fans = triangle_fans(graph).select(*graph.by, "corners", F.posexplode(streamed("corners")).alias("place", "c"))
-    above = F.slice("corners", F.col("place") + 2, F.size("corners")).alias("above")
-    triangles = fans.where(F.col("place") < F.size("corners") - 1).select(*graph.by, "c", above)
-    extended = graph.attach(triangles, graph.counting_lists().select(*graph.by, "id", "neighbors"), "c")
-    return extended.select(*graph.by, F.size(F.array_intersect("c_neighbors", "above")).cast(_COUNT).alias("clique"))
+def _rising_pairs(graph: Graph) -> DataFrame:
+    """``id, top, n_wedges`` for each edge up to ``top``, and for other pairs that end two or more rising wedges.
+
+    An edge also has ``degree, top_degree``, its ``triangles``, and the ``cliques`` in which it joins the lowest
+    vertex to the third.
+    """
+    keys, corners, place = ["id", *graph.by], F.col("corners"), F.col("place")
+    own = {name: F.first(name, True).over(Window.partitionBy(*keys)) for name in ("degree", "neighbors")}
+    shared = F.when(F.col("center").isNotNull(), F.array_intersect("tops", "neighbors")).otherwise(F.array())
+    fans = _tops_by_lower_end(graph).withColumns(own).select("*", computed_once(corners=shared))
+    # First the edge to the centre, then the wedges that it closes, then the others.
+    each_top = F.posexplode(F.concat(F.array("center"), F.array_union(corners, "tops"))).alias("place", "top")
+    rows = fans.select("*", each_top).select(
+        *keys,
+        "top",
+        F.when(place > 0, F.col("n_centers")).alias("n_wedges"),
+        F.when(place == 0, F.col("degree")).alias("degree"),
+        F.when(place == 0, F.col("center_degree")).alias("top_degree"),
+        F.when(place <= F.size(corners), F.slice(corners, place + 1, F.size(corners))).alias("corners"),
+    )
+    is_edge = F.col("top_degree").isNotNull()
+    of_edge = F.first(F.when(is_edge, corners), True).over(Window.partitionBy(*keys, "top"))
+    return (
+        rows.where("top IS NOT NULL")
+        .withColumn("cliques", F.when(~is_edge, F.array_size(F.array_intersect(of_edge, corners))))
+        .groupBy(*keys, "top")
+        .agg(
+            *(total(name).alias(name) for name in ("n_wedges", "cliques")),
+            *(F.max(name).alias(name) for name in ("degree", "top_degree")),
+            (total("n_wedges") + F.max(F.when(is_edge, F.size(corners)))).alias("triangles"),
+        )
+        .where(is_edge | (F.col("n_wedges") > 1))
+    )
+
+
+def _tops_by_lower_end(graph: Graph) -> DataFrame:
+    """The rising wedges as ``id, tops, n_centers``, in the task of their lower end ``id``.
+
+    A centre that ranks above ``id`` has a row of its own, with ``center, center_degree``. One more row has the
+    ``degree`` and the forward ``neighbors`` of ``id``.
+    """
+    keys, lists, length = ["id", *graph.by], graph.counting_lists(), F.size("neighbors")
+    upward = lists.frame.select(*keys, F.explode("neighbors").alias("center"))
+    if graph.joins_in_place(graph.degree_table):
+        met = graph.attach(graph.with_degrees(upward, "center"), lists.select(*keys, "neighbors"), "center", how="left")
+    else:
+        met = graph.attach(upward, lists, "center")
+    one = F.lit(1).alias("n_centers")
+    from_above = met.select(*keys, "center", "center_degree", F.nvl("center_neighbors", F.array()).alias("tops"), one)
+
+    edges = lists.frame.select(*graph.by, "neighbors", F.posexplode(streamed("neighbors")).alias("place", "id"))
+    later = F.slice("neighbors", F.col("place") + 2, length).alias("tops")
+    from_below = edges.where(F.col("place") < length - 1).select(*keys, later, one)
+    for hubs in graph.hubs("id"):
+        # Few vertices outrank a hub, so its many wedges add up to few rows.
+        at_hubs, others = (from_below.join(F.broadcast(hubs), keys, how) for how in ("left_semi", "left_anti"))
+        counts = at_hubs.select(*keys, F.explode("tops").alias("top")).groupBy(*keys, "top").count()
+        from_below = others.union(counts.select(*keys, F.array("top"), "count"))
+
+    per_list = length * (F.col("degree") - length + 1) + pair_count(length)
+    n_rows = measure(lists.frame.select(per_list.alias("n")), n_rows=total("n")).figures["n_rows"]
+    rows = from_above.unionByName(from_below, True).unionByName(lists.frame.where(length > 0), True)
+    return rows.repartition(tasks_for(graph.spark, n_rows), *keys)

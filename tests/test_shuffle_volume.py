@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime
 from decimal import Decimal
 from itertools import combinations
 from pathlib import Path
@@ -12,6 +13,8 @@ import pytest
 from tests.brute_force import PlainGraph
 from tests.helpers import assert_rows, clustered_links, cost_of, executed_plan, frame, graph_of, graphs_of, star
 from wedgework import Graph
+from wedgework.incremental.keyed_table import BUCKET_ROWS
+from wedgework.incremental.views import Arcs
 from wedgework.operators import four_vertices, small_graphs
 from wedgework.operators.cores import core_numbers
 from wedgework.operators.four_vertices import four_vertex_census, vertex_four_cycles
@@ -21,8 +24,10 @@ from wedgework.operators.partitioning import gainful_moves, settled_labels, weig
 from wedgework.operators.rewiring import paired_at_random
 from wedgework.operators.triangles import edge_support, list_triangles, triangle_count
 from wedgework.operators.trusses import k_truss, triangle_communities
+from wedgework.plans.maintenance import store_graph, update_vertex_triangles
 from wedgework.sources.generators import complete_graph
 from wedgework.sources.matched import DEGREE_PROFILE_SCHEMA, matched_graph
+from wedgework.sources.tables import EVENT_SCHEMA
 from wedgework.storage.scratch import materialize
 
 
@@ -183,3 +188,17 @@ def test_the_census_shuffles_no_row_per_wedge_or_triangle(spark, few_broadcast):
     census = four_vertex_census(graph)
     assert_rows(census.where("n_induced > 0").drop("n_copies"), [("clique", Decimal(100 * math.comb(20, 4)))])
     assert cost_of(census).shuffled_bytes / edge_shuffle(graph) < 10
+
+
+def test_a_large_batch_writes_its_arcs_once_and_closes_walks_either_way(spark, no_broadcast, tmp_path, record_costs):
+    links = scattered_cliques(20, 5)
+    spark.conf.set(BUCKET_ROWS, 100)
+    try:
+        store, costs = store_graph(frame(spark, links), str(tmp_path)), record_costs()
+        Arcs(store).refresh()
+    finally:
+        spark.conf.unset(BUCKET_ROWS)
+    assert [cost.rows for cost in costs] == [2 * len(links)]
+    now, removed = datetime(2025, 3, 1), links[::10]
+    events = frame(spark, [(number, now, now, "remove", *link) for number, link in enumerate(removed)], EVENT_SCHEMA)
+    assert_rows(update_vertex_triangles(store, events).drop("id"), [(6, 0, 3, 3)] * 40 + [(6, 0, 1, 5)] * 60)

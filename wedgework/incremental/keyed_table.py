@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,12 +106,16 @@ class KeyedTable:
         rows = self._written.get(version) or measure(self._scan([str(version)]))
         return rows.select(*self.keys, *self.values, "version")
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Write ``rows``, which have distinct keys, as the next version, and return its number."""
+    def upsert(self, rows: DataFrame | Sized) -> int:
+        """Write ``rows``, which have distinct keys, as the next version, and return its number.
+
+        Pass rows that are cheap to read again as `Sized`, which spares a large batch being written twice.
+        """
+        rows, rereadable = (rows.frame, True) if isinstance(rows, Sized) else (rows, False)
         version = self.version + 1
         if version and version % self._rewrite_every == 0 and f"before-{version}" not in self._markers.names():
             self._commit(self.read(), f"before-{version}")
-        self._written = {version: self._commit(rows.withColumn("version", F.lit(version)), str(version))}
+        self._written = {version: self._commit(rows.withColumn("version", F.lit(version)), str(version), rereadable)}
         return version
 
     def _resolve(self, name: str) -> Column:
@@ -123,23 +127,26 @@ class KeyedTable:
         first_key = F.col(self.keys[0]).cast(self._schema[0].dataType)
         return (n_buckets + F.pmod(F.xxhash64(first_key), n_buckets)).cast("int")
 
-    def _commit(self, rows: DataFrame, name: str) -> Sized:
-        """The rows are counted as they are written into one bucket, and dealt out anew if they overfill it."""
+    def _commit(self, rows: DataFrame, name: str, rereadable: bool = False) -> Sized:
+        """Costly rows are counted as they are written into one bucket, and dealt out anew if they overfill it."""
         draft, folder = (f"commit={name}-{uuid.uuid4().hex}" for _ in range(2))
         subfolders = [*self._folders, "bucket"]
         typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
         whole = rows.withColumn("bucket", self._bucket(1)).select(*typed)
         figures = {"n_folders": F.approx_count_distinct(F.xxhash64(*self._folders))} if self._folders else {}
-        written = write_measured(whole, f"{self.path}/{draft}", folders=subfolders, **figures)
+        write_draft = partial(write_measured, whole, f"{self.path}/{draft}", folders=subfolders)
+        counted = measure(whole, **figures) if rereadable else write_draft(**figures)
 
-        room = int(self.spark.conf.get(BUCKET_ROWS, str(DEFAULT_BUCKET_ROWS))) * written.figures.get("n_folders", 1)
-        n_buckets = next((count for count in _BUCKET_COUNTS if written.rows <= count * room), _BUCKET_COUNTS[-1])
+        room = int(self.spark.conf.get(BUCKET_ROWS, str(DEFAULT_BUCKET_ROWS))) * counted.figures.get("n_folders", 1)
+        n_buckets = next((count for count in _BUCKET_COUNTS if counted.rows <= count * room), _BUCKET_COUNTS[-1])
         if n_buckets == 1:
-            folder = draft
+            folder, written = draft, write_draft() if rereadable else counted
         else:
-            dealt = written.frame.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", *subfolders)
-            written = write_measured(dealt, f"{self.path}/{folder}", folders=subfolders)
-            Folder(self.spark, f"{self.path}/{draft}").remove()
+            dealt = counted.frame.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", *subfolders)
+            # Rows in key order take less room, in the files and in every shuffle by the first key.
+            written = write_measured(dealt, f"{self.path}/{folder}", self.keys, subfolders)
+            if not rereadable:
+                Folder(self.spark, f"{self.path}/{draft}").remove()
         try:
             self._markers.add_marker(name, folder)
         except FileExistsError as error:

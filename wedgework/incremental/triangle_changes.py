@@ -11,7 +11,7 @@ from wedgework.functions.columns import total
 from wedgework.incremental.edge_store import EdgeStore
 from wedgework.incremental.keyed_table import CounterTable
 from wedgework.operators.graph import Graph
-from wedgework.operators.joins import hot_key_rows, hot_keys, sampled_hot_keys, sized_join
+from wedgework.operators.joins import hot_key_rows, hot_keys, sampled_hot_keys, should_broadcast, sized_join
 from wedgework.operators.triangles import list_triangles
 from wedgework.storage.scratch import Sized, materialize
 
@@ -30,9 +30,13 @@ def triangle_changes(store: EdgeStore, version: int, degrees: Sized, arcs: Count
         return list_triangles(first_graph).withColumn("change", F.lit(1))
 
     starts = materialize(_from_smaller_end(changes, degrees, store.by))
-    walks, on = materialize(_walks(arcs, version, starts, degrees, store.by)), [*store.by, "c", "b"]
-    wanted = walks.derive(walks.frame.select(*on).distinct().toDF(*arcs.keys))
-    closing = walks.derive(_existing(arcs, wanted, version).toDF(*on, "bc_change"))
+    walks, on = materialize(_walks(arcs, version, starts, degrees, store.by)), arcs.keys
+    # Walks that are too many to broadcast need the arcs shuffled. One direction of every edge is enough for that.
+    one_way = not should_broadcast(walks.select(*store.by, "c", "b"))
+    ends = (F.least("c", "b"), F.greatest("c", "b")) if one_way else (F.col("c"), F.col("b"))
+    walks = walks.select("*", ends[0].alias("id"), ends[1].alias("neighbor"))
+    wanted, among = walks.derive(walks.frame.select(*on).distinct()), "id < neighbor" if one_way else "true"
+    closing = walks.derive(_existing(arcs, wanted, version, among).toDF(*on, "bc_change"))
     found = sized_join(walks.frame, closing, on, n_rows=walks.rows, hot=partial(sampled_hot_keys, walks, on))
 
     # A side changed the other way means that the triangle is in neither version. Where several sides changed
@@ -69,8 +73,9 @@ def _walks(arcs: CounterTable, version: int, starts: Sized, degrees: Sized, by:
     return sized_join(neighbors, starts, on, hot=hubs, unique=False).where(F.col("b") != F.col("c"))
 
 
-def _existing(arcs: CounterTable, wanted: Sized, version: int) -> DataFrame:
+def _existing(arcs: CounterTable, wanted: Sized, version: int, among: str = "true") -> DataFrame:
     """The wanted arcs that exist just before or in ``version``, with the ``change`` that this version made."""
     change = total(F.when(F.col("version") == version, F.col("present"))).alias("change")
-    counts = arcs.history_of(wanted, version).groupBy(*arcs.keys).agg(F.sum("present").alias("present"), change)
+    history = arcs.history_of(wanted, version).where(among)
+    counts = history.groupBy(*arcs.keys).agg(F.sum("present").alias("present"), change)
     return counts.where("present > 0 OR change != 0").drop("present")

@@ -40,7 +40,7 @@ class View(ABC):
         """The view's current rows."""
 
     @abstractmethod
-    def _increments(self, version: int) -> DataFrame:
+    def _increments(self, version: int) -> DataFrame | Sized:
         """One row per affected key, with what ``version`` adds to each counter."""
 
 
@@ -77,9 +77,10 @@ class Arcs(View):
         self.refresh(version)
         return triangle_changes(self.store, version, degrees, self.table)
 
-    def _increments(self, version: int) -> DataFrame:
-        arcs = symmetrize(self.store.changes(version).frame)
-        return arcs.withColumnsRenamed({"src": "id", "dst": "neighbor", "change": "present"})
+    def _increments(self, version: int) -> Sized:
+        changes = self.store.changes(version)
+        arcs = symmetrize(changes.frame).withColumnsRenamed({"src": "id", "dst": "neighbor", "change": "present"})
+        return changes.derive(arcs, 2 * changes.rows)
 
 
 class WedgesPerBin(View):

@@ -11,12 +11,13 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.brute_force import PlainGraph
-from tests.helpers import assert_rows, clustered_links, cost_of, executed_plan, frame, graph_of, graphs_of, star
+from tests.helpers import DIRTY, assert_rows, clustered_links, cost_of, executed_plan, frame, graph_of, graphs_of, largest_task_share, star
 from wedgework import Graph
 from wedgework.incremental.keyed_table import BUCKET_ROWS
 from wedgework.incremental.views import Arcs
-from wedgework.operators import four_vertices, small_graphs
+from wedgework.operators import four_vertices, joins, small_graphs
 from wedgework.operators.cores import core_numbers
+from wedgework.operators.edges import simplify
 from wedgework.operators.four_vertices import four_vertex_census, vertex_four_cycles
 from wedgework.operators.link_prediction import open_wedge_suggestions
 from wedgework.operators.local_estimates import estimate_local_clustering
@@ -202,3 +203,12 @@ def test_a_large_batch_writes_its_arcs_once_and_closes_walks_either_way(spark, n
     now, removed = datetime(2025, 3, 1), links[::10]
     events = frame(spark, [(number, now, now, "remove", *link) for number, link in enumerate(removed)], EVENT_SCHEMA)
     assert_rows(update_vertex_triangles(store, events).drop("id"), [(6, 0, 3, 3)] * 40 + [(6, 0, 1, 5)] * 60)
+
+
+def test_stored_links_are_simplified_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_TASK", 1000)
+    links = [*star(20_000), *[(7, 3)] * 20_000, *scattered_cliques(100, 20), *DIRTY]
+    edges = simplify(materialize(frame(spark, links)))
+    assert "Aggregate" not in executed_plan(edges).partition("Exchange")[2]
+    assert largest_task_share(edges) < 1 / 8
+    assert_rows(edges, {tuple(sorted(link)) for link in links if None not in link and link[0] != link[1]})

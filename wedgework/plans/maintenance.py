@@ -11,12 +11,14 @@ from wedgework.incremental.views import VertexTriangles
 from wedgework.operators.edges import simplify
 from wedgework.operators.events import rejected_events
 from wedgework.storage.folders import replacing_writer
+from wedgework.storage.scratch import Sized
 
 
-def store_graph(links: DataFrame, path: str) -> EdgeStore:
+def store_graph(links: DataFrame | Sized, path: str) -> EdgeStore:
     """Load the simple graph of a link dump into the edge store at ``path``."""
-    store = EdgeStore(links.sparkSession, path)
-    store.insert(simplify(links))
+    edges = simplify(links)
+    store = EdgeStore(edges.sparkSession, path)
+    store.insert(edges)
     return store
 
 

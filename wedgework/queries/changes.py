@@ -8,7 +8,7 @@ from wedgework.operators.census import triangle_growth
 from wedgework.operators.events import first_seen_edges
 from wedgework.operators.graph import Graph
 from wedgework.plans.maintenance import merge_batch, store_graph, update_vertex_triangles
-from wedgework.queries.inputs import PARSED_LINES_SQL, graph_sql
+from wedgework.queries.inputs import PARSED_LINES_SQL, graph_sql, link_dump
 from wedgework.sources.tables import read_table
 from wedgework.storage.scratch import scratch_path
 from wedgework.streaming.change_feed import DailyClusteringStream, VertexTriangleStream, WedgesPerBinStream
@@ -32,7 +32,7 @@ _EVENTS_SQL = f"""WITH {graph_sql(prefix="old_")},
 
 def merge_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored network after all batches of added and removed edges are merged into it."""
-    store = store_graph(read_table(spark, data_dir, "raw_edges"), scratch_path(spark, "store"))
+    store = store_graph(link_dump(spark, data_dir), scratch_path(spark, "store"))
     for number, batch in enumerate(_event_batches(spark, data_dir)):
         merge_batch(store, batch, str(number))
     return store.edges()
@@ -43,7 +43,7 @@ MERGE_EDGE_CHANGES_SQL = f"{_EVENTS_SQL} FROM merged"
 
 def incremental_vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices whose stored triangle counts the changes affect, with what each gained and lost."""
-    store = store_graph(read_table(spark, data_dir, "raw_edges"), scratch_path(spark, "store"))
+    store = store_graph(link_dump(spark, data_dir), scratch_path(spark, "store"))
     return update_vertex_triangles(store, read_table(spark, data_dir, "edge_events"))
 
 
@@ -80,7 +80,7 @@ TRIANGLE_GROWTH_BY_DAY_SQL = f"""{_EVENTS_SQL},
 def stream_wedges_per_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices and wedges per degree bin after the change feed has streamed into the network."""
     job = WedgesPerBinStream(spark, scratch_path(spark, "stream"))
-    job.load(read_table(spark, data_dir, "raw_edges"))
+    job.load(link_dump(spark, data_dir))
     return replay(job, _event_batches(spark, data_dir))
 
 

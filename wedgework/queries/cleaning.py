@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.operators import edges
-from wedgework.queries.inputs import NETWORK_SQL
+from wedgework.queries.inputs import NETWORK_SQL, link_dump
 from wedgework.sources.tables import read_table
 
 
 def simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple undirected graph that all measures work on."""
-    return edges.simplify(read_table(spark, data_dir, "raw_edges"))
+    return edges.simplify(link_dump(spark, data_dir))
 
 
 SIMPLIFY_SQL = f"{NETWORK_SQL} SELECT src, dst FROM edges"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wedgework.operators.edges import simplify
 from wedgework.plans.accuracy import compare_profile_files
 from wedgework.plans.reports import count_edge_files, estimate_edge_files
-from wedgework.queries.inputs import NETWORK_SQL, PARSED_LINES_SQL, graph_sql
+from wedgework.queries.inputs import NETWORK_SQL, PARSED_LINES_SQL, graph_sql, link_dump
 from wedgework.sources import edge_files
 from wedgework.sources.tables import read_table
 from wedgework.sources.text_lines import TextFiles, restore_text_files
@@ -69,7 +69,7 @@ VALIDATE_EDGE_FILES_SQL = f"""WITH {PARSED_LINES_SQL}
 def write_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned network exported as edge-list files, and their lines as read back."""
     path = scratch_path(spark, "edge-list")
-    edge_files.write_edge_list(simplify(read_table(spark, data_dir, "raw_edges")), path)
+    edge_files.write_edge_list(simplify(link_dump(spark, data_dir)), path)
     return TextFiles(path).lines(spark.read).select("line")
 
 

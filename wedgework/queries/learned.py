@@ -13,7 +13,7 @@ from wedgework.operators.events import ADD
 from wedgework.operators.graph import Graph
 from wedgework.plans import learning
 from wedgework.plans.maintenance import store_graph
-from wedgework.queries.inputs import network, probed_pairs, register
+from wedgework.queries.inputs import link_dump, network, probed_pairs, register
 from wedgework.sources.tables import read_table
 from wedgework.storage.scratch import scratch_path
 
@@ -27,7 +27,7 @@ def rescore_spam_from_saved_model(spark: SparkSession, data_dir: str) -> DataFra
     """Every vertex of the network after its changes, scored by the model saved before them, beside its old score."""
     path = scratch_path(spark, "spam-model")
     before = _train_spam(spark, data_dir, path).scored.select("id", F.col("score").alias("old_score"))
-    store = store_graph(read_table(spark, data_dir, "raw_edges"), scratch_path(spark, "store"))
+    store = store_graph(link_dump(spark, data_dir), scratch_path(spark, "store"))
     store.merge(read_table(spark, data_dir, "edge_events"))
     after = learning.score_spam(Graph.from_edges(store.edges().select("src", "dst")), path)
     return after.join(before, "id", "left").select("id", "degree", "triangles", "old_score", "score")

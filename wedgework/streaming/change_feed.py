@@ -9,6 +9,7 @@ from wedgework.incremental.views import GraphTotals, VertexTriangles, View, Wedg
 from wedgework.operators.edges import simplify
 from wedgework.operators.events import dated_additions
 from wedgework.sources.tables import EVENT_SCHEMA
+from wedgework.storage.scratch import Sized
 from wedgework.streaming.job import StreamJob
 
 
@@ -21,7 +22,7 @@ class ViewStream(StreamJob):
         super().__init__(view.store.spark, view.store.path)
         self.view = view
 
-    def load(self, links: DataFrame) -> None:
+    def load(self, links: DataFrame | Sized) -> None:
         """Start from a dump of the graph. Events overrule it, whether they come before or after."""
         self.view.store.insert(simplify(links, by=self.view.store.by))
         self.view.refresh()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import checked, computed_once, ordered_pair, other_columns, total
 from wedgework.functions.text import leading_fields, name_id, parse_long
+from wedgework.operators.edges import simplify
 from wedgework.operators.ranges import repeat_rows
 from wedgework.sources.tables import LINK_SCHEMA
 from wedgework.sources.text_lines import TextFiles, file_name
@@ -128,7 +129,9 @@ def load_graphs(spark: SparkSession, path: str, keys: str = "") -> Sized:
         return Sized(spark.read.schema(", ".join(filter(None, [keys, LINK_SCHEMA]))).csv(path), 0)
     text = spark.read.schema(", ".join(filter(None, ["line string", keys]))).text(path)
     # Folder names cannot tell an empty string from a null, and graph keys are never null.
-    return sort_out_lines(text.select("*", "_metadata.file_path").fillna(""), strict=True, simple=True).table
+    links = sort_out_lines(text.select("*", "_metadata.file_path").fillna(""), strict=True).table
+    # Once the links are stored and counted, they can be simplified in tasks of bounded size.
+    return materialize(simplify(links, by=other_columns(text, "line")))
 
 
 def validate_edge_files(lines: DataFrame, file: str = "file_name") -> DataFrame:

@@ -2,8 +2,9 @@
 
 from itertools import combinations
 
-from tests.helpers import assert_rows, cost_of, frame
+from tests.helpers import assert_rows, cost_of, frame, graph_of
 from wedgework.operators import joins
+from wedgework.operators.sampling import sample_wedges
 from wedgework.sources.edge_files import load_graphs, write_edge_list
 from wedgework.sources.tables import LINK_SCHEMA
 
@@ -24,3 +25,8 @@ def test_loading_edge_files_shuffles_only_the_links(spark, monkeypatch, tmp_path
     assert loaded.rows == 2 * len(NEAR_CLIQUE)
     assert_rows(loaded.frame, [(name, *link) for name in ("", "named") for link in NEAR_CLIQUE])
     assert sum(cost.shuffled_bytes for cost in costs) / edge_shuffle(loaded.frame) < 1
+
+
+def test_pools_are_gathered_from_bare_arcs(spark):
+    graph = graph_of(spark, NEAR_CLIQUE)
+    assert cost_of(sample_wedges(graph)).shuffled_bytes / edge_shuffle(graph.edges) < 2.5

@@ -22,6 +22,7 @@ from wedgework.operators.joins import (
     sampled_hot_keys,
     should_broadcast,
     sized_join,
+    tasks_for,
 )
 from wedgework.storage.scratch import Sized, Stored, materialize, measure
 
@@ -165,6 +166,14 @@ class Graph:
         """`sorted_lists` for rows of this graph."""
         return sorted_lists(rows, keys, shared)
 
+    def regrouped(self, rows: DataFrame, table: Sized, on: Sequence[str], n_rows: int) -> DataFrame:
+        """Partition rows that `join` has matched in place with a table by its key ``on``, in tasks for ``n_rows``.
+
+        The table's other columns are not shuffled with every row, but looked up again afterwards.
+        """
+        bare = rows.drop(*other_columns(table.frame, *on))
+        return self.join(bare.repartition(tasks_for(self.spark, n_rows), *on), table, on)
+
     def forward_lists(self, *carried: str) -> Stored:
         """Each vertex's neighbours of higher rank, in rank order, where rank is ``(degree, id)``.
 

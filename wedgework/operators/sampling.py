@@ -7,7 +7,6 @@ A pool's size depends on the quota and not on the degree, so a hub costs no more
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from wedgework.functions.columns import checked, ordered_pair, other_columns, qu
 from wedgework.functions.draws import integer_below, random_bits, unbiased_integer, uniform
 from wedgework.functions.wedges import pair_count
 from wedgework.operators.graph import Graph, lists_in_place
-from wedgework.operators.joins import SORTED_ROWS_PER_TASK, hot_key_rows, hot_keys, narrowed, shuffle_partitions
+from wedgework.operators.joins import hot_key_rows, hot_keys, narrowed, shuffle_partitions, tasks_for
 from wedgework.storage.scratch import Sized
 
 DEFAULT_BUDGET = 10_000
@@ -84,17 +83,18 @@ def draw_wedges(
     few rows that differ in the columns ``per``. Without ``distinct`` a wedge may be drawn repeatedly.
     """
     sampled = centers.where(F.col("n_samples") > 0)
-    centers = graph.store(sampled, n_samples=total("n_samples"), n_arcs=total("degree"))
+    n_pooled = total(F.least("degree", _pool_size()))
+    centers = graph.store(sampled, n_samples=total("n_samples"), n_arcs=total("degree"), n_pooled=n_pooled)
     keys = [*graph.draw_keys, "id"]
 
-    arcs = _pool_arcs(graph, centers, seed)
+    arcs = _pool_arcs(graph, centers, seed, per)
     entry = [random_bits(seed, "order", *keys, "neighbor").alias("order"), F.col("neighbor").alias("pool")]
     if with_end_bins:
         arcs = graph.with_degrees(arcs, "neighbor")
         entry.append(graph.binning.bin_of(F.col("neighbor_degree")).alias("pool_bins"))
     group = ["id", *graph.by, *per]
-    # Arcs that were shuffled to their centres are still there, unless the bins of their other ends were looked up.
-    gather = graph.lists if with_end_bins or graph.joins_in_place(centers) else lists_in_place
+    # The arcs are still with their centres, unless they were shuffled to look up the bins of their other ends.
+    gather = graph.lists if with_end_bins and not graph.joins_in_place(graph.degree_table) else lists_in_place
     pools = gather(arcs.select(*centers.frame.columns, *entry), group, other_columns(centers.frame, *group))
 
     pairs = draw_places(pools, "pool", keys, seed, distinct)
@@ -130,17 +130,22 @@ def draw_places(lists: DataFrame, array: str, keys: Sequence[str], seed: int, di
     return numbered.withColumns({"first": first, "second": second}).drop("draw", "pair")
 
 
-def _pool_arcs(graph: Graph, centers: Sized, seed: int) -> DataFrame:
-    """Each centre with a random subset of its neighbours, large enough for its quota.
+def _pool_size() -> Column:
+    return _POOL_PER_SAMPLE * F.col("n_samples") + _POOL_MARGIN
 
-    If the centres are too many to broadcast, those that hold a large share of the arcs are few all the
-    same. Their arcs are thinned first, so the edges of a hub are not shuffled only to be dropped.
+
+def _pool_arcs(graph: Graph, centers: Sized, seed: int, per: Sequence[str]) -> DataFrame:
+    """Each centre with a random subset of its neighbours, large enough for its quota, partitioned by centre.
+
+    Only the ids of an arc are shuffled. If the centres are too many to broadcast, those that hold a large share of the
+    arcs are few all the same. Their arcs are thinned first, so the edges of a hub are not shuffled only to be dropped.
     """
     keys = [*graph.by, "id"]
     draw = uniform(seed, "pool", *graph.draw_keys, "id", "neighbor")
-    share = (_POOL_PER_SAMPLE * F.col("n_samples") + _POOL_MARGIN) / F.col("degree")
+    share = _pool_size() / F.col("degree")
+    n_rows = max(centers.figures["n_pooled"], centers.figures["n_samples"])
     if graph.joins_in_place(centers):
-        return graph.arcs_of(centers).where(draw < share)
+        return graph.regrouped(graph.arcs_of(centers).where(draw < share), centers, [*keys, *per], n_rows)
 
     n_arcs = 2 * graph.edge_table.rows
     is_hub = F.col("degree") > hot_key_rows(graph.spark, n_arcs)
@@ -151,7 +156,7 @@ def _pool_arcs(graph: Graph, centers: Sized, seed: int) -> DataFrame:
     heavy = shares.groupBy(*keys).agg(F.max("share").alias("share")).where("share < 1")
     arcs = graph.arcs.join(F.broadcast(heavy), keys, "left").where(draw < F.coalesce("share", F.lit(1))).drop("share")
     arcs = narrowed(graph.edge_table.derive(arcs, n_arcs), centers, keys).frame
-    n_tasks = max(shuffle_partitions(graph.spark), math.ceil(centers.figures["n_samples"] / SORTED_ROWS_PER_TASK))
+    n_tasks = max(shuffle_partitions(graph.spark), tasks_for(graph.spark, n_rows))
     hashed = centers.frame.repartition(n_tasks, *keys).hint("shuffle_hash")
     return arcs.repartition(n_tasks, *keys).join(hashed, keys).where(draw < share)
 

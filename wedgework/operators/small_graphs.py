@@ -78,6 +78,10 @@ class SmallGraphs(Graph):
         """Gather lists within each home."""
         return lists_in_place(rows, keys, shared)
 
+    def regrouped(self, rows: DataFrame, table: Sized, on: Sequence[str], n_rows: int) -> DataFrame:
+        """The rows of a key are in one home already."""
+        return rows
+
     def _housed(self, table: Sized) -> Sized:
         rows, turn = table.frame, F.xxhash64(*self._graphs.by)
         if self._turns and self._turns.rows:

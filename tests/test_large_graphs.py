@@ -1,9 +1,12 @@
 """What is shuffled for graphs that are too large to have a home task."""
 
+import random
 from itertools import combinations
 
-from tests.helpers import assert_rows, cost_of, frame, graph_of
+from tests.helpers import assert_rows, clustered_links, cost_of, frame, graph_of
 from wedgework.operators import joins
+from wedgework.operators.closure import check_closure, tally_wedges
+from wedgework.operators.estimates import sampled_tallies
 from wedgework.operators.sampling import sample_wedges
 from wedgework.sources.edge_files import load_graphs, write_edge_list
 from wedgework.sources.tables import LINK_SCHEMA
@@ -30,3 +33,18 @@ def test_loading_edge_files_shuffles_only_the_links(spark, monkeypatch, tmp_path
 def test_pools_are_gathered_from_bare_arcs(spark):
     graph = graph_of(spark, NEAR_CLIQUE)
     assert cost_of(sample_wedges(graph)).shuffled_bytes / edge_shuffle(graph.edges) < 2.5
+
+
+def test_only_the_ends_of_closed_wedges_are_shuffled_to_their_degrees(spark, no_broadcast):
+    rng = random.Random(1)
+    graph = graph_of(spark, [rng.sample(range(2000), 2) for _ in range(20_000)])
+    assert cost_of(sampled_tallies(graph, budget=300)).shuffled_bytes / edge_shuffle(graph.edges) < 6
+
+
+def test_tallies_are_the_same_when_bins_are_looked_up_last(spark, request):
+    graph = graph_of(spark, [*clustered_links(6), *combinations(range(1000, 1006), 2)])
+    expected = tally_wedges(check_closure(graph, sample_wedges(graph, budget=50))).collect()
+    assert all(any(row[f"q{kind}"] for row in expected) for kind in range(4))
+    request.getfixturevalue("no_broadcast")
+    assert graph.hubs("id")
+    assert_rows(sampled_tallies(graph, budget=50).drop("n_wedges"), expected)

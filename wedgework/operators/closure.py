@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import ordered_pair, other_columns, rows_of
+from wedgework.functions.columns import ordered_pair, other_columns, rows_of, total
 from wedgework.operators.graph import Graph
 from wedgework.operators.joins import HASH_TABLE_BYTES, lookup, narrowed, narrowing_pays, shuffle_partitions
 from wedgework.storage.scratch import Sized, Stored, materialize, measure
@@ -74,11 +74,29 @@ def probed_wedges(graph: Graph, probes: DataFrame) -> DataFrame:
     )
 
 
-def tally_wedges(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per bin of the centre, count open wedges (``q0``) and closed ones with 1, 2 or 3 vertices in it."""
+def with_closed_end_bins(graph: Graph, checked: DataFrame) -> DataFrame:
+    """``bin, closed, copies`` of checked wedges, and for closed ones the ``bin_a, bin_b`` that `tally_wedges` needs.
+
+    A row stands for ``copies`` wedges. If degrees are looked up by a shuffle, a bin's open wedges pass it as one row.
+    """
+    ends = (F.when(F.col("closed"), F.col(end)).alias(end) for end in ("end_a", "end_b"))
+    wedges = checked.select(*graph.by, "bin", "closed", *ends)
+    if graph.joins_in_place(graph.degree_table):
+        wedges = wedges.withColumn("copies", F.lit(1))
+    else:
+        wedges = wedges.groupBy(*wedges.columns).agg(F.count("*").alias("copies"))
+    bins = (graph.binning.bin_of(F.col(f"end_{end}_degree")).alias(f"bin_{end}") for end in "ab")
+    return graph.with_degrees(wedges, "end_a", "end_b", how="left").select(*graph.by, "bin", "closed", "copies", *bins)
+
+
+def tally_wedges(checked: DataFrame, by: Sequence[str] = (), copies: Column | int = 1) -> DataFrame:
+    """Per bin of the centre, count open wedges (``q0``) and closed ones with 1, 2 or 3 vertices in it.
+
+    Each row counts as ``copies`` wedges.
+    """
     classed = checked.withColumn("kind", F.expr("if(closed, 1 + int(bin_a = bin) + int(bin_b = bin), 0)"))
-    counts = (F.expr(f"count_if(kind = {kind}) AS q{kind}") for kind in range(4))
-    return classed.groupBy(*by, "bin").agg(*counts, F.count("*").alias("n_samples"))
+    counts = (total(F.when(F.col("kind") == kind, copies)).alias(f"q{kind}") for kind in range(4))
+    return classed.groupBy(*by, "bin").agg(*counts, total(F.lit(copies)).alias("n_samples"))
 
 
 def _join_in_bundles(graph: Graph, wedges: DataFrame, edges: Sized) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.columns import other_columns, total
 from wedgework.functions.wedges import DEFAULT_DELTA, hoeffding_error
-from wedgework.operators.closure import check_closure, tally_wedges
+from wedgework.operators.closure import check_closure, tally_wedges, with_closed_end_bins
 from wedgework.operators.graph import Graph
 from wedgework.operators.joins import sized_join
 from wedgework.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED, sized_wedge_sample
-from wedgework.operators.small_graphs import by_size
+from wedgework.operators.small_graphs import SmallGraphs, by_size
 from wedgework.storage.scratch import materialize
 
 
@@ -28,7 +28,12 @@ def sampled_tallies(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFA
     """
 
     def tally(graphs: Graph) -> DataFrame:
-        return tally_wedges(check_closure(graphs, sized_wedge_sample(graphs, budget, seed)), graphs.by)
+        # Wedges that are shuffled to be checked travel without the bins of their ends.
+        at_home = isinstance(graphs, SmallGraphs)
+        checked = check_closure(graphs, sized_wedge_sample(graphs, budget, seed, with_end_bins=at_home))
+        if at_home:
+            return tally_wedges(checked, graphs.by)
+        return tally_wedges(with_closed_end_bins(graphs, checked), graphs.by, F.col("copies"))
 
     tallies = by_size(graph, tally)
     keys = [*graph.by, "bin"]

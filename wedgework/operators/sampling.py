@@ -61,11 +61,12 @@ def sample_wedges(graph: Graph, budget: int = DEFAULT_BUDGET, seed: int = DEFAUL
     return sized_wedge_sample(graph, budget, seed).frame
 
 
-def sized_wedge_sample(graph: Graph, budget: int, seed: int) -> Sized:
+def sized_wedge_sample(graph: Graph, budget: int, seed: int, *, with_end_bins: bool = True) -> Sized:
     """The rows of `sample_wedges` together with their number, which is known before they are drawn."""
     centers = sample_wedge_centers(graph, budget, seed).drop("bin_wedges", "sampled")
-    wedges = draw_wedges(graph, centers, seed, with_end_bins=True)
-    return wedges.select(*graph.by, "center", "end_a", "end_b", "bin", "bin_a", "bin_b")
+    wedges = draw_wedges(graph, centers, seed, with_end_bins=with_end_bins)
+    end_bins = ["bin_a", "bin_b"] if with_end_bins else []
+    return wedges.select(*graph.by, "center", "end_a", "end_b", "bin", *end_bins)
 
 
 def draw_wedges(

@@ -3,9 +3,11 @@
 import random
 from itertools import combinations
 
-from tests.helpers import assert_rows, clustered_links, cost_of, frame, graph_of
-from wedgework.operators import joins
+from tests.brute_force import PlainGraph
+from tests.helpers import assert_rows, clustered_links, cost_of, frame, graph_of, graphs_of, wheel
+from wedgework.operators import bit_matrix, joins
 from wedgework.operators.closure import check_closure, tally_wedges
+from wedgework.operators.clustering import graph_summary
 from wedgework.operators.estimates import sampled_tallies
 from wedgework.operators.sampling import sample_wedges
 from wedgework.sources.edge_files import load_graphs, write_edge_list
@@ -48,3 +50,13 @@ def test_tallies_are_the_same_when_bins_are_looked_up_last(spark, request):
     request.getfixturevalue("no_broadcast")
     assert graph.hubs("id")
     assert_rows(sampled_tallies(graph, budget=50).drop("n_wedges"), expected)
+
+
+def test_a_large_dense_graph_is_counted_by_bits_whatever_its_degrees(spark, monkeypatch):
+    monkeypatch.setattr(bit_matrix, "SMALL_GRAPH_EDGES", 1000, raising=False)
+    links = {"dense": NEAR_CLIQUE, "sparse": wheel(1000), "small": wheel(5)}
+    graphs = graphs_of(spark, links)
+    dense, _ = bit_matrix.split_by_density(graphs)
+    assert dense and dense.edge_table.rows == len(NEAR_CLIQUE)
+    expected = [(name, len(rows), len(PlainGraph(rows).triangles)) for name, rows in links.items()]
+    assert_rows(graph_summary(graphs).select("name", "n_edges", "triangles"), expected)

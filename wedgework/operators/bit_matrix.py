@@ -16,28 +16,31 @@ from wedgework.functions.columns import quotient
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import HIGH_DEGREE, Graph
 from wedgework.operators.joins import HASH_TABLE_BYTES, busy_tasks
+from wedgework.operators.small_graphs import SMALL_GRAPH_EDGES
 from wedgework.storage.scratch import Stored, materialize
 
 _WORD_BITS = 64
 _WORDS = [f"word{number}" for number in range(32)]
 # Bits pay where a vertex has at least this many edges, and no more than this many vertices come to each of them.
+# A graph that is too large for one task need only meet the second condition, as its lists would be copied to many.
 _DENSE = HIGH_DEGREE
 
 
 def is_dense(graph: Graph) -> bool:
     """Whether bits are cheaper than lists for the graph, or for all graphs of a table together."""
     n_vertices = graph.degree_table.rows
-    return graph.edge_table.rows > n_vertices * max(_DENSE, n_vertices / _DENSE)
+    return graph.edge_table.rows > max(min(n_vertices * _DENSE, SMALL_GRAPH_EDGES), n_vertices**2 / _DENSE)
 
 
 def split_by_density(graph: Graph) -> tuple[Graph | None, Graph | None]:
     """The dense graphs of a table and the others. Either is None if there are none, and no edge is copied."""
-    degrees = graph.degree_table
-    if not graph.by or degrees.figures["n_high_degrees"] <= _DENSE:
+    all_small = graph.edge_table.rows <= SMALL_GRAPH_EDGES
+    if not graph.by or (all_small and graph.degree_table.figures["n_high_degrees"] <= _DENSE):
         return (graph, None) if is_dense(graph) else (None, graph)
 
     n_vertices, n_edges = F.col("_vertices"), F.col("_edges")
-    return graph.split(n_edges > n_vertices * F.greatest(F.lit(_DENSE), n_vertices / _DENSE))
+    enough = F.least(n_vertices * _DENSE, F.lit(SMALL_GRAPH_EDGES))
+    return graph.split(n_edges > F.greatest(enough, n_vertices**2 / _DENSE))
 
 
 def shared_bits(graph: Graph) -> DataFrame:

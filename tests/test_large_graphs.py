@@ -60,3 +60,11 @@ def test_a_large_dense_graph_is_counted_by_bits_whatever_its_degrees(spark, monk
     assert dense and dense.edge_table.rows == len(NEAR_CLIQUE)
     expected = [(name, len(rows), len(PlainGraph(rows).triangles)) for name, rows in links.items()]
     assert_rows(graph_summary(graphs).select("name", "n_edges", "triangles"), expected)
+
+
+def test_strips_are_copied_only_as_often_as_their_own_graph_needs(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    graphs = graphs_of(spark, {"large": wheel(3000)} | {f"small {number}": wheel(100) for number in range(30)})
+    support = bit_matrix.edge_triangles(graphs)
+    assert_rows(support.groupBy("triangles").count(), [(1, 6000), (2, 6000)])
+    assert cost_of(support).shuffled_bytes / edge_shuffle(graphs.edges) < 4

@@ -2,20 +2,20 @@
 
 A vertex's row is cut into *strips* of 2048 columns, each a few long columns of a table. The triangles on an edge
 are the bits that the strips of its ends share, so one instruction does the work of up to 64 steps of intersecting
-lists. Edges and strips meet in a grid of tasks, in which a strip travels once per row and column.
+lists. The vertices of a graph are dealt into as many *lanes* as its own size calls for. Edges and strips meet in a grid
+with a task for each unordered pair of lanes, so a strip travels once per lane.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.columns import quotient
+from wedgework.functions.columns import quotient, total
+from wedgework.functions.wedges import pair_count
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import HIGH_DEGREE, Graph
-from wedgework.operators.joins import HASH_TABLE_BYTES, busy_tasks
+from wedgework.operators.joins import HASH_TABLE_BYTES, tasks_for
 from wedgework.operators.small_graphs import SMALL_GRAPH_EDGES
 from wedgework.storage.scratch import Stored, materialize
 
@@ -60,28 +60,56 @@ def edge_triangles(graph: Graph) -> DataFrame:
 
 
 def _strips_met(graph: Graph, strips: Stored) -> DataFrame:
-    by, n_grids = graph.by, graph.n_shares
-    busy_lanes = math.isqrt(math.ceil(2 * busy_tasks(graph.spark) / n_grids))
-    n_lanes = max(busy_lanes, math.ceil(2 * strips.bytes / n_grids / HASH_TABLE_BYTES))
+    by, grids = graph.by, _grids(graph, strips)
+    n_tasks, n_lanes = grids.figures["n_tasks"], F.col("n_lanes")
+
+    def on_grid(rows: DataFrame) -> DataFrame:
+        if by:
+            return rows.join(F.broadcast(grids.frame), by)
+        return rows.withColumns({"n_lanes": F.lit(grids.figures["most_lanes"]), "task": F.lit(0)})
+
+    def lane_of(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex, *by), n_lanes)
+
+    def dealt(rows: DataFrame, *lanes: Column) -> DataFrame:
+        task = F.col("task") + pair_count(F.greatest(*lanes) + 1) + F.least(*lanes)
+        return rows.withColumn("task", task.cast("int")).drop("n_lanes", "copy").repartitionById(n_tasks, "task")
 
-    def dealt(rows: DataFrame, src_lane: Column, dst_lane: Column) -> DataFrame:
-        task = ((graph.share * n_lanes + src_lane) * n_lanes + dst_lane).cast("int")
-        return rows.withColumn("task", task).drop("copy").repartitionById(n_grids * n_lanes**2, "task")
+    # Stored columns count as nullable, and a null check for every word would double the join's generated code.
+    filled = strips.frame.fillna(0, _WORDS)
+    copies = on_grid(filled).withColumn("copy", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    # Both ends read the same shuffle.
+    arrived = dealt(copies, lane_of("id"), F.col("copy"))
 
     def strips_of(end: str) -> DataFrame:
-        renamed = strips.frame.withColumnsRenamed({"id": end} | {word: f"{end}_{word}" for word in _WORDS})
-        return renamed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        return arrived.withColumnsRenamed({"id": end} | {word: f"{end}_{word}" for word in _WORDS}).hint("shuffle_hash")
 
-    src_lane, dst_lane = (F.pmod(F.xxhash64(end, *by), n_lanes) for end in ("src", "dst"))
     met = (
-        dealt(graph.edges, src_lane, dst_lane)
-        .join(dealt(strips_of("dst"), F.col("copy"), dst_lane).hint("shuffle_hash"), ["task", *by, "dst"])
-        .join(dealt(strips_of("src"), src_lane, F.col("copy")).hint("shuffle_hash"), ["task", *by, "src", "strip"])
+        dealt(on_grid(graph.edges), lane_of("src"), lane_of("dst"))
+        .join(strips_of("dst"), ["task", *by, "dst"])
+        .join(strips_of("src"), ["task", *by, "src", "strip"])
     )
     common = sum(F.bit_count(F.col(f"src_{word}").bitwiseAND(F.col(f"dst_{word}"))) for word in _WORDS)
     return met.select("task", *by, "src", "dst", common.alias("triangles"))
 
 
+def _grids(graph: Graph, strips: Stored) -> Stored:
+    """``n_lanes`` and the first ``task`` of each graph's grid.
+
+    There are enough lanes for the graph's share of all tasks, and for the strips of two lanes to fit a hash table.
+    """
+    n_vertices, n_lanes = F.col("_vertices"), F.col("n_lanes")
+    share = F.col("_edges") / graph.edge_table.rows * tasks_for(graph.spark, graph.edge_table.rows)
+    n_strips = F.least(n_vertices * (n_vertices / (_WORD_BITS * len(_WORDS)) + 1), F.lit(strips.rows))
+    n_tables = n_strips / strips.rows * strips.bytes / HASH_TABLE_BYTES
+    needed = F.greatest(F.round(F.sqrt(2 * share)), F.ceil(2 * n_tables)).cast("long")
+    n_tasks = pair_count(n_lanes + 1)
+    # The running total is over one row per dense graph.
+    first = F.sum(n_tasks).over(Window.orderBy(*graph.by)) - n_tasks if graph.by else F.lit(0)
+    grids = graph.sizes.select(*graph.by, needed.alias("n_lanes")).withColumn("task", first)
+    return materialize(grids, n_tasks=total(n_tasks), most_lanes=F.max(n_lanes))
+
+
 def _strips(graph: Graph, cells: DataFrame) -> Stored:
     """``id, strip`` and the words of every strip that holds a cell ``src, dst``. Columns are in the order of ids."""
     in_order = graph.degree_table.frame.orderBy(*graph.by, "id")
